@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from operator import and_, or_
+from typing import TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Item = TypeVar("Item")
+
 
 def quoted(name: str) -> str:
     """``name`` as a SQL identifier, whatever dots, spaces or backticks it holds."""
@@ -24,12 +26,22 @@ def cols(names: Iterable[str]) -> list[Column]:
     return [col(name) for name in names]
 
 
+def combine_pairwise(combine: Callable[[Item, Item], Item], items: Sequence[Item]) -> Item:
+    """Reduce as a balanced tree. A chain of hundreds of nodes is very slow to analyse."""
+    if len(items) == 1:
+        return items[0]
+    middle = len(items) // 2
+    return combine(
+        combine_pairwise(combine, items[:middle]), combine_pairwise(combine, items[middle:])
+    )
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
+    return combine_pairwise(or_, list(conditions) or [F.lit(False)])
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(and_, conditions, F.lit(True))
+    return combine_pairwise(and_, list(conditions) or [F.lit(True)])
 
 
 def any_null(names: Iterable[str]) -> Column:

@@ -63,7 +63,8 @@ def forecast_load_volume(
             )
         )
     )
-    forecast = F.col("usual") * (F.col("trend.level") + F.col("trend.slope") * offset)
+    usual = F.coalesce("usual", training.agg(F.median(count)).scalar())
+    forecast = usual * (F.col("trend.level") + F.col("trend.slope") * offset)
     expected = F.round(F.greatest(forecast, F.lit(0.0)), 3)
     return (
         calendar.where(offset >= 0)

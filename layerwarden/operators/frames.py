@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField
 
-from layerwarden.functions.columns import col, quoted
+from layerwarden.functions.columns import col, combine_pairwise, quoted
 
 # Whole-stage code generation gives up on very wide plans. Slices of this many columns stay
 # within it and run about twice as fast, and a columnar source still reads each column once.
@@ -20,12 +20,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     frames = list(frames)
     if not frames:
         raise ValueError("there is nothing to stack")
-    if len(frames) == 1:
-        return frames[0]
-    middle = len(frames) // 2
-    return union_all(frames[:middle]).unionByName(
-        union_all(frames[middle:]), allowMissingColumns=True
-    )
+    return combine_pairwise(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def labelled(rows: DataFrame, **labels: str) -> DataFrame:

@@ -11,8 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from layerwarden.functions.columns import any_null, col, cols, differs, first_that_applies, tally
+from layerwarden.functions.columns import (
+    any_null,
+    col,
+    cols,
+    differs,
+    first_that_applies,
+    quoted,
+    sum_where,
+    tally,
+)
 from layerwarden.model import TECH, TechnicalColumns
+from layerwarden.operators.frames import name_list
 from layerwarden.operators.sequences import with_neighbours
 from layerwarden.operators.versions import is_tombstone, latest_version, placeable_rows
 from layerwarden.session import materialize
@@ -77,28 +87,42 @@ def column_change_counts(
     ``to_null`` lost the value, ``from_null`` gained one, and ``flip_backs`` undid the step before.
     """
     names = tech.business_columns(rows, key)
-    current, previous, older = cols(["_current", "_previous", "_before_previous"])
-    steps = (
+
+    def change_of(name: str) -> str:
+        current, previous, older = (
+            f"{version}.{quoted(name)}" for version in ("_current", "_previous", "_before_previous")
+        )
+        return f"""struct(
+            NOT {current} <=> {previous} AS changed,
+            {current} IS NULL AS to_null,
+            {previous} IS NULL AS from_null,
+            _before_previous IS NOT NULL AND {current} <=> {older} AS flip_backs)"""
+
+    # Steps follow few patterns, so those are counted before they are taken apart by column.
+    patterns = (
         versions(rows, key, tech)
-        .where(previous.isNotNull())
-        .withColumn("_changes", sum((changed([name]).cast("int") for name in names), F.lit(0)))
+        .where(F.col("_previous").isNotNull())
+        .groupBy(F.expr(f"array({', '.join(map(change_of, names))})").alias("pattern"))
+        .count()
     )
-
-    def counts(name: str) -> Column:
-        kinds = {
-            "change_count": F.lit(True),
-            "sole_changes": F.col("_changes") == 1,
-            "to_null": current[name].isNull(),
-            "from_null": previous[name].isNull(),
-            "flip_backs": older.isNotNull() & ~differs(current, older, [name]),
-        }
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("step_count"),
-            *(F.count_if(changed([name]) & test).alias(kind) for kind, test in kinds.items()),
+    steps, is_change = F.col("count"), F.col("cell.changed")
+    is_sole = F.size(F.array_remove("pattern.changed", False)) == 1
+    counts = (
+        patterns.withColumn("is_sole", is_sole)
+        .select(F.posexplode("pattern").alias("position", "cell"), "is_sole", steps)
+        .groupBy(F.lit(names)[F.col("position")].alias("column_name"))
+        .agg(
+            F.sum(steps).alias("step_count"),
+            sum_where(is_change, steps).alias("change_count"),
+            sum_where(is_change & F.col("is_sole"), steps).alias("sole_changes"),
+            *(
+                sum_where(is_change & F.col("cell")[kind], steps).alias(kind)
+                for kind in ("to_null", "from_null", "flip_backs")
+            ),
         )
-
-    return steps.agg(F.array(*map(counts, names)).alias("counts")).select(F.inline("counts"))
+    )
+    every_column = name_list(rows.sparkSession, names, "column_name")
+    return every_column.join(counts, "column_name", "left").fillna(0)
 
 
 def compact_history(
