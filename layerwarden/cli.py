@@ -15,7 +15,7 @@ from layerwarden.jobs import all_jobs, core
 from layerwarden.operators.keys import DEFAULT_BUCKETS
 from layerwarden.plans.audit import AuditSettings, audit_warehouse
 from layerwarden.plans.statistics import StatisticsStore
-from layerwarden.session import build_session
+from layerwarden.session import TABLES_AT_ONCE, build_session, temporary_steps
 from layerwarden.sources.database import Database, load_profiles
 from layerwarden.sources.reports import ReportStore
 from layerwarden.sources.spark_catalog import SparkCatalogWarehouse
@@ -65,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     audit.add_argument(
         "--started", type=datetime.fromisoformat, help="the start minute of a run to resume"
     )
+    audit.add_argument("--tables-at-once", type=int, default=TABLES_AT_ONCE)
     audit.add_argument("--no-statistics", action="store_true", help="do not refresh statistics")
     audit.add_argument("--csv", help="a new folder for a CSV copy of the report")
 
@@ -95,6 +96,7 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
         table_pattern=options.tables,
         started=options.started or datetime.now(),
         buckets=options.nodes,
+        tables_at_once=options.tables_at_once,
     )
     print(f"Report {settings.report_name}")
     store = ReportStore(spark, f"{options.output_dir}/reports")
@@ -109,11 +111,12 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     output = {"output_dir": options.output_dir} if options.output_dir else {}
-    result = all_jobs()[options.job](spark, options.data_dir, **output)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(SHOWN_ROWS, truncate=False)
+    with temporary_steps(spark):
+        result = all_jobs()[options.job](spark, options.data_dir, **output)
+        if options.save:
+            result.write.parquet(options.save)
+        else:
+            result.show(SHOWN_ROWS, truncate=False)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

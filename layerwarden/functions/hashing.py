@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructField
 
 from layerwarden.functions.columns import cols, quoted
 
@@ -20,6 +21,16 @@ def key_bucket(key: Sequence[str], buckets: int) -> Column:
     return F.pmod(key_hash(key), F.lit(buckets)).cast("int")
 
 
+def value_sketch_sql(field: StructField, register_bits: int) -> str:
+    """A SQL aggregate for the HyperLogLog sketch of a column's non-null values.
+
+    Values are hashed first, because Spark's sketch takes few types and ignores ''.
+    """
+    value = quoted(field.name)
+    hashable = value if isinstance(field.dataType, AtomicType) else f"CAST({value} AS STRING)"
+    return f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({hashable})), {register_bits:d})"
+
+
 def key_text(key: Sequence[str]) -> Column:
     """A key's values joined by '|', with null as ''."""
     return F.concat_ws("|", *(F.coalesce(part.cast("string"), F.lit("")) for part in cols(key)))

@@ -181,9 +181,10 @@ def audit_report_diff(
     recent_from: date = date(2024, 6, 1),
 ) -> DataFrame:
     """Store column reports of the older and the recent loads, and list what differs."""
+    histories = core.read_all(spark, data_dir, core.HISTORY_TABLES)
     tables = [
         Table(core.HISTORY_SCHEMA, name, rows, text_limits=dict.fromkeys(text_columns_of(rows)))
-        for name, rows in zip(core.HISTORY_TABLES, core.read_all(spark, data_dir, core.HISTORY_TABLES))
+        for name, rows in zip(core.HISTORY_TABLES, histories)
     ]
     is_recent = F.col(TECH.stamp) >= F.lit(recent_from)
     periods = {"earlier": ~is_recent, "later": is_recent}

@@ -70,6 +70,9 @@ def suspect_value_model(
         "has_parent": F.col("parent_id").isNotNull(),
         "opening_year": F.year("opened_on"),
         "tax_code_shape": text_shape(F.col("tax_code")),
+        "name_shape": text_shape(F.col("full_name")),
+        "email_domain": F.substring_index("email", "@", -1),
+        "has_city": F.col("city").isNotNull(),
     }
     holders = materialize(core.staged_holders(spark, data_dir))
     folder = core.output_folder(spark, output_dir)

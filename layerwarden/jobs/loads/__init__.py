@@ -31,7 +31,8 @@ def snapshot_load_with_tombstones(
 ) -> DataFrame:
     """Redo the last holder load on the history before it, and return the changes written."""
     stored, snapshot = core.read_pair(spark, data_dir, "holder")
-    history = core.output_table(spark, output_dir, "ods_holder", rows_before_batch(stored, snapshot))
+    earlier = rows_before_batch(stored, snapshot)
+    history = core.output_table(spark, output_dir, "ods_holder", origin=earlier)
     return loads.load_snapshot(history, snapshot, core.HOLDER_KEY).drop(TECH.job)
 
 
@@ -128,4 +129,5 @@ def invalid_utf8_repair(
 ) -> DataFrame:
     """Rewrite the filings with their malformed text repaired, and return the repaired values."""
     filings = _copy_of(spark, data_dir, output_dir, "ods_filing")
-    return maintenance.repair_encoding(filings, core.FILING_TEXTS, core.FILING_SHEET).drop("original")
+    repairs = maintenance.repair_encoding(filings, core.FILING_TEXTS, core.FILING_SHEET)
+    return repairs.drop("original")

@@ -15,7 +15,7 @@ from layerwarden.streaming import loads, monitors
 from layerwarden.streaming.runner import StreamOutput
 
 _LOAD_COLUMNS = "tech_load_ts timestamp_ntz, tech_job_id bigint"
-_BALANCE = ", ".join(field.simpleString().replace(":", " ") for field in core.BALANCE_EXTRACT.fields)
+_BALANCE = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in core.BALANCE_EXTRACT.fields)
 
 # A stream may start before its first file arrives, so its schema has to be declared.
 SCHEMAS = {
@@ -32,7 +32,9 @@ SCHEMAS = {
         + "".join(f"{name} string, " for name in core.FILING_SPARE_FIELDS)
         + _LOAD_COLUMNS
     ),
-    "landed_balance": "file_name string, line_no bigint, received_ts timestamp_ntz, raw_line binary",
+    "landed_balance": (
+        "file_name string, line_no bigint, received_ts timestamp_ntz, raw_line binary"
+    ),
 }
 
 # A backlog is worked off in micro-batches of this size, so that a failure loses little work.
@@ -80,8 +82,9 @@ def stream_latest_version(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The live holders, kept current from their versions and tombstones."""
-    holders = _stream(spark, data_dir, "ods_holder")
-    return loads.maintain_current_state(holders, core.HOLDER_KEY, _output(spark, output_dir)).finish()
+    return loads.maintain_current_state(
+        _stream(spark, data_dir, "ods_holder"), core.HOLDER_KEY, _output(spark, output_dir)
+    ).finish()
 
 
 def stream_history_append(
@@ -90,11 +93,10 @@ def stream_history_append(
     output_dir: str | None = None,
     first_day: date = date(2024, 6, 28),
 ) -> DataFrame:
-    """The staged balance versions that change their key, taking over from history on ``first_day``."""
+    """The staged balance versions that change their key, given history before ``first_day``."""
     history = core.read(spark, data_dir, "ods_balance").where(F.col(TECH.stamp) < F.lit(first_day))
-    return loads.append_changed_versions(
-        _stream(spark, data_dir, "stg_balance"), history, core.BALANCE_KEY, _output(spark, output_dir)
-    ).finish()
+    staged, output = _stream(spark, data_dir, "stg_balance"), _output(spark, output_dir)
+    return loads.append_changed_versions(staged, history, core.BALANCE_KEY, output).finish()
 
 
 def stream_increment_matching(

@@ -40,7 +40,8 @@ class Table:
 
     ``primary_key`` is declared, not enforced, and empty when there is none. ``text_limits`` maps
     each text column to its limit in bytes, or to None when it has no limit; if it is left out,
-    every string column counts as unlimited text.
+    every string column counts as unlimited text. With ``limits_count_characters`` the limits
+    are in characters instead, as those of Spark's own ``VARCHAR(n)`` are.
     """
 
     schema: str
@@ -49,6 +50,7 @@ class Table:
     primary_key: tuple[str, ...] = ()
     text_limits: Mapping[str, int | None] | None = None
     tech: TechnicalColumns = TECH
+    limits_count_characters: bool = False
 
     def __post_init__(self) -> None:
         if self.text_limits is None:

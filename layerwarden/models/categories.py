@@ -26,7 +26,9 @@ PRIOR_SLOT = -1
 SMOOTHING_ROWS = 10
 
 
-def _fit(labelled: DataFrame, slots: Sequence[Column], classes: Sequence[str], folds: int) -> DataFrame:
+def _fit(
+    labelled: DataFrame, slots: Sequence[Column], classes: Sequence[str], folds: int
+) -> DataFrame:
     """Per ``_slot`` and held-out ``_fold``: what the slot adds to each class's log score."""
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("_fold"))
     counts = checkpoint(
@@ -92,11 +94,12 @@ def predict_category(
     best = F.greatest(*scores)
     predicted = first_that_applies({name: score == best for name, score in zip(classes, scores)})
     confidence = 1 / sum(F.exp(score - best) for score in scores)
+    is_suspect = is_labelled & (predicted != col(label)) & (confidence >= suspect_from)
     return scored.withColumns(totals).select(
         *cols([*key, label]),
         predicted.alias(f"predicted_{label}"),
         confidence.alias("confidence"),
-        (is_labelled & (predicted != col(label)) & (confidence >= suspect_from)).alias("is_suspect"),
+        is_suspect.alias("is_suspect"),
     )
 
 

@@ -46,7 +46,10 @@ def _with_letter_pairs(words: DataFrame) -> DataFrame:
 
 def _slots() -> dict[str, Column]:
     column, first, second = cols(["column_name", "first", "second"])
-    return {"pair_count": slot("pair", column, first, second), "first_count": slot("first", column, first)}
+    return {
+        "pair_count": slot("pair", column, first, second),
+        "first_count": slot("first", column, first),
+    }
 
 
 def _learn_letter_pairs(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -105,7 +108,8 @@ def recover_text(
             F.round(1 / odds, 4).alias("confidence"),
         )
     )
-    recovered = F.coalesce(*(F.when(encoding == n, text) for n, text in readings.items()), "repaired")
+    decoded = [F.when(encoding == page, text) for page, text in readings.items()]
     return malformed.join(guesses, "_id").select(
-        *cols(shown), "column_name", "raw_bytes", encoding, "confidence", recovered.alias("recovered")
+        *cols([*shown, "column_name", "raw_bytes", "guessed_encoding", "confidence"]),
+        F.coalesce(*decoded, "repaired").alias("recovered"),
     )

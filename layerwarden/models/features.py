@@ -28,12 +28,10 @@ def magnitude(number: Column, steps_per_doubling: int = 1) -> Column:
     return F.when(number < 0, -size).otherwise(size)
 
 
-def count_slots(rows: DataFrame, slots: Iterable[Column], weight: str | None = None) -> DataFrame:
-    """How often each ``_slot`` is hit, as ``_count``: at most ``SLOTS`` rows."""
-    hits = rows.select(
-        F.explode(F.array(*slots)).alias("_slot"), (F.col(weight) if weight else F.lit(1)).alias("_n")
-    )
-    return checkpoint(hits.groupBy("_slot").agg(F.sum("_n").alias("_count")))
+def count_slots(rows: DataFrame, slots: Iterable[Column], weight: str) -> DataFrame:
+    """The total ``weight`` that hits each ``_slot``, as ``_count``: at most ``SLOTS`` rows."""
+    hits = rows.select(F.explode(F.array(*slots)).alias("_slot"), weight)
+    return checkpoint(hits.groupBy("_slot").agg(F.sum(weight).alias("_count")))
 
 
 def with_counts(rows: DataFrame, counts: DataFrame, slots: Mapping[str, Column]) -> DataFrame:

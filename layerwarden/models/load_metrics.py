@@ -136,7 +136,8 @@ def score_metrics(metrics: DataFrame, threshold: float = 5, min_spread: float =
     ``spread`` its median absolute deviation, with a floor for metrics that hardly ever move."""
 
     def lower_median(sql: str) -> Column:
-        return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {sql}) OVER (PARTITION BY metric)")
+        median = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {sql})")
+        return median.over(Window.partitionBy("metric"))
 
     deviation = lower_median("abs(metric_value - center)")
     return (

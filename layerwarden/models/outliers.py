@@ -67,12 +67,18 @@ def rank_outliers(
     """Every staged row with its ``outlier_rank`` from 1, its ``outlier_score`` and, as
     ``main_reason``, its most surprising trait. ``history`` should end before the batch."""
     kind, described = col(traits.kind), traits.describe(key, tech)
-    slots = {f"_n_{name}": slot(name, kind, value) for name, value in described.items()}
+    trait_columns = {f"_trait_{name}": value for name, value in described.items()}
+    slots = {f"_n_{name}": slot(name, kind, col(f"_trait_{name}")) for name in described}
     slots |= {"_of_kind": slot("_of_kind", kind), "_all": slot("_all")}
-    counts = count_slots(versions(history, key, tech), slots.values())
+    # Rows show few combinations of traits, so those are counted first.
+    combinations = (
+        versions(history, key, tech).withColumns(trait_columns).groupBy(kind, *cols(trait_columns))
+    )
+    counts = count_slots(combinations.count(), slots.values(), weight="count")
 
+    previous = F.struct(*cols([*traits.amounts, *traits.stable, tech.stamp]))
     last_known = latest_version(placeable_rows(history, key, tech), key, tech).select(
-        *cols(key), F.struct(*cols([*traits.amounts, *traits.stable, tech.stamp])).alias("_previous")
+        *cols(key), previous.alias("_previous")
     )
 
     def surprise(hits: str, trials: str) -> Column:
@@ -80,8 +86,9 @@ def rank_outliers(
 
     surprises = {name: surprise(f"_n_{name}", "_of_kind") for name in described}
     surprises[traits.kind] = surprise("_of_kind", "_all")
-    causes = [F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in surprises.items()]
-    scored = with_counts(lookup(staging, last_known, key), counts, slots).select(
+    causes = [F.struct(size, F.lit(name).alias("name")) for name, size in surprises.items()]
+    staged = lookup(staging, last_known, key).withColumns(trait_columns)
+    scored = with_counts(staged, counts, slots).select(
         F.round(sum(surprises.values()), 4).alias("outlier_score"),
         F.greatest(*causes)["name"].alias("main_reason"),
         *cols(staging.columns),

@@ -17,7 +17,7 @@ from layerwarden.operators.frames import printed_cells, union_all
 from layerwarden.operators.profile import BASIC_MEASURES, RANGE_MEASURES, profile_columns
 from layerwarden.session import checkpoint
 
-_RESULT = "struct<column_name: string, rule_name: string, checked_rows: bigint, violating_rows: bigint>"
+_RESULT = "column_name string, rule_name string, checked_rows bigint, violating_rows bigint"
 
 
 def learn_rules(
@@ -42,10 +42,11 @@ def learn_rules(
 
     rarely_null = profile.where(F.col("null_count") * 100 < F.col("row_count") * null_percent)
     texts = profile.where(F.col("column_name").isin(strings))
+    ordered = profile.where(F.col("column_name").isin(list(ranged)))
     rules = [
         rule("not_null", rarely_null, F.lit(None).cast("array<string>").alias("known_values")),
         rule("max_bytes", texts, F.col("longest_bytes").alias("max_bytes")),
-        rule("in_range", profile.where(F.col("column_name").isin(*ranged)), "min_value", "max_value"),
+        rule("in_range", ordered, "min_value", "max_value"),
     ]
     # Small distinct estimates are all but exact. With a wide margin they tell, without a shuffle,
     # which columns are safe to gather the values of.
@@ -72,7 +73,8 @@ def _is_met(rule: Row, data_type: DataType) -> Column:
         case "max_bytes":
             return F.octet_length(value) <= rule.max_bytes
         case "in_range":
-            return value.between(*(F.lit(v).cast(data_type) for v in (rule.min_value, rule.max_value)))
+            least, greatest = F.lit(rule.min_value), F.lit(rule.max_value)
+            return value.between(least.cast(data_type), greatest.cast(data_type))
     raise ValueError(f"unknown rule {rule.rule_name!r}")
 
 
@@ -85,6 +87,5 @@ def validate(batch: DataFrame, rules: DataFrame) -> DataFrame:
         results.append(
             F.struct(F.lit(rule.column_name), F.lit(rule.rule_name), F.count(met), F.count_if(~met))
         )
-    return batch.agg(F.array(*results).cast(f"array<{_RESULT}>").alias("results")).select(
-        F.inline("results")
-    )
+    all_results = F.array(*results).cast(f"array<struct<{_RESULT}>>")
+    return batch.agg(all_results.alias("results")).select(F.inline("results"))

@@ -76,9 +76,10 @@ def backlog_changes(
     was_live = F.col("_previous._snapshot").eqNullSafe(number - 1)
     stays_live = F.col("_next._snapshot").eqNullSafe(number + 1)
     arrival = first_that_applies({"insert": ~was_live, "update": changed(values)})
+    departure = F.when(~stays_live, "delete")
     effects = F.array(
         F.struct(F.when(number > 0, arrival).alias("change_type"), number.alias("_snapshot")),
-        F.struct(F.when(~stays_live, "delete").alias("change_type"), (number + 1).alias("_snapshot")),
+        F.struct(departure.alias("change_type"), (number + 1).alias("_snapshot")),
     )
     last_number = snapshots.agg(F.max("_snapshot")).scalar()
     changes = materialize(
@@ -111,29 +112,34 @@ def merged_state(
     )
 
 
-def surplus_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows that must go for ``key`` to hold, if each key keeps its greatest row.
+def split_duplicates(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Divide rows into those that stay, the greatest of each whole ``key``, and those that go.
 
-    The ``reason`` is 'null_key', 'copy' (of the kept row) or 'conflict'. Only rows of repeated
-    keys are examined. They are given ids, fixed by writing them down, so that one of several
-    equal rows can be told from the others without bringing them together.
+    The ``reason`` for going is 'null_key', 'copy' (of the kept row) or 'conflict'. Only rows of
+    repeated keys are ranked. They are given ids, fixed by writing them down, so that one of
+    several equal rows can be told from the others without bringing them together.
     """
-    keyed = rows.where(~any_null(key))
-    repeated = materialize(key_counts(keyed, key).where(F.col("_rows") > 1).drop("_rows"))
+    keyed, columns = rows.where(~any_null(key)), cols(rows.columns)
+    repeated = materialize(key_counts(keyed, key).where(F.col("_rows") > 1))
+    (largest,) = repeated.agg(F.coalesce(F.max("_rows"), F.lit(0))).first()
     rivals = materialize(
-        lookup(keyed, repeated, key, "left_semi")
-        .select(*cols(rows.columns))
-        .withColumn("_id", F.monotonically_increasing_id())
+        lookup(keyed, repeated, key, "left_semi", largest).select(
+            *columns, F.monotonically_increasing_id().alias("_id")
+        )
     )
-    rival, kept = ranked_row(rivals, key), F.col("_kept")
-    winners = rivals.groupBy(*cols(key)).agg(F.max(rival).alias("_kept"))
-    conflicts = differs(rival, kept, [name for name in rows.columns if name not in key])
+    rival, winner = F.struct(*columns, "_id"), F.col("_winner")
+    winners = materialize(rivals.groupBy(*cols(key)).agg(F.max(rival).alias("_winner")))
+    reason = F.when(differs(rival, winner, rows.columns), "conflict").otherwise("copy")
     losers = (
-        lookup(rivals, winners, key, "inner")
-        .where(F.col("_id") != kept["_id"])
-        .select(*cols(rows.columns), F.when(conflicts, "conflict").otherwise("copy").alias("reason"))
+        lookup(rivals, winners, key, "inner", largest)
+        .where(F.col("_id") != winner["_id"])
+        .select(*columns, reason.alias("reason"))
+    )
+    unrivalled = lookup(keyed, repeated, key, "left_anti", largest).select(*columns)
+    return (
+        unrivalled.unionByName(winners.select("_winner.*").drop("_id")),
+        losers.unionByName(rows.where(any_null(key)).withColumn("reason", F.lit("null_key"))),
     )
-    return losers.unionByName(rows.where(any_null(key)).withColumn("reason", F.lit("null_key")))
 
 
 def rollback_summary(

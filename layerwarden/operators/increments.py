@@ -125,7 +125,7 @@ class Comparison:
 def detect_inserts(
     history: DataFrame, staging: DataFrame, key: Sequence[str], tech: TechnicalColumns = TECH
 ) -> DataFrame:
-    """Batch rows whose ``insert_kind`` is 'new', or 'revived' after a deletion at ``deleted_ts``."""
+    """Batch rows whose ``insert_kind`` is 'new', or 'revived' since their ``deleted_ts``."""
     pair = Comparison.with_prior(history, staging, key, "left", tech)
     return pair.rows.where(pair.is_insert).select(
         "_staged.*",
@@ -230,7 +230,7 @@ def reconcile_values(
         )
         for name in pair.compared
     ]
-    cell = "struct<column_name: string, staged_value: string, loaded_value: string, _wrong: boolean>"
+    cell = "struct<column_name string, staged_value string, loaded_value string, _wrong boolean>"
     return (
         pair.rows.where(pair.values_differ)
         .select(*cols(key), F.inline(F.array(*cells).cast(f"array<{cell}>")))

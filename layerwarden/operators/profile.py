@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from layerwarden.functions import parsing
 from layerwarden.functions.columns import first_that_applies, quoted
+from layerwarden.functions.hashing import value_sketch_sql
 from layerwarden.functions.labels import length_label
 from layerwarden.functions.text import holds_text
 from layerwarden.operators.frames import measure_columns
@@ -24,25 +25,25 @@ BASIC_MEASURES = ("row_count", "null_count", "empty_count", "longest_bytes")
 RANGE_MEASURES = ("min_value", "max_value", "distinct_estimate")
 
 _RANGED_TYPES = (T.IntegralType, T.DecimalType, T.DateType)
+# Every task sends a sketch per column, so they are kept to 2 KiB.
+_REGISTER_BITS = 11
 _NO_FIGURE = "CAST(NULL AS BIGINT)"
 
 
 def _measures_of(field: T.StructField, is_text: bool) -> dict[str, str]:
     value = quoted(field.name)
     text = f"CAST({value} AS STRING)"
-    hashed = value if isinstance(field.dataType, T.AtomicType) else text
     measures = {
         "row_count": "count(*)",
         "null_count": f"count(*) - count({value})",
         "empty_count": "0L",
         "blank_count": "0L",
         "longest_bytes": _NO_FIGURE,
+        "longest_characters": _NO_FIGURE,
         "malformed_count": _NO_FIGURE,
         "min_value": "CAST(NULL AS STRING)",
         "max_value": "CAST(NULL AS STRING)",
-        "distinct_estimate": (
-            f"hll_sketch_estimate(hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({hashed}))))"
-        ),
+        "distinct_estimate": f"hll_sketch_estimate({value_sketch_sql(field, _REGISTER_BITS)})",
     }
     if holds_text(field.dataType):
         measures["empty_count"] = f"count_if(octet_length({value}) = 0)"
@@ -50,6 +51,7 @@ def _measures_of(field: T.StructField, is_text: bool) -> dict[str, str]:
         measures["blank_count"] = rf"count_if({text} < '!' AND {text} RLIKE r'\A[ \t\r\n]+\z')"
     if is_text:
         measures["longest_bytes"] = f"CAST(max(octet_length({text})) AS BIGINT)"
+        measures["longest_characters"] = f"CAST(max(char_length({text})) AS BIGINT)"
         measures["malformed_count"] = f"count_if(NOT is_valid_utf8({text}))"
     if isinstance(field.dataType, _RANGED_TYPES):
         measures["min_value"] = f"CAST(min({value}) AS STRING)"
@@ -72,8 +74,8 @@ def profile_columns(
 
     * ``row_count``, ``null_count``
     * ``empty_count`` (zero length), ``blank_count`` (only spaces, tabs and line breaks)
-    * ``longest_bytes``, ``malformed_count``: null outside ``text_columns``, which by default
-      are the string and binary columns
+    * ``longest_bytes``, ``longest_characters``, ``malformed_count``: null outside
+      ``text_columns``, which by default are the string and binary columns
     * ``min_value``, ``max_value``: printed, for integers, decimals and dates
     * ``distinct_estimate``: distinct non-null values, to about 2%
     """
@@ -91,7 +93,7 @@ def merge_profiles(first: DataFrame, second: DataFrame) -> DataFrame:
     measures = [name for name in first.columns if name != "column_name"]
     if set(measures) & set(RANGE_MEASURES):
         raise ValueError(f"the measures {RANGE_MEASURES} cannot be merged")
-    merged = [(F.max if name == "longest_bytes" else F.sum)(name).alias(name) for name in measures]
+    merged = [(F.max if "longest" in name else F.sum)(name).alias(name) for name in measures]
     return first.unionByName(second).groupBy("column_name").agg(*merged)
 
 
@@ -106,8 +108,11 @@ def flag_columns(profile: DataFrame, text_limits: TextLimits) -> DataFrame:
     Adds ``declared_limit``, ``length_label`` and the 0/1 flags ``null_cols`` (nothing but nulls
     and zero-length values), ``max_length`` (the longest value is at least the limit) and, if
     encoding was measured, ``not_utf8``. The last two are null for columns that are not text.
+    Limits are taken as characters if the profile has measured those, and otherwise as bytes.
     """
-    name, longest = F.col("column_name"), F.col("longest_bytes")
+    in_characters = "longest_characters" in profile.columns
+    name = F.col("column_name")
+    longest = F.col("longest_characters" if in_characters else "longest_bytes")
     limits = F.map_from_arrays(
         F.lit(list(text_limits)).cast("array<string>"),
         F.lit(list(text_limits.values())).cast("array<bigint>"),

@@ -51,9 +51,13 @@ def _laid_out(figures: DataFrame, layout: Sequence[ReportColumn]) -> DataFrame:
     )
 
 
-def profile_measures(checks: Collection[Check]) -> tuple[str, ...]:
-    """The measures that a profile needs in order to answer ``checks``."""
-    return (*BASIC_MEASURES, "malformed_count") if Check.ENCODING in checks else BASIC_MEASURES
+def profile_measures(table: Table, checks: Collection[Check]) -> list[str]:
+    """The measures that a table's profile needs in order to answer ``checks``."""
+    optional = {
+        "malformed_count": Check.ENCODING in checks,
+        "longest_characters": table.limits_count_characters,
+    }
+    return [*BASIC_MEASURES, *(name for name, needed in optional.items() if needed)]
 
 
 def detail_report(
@@ -64,7 +68,8 @@ def detail_report(
         figures = name_list(table.rows.sparkSession, table.rows.columns, "column_name")
     else:
         if profile is None:
-            profile = profile_columns(table.rows, profile_measures(checks), table.text_limits)
+            measures = profile_measures(table, checks)
+            profile = profile_columns(table.rows, measures, table.text_limits)
         figures = flag_columns(profile, table.text_limits).drop("row_count")
     if Check.TOP_VALUE in checks:
         figures = figures.join(most_frequent_value(table.rows), "column_name", "left")
@@ -73,8 +78,8 @@ def detail_report(
 
 def column_flag_rollup(detail: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The number of flagged columns, for each flag that a Detail report has."""
-    totals = [F.sum(flag).alias(name) for flag, name in FLAG_TOTALS.items() if flag in detail.columns]
-    return detail.groupBy(*per).agg(*totals)
+    flags = [flag for flag in FLAG_TOTALS if flag in detail.columns]
+    return detail.groupBy(*per).agg(*(F.sum(flag).alias(FLAG_TOTALS[flag]) for flag in flags))
 
 
 def increment_verdict(pair: TablePair) -> DataFrame:

@@ -97,11 +97,12 @@ def _sliced_neighbours(
     slice_ends = local.withColumn("_first", F.first(row).over(_so_far(within))).where(
         F.col("_next").isNull()
     )
+    last_but_one = F.coalesce(F.lag("_previous").over(across), F.lag(row, 2).over(across))
     seams = slice_ends.select(
         "_slice",
         F.sum("_position").over(_before(across)).alias("_offset"),
         F.lag(row).over(across).alias("_last"),
-        F.coalesce(F.lag("_previous").over(across), F.lag(row, 2).over(across)).alias("_last_but_1"),
+        last_but_one.alias("_last_but_one"),
         F.lead("_first").over(across).alias("_upcoming"),
     ).where(F.col("_last").isNotNull() | F.col("_upcoming").isNotNull())
 
@@ -110,7 +111,7 @@ def _sliced_neighbours(
         *cols(rows.columns),
         (position + F.coalesce("_offset", F.lit(0))).alias("_position"),
         F.coalesce("_previous", "_last").alias("_previous"),
-        F.when(position == 1, F.col("_last_but_1"))
+        F.when(position == 1, F.col("_last_but_one"))
         .when(position == 2, F.col("_last"))
         .otherwise(F.col("_before_previous"))
         .alias("_before_previous"),

@@ -13,26 +13,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from layerwarden.functions.columns import col, quoted
-from layerwarden.functions.hashing import key_bucket, key_hash
+from layerwarden.functions.hashing import key_bucket, key_hash, value_sketch_sql
 from layerwarden.model import TECH, TechnicalColumns
 from layerwarden.operators.frames import measure_columns, stack
 from layerwarden.operators.keys import key_counts
 from layerwarden.operators.profile import text_columns_of
 
-# HyperLogLog with 2^16 registers: a standard error of 0.4% in at most 64 KiB.
-REGISTER_BITS = 16
+# A HyperLogLog sketch with 2^14 registers has a standard error of 0.8% and takes 16 KiB. Where a
+# table gets only one sketch, it can afford 2^16 registers and half the error.
+REGISTER_BITS = 14
+WHOLE_TABLE_REGISTER_BITS = 16
 
 
-def key_sketch(key: Sequence[str]) -> Column:
+def key_sketch(key: Sequence[str], register_bits: int = REGISTER_BITS) -> Column:
     """An aggregate that sketches the distinct values of a key, null being a value."""
-    return F.hll_sketch_agg(key_hash(key), REGISTER_BITS)
+    return F.hll_sketch_agg(key_hash(key), register_bits)
 
 
 def estimate_key_count(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: the exact ``row_count`` and the ``key_estimate``."""
     return rows.agg(
         F.count("*").alias("row_count"),
-        F.hll_sketch_estimate(key_sketch(key)).alias("key_estimate"),
+        F.hll_sketch_estimate(key_sketch(key, WHOLE_TABLE_REGISTER_BITS)).alias("key_estimate"),
     )
 
 
@@ -40,9 +42,8 @@ def column_cardinality(history: DataFrame, staging: DataFrame, names: Sequence[s
     """Per column, its non-null values in each layer and its distinct ones in each and in both."""
 
     def measures(field: StructField) -> dict[str, str]:
-        value = quoted(field.name)
-        hashed = f"IF({value} IS NULL, NULL, xxhash64({value}))"
-        return {"filled": f"count({value})", "sketch": f"hll_sketch_agg({hashed}, {REGISTER_BITS})"}
+        sketch = value_sketch_sql(field, REGISTER_BITS)
+        return {"filled": f"count({quoted(field.name)})", "sketch": sketch}
 
     def of_layer(layer: str, figure: Column) -> Column:
         return F.max(F.when(F.col("layer") == layer, figure))
@@ -112,7 +113,7 @@ def length_quantiles(rows: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
         .select(
             "column_name",
             "value_count",
-            *(F.col("quantiles")[i].alias(f"p{percent}_bytes") for i, percent in enumerate(percents)),
+            *(F.col("quantiles")[i].alias(f"p{p}_bytes") for i, p in enumerate(percents)),
             "longest_bytes",
         )
     )

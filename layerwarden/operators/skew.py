@@ -65,7 +65,7 @@ def lookup(
     """Join ``many`` to ``one``, which has at most one row per key and may be of any size.
 
     Rows of hot keys stay where they are and meet a broadcast of just their partners; the others
-    go through a normal join. A caller who knows that ``many`` has at most ``row_bound`` rows
+    go through a normal join. A caller who knows that no key has more than ``row_bound`` rows
     saves the search for hot keys when none is possible.
     """
     key = list(key)

@@ -88,37 +88,38 @@ def column_change_counts(
     """
     names = tech.business_columns(rows, key)
 
-    def change_of(name: str) -> str:
+    def change_code(name: str) -> str:
+        """One letter for the kind of change, in upper case if it undoes the step before."""
         current, previous, older = (
             f"{version}.{quoted(name)}" for version in ("_current", "_previous", "_before_previous")
         )
-        return f"""struct(
-            NOT {current} <=> {previous} AS changed,
-            {current} IS NULL AS to_null,
-            {previous} IS NULL AS from_null,
-            _before_previous IS NOT NULL AND {current} <=> {older} AS flip_backs)"""
+        kind = f"CASE WHEN {current} IS NULL THEN 't' WHEN {previous} IS NULL THEN 'f' ELSE 'v' END"
+        return f"""CASE WHEN {current} <=> {previous} THEN '-'
+            WHEN _before_previous IS NOT NULL AND {current} <=> {older} THEN upper({kind})
+            ELSE {kind} END"""
 
-    # Steps follow few patterns, so those are counted before they are taken apart by column.
+    # Steps follow few patterns, such as '--v-T', which are counted before they are taken apart.
     patterns = (
         versions(rows, key, tech)
         .where(F.col("_previous").isNotNull())
-        .groupBy(F.expr(f"array({', '.join(map(change_of, names))})").alias("pattern"))
+        .selectExpr(f"concat({', '.join(map(change_code, names))}) AS pattern")
+        .groupBy("pattern")
         .count()
     )
-    steps, is_change = F.col("count"), F.col("cell.changed")
-    is_sole = F.size(F.array_remove("pattern.changed", False)) == 1
+    steps, code = F.col("count"), F.col("code")
+    kinds = {
+        "change_count": code != "-",
+        "sole_changes": (code != "-") & (F.length(F.replace("pattern", F.lit("-"))) == 1),
+        "to_null": F.lower(code) == "t",
+        "from_null": F.lower(code) == "f",
+        "flip_backs": F.lower(code) != code,
+    }
     counts = (
-        patterns.withColumn("is_sole", is_sole)
-        .select(F.posexplode("pattern").alias("position", "cell"), "is_sole", steps)
+        patterns.select("*", F.posexplode(F.split("pattern", "")).alias("position", "code"))
         .groupBy(F.lit(names)[F.col("position")].alias("column_name"))
         .agg(
             F.sum(steps).alias("step_count"),
-            sum_where(is_change, steps).alias("change_count"),
-            sum_where(is_change & F.col("is_sole"), steps).alias("sole_changes"),
-            *(
-                sum_where(is_change & F.col("cell")[kind], steps).alias(kind)
-                for kind in ("to_null", "from_null", "flip_backs")
-            ),
+            *(sum_where(test, steps).alias(kind) for kind, test in kinds.items()),
         )
     )
     every_column = name_list(rows.sparkSession, names, "column_name")
@@ -166,7 +167,7 @@ def month_end_totals(
         .agg(F.count("*").alias("_keys"), F.sum(col(amount)).alias("_amount"))
     )
     start, until, keys = cols(["_month", "_until", "_keys"])
-    covered = F.filter("_months", lambda month: (month >= start) & (until.isNull() | (month < until)))
+    covered = F.filter("_months", lambda m: (m >= start) & (until.isNull() | (m < until)))
     return (
         spans.withColumn("_months", spans.agg(F.collect_set("_month")).scalar())
         .withColumn("_covered", F.explode(covered))

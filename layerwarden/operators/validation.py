@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -46,8 +47,9 @@ class ExtractLayout:
         return ~F.col("line_no").between(1, self.header_lines)
 
     def split_line(self) -> Column:
-        text = F.regexp_replace(F.col("raw_line").cast("string"), r"\r\z", "")
-        return F.split(text, rf"\Q{self.separator}\E")
+        line = F.col("raw_line")
+        length = F.length(line) - F.endswith(line, F.lit(b"\r")).cast("int")
+        return F.split(F.substring(line, 1, length).cast("string"), re.escape(self.separator))
 
     def text_of(self, parts: Column, name: str) -> Column:
         text = F.get(parts, self.fields.names.index(name))
@@ -63,6 +65,12 @@ class ExtractLayout:
         return any_of(self.text_of(parts, name).isNull() for name in self.key)
 
 
+def _with_reject_reason(lines: DataFrame, reason: Column) -> DataFrame:
+    # Filters cannot pass a generator. One on the reason would otherwise be pushed below the split
+    # of the line, and repeat the split for every field that it tests.
+    return lines.withColumn("reject_reason", F.explode(F.array(reason)))
+
+
 def screen_lines(lines: DataFrame, layout: ExtractLayout) -> DataFrame:
     """Add a ``reject_reason`` from the checks that need no parsing: 'encoding', 'field_count' or
     'missing_key'. It is null for good lines and headers. Works on streams too."""
@@ -70,11 +78,8 @@ def screen_lines(lines: DataFrame, layout: ExtractLayout) -> DataFrame:
     reason = first_that_applies(
         {**layout.structure_faults(parts), "missing_key": layout.lacks_key(parts)}
     )
-    return (
-        lines.withColumn("_parts", layout.split_line())
-        .withColumn("reject_reason", F.when(layout.is_data_line(), reason))
-        .drop("_parts")
-    )
+    split = lines.withColumn("_parts", layout.split_line())
+    return _with_reject_reason(split, F.when(layout.is_data_line(), reason)).drop("_parts")
 
 
 def parse_lines(lines: DataFrame, layout: ExtractLayout) -> DataFrame:
@@ -95,20 +100,16 @@ def parse_lines(lines: DataFrame, layout: ExtractLayout) -> DataFrame:
             ),
         }
     )
-    verdict = F.struct(reason.alias("reject_reason"))
-    accepted = F.col("reject_reason").isNull()
-    return (
+    parsed = (
         lines.where(layout.is_data_line())
         .withColumn("_parts", layout.split_line())
         .withColumn("_typed", F.struct(*values))
-        # Filters cannot pass a generator. One on the reason would otherwise be pushed below the
-        # split and repeat it for every field that it tests.
-        .select("*", F.inline(F.array(verdict)))
-        .select(
-            *cols(lines.columns),
-            "reject_reason",
-            *(F.when(accepted, typed[name]).alias(name) for name in text),
-        )
+    )
+    accepted = F.col("reject_reason").isNull()
+    return _with_reject_reason(parsed, reason).select(
+        *cols(lines.columns),
+        "reject_reason",
+        *(F.when(accepted, typed[name]).alias(name) for name in text),
     )
 
 
@@ -145,15 +146,15 @@ def gate_summary(judged: DataFrame, key: Sequence[str], max_bad_percent: float)
 
 def malformed_values(rows: DataFrame, names: Sequence[str], shown: Sequence[str]) -> DataFrame:
     """One row per value that is not valid UTF-8: the ``shown`` columns of its row,
-    ``column_name``, the ``original`` bytes, their number ``raw_bytes``, and the ``repaired`` text."""
+    ``column_name``, the ``original`` bytes, their number ``raw_bytes``, and the ``repaired``
+    text."""
     original = F.col("original")
     return (
         rows.select(*cols(shown), *(col(name).cast("binary").alias(name) for name in names))
         .unpivot(cols(shown), None, "column_name", "original")
         .where(is_malformed(original))
-        .withColumns(
-            {"raw_bytes": F.octet_length(original).cast("bigint"), "repaired": repair_utf8(original)}
-        )
+        .withColumn("raw_bytes", F.octet_length(original).cast("bigint"))
+        .withColumn("repaired", repair_utf8(original))
     )
 
 

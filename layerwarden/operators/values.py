@@ -148,7 +148,8 @@ def distribution_drift(
     statistic for ``numbers``, over non-null values. ``unseen_values`` are new in the batch.
     """
     names = [*categories, *numbers]
-    both = stack({"history": history.select(*cols(names)), "batch": batch.select(*cols(names))}, "_side")
+    sides = {"history": history.select(*cols(names)), "batch": batch.select(*cols(names))}
+    both = stack(sides, "_side")
     one_row_per_column = checkpoint(
         _null_shares(history, names, "history_").join(
             _null_shares(batch, names, "batch_"), "column_name"

@@ -12,7 +12,7 @@ from layerwarden.operators.profile import TextLimits
 from layerwarden.operators.skew import lookup
 from layerwarden.operators.versions import greatest_rows
 from layerwarden.plans.loads import fingerprint
-from layerwarden.session import checkpoint, materialize
+from layerwarden.session import checkpoint
 from layerwarden.sources.stored import StoredTable
 
 LINE_ID = ["file_name", "line_no"]
@@ -31,7 +31,7 @@ def stage_landed_files(
     """
     files = lines.select("file_name").distinct()
     if staging.exists():
-        files = materialize(files.join(staging.side_table("files"), "file_name", "left_anti"))
+        files = checkpoint(files.join(staging.side_table("files"), "file_name", "left_anti"))
         if files.isEmpty():
             return
         lines = lookup(lines, files, ["file_name"], "left_semi")

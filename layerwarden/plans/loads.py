@@ -18,7 +18,7 @@ from layerwarden.functions.hashing import key_hash
 from layerwarden.model import TECH, TechnicalColumns
 from layerwarden.operators import changes, increments
 from layerwarden.operators.versions import placeable_rows, unplaceable_rows
-from layerwarden.session import materialize
+from layerwarden.session import materialize, temporary_steps
 from layerwarden.sources.stored import StoredTable
 
 
@@ -60,18 +60,18 @@ def load_snapshot(
     They are published only if the rows written are as many as the increment check expects. That
     also stops a snapshot from being laid over a history that already has later changes.
     """
-    label = load_id or fingerprint(snapshot)
-    if not history.has(label):
-        stored = history.read()
-        found = materialize(changes.snapshot_changes(stored, snapshot, key, tech))
+    stored, label = history.read(), load_id or fingerprint(snapshot)
 
-        def verify(written: DataFrame) -> None:
-            counts = increments.reconcile(stored, snapshot, key, tech).first()
-            expected, actual = counts.inserts + counts.updates + counts.deletes, written.count()
-            if actual != expected:
-                raise VerificationError(f"wrote {actual} rows for {expected} changes")
+    def verify(written: DataFrame) -> None:
+        counts = increments.reconcile(stored, snapshot, key, tech).first()
+        expected, actual = counts.inserts + counts.updates + counts.deletes, written.count()
+        if actual != expected:
+            raise VerificationError(f"wrote {actual} rows for {expected} changes")
 
-        history.append(found.drop("change_type"), label, verify, changes=found)
+    if not history.has(label):
+        with temporary_steps(history.spark):
+            found = materialize(changes.snapshot_changes(stored, snapshot, key, tech))
+            history.append(found.drop("change_type"), label, verify, changes=found)
     return history.written_by(label, "changes")
 
 
@@ -84,25 +84,27 @@ def replay_backlog(
 ) -> DataFrame:
     """Apply waiting snapshots, up to the stamp ``through``, and return all replayed changes.
 
-    A later call carries on after the last change that was applied. Staged rows without key or
-    stamp go to the side table ``quarantine`` on the first call.
+    A later call carries on after the last change that was applied, even if more snapshots have
+    been staged since. Rows without key or stamp go to the side table ``quarantine``.
     """
-    backlog = f"backlog-{fingerprint(staging)}"
+    backlog, stamp = f"backlog-{fingerprint(staging)}", col(tech.stamp)
     label = f"{backlog}-{through:%Y%m%dT%H%M%S.%f}" if through else f"{backlog}-all"
-    earlier = [write.label for write in history.writes() if write.label.startswith(backlog)]
+    earlier = [write.label for write in history.writes() if write.label.startswith("backlog-")]
+
+    is_due = F.lit(True)
+    if through:
+        is_due &= stamp <= F.lit(through.isoformat()).cast(staging.schema[tech.stamp].dataType)
+    if earlier:
+        applied = history.side_table("changes", earlier).agg(F.max(stamp)).scalar()
+        is_due &= F.coalesce(stamp > applied, F.lit(True))
+    unusable = unplaceable_rows(staging, key, tech)
+    if any(other.startswith(backlog) for other in earlier):
+        unusable = unusable.limit(0)
+
     if label not in earlier:
-        stamp = col(tech.stamp)
-        pending = changes.backlog_changes(history.read(), staging, key, tech)
-        side_tables = {}
-        if through:
-            stamp_type = staging.schema[tech.stamp].dataType
-            pending = pending.where(stamp <= F.lit(through.isoformat()).cast(stamp_type))
-        if earlier:
-            applied = history.side_table("changes", earlier).agg(F.max(stamp)).scalar()
-            pending = pending.where(F.coalesce(stamp > applied, F.lit(True)))
-        else:
-            side_tables["quarantine"] = unplaceable_rows(staging, key, tech)
-        history.append(pending.drop("change_type"), label, changes=pending, **side_tables)
+        with temporary_steps(history.spark):
+            due = changes.backlog_changes(history.read(), staging, key, tech).where(is_due)
+            history.append(due.drop("change_type"), label, changes=due, quarantine=unusable)
     return history.side_table("changes", [*earlier, label])
 
 

@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerwarden.functions.columns import any_null, col
+from layerwarden.functions.columns import col
 from layerwarden.model import TECH, TechnicalColumns
 from layerwarden.operators import changes, timeline, validation
 from layerwarden.operators.keys import duplicate_key_count
-from layerwarden.operators.versions import greatest_rows
 from layerwarden.plans.loads import VerificationError
+from layerwarden.session import temporary_steps
 from layerwarden.sources.stored import StoredTable
 
 
@@ -28,15 +28,16 @@ def deduplicate(history: StoredTable, key: Sequence[str]) -> DataFrame:
         if doubles:
             raise VerificationError(f"{doubles} keys are still repeated")
 
-    rows = history.read()
-    cleaned = greatest_rows(rows.where(~any_null(key)), key)
-    label = history.replace(cleaned, verify=verify, quarantine=changes.surplus_rows(rows, key))
+    with temporary_steps(history.spark):
+        cleaned, removed = changes.split_duplicates(history.read(), key)
+        label = history.replace(cleaned, verify=verify, quarantine=removed)
     return history.written_by(label, "quarantine")
 
 
 def compact(history: StoredTable, key: Sequence[str], tech: TechnicalColumns = TECH) -> None:
     """Drop the versions of each business ``key`` that change nothing."""
-    history.replace(timeline.compact_history(history.read(), key, tech))
+    with temporary_steps(history.spark):
+        history.replace(timeline.compact_history(history.read(), key, tech))
 
 
 def roll_back(

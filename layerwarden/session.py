@@ -4,25 +4,47 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from layerwarden.sources.folders import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 TABLES_AT_ONCE = 4
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The slices of a wide table, and tables of one shape, generate the same code. Without stage
+    # ids in class names, and with room to keep it, it is compiled and warmed up only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every expression doubles the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session with ``SESSION_DEFAULTS``, which affect no result; any other session works too.
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None):
-    """A session for batch use. Without ``master``, that of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("layerwarden").config("spark.ui.enabled", "false")
+    Without ``master``, that of ``spark-submit`` applies.
+    """
+    builder = SparkSession.builder.appName("layerwarden")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,14 +68,25 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/layerwarden/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes inside the block, once the block ends."""
+    with Folder(spark, f"{shared_folder(spark)}/layerwarden").temporary() as path:
+        token = _steps_folder.set(path)
+        try:
+            yield
+        finally:
+            _steps_folder.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table, which outlives any executor.
 
     Later plans get its true size and can read single columns, so prefer this to ``checkpoint``
-    for anything large and inside loops.
+    for anything large and inside loops. Outside ``temporary_steps`` the table is never removed.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
+    spark, folder = rows.sparkSession, _steps_folder.get()
+    path = f"{folder}/step-{uuid.uuid4().hex}" if folder else scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -75,5 +108,8 @@ def run_each(
     All items are attempted; the first failure is raised afterwards.
     """
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
     return [future.result() for future in futures]

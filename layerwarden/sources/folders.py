@@ -28,6 +28,8 @@ def folder_name_of(schema: str, table: str) -> str:
 
 
 class Folder:
+    """A folder, which need not exist yet."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -46,22 +48,26 @@ class Folder:
         matches = self._files.globStatus(self._hadoop_path(self.child(pattern))) or []
         return sorted(match.getPath().getName() for match in matches)
 
+    @contextmanager
+    def temporary(self) -> Iterator[str]:
+        """Yield the path of a new hidden subfolder, and remove what is there afterwards."""
+        path = self.child(f"_draft-{uuid.uuid4().hex}")
+        try:
+            yield path
+        finally:
+            self._files.delete(self._hadoop_path(path), True)
+
     @contextmanager
     def publishing(self, name: str) -> Iterator[str]:
-        """Yield a hidden draft path that becomes the subfolder ``name`` if the block succeeds.
+        """Yield a temporary path that becomes the subfolder ``name`` if the block succeeds.
 
         Readers see all of it or none, wherever renaming a folder is atomic (HDFS, POSIX and
-        object stores with a hierarchical namespace). After a failure only the draft is removed.
+        object stores with a hierarchical namespace).
         """
         target = self._hadoop_path(self.child(require_plain_name(name)))
-        draft_path = self.child(f"_draft-{uuid.uuid4().hex}")
-        draft = self._hadoop_path(draft_path)
-        try:
-            yield draft_path
+        with self.temporary() as draft:
+            yield draft
             if self._files.exists(target):
                 raise FileExistsError(f"{self.child(name)} was published by another writer")
-            if not self._files.rename(draft, target):
+            if not self._files.rename(self._hadoop_path(draft), target):
                 raise OSError(f"could not publish {self.child(name)}")
-        except Exception:
-            self._files.delete(draft, True)
-            raise

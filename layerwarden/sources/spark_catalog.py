@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
-from layerwarden.functions.columns import quoted
+from layerwarden.functions.columns import col, quoted
 from layerwarden.model import HISTORY_PREFIX, STAGING_PREFIX, Table
 from layerwarden.sources.warehouse import Catalog, Warehouse
 
@@ -19,23 +20,33 @@ _DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
 _TABLE_ID = "table_schema string, table_name string"
 
 
+def _sql_name(schema: str, name: str) -> str:
+    return f"{quoted(schema)}.{quoted(name)}"
+
+
+def _declaration(field: StructField) -> tuple[str, int | None]:
+    """A column's type name and length limit."""
+    if not isinstance(field.dataType, StringType):
+        return field.dataType.typeName(), None
+    limited = re.fullmatch(r"(\w+)\((\d+)\)", field.metadata.get(_DECLARED_TYPE, ""))
+    return (limited[1], int(limited[2])) if limited else ("varchar", None)
+
+
 class SparkCatalogWarehouse(Warehouse):
     """The ``ods_*`` and ``stg_*`` databases of the current catalog, named in upper case.
 
-    The n of ``VARCHAR(n)`` is audited as a limit in bytes, like every limit here. Spark itself
-    counts characters, so for non-ASCII text the audit warns earlier than Spark would refuse.
+    Their limits count characters, and the padding of ``CHAR(n)`` columns is not audited.
     """
 
+    limits_count_characters = True
+
     def catalog(self) -> Catalog:
         tables, columns, keys = [], [], []
         for schema, name in self._layer_tables():
             tables.append((schema, name))
-            for position, field in enumerate(self.read(schema, name).schema, start=1):
-                data_type, limit = field.dataType.simpleString(), None
-                if isinstance(field.dataType, StringType):
-                    data_type = field.metadata.get(_DECLARED_TYPE, "varchar")
-                    limit = next(map(int, re.findall(r"\d+", data_type)), None)
-                columns.append((schema, name, field.name, position, data_type, limit))
+            fields = self.spark.table(_sql_name(schema, name)).schema
+            for position, field in enumerate(fields, start=1):
+                columns.append((schema, name, field.name, position, *_declaration(field)))
             for position, column in enumerate(self._declared_key(schema, name), start=1):
                 keys.append((schema, name, column, position))
         placed_column = f"{_TABLE_ID}, column_name string, ordinal_position int"
@@ -48,11 +59,13 @@ class SparkCatalogWarehouse(Warehouse):
         )
 
     def read(self, schema: str, name: str) -> DataFrame:
-        return self.spark.table(f"{quoted(schema)}.{quoted(name)}")
+        rows = self.spark.table(_sql_name(schema, name))
+        padded = [field.name for field in rows.schema if _declaration(field)[0] == "char"]
+        return rows.withColumns({column: F.rtrim(col(column)) for column in padded})
 
     def analyze(self, table: Table) -> None:
         """Give Spark's optimizer fresh statistics, for every column of a type that has any."""
-        name = f"{quoted(table.schema)}.{quoted(table.name)}"
+        name = _sql_name(table.schema, table.name)
         if self.spark.catalog.getTable(name).tableType == "VIEW":
             return
         simple = [quoted(c) for c, kind in table.rows.dtypes if "<" not in kind]
@@ -70,6 +83,6 @@ class SparkCatalogWarehouse(Warehouse):
         ]
 
     def _declared_key(self, schema: str, name: str) -> list[str]:
-        shown = self.spark.sql(f"SHOW TBLPROPERTIES {quoted(schema)}.{quoted(name)}")
+        shown = self.spark.sql(f"SHOW TBLPROPERTIES {_sql_name(schema, name)}")
         declared = dict(shown.collect()).get(KEY_PROPERTY, "")
         return [part.strip() for part in declared.split(",") if part.strip()]

@@ -39,6 +39,8 @@ class Warehouse(ABC):
     a plan of its own. No table's rows are.
     """
 
+    limits_count_characters = False
+
     def __init__(self, spark: SparkSession, tech: TechnicalColumns = TECH):
         self.spark = spark
         self.tech = tech
@@ -97,8 +99,8 @@ class Warehouse(ABC):
                 sorted(stored ^ declared),
             )
             rows = rows.drop(*(stored - declared))
-        limits = {column: limit for column, limit in _text_limits(entry).items() if column in stored}
-        return Table(schema, name, rows, key, limits, self.tech)
+        limits = {text: limit for text, limit in _text_limits(entry).items() if text in stored}
+        return Table(schema, name, rows, key, limits, self.tech, self.limits_count_characters)
 
 
 class ParquetWarehouse(Warehouse):
@@ -140,12 +142,11 @@ class ParquetWarehouse(Warehouse):
 class DatabaseWarehouse(Warehouse):
     """Tables in a SQL database.
 
-    ``catalog_queries`` gives, for each of the three catalog relations, the query that returns it.
+    The catalog is read from the relations ``tables``, ``columns`` and ``primary_keys``, unless
+    ``catalog_queries`` maps their names to queries that return the same columns.
     A table is read over ``connections`` connections, divided by its first integer column.
     """
 
-    DEFAULT_CATALOG_QUERIES = {relation: f"SELECT * FROM {relation}" for relation in Catalog._fields}
-
     def __init__(
         self,
         database: Database,
@@ -155,12 +156,13 @@ class DatabaseWarehouse(Warehouse):
     ):
         super().__init__(database.spark, tech)
         self._database = database
-        self._catalog_queries = {**self.DEFAULT_CATALOG_QUERIES, **(catalog_queries or {})}
+        self._catalog_queries = dict(catalog_queries or {})
         self._connections = connections
 
     def catalog(self) -> Catalog:
         def read_relation(relation: str) -> DataFrame:
-            rows = self._database.read_query(self._catalog_queries[relation])
+            query = self._catalog_queries.get(relation, f"SELECT * FROM {relation}")
+            rows = self._database.read_query(query)
             return rows.toDF(*(name.lower() for name in rows.columns))
 
         return Catalog(*map(read_relation, Catalog._fields))

@@ -77,9 +77,8 @@ def append_changed_versions(
     )
     log.append(opening.select(*cols(staged.columns), F.lit(-1).alias("_arrival")), "history")
 
-    change = first_that_applies(
-        {"insert": F.col("_previous").isNull(), "update": changed(tech.business_columns(staged, key))}
-    )
+    values = tech.business_columns(staged, key)
+    change = first_that_applies({"insert": F.col("_previous").isNull(), "update": changed(values)})
 
     def write(batch: DataFrame, batch_no: int) -> None:
         label = f"batch-{batch_no}"
@@ -112,8 +111,10 @@ def match_increments(
     log = StoredTable(spark, output.folder("stamps"))
     result = UpsertTable(spark, output.folder("result"), key)
     stamp, staged_ts = col(tech.stamp), F.col("staged_ts")
-    layers = {"staged": staged, "history": history}
-    stamps = stack({name: rows.select(*cols(key), stamp) for name, rows in layers.items()}, "_layer")
+    layers = {
+        name: placeable_rows(rows, key, tech).select(*cols(key), stamp)
+        for name, rows in (("staged", staged), ("history", history))
+    }
     is_staged = F.col("_layer") == "staged"
     in_time = ~is_staged & stamp.between(staged_ts, staged_ts + F.lit(within))
 
@@ -125,9 +126,12 @@ def match_increments(
         matches = (
             lookup(known, latest, key, "inner")
             .groupBy(*cols(key), staged_ts)
-            .agg(F.count_if(in_time).alias("loaded"), F.min(F.when(in_time, stamp)).alias("loaded_ts"))
+            .agg(
+                F.count_if(in_time).alias("loaded"),
+                F.min(F.when(in_time, stamp)).alias("loaded_ts"),
+            )
             .withColumn("delay_seconds", (F.col("loaded_ts") - staged_ts).cast("bigint"))
         )
         result.upsert(matches, batch_no)
 
-    return StreamJob([for_each_batch(placeable_rows(stamps, key, tech), write, output)], result.read)
+    return StreamJob([for_each_batch(stack(layers, "_layer"), write, output)], result.read)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from layerwarden.session import temporary_steps
 from layerwarden.sources.stored import UpsertTable
 
 # State with one entry per key outgrows the heap, where the default store keeps it.
@@ -85,8 +86,14 @@ def for_each_batch(
     mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch to ``write``, which may see a batch number again after a restart."""
-    writer = rows.writeStream.outputMode(mode).foreachBatch(write)
-    return _start(rows.sparkSession, writer, output, "checkpoint")
+    spark = rows.sparkSession
+
+    def write_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with temporary_steps(spark):
+            write(batch, batch_no)
+
+    writer = rows.writeStream.outputMode(mode).foreachBatch(write_and_tidy)
+    return _start(spark, writer, output, "checkpoint")
 
 
 def discard(batch: DataFrame) -> None:
@@ -116,6 +123,6 @@ def keep_up_to_date(
 
     queries = [for_each_batch(aggregate, write, output, "update")]
     if quarantine is not None:
-        writer = quarantine.writeStream.format("parquet").option("path", output.folder("quarantine"))
+        writer = quarantine.writeStream.format("parquet").options(path=output.folder("quarantine"))
         queries.append(_start(spark, writer, output, "quarantine_checkpoint"))
     return StreamJob(queries, table.read)

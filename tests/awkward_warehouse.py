@@ -111,7 +111,7 @@ COLUMNS = {
         ),
     ],
 }
-KEYS = {"holder": core.HOLDER_KEY, "balance": core.BALANCE_KEY, "offer": core.OFFER_KEY, "filing": ()}
+KEYS = {name: core.BUSINESS_KEYS.get(f"ods_{name}", ()) for name in core.PAIRS}
 
 GOOD_LINE = ["7", "QRA", "1", "card", "open", "1.5", "2", "2024-02-29", "ok"]
 FIELD_VARIANTS = [

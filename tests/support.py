@@ -60,12 +60,17 @@ def _database(data_dir):
     return connection
 
 
-def run_sql(data_dir, name):
-    """The result of one of the library's SQL statements, as dictionaries."""
-    result = _database(str(data_dir)).sql(all_sql()[name])
+def run_statement(data_dir, statement):
+    """The result of a SQL statement over a folder's tables, as dictionaries."""
+    result = _database(str(data_dir)).sql(statement)
     return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def run_sql(data_dir, name):
+    """The result of one of the library's SQL statements."""
+    return run_statement(data_dir, all_sql()[name])
+
+
 def assert_same_rows(actual, expected):
     """Compare a DataFrame with dictionaries, in any order; floats may differ in the last digits."""
 

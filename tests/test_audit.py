@@ -41,7 +41,8 @@ def test_audit_with_all_checks_stores_reports_and_statistics(spark, awkward_dir,
     report = audits.audit_run_all_checks(spark, awkward_dir, str(tmp_path))
     general = run_sql(awkward_dir, "general_figures")
     assert_same_rows(report.drop("segmentation", "increment_ok"), general)
-    verdicts = {r["table_name"]: r["is_consistent"] for r in run_sql(awkward_dir, "increment_check")}
+    increments = run_sql(awkward_dir, "increment_check")
+    verdicts = {row["table_name"]: row["is_consistent"] for row in increments}
     assert dict(report.select("table_name", "increment_ok").collect()) == verdicts
     detail = store.read_all("detail").drop("report_name", "top_value_label")
     assert_same_rows(detail, run_sql(awkward_dir, "detail_report"))
@@ -79,7 +80,8 @@ def test_a_failed_run_keeps_finished_tables_and_resumes_without_them(spark, stor
     assert bag(store.read("general", settings.report_name)) == bag([("ODS_CRM", "a", 6, 1)])
     assert store.read("detail", settings.report_name).count() == 7
 
-    report = audit_pairs([replace(first, history=unreadable(first.history)), second], store, settings)
+    finished = replace(first, history=unreadable(first.history))
+    report = audit_pairs([finished, second], store, settings)
     assert sorted(by(report.general, "table_name")) == ["a", "b/../b"]
     assert report.detail.count() == 14
 

@@ -21,7 +21,7 @@ def assert_close(actual, expected, key, estimated, allowed_error):
     assert len(found) == len(expected)
     for row in expected:
         got = found[tuple(row[name] for name in key) if key[1:] else row[key[0]]].asDict()
-        tolerant = {name: pytest.approx(row[name], abs=allowed_error(row[name])) for name in estimated}
+        tolerant = {c: pytest.approx(row[c], abs=allowed_error(row[c])) for c in estimated}
         assert got == {**row, **tolerant}
 
 
@@ -45,7 +45,8 @@ def test_column_cardinality(spark, tables):
 def test_rolling_key_counts(spark, tables):
     exact = run_sql(tables, "exact_rolling_key_counts")
     result = estimates.approx_rolling_key_counts(spark, tables)
-    assert_close(result, exact, ["load_date"], ["day_keys", "week_keys", "total_keys"], within(0.05))
+    estimated = ["day_keys", "week_keys", "total_keys"]
+    assert_close(result, exact, ["load_date"], estimated, within(0.05))
 
 
 def test_table_statistics(spark, tables):

@@ -38,7 +38,8 @@ def test_long_chains_cycles_and_breaks(spark):
 
 @pytest.mark.parametrize("parents", [{}, {"a": None}, {"a": "a"}, {"a": "gone"}])
 def test_smallest_chains(spark, parents):
-    result = follow_chains(frame(spark, "id string, parent string", parents.items()), "id", "parent")
+    nodes = frame(spark, "id string, parent string", parents.items())
+    result = follow_chains(nodes, "id", "parent")
     assert bag(result) == bag(walk(parents, node) for node in parents)
 
 

@@ -25,8 +25,8 @@ def path(request, spark, monkeypatch):
 
 
 def events(count=70):
-    rng = random.Random(5)
-    return [(rng.choice(KEYS), rng.randrange(30), rng.choice([None, None, 1, 2])) for _ in range(count)]
+    rng, values = random.Random(5), [None, None, 1, 2]
+    return [(rng.choice(KEYS), rng.randrange(30), rng.choice(values)) for _ in range(count)]
 
 
 def timelines(rows):

@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from layerwarden.operators import changes, increments, timeline
 from layerwarden.operators.versions import latest_version
+from layerwarden.session import checkpoint
 from tests import clients
 from tests.clients import EARLIER_LOADS, LAST_LOAD, SNAPSHOT
 from tests.support import bag, march
@@ -85,7 +86,7 @@ def test_a_wide_keyed_table_can_be_planned(spark):
     def layer(day, changed):
         values = [f"id + {int(changed and number == 57)} AS c{number}" for number in range(120)]
         stamp = f"timestamp_ntz'2024-03-0{day}' AS tech_load_ts"
-        return spark.range(3).selectExpr("id", *values, stamp, "1L AS tech_job_id")
+        return checkpoint(spark.range(3).selectExpr("id", *values, stamp, "1L AS tech_job_id"))
 
     history = layer(1, False).union(layer(3, False)).withColumn("tech_is_deleted", F.lit(0))
     staging = layer(2, True)

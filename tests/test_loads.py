@@ -104,6 +104,17 @@ def test_a_restart_between_snapshots_gives_the_same_history(spark, stored, awkwa
     assert bag(in_steps.side_table("quarantine")) == bag(unplaceable_rows(backlog, core.OFFER_KEY))
 
 
+def test_a_backlog_that_grows_is_not_replayed_from_its_start(spark, history):
+    later = [(1, "Ann", "Riga", None, march(12), 4)]
+    loads.replay_backlog(history, clients.staging(spark), KEY)
+    assert bag(history.read()) == bag([*EARLIER_LOADS, *LAST_LOAD])
+    changes = loads.replay_backlog(history, clients.staging(spark, [*SNAPSHOT, *later]), KEY)
+    assert bag(changes.where("tech_job_id = 4").select("id", "change_type")) == bag(
+        [(1, "update"), (2, "delete"), (3, "delete"), (5, "delete"), (7, "delete")]
+    )
+    assert history.read().count() == len(EARLIER_LOADS) + len(LAST_LOAD) + 5
+
+
 def test_merging_a_batch_again_changes_nothing(spark, stored):
     current = stored("current")
     loads.upsert_batch(current, clients.staging(spark, [row[:-1] for row in EARLIER_LOADS]), KEY)

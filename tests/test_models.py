@@ -23,7 +23,8 @@ def loads_of(spark, rows_per_day):
 
 def test_forecast_beats_the_mean_by_far(spark, data_dir):
     forecast = learned.load_volume_forecast(spark, data_dir).collect()
-    daily = bag(core.read(spark, data_dir, "ods_balance").select(F.to_date("tech_load_ts")).dropna())
+    balances = core.read(spark, data_dir, "ods_balance")
+    daily = bag(balances.select(F.to_date("tech_load_ts")).dropna())
     (last,) = max(daily)
     assert {row.load_date: row.actual_rows for row in forecast} == {
         last - timedelta(days=n): daily[(last - timedelta(days=n),)] for n in range(28)
@@ -43,7 +44,8 @@ def test_forecast_follows_rhythm_and_trend_and_never_sees_the_judged_days(spark)
 
     assert {day for day in days if days[day].is_unusual} == {date(2024, 4, 10), date(2024, 4, 15)}
     for day, row in calm.items():
-        assert days[day].expected_rows == row.expected_rows == pytest.approx(row.actual_rows, rel=0.05)
+        assert days[day].expected_rows == row.expected_rows
+        assert row.expected_rows == pytest.approx(row.actual_rows, rel=0.05)
 
 
 @pytest.mark.parametrize(("days", "expected"), [(0, []), (3, [0] * 28), (30, [9] * 28)])
@@ -57,7 +59,8 @@ def test_lower_medians_are_exact(spark):
     rng = random.Random(6)
     groups = {size: [rng.randrange(-20, 20) for _ in range(size)] for size in (1, 2, 7, 200)}
     rows = [(size, value) for size, values in groups.items() for value in [*values, None]]
-    medians = load_metrics.lower_medians(frame(spark, "g int, v int", [*rows, (0, None)]), "g", F.col("v"))
+    table = frame(spark, "g int, v int", [*rows, (0, None)])
+    medians = load_metrics.lower_medians(table, "g", F.col("v"))
     assert dict(medians.collect()) == {g: statistics.median_low(v) for g, v in groups.items()}
 
 
@@ -123,7 +126,7 @@ def test_planted_outliers_rank_high_and_name_their_cause(spark, data_dir):
         "currency": "XXX",
         "value_date": date(1999, 1, 1),
     }
-    planted = [{**victim, name: value, "tech_job_id": -1}.values() for name, value in faults.items()]
+    planted = [{**victim, name: bad, "tech_job_id": -1}.values() for name, bad in faults.items()]
     batch = staging.union(frame(spark, staging.schema.toDDL(), planted))
     ranked = outliers.rank_outliers(
         rows_before_batch(history, staging), batch, core.BALANCE_KEY, learned.BALANCE_TRAITS
@@ -150,10 +153,13 @@ def test_held_out_texts_are_recovered_from_every_code_page(spark, data_dir):
     # Made-up damage: held-out texts are re-encoded, or given a stray byte.
     pages = ["cp1251", "koi8-r", "cp866", "iso8859-5", "utf-8"]
     cases = {n: (pages[n % len(pages)], text) for n, text in enumerate(held_out)}
-    rows = [(n, text.encode(page) + b"\xe0" * (page == "utf-8")) for n, (page, text) in cases.items()]
+    rows = [
+        (n, text.encode(page) + b"\xe0" * (page == "utf-8")) for n, (page, text) in cases.items()
+    ]
     rows += [(None, text.encode()) for text in texts if text not in held_out] + [(None, None)]
 
-    found = by(encodings.recover_text(frame(spark, "id int, body binary", rows), ["body"], ["id"]), "id")
+    table = frame(spark, "id int, body binary", rows)
+    found = by(encodings.recover_text(table, ["body"], ["id"]), "id")
     assert found.keys() == cases.keys()
     right = [
         (found[n].guessed_encoding, found[n].recovered) == (page, text + "�" * (page == "utf-8"))

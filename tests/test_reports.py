@@ -75,7 +75,7 @@ def test_duplicates_count_keys_and_nulls_group_together(spark):
 
 def test_figures_that_need_a_key_are_null_without_one(spark):
     pair = clients.pair(spark)
-    keyless = TablePair(replace(pair.history, primary_key=()), replace(pair.staging, primary_key=()))
+    keyless = TablePair(*(replace(side, primary_key=()) for side in (pair.history, pair.staging)))
     report = general_report(keyless, ALL_CHECKS).first().asDict()
     assert {name for name, figure in report.items() if figure is None} == {
         "ods_pk_doubles",
@@ -141,7 +141,8 @@ def test_awkward_names_and_nested_types(spark):
     assert sorted(by(detail_report(history, ALL_CHECKS), "column_name")) == sorted(rows.columns)
 
     orderable = rows.drop("value_text")
-    pair = TablePair(replace(history, rows=orderable), Table("S", "t", orderable, ("a.b",), tech=tech))
+    staging = Table("STG_X", "t", orderable, ("a.b",), tech=tech)
+    pair = TablePair(replace(history, rows=orderable), staging)
     report = general_report(pair, ALL_CHECKS).first()
     assert (report.bk_counts, report.max_ts_ods, report.increment_ok) == (4, date(2024, 3, 1), True)
 
@@ -154,7 +155,7 @@ def test_declared_columns_must_exist(spark):
 def test_report_changes_include_columns_that_came_or_went(spark):
     earlier = detail_report(table_of(spark, "a string, b string", [("x", None)]))
     later = detail_report(table_of(spark, "a string, c string", [("xyz", "")]))
-    changes = report_changes(earlier, later, ["longest_bytes"]).drop("table_schema", "table_name")
-    assert bag(changes) == bag(
-        [("a", "longest_bytes", 1, 3), ("b", "longest_bytes", 0, None), ("c", "longest_bytes", None, 0)]
+    changes = report_changes(earlier, later, ["longest_bytes"])
+    assert bag(changes.select("column_name", "earlier_value", "later_value")) == bag(
+        [("a", 1, 3), ("b", 0, None), ("c", None, 0)]
     )

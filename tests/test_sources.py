@@ -31,7 +31,7 @@ def client_catalog(spark):
     sides = [pair.history, pair.staging]
     listed = [(t.schema, t.name) for t in sides] + [("ODS_CRM", "alone")]
     columns = [
-        (t.schema, t.name, name, "varchar" if kind == "string" else kind, t.text_limits.get(name), n)
+        (t.schema, t.name, name, kind.replace("string", "varchar"), t.text_limits.get(name), n)
         for t in sides
         for n, (name, kind) in enumerate(t.rows.dtypes)
     ]
@@ -56,7 +56,8 @@ def url():
 
 def test_a_database_read_is_exact_however_it_is_divided(spark, url, awkward_dir):
     holders = core.read(spark, awkward_dir, "ods_holder")
-    holders.write.jdbc(url, sql_name("ODS_CORE", 'the "holder"'))
+    table = sql_name("ODS_CORE", 'the "holder"')
+    holders.write.jdbc(url, table)
     database = Database(spark, {"DEV": ConnectionProfile(url)}, "DEV")
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         for connections in (1, 3):
@@ -64,7 +65,7 @@ def test_a_database_read_is_exact_however_it_is_divided(spark, url, awkward_dir)
             assert rows.rdd.getNumPartitions() == connections
             assert rows.dtypes == holders.dtypes
             assert bag(rows) == bag(holders)
-    query = f"""SELECT "parent_id" FROM {sql_name("ODS_CORE", 'the "holder"')} WHERE "holder_id" = 1"""
+    query = f'SELECT "parent_id" FROM {table} WHERE "holder_id" = 1'
     expected = holders.where("holder_id = 1").select("parent_id")
     assert bag(database.read_query(query, split_by="parent_id")) == bag(expected)
 
@@ -90,7 +91,8 @@ def test_auditing_a_database_from_the_command_line(spark, url, tmp_path, capsys)
         f"audit --profiles {tmp_path}/profiles.json --environment TEST --tables CLI% "
         f"--checks 13 6 3 --started 2024-06-28T06:00 --output-dir {tmp_path}".split()
     )
-    report = ReportStore(spark, tmp_path / "reports").read("general", "TEST_report_2024-06-28_06-00")
+    store = ReportStore(spark, tmp_path / "reports")
+    report = store.read("general", "TEST_report_2024-06-28_06-00")
     assert bag(report) == bag([("ODS_CRM", "client", 1, 1, True)])
     assert "ODS_CRM.client" in capsys.readouterr().out
 
@@ -98,7 +100,8 @@ def test_auditing_a_database_from_the_command_line(spark, url, tmp_path, capsys)
 def test_a_parquet_warehouse_opens_the_stored_pairs_that_match(spark, tmp_path):
     for relation, rows in client_catalog(spark).items():
         rows.write.parquet(f"{tmp_path}/meta_{relation}.parquet")
-    clients.history(spark).selectExpr("*", "1 AS undeclared").write.parquet(f"{tmp_path}/h/client.parquet")
+    history = clients.history(spark).selectExpr("*", "1 AS undeclared")
+    history.write.parquet(f"{tmp_path}/h/client.parquet")
     clients.staging(spark).write.parquet(f"{tmp_path}/s/client.parquet")
     warehouse = ParquetWarehouse(spark, tmp_path, {"ODS_CRM": "h/", "STG_CRM": "s/"})
 
@@ -113,9 +116,10 @@ def test_a_parquet_warehouse_opens_the_stored_pairs_that_match(spark, tmp_path):
 def test_auditing_sparks_own_catalog(spark, tmp_path):
     pair = clients.pair(spark)
     for table, columns in ((pair.history, clients.HISTORY), (pair.staging, clients.STAGING)):
+        columns = columns.replace("name string, city string", "name char(8), city varchar(5)")
         spark.sql(f"CREATE DATABASE {table.schema} LOCATION '{tmp_path}/{table.schema}'")
         spark.sql(
-            f"CREATE TABLE {table.qualified_name} ({columns.replace('name string', 'name varchar(8)')})"
+            f"CREATE TABLE {table.qualified_name} ({columns})"
             f" USING parquet TBLPROPERTIES ('{KEY_PROPERTY}' = '{', '.join(table.primary_key)}')"
         )
         table.rows.write.insertInto(table.qualified_name)
@@ -125,9 +129,12 @@ def test_auditing_sparks_own_catalog(spark, tmp_path):
         ReportStore(spark, tmp_path / "reports"),
         AuditSettings(checks=ALL_CHECKS),
         StatisticsStore(spark, tmp_path / "statistics"),
-    ).general.first()
-    assert (report.table_schema, report.bk_counts, report.stg_pk_doubles) == ("ODS_CRM", 7, 1)
-    assert (report.ods_max_length, report.increment_ok) == (1, True)
+    )
+    general, detail = report.general.first(), by(report.detail, "column_name")
+    assert (general.table_schema, general.bk_counts, general.stg_pk_doubles) == ("ODS_CRM", 7, 1)
+    assert (general.ods_max_length, general.increment_ok) == (1, True)
+    assert (detail["name"].length_label, detail["name"].longest_bytes) == ("Varchar(4) из (8)", 8)
+    assert detail["city"].max_length == 1
     analyzed = dict(spark.sql("DESCRIBE EXTENDED ods_crm.client city").collect())
     assert analyzed["num_nulls"] == "2"
 

@@ -44,7 +44,8 @@ def run_in_instalments(spark, name, source, output):
             order = random.Random(table).sample(range(len(rows)), len(rows))
             folder = source / f"{table}.parquet"
             folder.mkdir(exist_ok=True)
-            pq.write_table(rows.take(order[instalment::INSTALMENTS]), folder / f"{instalment}.parquet")
+            arrived = rows.take(order[instalment::INSTALMENTS])
+            pq.write_table(arrived, folder / f"{instalment}.parquet")
         result = all_jobs()[name](spark, str(source), str(output))
         if instalment == 1:
             forget_last_commit(output)
@@ -63,10 +64,12 @@ def test_order_batches_and_restarts_do_not_matter(spark, name, awkward_dir, tmp_
         assert bag(spark.read.parquet(f"{output}/quarantine").drop("reason")) == bag(keyless)
     if name == "stream_landing_validation":
         bad_lines = sum(file["data_lines"] - file["good_lines"] for file in expected)
-        assert len(by(spark.read.parquet(f"{output}/quarantine"), "file_name", "line_no")) == bad_lines
+        quarantine = spark.read.parquet(f"{output}/quarantine")
+        assert len(by(quarantine, "file_name", "line_no")) == bad_lines
     if name == "stream_history_append":
         unusable = unplaceable_rows(core.read(spark, awkward_dir, "stg_balance"), core.BALANCE_KEY)
-        assert bag(StoredTable(spark, output / "versions").side_table("quarantine")) == bag(unusable)
+        quarantine = StoredTable(spark, output / "versions").side_table("quarantine")
+        assert bag(quarantine) == bag(unusable)
 
 
 @pytest.mark.parametrize("table", streams.SCHEMAS)
@@ -81,7 +84,8 @@ def test_a_running_job_ignores_late_versions_of_deleted_keys(spark, tmp_path):
 
     arrive((1, "Ann", "", "", march(2), 1, 0), (2, "Bob", "", "", march(2), 1, 0))
     versions = file_stream(spark, f"{tmp_path}/in", clients.HISTORY)
-    job = maintain_current_state(versions, ["id"], StreamOutput(f"{tmp_path}/out", every="0 seconds"))
+    output = StreamOutput(f"{tmp_path}/out", every="0 seconds")
+    job = maintain_current_state(versions, ["id"], output)
     try:
         assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
         job.queries[0].processAllAvailable()
