@@ -2,29 +2,21 @@ import os
 
 import pytest
 
-from layerwarden.operators.skew import HOT_KEY_ROWS_SETTING
 from layerwarden.session import build_session
 from tests import awkward_warehouse
-from tests.support import settings
+from tests.support import HOT_KEYS_EVERYWHERE, ZONE_WITH_SUMMER_TIME, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    # With inputs this small, the optimizing JIT compiler costs more time than it saves.
-    java_options = [
-        "-XX:TieredStopAtLevel=1",
-        "-XX:ReservedCodeCacheSize=512m",
-        "-XX:+UseParallelGC",
-        f"-Dderby.stream.error.file={scratch}/derby.log",
-    ]
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": " ".join(java_options),
+            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -46,16 +38,11 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def hot_keys_everywhere(spark):
-    """Treat any key with more than three rows as hot, and really cut it into several slices."""
-    overrides = {
-        HOT_KEY_ROWS_SETTING: "3",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, overrides):
+    with settings(spark, HOT_KEYS_EVERYWHERE):
         yield
 
 
 @pytest.fixture
 def zone_with_summer_time(spark):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with settings(spark, ZONE_WITH_SUMMER_TIME):
         yield

@@ -13,6 +13,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from layerwarden.jobs import all_sql
+from layerwarden.operators.skew import HOT_KEY_ROWS_SETTING
+
+# Treat any key with more than three rows as hot, and really cut it into several slices.
+HOT_KEYS_EVERYWHERE = {
+    HOT_KEY_ROWS_SETTING: "3",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+ZONE_WITH_SUMMER_TIME = {"spark.sql.session.timeZone": "America/New_York"}
 
 
 def frame(spark, schema, rows):

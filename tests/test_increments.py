@@ -2,7 +2,6 @@ from pyspark.sql import functions as F
 
 from layerwarden.operators import changes, increments, timeline
 from layerwarden.operators.versions import latest_version
-from layerwarden.session import checkpoint
 from tests import clients
 from tests.clients import EARLIER_LOADS, LAST_LOAD, SNAPSHOT
 from tests.support import bag, march
@@ -83,10 +82,12 @@ def test_ties_go_to_the_greatest_row_with_null_lowest_and_text_bytewise(spark):
 
 
 def test_a_wide_keyed_table_can_be_planned(spark):
+    values = ", ".join(f"c{number} int" for number in range(120))
+
     def layer(day, changed):
-        values = [f"id + {int(changed and number == 57)} AS c{number}" for number in range(120)]
-        stamp = f"timestamp_ntz'2024-03-0{day}' AS tech_load_ts"
-        return checkpoint(spark.range(3).selectExpr("id", *values, stamp, "1L AS tech_job_id"))
+        cells = [int(changed and number == 57) for number in range(120)]
+        rows = [(key, *cells, march(day), 1) for key in range(3)]
+        return frame(spark, f"id int, {values}, tech_load_ts timestamp_ntz, tech_job_id int", rows)
 
     history = layer(1, False).union(layer(3, False)).withColumn("tech_is_deleted", F.lit(0))
     staging = layer(2, True)

@@ -1,21 +1,41 @@
 """Every job with one exact result, against an independent statement of it in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from layerwarden.jobs import all_jobs, all_sql
-from tests.support import assert_same_rows, run_sql
+from layerwarden.session import checkpoint
+from tests.support import HOT_KEYS_EVERYWHERE, ZONE_WITH_SUMMER_TIME, assert_same_rows, run_sql
 
 EXACT_JOBS = sorted(all_jobs().keys() & all_sql().keys())
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_typical_tables(spark, data_dir, name):
-    assert_same_rows(all_jobs()[name](spark, data_dir), run_sql(data_dir, name))
+@pytest.fixture(scope="module")
+def folders(data_dir, awkward_dir):
+    return {"typical": data_dir, "awkward": awkward_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The futures of the selected cases. Jobs this small mostly wait, so several run at once."""
+
+    def run(name, tables):
+        session = spark.newSession()
+        if tables == "awkward":
+            for setting, value in (HOT_KEYS_EVERYWHERE | ZONE_WITH_SUMMER_TIME).items():
+                session.conf.set(setting, value)
+        return checkpoint(all_jobs()[name](session, folders[tables]))
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("hot_keys_everywhere", "zone_with_summer_time")
+@pytest.mark.parametrize("tables", ["typical", "awkward"])
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    expected = run_sql(awkward_dir, name)
+def test_job_matches_its_sql(results, folders, name, tables):
+    expected = run_sql(folders[tables], name)
     assert expected, "the tables should give every job something to find"
-    assert_same_rows(all_jobs()[name](spark, awkward_dir), expected)
+    assert_same_rows(results[name, tables].result(), expected)

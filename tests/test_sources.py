@@ -20,7 +20,7 @@ from layerwarden.jobs import all_jobs, core
 from layerwarden.sources.database import sql_name
 from layerwarden.sources.spark_catalog import KEY_PROPERTY
 from tests import clients
-from tests.support import bag, frame, settings
+from tests.support import bag, by, frame, settings
 
 TABLE_ID = "table_schema string, table_name string"
 
