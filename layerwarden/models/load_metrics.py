@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from layerwarden.functions.columns import col, cols
 from layerwarden.model import TECH, TechnicalColumns
+from layerwarden.models.features import magnitude
 from layerwarden.operators.frames import union_all
 from layerwarden.operators.sequences import running_totals
 from layerwarden.session import checkpoint
@@ -79,21 +80,34 @@ def forecast_load_volume(
     )
 
 
-def lower_medians(rows: DataFrame, group: str, value: Column) -> DataFrame:
-    """The exact lower ``median`` of the non-null values of each group, however large it is."""
-    values = rows.select(col(group), value.alias("_value")).dropna(subset="_value")
-    # Each group opens with minus its size, and each value adds twice its count, so the running
-    # total reaches 0 at the median.
-    steps = union_all(
-        [
-            values.groupBy(col(group)).agg((-F.count("*")).alias("_step")),
-            values.groupBy(col(group), "_value").agg((2 * F.count("*")).alias("_step")),
-        ]
+def daily_medians(rows: DataFrame, value: Column) -> DataFrame:
+    """The exact lower ``median`` of the non-null values of each ``load_date``.
+
+    A histogram of bands 1% wide tells which band holds a day's median, so only that band's values
+    are shuffled and ranked.
+    """
+    size, place = F.col("count"), F.col("_place")
+    values = rows.select(
+        "load_date", value.alias("_value"), magnitude(value, steps_per_doubling=64).alias("_band")
+    ).dropna(subset="_value")
+    day = Window.partitionBy("load_date")
+    in_lower_bands = F.sum(size).over(day.orderBy("_band")) - size
+    one_band_per_day = checkpoint(
+        values.groupBy("load_date", "_band")
+        .count()
+        .withColumn("_place", F.shiftright(F.sum(size).over(day) + 1, 1) - in_lower_bands)
+        .where(place.between(1, size))
+        .drop("count")
+    )
+    candidates = (
+        values.join(F.broadcast(one_band_per_day), ["load_date", "_band"])
+        .groupBy("load_date", "_value", place)
+        .count()
     )
     return (
-        running_totals(steps, [group], [F.col("_value")], {"_balance": F.col("_step")})
-        .where(F.col("_balance") >= 0)
-        .groupBy(col(group))
+        running_totals(candidates, ["load_date"], [F.col("_value")], {"_so_far": size})
+        .where(F.col("_so_far") >= place)
+        .groupBy("load_date")
         .agg(F.min("_value").alias("median"))
     )
 
@@ -121,7 +135,7 @@ def daily_load_metrics(
         .unpivot("load_date", None, "metric", "metric_value")
     )
     medians = [
-        lower_medians(dated, "load_date", F.abs(col(name))).select(
+        daily_medians(dated, F.abs(col(name))).select(
             "load_date",
             F.lit(f"median_{name}").alias("metric"),
             F.col("median").cast("double").alias("metric_value"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from layerwarden.functions.columns import any_null, col, cols
 from layerwarden.model import TECH, TechnicalColumns
 from layerwarden.models.features import count_slots, magnitude, slot, with_counts
+from layerwarden.operators.prefilter import possible_matches
 from layerwarden.operators.sequences import numbered
 from layerwarden.operators.skew import lookup
 from layerwarden.operators.timeline import versions
@@ -69,17 +70,17 @@ def rank_outliers(
     kind, described = col(traits.kind), traits.describe(key, tech)
     trait_columns = {f"_trait_{name}": value for name, value in described.items()}
     slots = {f"_n_{name}": slot(name, kind, col(f"_trait_{name}")) for name in described}
-    slots |= {"_of_kind": slot("_of_kind", kind), "_all": slot("_all")}
+    slots["_of_kind"] = slot("_of_kind", kind)
     # Rows show few combinations of traits, so those are counted first.
     combinations = (
         versions(history, key, tech).withColumns(trait_columns).groupBy(kind, *cols(trait_columns))
     )
     counts = count_slots(combinations.count(), slots.values(), weight="count")
+    all_versions = counts.agg(F.coalesce(F.sum("_count"), F.lit(0)) / len(slots)).scalar()
 
     previous = F.struct(*cols([*traits.amounts, *traits.stable, tech.stamp]))
-    last_known = latest_version(placeable_rows(history, key, tech), key, tech).select(
-        *cols(key), previous.alias("_previous")
-    )
+    past = possible_matches(placeable_rows(history, key, tech), staging, key)
+    last_known = latest_version(past, key, tech).select(*cols(key), previous.alias("_previous"))
 
     def surprise(hits: str, trials: str) -> Column:
         return F.log((col(trials) + 2) / (F.least(col(hits), col(trials)) + 1))
@@ -87,7 +88,7 @@ def rank_outliers(
     surprises = {name: surprise(f"_n_{name}", "_of_kind") for name in described}
     surprises[traits.kind] = surprise("_of_kind", "_all")
     causes = [F.struct(size, F.lit(name).alias("name")) for name, size in surprises.items()]
-    staged = lookup(staging, last_known, key).withColumns(trait_columns)
+    staged = lookup(staging, last_known, key).withColumns({**trait_columns, "_all": all_versions})
     scored = with_counts(staged, counts, slots).select(
         F.round(sum(surprises.values()), 4).alias("outlier_score"),
         F.greatest(*causes)["name"].alias("main_reason"),

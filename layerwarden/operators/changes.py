@@ -12,6 +12,7 @@ from layerwarden.model import TECH, TechnicalColumns
 from layerwarden.operators.frames import union_all
 from layerwarden.operators.increments import Comparison, batch_end, state_before_batch
 from layerwarden.operators.keys import key_counts
+from layerwarden.operators.prefilter import possible_matches, split_by_possible_match
 from layerwarden.operators.sequences import numbered, with_neighbours
 from layerwarden.operators.skew import lookup
 from layerwarden.operators.timeline import changed
@@ -115,18 +116,15 @@ def merged_state(
 def split_duplicates(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Divide rows into those that stay, the greatest of each whole ``key``, and those that go.
 
-    The ``reason`` for going is 'null_key', 'copy' (of the kept row) or 'conflict'. Only rows of
-    repeated keys are ranked. They are given ids, fixed by writing them down, so that one of
-    several equal rows can be told from the others without bringing them together.
+    The ``reason`` for going is 'null_key', 'copy' (of the kept row) or 'conflict'. Only rows whose
+    key may be repeated are shuffled whole. They are given ids, fixed by writing them down, so that
+    one of several equal rows can be told from the others without bringing them together.
     """
     keyed, columns = rows.where(~any_null(key)), cols(rows.columns)
     repeated = materialize(key_counts(keyed, key).where(F.col("_rows") > 1))
-    (largest,) = repeated.agg(F.coalesce(F.max("_rows"), F.lit(0))).first()
-    rivals = materialize(
-        lookup(keyed, repeated, key, "left_semi", largest).select(
-            *columns, F.monotonically_increasing_id().alias("_id")
-        )
-    )
+    (largest,) = repeated.agg(F.coalesce(F.max("_rows"), F.lit(1))).first()
+    suspects, unique = split_by_possible_match(keyed, repeated, key)
+    rivals = materialize(suspects.withColumn("_id", F.monotonically_increasing_id()))
     rival, winner = F.struct(*columns, "_id"), F.col("_winner")
     winners = materialize(rivals.groupBy(*cols(key)).agg(F.max(rival).alias("_winner")))
     reason = F.when(differs(rival, winner, rows.columns), "conflict").otherwise("copy")
@@ -135,9 +133,8 @@ def split_duplicates(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Da
         .where(F.col("_id") != winner["_id"])
         .select(*columns, reason.alias("reason"))
     )
-    unrivalled = lookup(keyed, repeated, key, "left_anti", largest).select(*columns)
     return (
-        unrivalled.unionByName(winners.select("_winner.*").drop("_id")),
+        unique.unionByName(winners.select("_winner.*").drop("_id")),
         losers.unionByName(rows.where(any_null(key)).withColumn("reason", F.lit("null_key"))),
     )
 
@@ -148,7 +145,8 @@ def rollback_summary(
     """Per key that lost rows: ``removed_rows``, ``remaining_rows``, and the newest remaining row
     as the struct ``restored``."""
     was_removed = F.col("_removed")
-    both = remaining.withColumn("_removed", F.lit(False)).unionByName(
+    affected = possible_matches(remaining, removed, key)
+    both = affected.withColumn("_removed", F.lit(False)).unionByName(
         removed.select(*cols(remaining.columns), F.lit(True).alias("_removed"))
     )
     return (

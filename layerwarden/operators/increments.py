@@ -7,7 +7,8 @@
 Null keys group within a layer but never match across layers. Values compare null-safely. In a
 history with a delete flag, 0 is live and 1 is deleted; a key with any other flag is left alone.
 Both sides are reduced to one row per key before they are joined, so hot keys cannot skew the
-join, and it reuses the partitioning of the two reductions.
+join, and it reuses the partitioning of the two reductions. Unless deletes are looked for, history
+rows of keys that are not staged are left out before that.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from layerwarden.functions.columns import any_null, col, cols, differs, first_that_applies, tally
 from layerwarden.model import TECH, TechnicalColumns
 from layerwarden.operators.frames import side_by_side
+from layerwarden.operators.prefilter import possible_matches
 from layerwarden.operators.versions import is_tombstone, latest_version
 
 CHANGE_COUNTS = {"insert": "inserts", "update": "updates", "delete": "deletes"}
@@ -80,6 +82,8 @@ class Comparison:
                 F.struct(*cols(self.compared)).alias(f"{name}_values"),
             )
 
+        if how != "full":
+            history = possible_matches(history, staging, key)
         self.rows = side(staging, "_staged").join(side(history, "_stored"), list(key), how)
         self.staged, self.stored = F.col("_staged"), F.col("_stored")
         self.tracks_deletes = tech.deleted in history.columns

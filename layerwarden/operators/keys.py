@@ -144,7 +144,7 @@ def hot_business_keys(
     )
     their_rows = rows.join(F.broadcast(hottest), F.struct(*cols(key)) == F.col("_key"), "left_semi")
     stamp = col(tech.stamp)
-    by_heat = Window.orderBy(F.desc("row_count"), *cols(key))
+    by_heat = [F.desc("row_count"), *cols(key)]
     return (
         key_counts(their_rows, [*key, tech.stamp])
         .groupBy(*cols(key))
@@ -153,7 +153,9 @@ def hot_business_keys(
             F.count(stamp).alias("stamp_count"),
             F.count_distinct(stamp.cast("date")).alias("load_days"),
         )
-        .select(F.row_number().over(by_heat).alias("heat_rank"), "*")
+        .orderBy(*by_heat)
+        .limit(top)
+        .select(F.row_number().over(Window.orderBy(*by_heat)).alias("heat_rank"), "*")
         .withColumn("row_share", F.col("row_count") / row_total(rows))
     )
 

@@ -131,7 +131,10 @@ def daily_key_sketches(
 
 
 def rolling_key_counts(daily: DataFrame) -> DataFrame:
-    """Keys per day, per trailing week and so far, from ``daily_key_sketches`` alone."""
+    """Keys per day, per trailing week and so far, from ``daily_key_sketches`` alone.
+
+    The window is over one small row per day.
+    """
     by_day = Window.orderBy(F.unix_date("load_date"))
     merged = F.hll_union_agg("sketch")
     return daily.select(

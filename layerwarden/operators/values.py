@@ -110,7 +110,10 @@ def dependency_strength(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
     rule = ["determinant", "dependent"]
     # A pair's value combinations are counted once and then read in both directions.
-    one_way = [pairing(F.lit(a), F.lit(b), col(a), col(b)) for a, b in combinations(names, 2)]
+    one_way = [
+        pairing(F.lit(i), F.lit(j), col(names[i]), col(names[j]))
+        for i, j in combinations(range(len(names)), 2)
+    ]
     both_ways = [
         pairing(*cols(["determinant", "dependent", "given", "found"])),
         pairing(*cols(["dependent", "determinant", "found", "given"])),
@@ -124,7 +127,8 @@ def dependency_strength(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         .groupBy(*rule, "given")
         .agg(F.sum("count").alias("size"), F.max("count").alias("majority"))
     )
-    measured = groups.groupBy(*rule).agg(
+    rule_names = [F.lit(list(names))[F.col(role)].alias(role) for role in rule]
+    measured = groups.groupBy(*rule_names).agg(
         F.sum("size").alias("row_count"),
         F.count("*").alias("group_count"),
         F.count_if(F.col("size") > F.col("majority")).alias("broken_groups"),

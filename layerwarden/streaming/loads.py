@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from layerwarden.functions.columns import any_null, col, cols, first_that_applies
 from layerwarden.model import TECH, TechnicalColumns
 from layerwarden.operators.frames import stack
+from layerwarden.operators.prefilter import possible_matches
 from layerwarden.operators.sequences import with_neighbours
 from layerwarden.operators.skew import lookup
 from layerwarden.operators.timeline import changed
@@ -20,7 +21,6 @@ from layerwarden.operators.versions import (
     placeable_rows,
     unplaceable_rows,
 )
-from layerwarden.session import materialize
 from layerwarden.sources.stored import StoredTable, UpsertTable
 from layerwarden.streaming.runner import StreamJob, StreamOutput, for_each_batch, keep_up_to_date
 
@@ -43,15 +43,15 @@ def maintain_current_state(
 
 
 def _all_about_new_keys(log: StoredTable, label: str, key: Sequence[str]) -> DataFrame:
-    """Everything that a log holds for the keys in one of its writes.
+    """Everything that a log holds for the keys in one of its writes, and for a few others.
 
     The jobs below must be able to revise any earlier answer, so they need each key's whole past.
-    That can be too much for one state entry, and is kept in a table instead.
+    That can be too much for one state entry, and is kept in a table instead. Judging a key again
+    although nothing happened to it gives the same answer.
     """
     if len(log.writes()) == 1:
         return log.read()
-    touched = materialize(log.written_by(label).select(*cols(key)).distinct())
-    return materialize(lookup(log.read(), touched, key, "left_semi"))
+    return possible_matches(log.read(), log.written_by(label), key)
 
 
 def append_changed_versions(

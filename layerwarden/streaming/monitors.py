@@ -50,7 +50,7 @@ def monitor_loads(
             F.max(stamp).alias("last_ts"),
         )
     )
-    return keep_up_to_date(days, ["layer", "load_date"], output)
+    return keep_up_to_date(days, ["layer", "load_date"], output, small_state=True)
 
 
 def monitor_columns(rows: DataFrame, text_limits: TextLimits, output: StreamOutput) -> StreamJob:
@@ -102,9 +102,8 @@ def monitor_landed_files(
         good_lines.alias("good_lines"),
         ((data_lines > 0) & (good_lines * 100 >= data_lines * min_good_percent)).alias("accepted"),
     )
-    return keep_up_to_date(
-        verdicts, ["file_name"], output, quarantine=screened.where(reason.isNotNull())
-    )
+    bad_lines = screened.where(reason.isNotNull())
+    return keep_up_to_date(verdicts, ["file_name"], output, quarantine=bad_lines, small_state=True)
 
 
 def _join_into_sessions(slots: DataFrame, group: str, gap: timedelta) -> DataFrame:
@@ -158,4 +157,5 @@ def monitor_load_sessions(
         else:
             sessions.replace(_join_into_sessions(all_slots, group, gap), label)
 
-    return StreamJob([for_each_batch(slots, write, output, "complete")], sessions.read)
+    query = for_each_batch(slots, write, output, "complete", small_state=True)
+    return StreamJob([query], sessions.read)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from layerwarden.session import temporary_steps
+from layerwarden.session import temporary_steps, using_settings
 from layerwarden.sources.stored import UpsertTable
 
 # State with one entry per key outgrows the heap, where the default store keeps it.
@@ -20,6 +19,10 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Every partition opens and checkpoints a store of its own in every batch, which is wasted on
+# state that has an entry per day or per file.
+SMALL_STATE_PARTITIONS = 16
+
 
 @dataclass(frozen=True)
 class StreamOutput:
@@ -57,26 +60,18 @@ class StreamJob:
             query.stop()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the defaults that the session leaves open; a query copies them when it starts."""
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession, small_state: bool) -> dict[str, str]:
+    """The defaults that the session leaves open, and fewer partitions for a small state."""
+    settings = {name: spark.conf.get(name, default) for name, default in STATE_DEFAULTS.items()}
+    if small_state:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        settings["spark.sql.shuffle.partitions"] = str(min(partitions, SMALL_STATE_PARTITIONS))
+    return settings
 
 
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, output: StreamOutput, name: str
-) -> StreamingQuery:
+def _start(writer: DataStreamWriter, output: StreamOutput, name: str) -> StreamingQuery:
     trigger = {"processingTime": output.every} if output.every else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", output.folder(f"_{name}"))
-    with _state_defaults(spark):
-        return writer.start()
+    return writer.trigger(**trigger).start(checkpointLocation=output.folder(f"_{name}"))
 
 
 def for_each_batch(
@@ -84,6 +79,7 @@ def for_each_batch(
     write: Callable[[DataFrame, int], None],
     output: StreamOutput,
     mode: str = "append",
+    small_state: bool = False,
 ) -> StreamingQuery:
     """Hand each micro-batch to ``write``, which may see a batch number again after a restart."""
     spark = rows.sparkSession
@@ -93,7 +89,9 @@ def for_each_batch(
             write(batch, batch_no)
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(write_and_tidy)
-    return _start(spark, writer, output, "checkpoint")
+    # A query takes a copy of the session's settings when it starts.
+    with using_settings(spark, _state_settings(spark, small_state)):
+        return _start(writer, output, "checkpoint")
 
 
 def discard(batch: DataFrame) -> None:
@@ -107,6 +105,7 @@ def keep_up_to_date(
     output: StreamOutput,
     delete_where: Column | None = None,
     quarantine: DataFrame | None = None,
+    small_state: bool = False,
 ) -> StreamJob:
     """Mirror a streaming aggregate in the table ``result``, writing only the keys that change.
 
@@ -121,8 +120,8 @@ def keep_up_to_date(
         else:
             table.upsert(changed, batch_no, delete_where)
 
-    queries = [for_each_batch(aggregate, write, output, "update")]
+    queries = [for_each_batch(aggregate, write, output, "update", small_state)]
     if quarantine is not None:
         writer = quarantine.writeStream.format("parquet").options(path=output.folder("quarantine"))
-        queries.append(_start(spark, writer, output, "quarantine_checkpoint"))
+        queries.append(_start(writer, output, "quarantine_checkpoint"))
     return StreamJob(queries, table.read)

@@ -2,9 +2,9 @@ import os
 
 import pytest
 
-from layerwarden.session import build_session
+from layerwarden.session import build_session, using_settings
 from tests import awkward_warehouse
-from tests.support import HOT_KEYS_EVERYWHERE, ZONE_WITH_SUMMER_TIME, settings
+from tests.support import HOT_KEYS_EVERYWHERE, ZONE_WITH_SUMMER_TIME
 
 
 @pytest.fixture(scope="session")
@@ -38,11 +38,11 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def hot_keys_everywhere(spark):
-    with settings(spark, HOT_KEYS_EVERYWHERE):
+    with using_settings(spark, HOT_KEYS_EVERYWHERE):
         yield
 
 
 @pytest.fixture
 def zone_with_summer_time(spark):
-    with settings(spark, ZONE_WITH_SUMMER_TIME):
+    with using_settings(spark, ZONE_WITH_SUMMER_TIME):
         yield

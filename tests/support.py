@@ -1,7 +1,6 @@
 """Helpers for building inputs and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -47,18 +46,6 @@ def by(rows, *key):
     return found
 
 
-@contextmanager
-def settings(spark, overrides):
-    before = {name: spark.conf.get(name, None) for name in overrides}
-    for name, value in overrides.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 @cache
 def _database(data_dir):
     connection = duckdb.connect()

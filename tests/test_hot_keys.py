@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from layerwarden.operators import skew
 from layerwarden.operators.sequences import fill_forward, numbered, running_totals, with_neighbours
-from tests.support import bag, frame, settings
+from layerwarden.session import using_settings
+from tests.support import bag, frame
 
 KEYS = ["hot"] * 8 + [None] * 3 + list("abcdef")
 
@@ -20,7 +21,7 @@ def path(request, spark, monkeypatch):
     if request.param == "too many hot keys":
         monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     partitions = "64" if request.param == "one row per slice" else "8"
-    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+    with using_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
         yield
 
 

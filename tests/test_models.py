@@ -55,12 +55,16 @@ def test_forecast_with_little_or_no_past(spark, days, expected):
 
 
 @pytest.mark.usefixtures("hot_keys_everywhere")
-def test_lower_medians_are_exact(spark):
+@pytest.mark.parametrize("around", [0, 10**9])
+def test_daily_medians_are_exact(spark, around):
     rng = random.Random(6)
-    groups = {size: [rng.randrange(-20, 20) for _ in range(size)] for size in (1, 2, 7, 200)}
-    rows = [(size, value) for size, values in groups.items() for value in [*values, None]]
-    table = frame(spark, "g int, v int", [*rows, (0, None)])
-    medians = load_metrics.lower_medians(table, "g", F.col("v"))
+    groups = {
+        date(2024, 1, day): [around + rng.randrange(-20, 20) for _ in range(size)]
+        for day, size in enumerate((1, 2, 7, 200), start=1)
+    }
+    rows = [(day, value) for day, values in groups.items() for value in [*values, None]]
+    table = frame(spark, "load_date date, v int", [*rows, (date(2024, 2, 1), None)])
+    medians = load_metrics.daily_medians(table, F.col("v"))
     assert dict(medians.collect()) == {g: statistics.median_low(v) for g, v in groups.items()}
 
 

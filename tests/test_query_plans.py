@@ -8,7 +8,7 @@ from layerwarden.checks import Check
 from layerwarden.jobs import all_jobs, core
 from layerwarden.model import Table, TablePair
 from layerwarden.operators import keys, profile, reports, validation
-from tests.support import settings
+from layerwarden.session import using_settings
 
 
 @pytest.fixture
@@ -21,7 +21,7 @@ def plan_of(spark, capsys):
             "spark.sql.maxMetadataStringLength": "10000",
             "spark.sql.debug.maxToStringFields": "1000",
         }
-        with settings(spark, overrides):
+        with using_settings(spark, overrides):
             capsys.readouterr()
             rows.explain()
             return capsys.readouterr().out
@@ -62,12 +62,20 @@ def test_the_newest_row_is_chosen_before_the_shuffle(job_plan):
     assert "partial_max" in before_shuffle and "Window" not in after_shuffle
 
 
-@pytest.mark.parametrize("name", ["reconcile_with_deletes", "detect_updates", "incremental_delta"])
-def test_comparing_layers_shuffles_each_once(job_plan, name):
-    plan = job_plan(name)
+def test_comparing_whole_layers_shuffles_each_once(job_plan):
+    plan = job_plan("reconcile_with_deletes")
     assert (plan.count("Exchange hashpartitioning"), plan.count("Join")) == (2, 1)
 
 
+@pytest.mark.parametrize("name", ["detect_updates", "incremental_delta"])
+def test_only_the_history_of_staged_keys_is_shuffled_and_only_once(job_plan, name):
+    plan = job_plan(name)
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)", plan)
+    assert (shuffles.count("account_id"), len(shuffles)) == (2, 3)
+    assert (plan.count("SortMergeJoin"), plan.count("Join")) == (1, 2)
+    assert plan.index("LeftSemi") > plan.rindex("Exchange hashpartitioning(account_id")
+
+
 def test_the_batch_cut_off_reaches_the_scan(job_plan):
     plan = job_plan("loaded_rows")
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(tech_load_ts", plan)

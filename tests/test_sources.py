@@ -17,10 +17,11 @@ from layerwarden import (
     file_table,
 )
 from layerwarden.jobs import all_jobs, core
+from layerwarden.session import using_settings
 from layerwarden.sources.database import sql_name
 from layerwarden.sources.spark_catalog import KEY_PROPERTY
 from tests import clients
-from tests.support import bag, by, frame, settings
+from tests.support import bag, by, frame
 
 TABLE_ID = "table_schema string, table_name string"
 
@@ -59,7 +60,7 @@ def test_a_database_read_is_exact_however_it_is_divided(spark, url, awkward_dir)
     table = sql_name("ODS_CORE", 'the "holder"')
     holders.write.jdbc(url, table)
     database = Database(spark, {"DEV": ConnectionProfile(url)}, "DEV")
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with using_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         for connections in (1, 3):
             rows = database.read_table("ODS_CORE", 'the "holder"', "holder_id", connections)
             assert rows.rdd.getNumPartitions() == connections
