@@ -76,6 +76,7 @@ def rank_outliers(
         versions(history, key, tech).withColumns(trait_columns).groupBy(kind, *cols(trait_columns))
     )
     counts = count_slots(combinations.count(), slots.values(), weight="count")
+    # Each version was counted once per entry of ``slots``.
     all_versions = counts.agg(F.coalesce(F.sum("_count"), F.lit(0)) / len(slots)).scalar()
 
     previous = F.struct(*cols([*traits.amounts, *traits.stable, tech.stamp]))

@@ -1,6 +1,6 @@
 """Validation rules learned from history.
 
-Rules are rows, so they can be stored, reviewed and edited: ``column_name``, ``rule_name`` and
+Rules are rows, so they can be stored, read and edited: ``column_name``, ``rule_name`` and
 the rule's parameters among ``known_values``, ``max_bytes``, ``min_value`` and ``max_value``.
 """
 

@@ -20,6 +20,11 @@ from layerwarden.operators.versions import placeable_rows, ranked_row
 from layerwarden.session import materialize
 
 
+def latest_job(rows: DataFrame, tech: TechnicalColumns = TECH) -> Column:
+    """An aggregate for the greatest job id; null for a table that records none."""
+    return F.max(col(tech.job) if tech.job in rows.columns else F.lit(None).cast("bigint"))
+
+
 def snapshot_changes(
     history: DataFrame, snapshot: DataFrame, key: Sequence[str], tech: TechnicalColumns = TECH
 ) -> DataFrame:
@@ -31,7 +36,7 @@ def snapshot_changes(
     pair = Comparison(history, snapshot, key, "full", tech)
     technical = {
         tech.stamp: batch_end(snapshot, tech),
-        tech.job: snapshot.agg(F.max(col(tech.job))).scalar(),
+        tech.job: snapshot.agg(latest_job(snapshot, tech)).scalar(),
         tech.deleted: pair.staged.isNull().cast("int"),
     }
 
@@ -58,7 +63,7 @@ def backlog_changes(
     values = tech.business_columns(staging, key)
     snapshots = materialize(
         numbered(
-            staged.groupBy(col(tech.stamp)).agg(F.max(col(tech.job)).alias(tech.job)),
+            staged.groupBy(col(tech.stamp)).agg(latest_job(staged, tech).alias(tech.job)),
             [col(tech.stamp)],
             "_snapshot",
         )

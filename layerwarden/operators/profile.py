@@ -103,7 +103,7 @@ def unfilled_count() -> Column:
 
 
 def flag_columns(profile: DataFrame, text_limits: TextLimits) -> DataFrame:
-    """Judge a profile against the declared limits.
+    """Compare a profile with the declared limits.
 
     Adds ``declared_limit``, ``length_label`` and the 0/1 flags ``null_cols`` (nothing but nulls
     and zero-length values), ``max_length`` (the longest value is at least the limit) and, if

@@ -51,13 +51,15 @@ def gate_batch(
     published: StoredTable,
     verdicts: StoredTable,
     max_bad_percent: float = 1,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Publish a staged batch's accepted rows, but only if few of its rows are bad.
 
     Either way, the batch's ``gate_summary`` is appended to ``verdicts`` and returned, and its bad
-    rows go to that table's side table ``quarantine``.
+    rows go to that table's side table ``quarantine``. A batch is gated once; it is known by its
+    ``load_id`` or else by its content.
     """
-    label, key = fingerprint(staging.rows), staging.primary_key
+    label, key = load_id or fingerprint(staging.rows), staging.primary_key
     if not verdicts.has(label):
         judged = validation.judge_staged_rows(staging, history_limits)
         summary = checkpoint(validation.gate_summary(judged, key, max_bad_percent))

@@ -2,7 +2,7 @@
 
 Each load is one atomic write, labelled by a ``load_id``. Unless the caller gives one, the label is
 a fingerprint of the staged rows, so a retry is recognised even for rows with null keys, which
-never match what they wrote before.
+never match what they wrote before. Once a batch's job is rolled back, it can be loaded anew.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from layerwarden.operators.versions import placeable_rows, unplaceable_rows
 from layerwarden.session import materialize, temporary_steps
 from layerwarden.sources.stored import StoredTable
 
+ROLLBACK = "rollback"
+
 
 class VerificationError(RuntimeError):
     """Written rows failed their check and were not published."""
@@ -33,6 +35,20 @@ def fingerprint(rows: DataFrame) -> str:
     return f"rows-{count}-{int(total or 0) % 2**64:016x}"
 
 
+def rollbacks_of(history: StoredTable, job_id: int | None) -> list[str]:
+    """The labels of the writes that have rolled a job back, oldest first."""
+    labels = [write.label for write in history.writes()]
+    return [label for label in labels if label.startswith(f"{ROLLBACK}-{job_id}-")]
+
+
+def _batch_label(history: StoredTable, staging: DataFrame, tech: TechnicalColumns) -> str:
+    rollbacks = []
+    if any(write.label.startswith(ROLLBACK) for write in history.writes()):
+        (job_id,) = staging.agg(changes.latest_job(staging, tech)).first()
+        rollbacks = rollbacks_of(history, job_id)
+    return f"{fingerprint(staging)}-attempt-{len(rollbacks) + 1}"
+
+
 def append_batch(
     history: StoredTable,
     staging: DataFrame,
@@ -45,7 +61,7 @@ def append_batch(
     delta = increments.incremental_delta(stored, staging, key, tech)
     if tech.deleted in stored.columns:
         delta = delta.withColumn(tech.deleted, F.lit(0))
-    history.append(delta, load_id or fingerprint(staging))
+    history.append(delta, load_id or _batch_label(history, staging, tech))
 
 
 def load_snapshot(
@@ -60,7 +76,7 @@ def load_snapshot(
     They are published only if the rows written are as many as the increment check expects. That
     also stops a snapshot from being laid over a history that already has later changes.
     """
-    stored, label = history.read(), load_id or fingerprint(snapshot)
+    stored, label = history.read(), load_id or _batch_label(history, snapshot, tech)
 
     def verify(written: DataFrame) -> None:
         counts = increments.reconcile(stored, snapshot, key, tech).first()

@@ -15,7 +15,7 @@ from layerwarden.functions.columns import col
 from layerwarden.model import TECH, TechnicalColumns
 from layerwarden.operators import changes, timeline, validation
 from layerwarden.operators.keys import duplicate_key_count
-from layerwarden.plans.loads import VerificationError
+from layerwarden.plans.loads import ROLLBACK, VerificationError, rollbacks_of
 from layerwarden.session import temporary_steps
 from layerwarden.sources.stored import StoredTable
 
@@ -43,13 +43,18 @@ def compact(history: StoredTable, key: Sequence[str], tech: TechnicalColumns = T
 def roll_back(
     history: StoredTable, job_id: int | None, key: Sequence[str], tech: TechnicalColumns = TECH
 ) -> DataFrame:
-    """Remove a job's rows and return their ``rollback_summary``. Rows without a job id stay."""
-    rows, label = history.read(), f"rollback-{job_id}"
-    is_faulty = F.coalesce(col(tech.job) == F.lit(job_id), F.lit(False))
+    """Remove a job's rows and return their ``rollback_summary``. Rows without a job id stay.
+
+    Repeating this writes nothing and returns the same, unless the job has been loaded again.
+    """
+    rows, labels = history.read(), rollbacks_of(history, job_id)
+    is_faulty = col(tech.job).isNotNull() & col(tech.job).eqNullSafe(job_id)
     removed = rows.where(is_faulty).withColumn("reason", F.lit("rolled_back"))
-    history.replace(rows.where(~is_faulty), label, quarantine=removed)
+    if not labels or not removed.isEmpty():
+        labels.append(f"{ROLLBACK}-{job_id}-{len(labels) + 1}")
+        history.replace(rows.where(~is_faulty), labels[-1], quarantine=removed)
     return changes.rollback_summary(
-        history.written_by(label), history.written_by(label, "quarantine"), key, tech
+        history.written_by(labels[-1]), history.written_by(labels[-1], "quarantine"), key, tech
     )
 
 

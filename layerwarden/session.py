@@ -22,7 +22,11 @@ TABLES_AT_ONCE = 4
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A whole-table aggregate merges one partial result per scan task. Beyond this many tasks,
+    # splits grow instead, so that merging the sketches of a huge table stays a small step.
+    "spark.sql.files.maxPartitionNum": "40000",
     # The slices of a wide table, and tables of one shape, generate the same code. Without stage
     # ids in class names, and with room to keep it, it is compiled and warmed up only once.
     "spark.sql.codegen.useIdInClassName": "false",

@@ -32,7 +32,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(
             spark._jsparkSession.sessionState().newHadoopConf()
         )
@@ -45,8 +46,13 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The last path components of whatever matches a glob below this folder, sorted."""
-        matches = self._files.globStatus(self._hadoop_path(self.child(pattern))) or []
-        return sorted(match.getPath().getName() for match in matches)
+        matches = self._files.globStatus(self._hadoop_path(self.child(pattern)))
+        if not matches:
+            return []
+        # Fetched as one string, since every call into the JVM costs more than listing a file.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     @contextmanager
     def temporary(self) -> Iterator[str]:

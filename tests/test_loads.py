@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from layerwarden import StatisticsStore, StoredTable, Table
+from layerwarden import StatisticsStore, StoredTable, Table, TechnicalColumns
 from layerwarden.jobs import core
 from layerwarden.operators import increments
 from layerwarden.operators.profile import profile_columns
@@ -164,6 +164,26 @@ def test_a_rollback_can_be_repeated(spark, stored):
     assert bag(table.side_table("quarantine").drop("reason")) == bag(LAST_LOAD)
 
 
+def test_a_rolled_back_batch_can_be_loaded_and_rolled_back_again(spark, history):
+    for _ in range(2):
+        loads.load_snapshot(history, clients.staging(spark), KEY)
+        assert bag(history.read()) == bag([*EARLIER_LOADS, *LAST_LOAD])
+        maintenance.roll_back(history, 3, KEY)
+        assert bag(history.read()) == bag(EARLIER_LOADS)
+
+
+@pytest.mark.parametrize("load", [loads.load_snapshot, loads.replay_backlog])
+def test_technical_columns_can_be_renamed_and_the_job_left_out(spark, stored, load):
+    def renamed(rows):
+        names = {"tech_load_ts": "loaded_at", "tech_is_deleted": "is_gone"}
+        return rows.drop("tech_job_id").withColumnsRenamed(names)
+
+    history = stored("history", renamed(clients.history(spark, EARLIER_LOADS)))
+    tech = TechnicalColumns(stamp="loaded_at", deleted="is_gone")
+    load(history, renamed(clients.staging(spark)), KEY, tech=tech)
+    assert bag(history.read()) == bag(renamed(clients.history(spark)))
+
+
 def test_repair_changes_only_malformed_values(spark, stored):
     # Made-up damage, next to valid text that already has replacement characters.
     valid, broken = "a��".encode(), b"a\xff\xfe\xef\xbf\xbdb"

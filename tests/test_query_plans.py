@@ -85,9 +85,9 @@ def test_top_values_are_limited_before_the_shuffle(job_plan):
     assert re.search(r"WindowGroupLimit .* 10, Partial", job_plan("frequent_values"))
 
 
-@pytest.mark.parametrize("judge", [validation.parse_lines, validation.screen_lines])
-def test_a_line_is_split_once(spark, data_dir, plan_of, judge):
-    lines = judge(core.read(spark, data_dir, "landed_balance"), core.BALANCE_EXTRACT)
+@pytest.mark.parametrize("check", [validation.parse_lines, validation.screen_lines])
+def test_a_line_is_split_once(spark, data_dir, plan_of, check):
+    lines = check(core.read(spark, data_dir, "landed_balance"), core.BALANCE_EXTRACT)
     assert plan_of(lines.where("reject_reason IS NULL")).count("split(") == 1
 
 
