@@ -2,41 +2,56 @@
 WITH figures AS (
     SELECT 'lineitem' AS table_name, count(*) AS row_count,
         (SELECT count(*) FROM (
-            SELECT 1 FROM lineitem GROUP BY l_orderkey, l_linenumber HAVING count(*) > 1
+            SELECT 1 FROM lineitem GROUP BY l_orderkey, l_linenumber
+            HAVING count(*) > 1
         )) AS pk_doubles,
-        (SELECT count(*) FROM (SELECT DISTINCT l_orderkey, l_linenumber FROM lineitem)) AS bk_counts,
+        (SELECT count(*) FROM (
+            SELECT DISTINCT l_orderkey, l_linenumber FROM lineitem
+        )) AS bk_counts,
         max(coalesce(l_shipdate::DATE, DATE '1999-01-01')) AS max_ts
     FROM lineitem
     UNION ALL
     SELECT 'orders' AS table_name, count(*) AS row_count,
         (SELECT count(*) FROM (
-            SELECT 1 FROM orders GROUP BY o_orderkey HAVING count(*) > 1
+            SELECT 1 FROM orders GROUP BY o_orderkey
+            HAVING count(*) > 1
         )) AS pk_doubles,
-        (SELECT count(*) FROM (SELECT DISTINCT o_orderkey FROM orders)) AS bk_counts,
+        (SELECT count(*) FROM (
+            SELECT DISTINCT o_orderkey FROM orders
+        )) AS bk_counts,
         max(coalesce(o_orderdate::DATE, DATE '1999-01-01')) AS max_ts
     FROM orders
     UNION ALL
     SELECT 'events' AS table_name, count(*) AS row_count,
         (SELECT count(*) FROM (
-            SELECT 1 FROM events GROUP BY user_id, ts HAVING count(*) > 1
+            SELECT 1 FROM events GROUP BY user_id, ts
+            HAVING count(*) > 1
         )) AS pk_doubles,
-        (SELECT count(*) FROM (SELECT DISTINCT user_id FROM events)) AS bk_counts,
+        (SELECT count(*) FROM (
+            SELECT DISTINCT user_id FROM events
+        )) AS bk_counts,
         max(coalesce(ts::DATE, DATE '1999-01-01')) AS max_ts
     FROM events
     UNION ALL
     SELECT 'documents' AS table_name, count(*) AS row_count,
         (SELECT count(*) FROM (
-            SELECT 1 FROM documents GROUP BY doc_id HAVING count(*) > 1
+            SELECT 1 FROM documents GROUP BY doc_id
+            HAVING count(*) > 1
         )) AS pk_doubles,
-        (SELECT count(*) FROM (SELECT DISTINCT doc_id FROM documents)) AS bk_counts,
+        (SELECT count(*) FROM (
+            SELECT DISTINCT doc_id FROM documents
+        )) AS bk_counts,
         NULL AS max_ts
     FROM documents
     UNION ALL
     SELECT 'conversations' AS table_name, count(*) AS row_count,
         (SELECT count(*) FROM (
-            SELECT 1 FROM conversations GROUP BY conv_id, turn HAVING count(*) > 1
+            SELECT 1 FROM conversations GROUP BY conv_id, turn
+            HAVING count(*) > 1
         )) AS pk_doubles,
-        (SELECT count(*) FROM (SELECT DISTINCT conv_id, turn FROM conversations)) AS bk_counts,
+        (SELECT count(*) FROM (
+            SELECT DISTINCT conv_id, turn FROM conversations
+        )) AS bk_counts,
         NULL AS max_ts
     FROM conversations
     UNION ALL

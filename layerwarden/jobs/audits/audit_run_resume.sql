@@ -19,32 +19,42 @@ WITH printed AS (
 ),
 emptiness AS (
     SELECT source_table[5:] AS table_name, count(DISTINCT column_name) AS detail_rows,
-        detail_rows - count(DISTINCT column_name) FILTER (value_text <> '') AS ods_null_fields
+        detail_rows - count(DISTINCT column_name) FILTER (value_text <> '')
+            AS ods_null_fields
     FROM printed GROUP BY source_table
 ),
 history AS (
     SELECT 'ODS_CORE' AS table_schema, 'holder' AS table_name,
         count(*) AS row_count,
         (SELECT count(*) FROM (
-            SELECT 1 FROM ods_holder GROUP BY holder_id, tech_load_ts HAVING count(*) > 1
+            SELECT 1 FROM ods_holder GROUP BY holder_id, tech_load_ts
+            HAVING count(*) > 1
         )) AS pk_doubles,
-        (SELECT count(*) FROM (SELECT DISTINCT holder_id FROM ods_holder)) AS bk_counts
+        (SELECT count(*) FROM (
+            SELECT DISTINCT holder_id FROM ods_holder
+        )) AS bk_counts
     FROM ods_holder
     UNION ALL
     SELECT 'ODS_CORE' AS table_schema, 'balance' AS table_name,
         count(*) AS row_count,
         (SELECT count(*) FROM (
-            SELECT 1 FROM ods_balance GROUP BY account_id, currency, tech_load_ts HAVING count(*) > 1
+            SELECT 1 FROM ods_balance GROUP BY account_id, currency, tech_load_ts
+            HAVING count(*) > 1
         )) AS pk_doubles,
-        (SELECT count(*) FROM (SELECT DISTINCT account_id, currency FROM ods_balance)) AS bk_counts
+        (SELECT count(*) FROM (
+            SELECT DISTINCT account_id, currency FROM ods_balance
+        )) AS bk_counts
     FROM ods_balance
     UNION ALL
     SELECT 'ODS_CORE' AS table_schema, 'offer' AS table_name,
         count(*) AS row_count,
         (SELECT count(*) FROM (
-            SELECT 1 FROM ods_offer GROUP BY offer_code, tech_load_ts HAVING count(*) > 1
+            SELECT 1 FROM ods_offer GROUP BY offer_code, tech_load_ts
+            HAVING count(*) > 1
         )) AS pk_doubles,
-        (SELECT count(*) FROM (SELECT DISTINCT offer_code FROM ods_offer)) AS bk_counts
+        (SELECT count(*) FROM (
+            SELECT DISTINCT offer_code FROM ods_offer
+        )) AS bk_counts
     FROM ods_offer
     UNION ALL
     SELECT 'ODS_CORE' AS table_schema, 'filing' AS table_name,

@@ -34,7 +34,8 @@ staging AS (
         count(*) AS row_count,
         max(coalesce(tech_load_ts::DATE, DATE '1999-01-01')) AS max_ts,
         (SELECT count(*) FROM (
-            SELECT 1 FROM stg_balance GROUP BY account_id, currency HAVING count(*) > 1
+            SELECT 1 FROM stg_balance GROUP BY account_id, currency
+            HAVING count(*) > 1
         )) AS pk_doubles
     FROM stg_balance
     UNION ALL

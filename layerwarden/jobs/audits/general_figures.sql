@@ -52,27 +52,36 @@ history AS (
         count(*) AS row_count,
         max(coalesce(tech_load_ts::DATE, DATE '1999-01-01')) AS max_ts,
         (SELECT count(*) FROM (
-            SELECT 1 FROM ods_holder GROUP BY holder_id, tech_load_ts HAVING count(*) > 1
+            SELECT 1 FROM ods_holder GROUP BY holder_id, tech_load_ts
+            HAVING count(*) > 1
         )) AS pk_doubles,
-        (SELECT count(*) FROM (SELECT DISTINCT holder_id FROM ods_holder)) AS bk_counts
+        (SELECT count(*) FROM (
+            SELECT DISTINCT holder_id FROM ods_holder
+        )) AS bk_counts
     FROM ods_holder
     UNION ALL
     SELECT 'ODS_CORE' AS table_schema, 'balance' AS table_name,
         count(*) AS row_count,
         max(coalesce(tech_load_ts::DATE, DATE '1999-01-01')) AS max_ts,
         (SELECT count(*) FROM (
-            SELECT 1 FROM ods_balance GROUP BY account_id, currency, tech_load_ts HAVING count(*) > 1
+            SELECT 1 FROM ods_balance GROUP BY account_id, currency, tech_load_ts
+            HAVING count(*) > 1
         )) AS pk_doubles,
-        (SELECT count(*) FROM (SELECT DISTINCT account_id, currency FROM ods_balance)) AS bk_counts
+        (SELECT count(*) FROM (
+            SELECT DISTINCT account_id, currency FROM ods_balance
+        )) AS bk_counts
     FROM ods_balance
     UNION ALL
     SELECT 'ODS_CORE' AS table_schema, 'offer' AS table_name,
         count(*) AS row_count,
         max(coalesce(tech_load_ts::DATE, DATE '1999-01-01')) AS max_ts,
         (SELECT count(*) FROM (
-            SELECT 1 FROM ods_offer GROUP BY offer_code, tech_load_ts HAVING count(*) > 1
+            SELECT 1 FROM ods_offer GROUP BY offer_code, tech_load_ts
+            HAVING count(*) > 1
         )) AS pk_doubles,
-        (SELECT count(*) FROM (SELECT DISTINCT offer_code FROM ods_offer)) AS bk_counts
+        (SELECT count(*) FROM (
+            SELECT DISTINCT offer_code FROM ods_offer
+        )) AS bk_counts
     FROM ods_offer
     UNION ALL
     SELECT 'ODS_CORE' AS table_schema, 'filing' AS table_name,
@@ -87,7 +96,8 @@ staging AS (
         count(*) AS row_count,
         max(coalesce(tech_load_ts::DATE, DATE '1999-01-01')) AS max_ts,
         (SELECT count(*) FROM (
-            SELECT 1 FROM stg_holder GROUP BY holder_id HAVING count(*) > 1
+            SELECT 1 FROM stg_holder GROUP BY holder_id
+            HAVING count(*) > 1
         )) AS pk_doubles
     FROM stg_holder
     UNION ALL
@@ -95,7 +105,8 @@ staging AS (
         count(*) AS row_count,
         max(coalesce(tech_load_ts::DATE, DATE '1999-01-01')) AS max_ts,
         (SELECT count(*) FROM (
-            SELECT 1 FROM stg_balance GROUP BY account_id, currency HAVING count(*) > 1
+            SELECT 1 FROM stg_balance GROUP BY account_id, currency
+            HAVING count(*) > 1
         )) AS pk_doubles
     FROM stg_balance
     UNION ALL
@@ -103,7 +114,8 @@ staging AS (
         count(*) AS row_count,
         max(coalesce(tech_load_ts::DATE, DATE '1999-01-01')) AS max_ts,
         (SELECT count(*) FROM (
-            SELECT 1 FROM stg_offer GROUP BY offer_code HAVING count(*) > 1
+            SELECT 1 FROM stg_offer GROUP BY offer_code
+            HAVING count(*) > 1
         )) AS pk_doubles
     FROM stg_offer
     UNION ALL

@@ -3,9 +3,9 @@ WITH holder_batch AS (
     SELECT * FROM stg_holder
     QUALIFY row_number() OVER (
         PARTITION BY holder_id
-        ORDER BY tech_load_ts DESC, parent_id DESC, full_name DESC, tax_code DESC, email DESC,
-            city DESC, region_code DESC, segment DESC, credit_limit DESC, opened_on DESC,
-            is_resident DESC, note DESC, tech_job_id DESC
+        ORDER BY tech_load_ts DESC, parent_id DESC, full_name DESC, tax_code DESC,
+            email DESC, city DESC, region_code DESC, segment DESC, credit_limit DESC,
+            opened_on DESC, is_resident DESC, note DESC, tech_job_id DESC
     ) = 1
 ),
 holder_prior AS (
@@ -13,9 +13,10 @@ holder_prior AS (
     WHERE tech_load_ts < (SELECT min(tech_load_ts) FROM stg_holder)
     QUALIFY row_number() OVER (
         PARTITION BY holder_id
-        ORDER BY tech_load_ts DESC, parent_id DESC, full_name DESC, tax_code DESC, email DESC,
-            city DESC, region_code DESC, segment DESC, credit_limit DESC, opened_on DESC,
-            is_resident DESC, note DESC, tech_job_id DESC, tech_is_deleted DESC
+        ORDER BY tech_load_ts DESC, parent_id DESC, full_name DESC, tax_code DESC,
+            email DESC, city DESC, region_code DESC, segment DESC, credit_limit DESC,
+            opened_on DESC, is_resident DESC, note DESC, tech_job_id DESC,
+            tech_is_deleted DESC
     ) = 1
 ),
 holder_counts AS (
@@ -25,9 +26,10 @@ holder_counts AS (
          WHERE p.tech_load_ts IS NULL OR p.tech_is_deleted = 1) AS inserts,
         (SELECT count(*) FROM holder_batch b JOIN holder_prior p USING (holder_id)
          WHERE p.tech_is_deleted = 0 AND
-            (b.parent_id IS DISTINCT FROM p.parent_id OR b.full_name IS DISTINCT FROM p.full_name
-             OR b.tax_code IS DISTINCT FROM p.tax_code OR b.email IS DISTINCT FROM p.email
-             OR b.city IS DISTINCT FROM p.city
+            (b.parent_id IS DISTINCT FROM p.parent_id
+             OR b.full_name IS DISTINCT FROM p.full_name
+             OR b.tax_code IS DISTINCT FROM p.tax_code
+             OR b.email IS DISTINCT FROM p.email OR b.city IS DISTINCT FROM p.city
              OR b.region_code IS DISTINCT FROM p.region_code
              OR b.segment IS DISTINCT FROM p.segment
              OR b.credit_limit IS DISTINCT FROM p.credit_limit
@@ -43,8 +45,9 @@ balance_batch AS (
     SELECT * FROM stg_balance
     QUALIFY row_number() OVER (
         PARTITION BY account_id, currency
-        ORDER BY tech_load_ts DESC, holder_id DESC, product DESC, status DESC, amount DESC,
-            operation_count DESC, value_date DESC, memo DESC, tech_job_id DESC
+        ORDER BY tech_load_ts DESC, holder_id DESC, product DESC, status DESC,
+            amount DESC, operation_count DESC, value_date DESC, memo DESC,
+            tech_job_id DESC
     ) = 1
 ),
 balance_prior AS (
@@ -52,8 +55,9 @@ balance_prior AS (
     WHERE tech_load_ts < (SELECT min(tech_load_ts) FROM stg_balance)
     QUALIFY row_number() OVER (
         PARTITION BY account_id, currency
-        ORDER BY tech_load_ts DESC, holder_id DESC, product DESC, status DESC, amount DESC,
-            operation_count DESC, value_date DESC, memo DESC, tech_job_id DESC
+        ORDER BY tech_load_ts DESC, holder_id DESC, product DESC, status DESC,
+            amount DESC, operation_count DESC, value_date DESC, memo DESC,
+            tech_job_id DESC
     ) = 1
 ),
 balance_counts AS (
@@ -63,9 +67,11 @@ balance_counts AS (
          WHERE p.tech_load_ts IS NULL) AS inserts,
         (SELECT count(*) FROM balance_batch b JOIN balance_prior p USING (account_id, currency)
          WHERE (b.holder_id IS DISTINCT FROM p.holder_id OR b.product IS DISTINCT FROM p.product
-             OR b.status IS DISTINCT FROM p.status OR b.amount IS DISTINCT FROM p.amount
+             OR b.status IS DISTINCT FROM p.status
+             OR b.amount IS DISTINCT FROM p.amount
              OR b.operation_count IS DISTINCT FROM p.operation_count
-             OR b.value_date IS DISTINCT FROM p.value_date OR b.memo IS DISTINCT FROM p.memo)) AS updates,
+             OR b.value_date IS DISTINCT FROM p.value_date
+             OR b.memo IS DISTINCT FROM p.memo)) AS updates,
         0::BIGINT AS deletes,
         (SELECT count(*) FROM ods_balance
          WHERE tech_load_ts >= (SELECT max(tech_load_ts) FROM stg_balance)) AS loaded
@@ -74,8 +80,8 @@ offer_batch AS (
     SELECT * FROM stg_offer
     QUALIFY row_number() OVER (
         PARTITION BY offer_code
-        ORDER BY tech_load_ts DESC, title DESC, price DESC, billing_unit DESC, valid_until DESC,
-            tech_job_id DESC
+        ORDER BY tech_load_ts DESC, title DESC, price DESC, billing_unit DESC,
+            valid_until DESC, tech_job_id DESC
     ) = 1
 ),
 offer_prior AS (
@@ -83,8 +89,8 @@ offer_prior AS (
     WHERE tech_load_ts < (SELECT min(tech_load_ts) FROM stg_offer)
     QUALIFY row_number() OVER (
         PARTITION BY offer_code
-        ORDER BY tech_load_ts DESC, title DESC, price DESC, billing_unit DESC, valid_until DESC,
-            tech_job_id DESC, tech_is_deleted DESC
+        ORDER BY tech_load_ts DESC, title DESC, price DESC, billing_unit DESC,
+            valid_until DESC, tech_job_id DESC, tech_is_deleted DESC
     ) = 1
 ),
 offer_counts AS (

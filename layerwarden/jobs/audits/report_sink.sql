@@ -19,7 +19,8 @@ WITH printed AS (
 ),
 emptiness AS (
     SELECT source_table[5:] AS table_name, count(DISTINCT column_name) AS detail_rows,
-        detail_rows - count(DISTINCT column_name) FILTER (value_text <> '') AS ods_null_fields
+        detail_rows - count(DISTINCT column_name) FILTER (value_text <> '')
+            AS ods_null_fields
     FROM printed GROUP BY source_table
 ),
 history AS (

@@ -4,8 +4,8 @@ WITH versions AS (
     WHERE account_id IS NOT NULL AND currency IS NOT NULL AND tech_load_ts IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY account_id, currency, tech_load_ts
-        ORDER BY holder_id DESC, product DESC, status DESC, amount DESC, operation_count DESC,
-            value_date DESC, memo DESC, tech_job_id DESC
+        ORDER BY holder_id DESC, product DESC, status DESC, amount DESC,
+            operation_count DESC, value_date DESC, memo DESC, tech_job_id DESC
     ) = 1
 ),
 cells AS (

@@ -12,8 +12,8 @@ WITH versions AS (
 steps AS (
     SELECT tech_load_ts, tech_is_deleted IS DISTINCT FROM 1 AS live,
         lag(live) OVER in_time AS was_live,
-        row(parent_id, full_name, tax_code, email, city, region_code, segment, credit_limit,
-            opened_on, is_resident, note) AS content,
+        row(parent_id, full_name, tax_code, email, city, region_code, segment,
+            credit_limit, opened_on, is_resident, note) AS content,
         content IS DISTINCT FROM lag(content) OVER in_time AS changed
     FROM versions
     WINDOW in_time AS (PARTITION BY holder_id ORDER BY tech_load_ts)

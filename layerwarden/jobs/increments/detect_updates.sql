@@ -3,8 +3,9 @@ WITH batch AS (
     SELECT * FROM stg_balance
     QUALIFY row_number() OVER (
         PARTITION BY account_id, currency
-        ORDER BY tech_load_ts DESC, holder_id DESC, product DESC, status DESC, amount DESC,
-            operation_count DESC, value_date DESC, memo DESC, tech_job_id DESC
+        ORDER BY tech_load_ts DESC, holder_id DESC, product DESC, status DESC,
+            amount DESC, operation_count DESC, value_date DESC, memo DESC,
+            tech_job_id DESC
     ) = 1
 ),
 prior AS (
@@ -12,8 +13,9 @@ prior AS (
     WHERE tech_load_ts < (SELECT min(tech_load_ts) FROM stg_balance)
     QUALIFY row_number() OVER (
         PARTITION BY account_id, currency
-        ORDER BY tech_load_ts DESC, holder_id DESC, product DESC, status DESC, amount DESC,
-            operation_count DESC, value_date DESC, memo DESC, tech_job_id DESC
+        ORDER BY tech_load_ts DESC, holder_id DESC, product DESC, status DESC,
+            amount DESC, operation_count DESC, value_date DESC, memo DESC,
+            tech_job_id DESC
     ) = 1
 )
 SELECT account_id, currency,

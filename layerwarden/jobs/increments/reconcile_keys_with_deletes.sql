@@ -3,9 +3,9 @@ WITH batch AS (
     SELECT * FROM stg_holder
     QUALIFY row_number() OVER (
         PARTITION BY holder_id
-        ORDER BY tech_load_ts DESC, parent_id DESC, full_name DESC, tax_code DESC, email DESC,
-            city DESC, region_code DESC, segment DESC, credit_limit DESC, opened_on DESC,
-            is_resident DESC, note DESC, tech_job_id DESC
+        ORDER BY tech_load_ts DESC, parent_id DESC, full_name DESC, tax_code DESC,
+            email DESC, city DESC, region_code DESC, segment DESC, credit_limit DESC,
+            opened_on DESC, is_resident DESC, note DESC, tech_job_id DESC
     ) = 1
 ),
 prior AS (
@@ -13,9 +13,10 @@ prior AS (
     WHERE tech_load_ts < (SELECT min(tech_load_ts) FROM stg_holder)
     QUALIFY row_number() OVER (
         PARTITION BY holder_id
-        ORDER BY tech_load_ts DESC, parent_id DESC, full_name DESC, tax_code DESC, email DESC,
-            city DESC, region_code DESC, segment DESC, credit_limit DESC, opened_on DESC,
-            is_resident DESC, note DESC, tech_job_id DESC, tech_is_deleted DESC
+        ORDER BY tech_load_ts DESC, parent_id DESC, full_name DESC, tax_code DESC,
+            email DESC, city DESC, region_code DESC, segment DESC, credit_limit DESC,
+            opened_on DESC, is_resident DESC, note DESC, tech_job_id DESC,
+            tech_is_deleted DESC
     ) = 1
 ),
 expected AS (
@@ -23,7 +24,8 @@ expected AS (
         CASE WHEN b.staged AND (p.tech_load_ts IS NULL OR p.tech_is_deleted = 1) THEN 'insert'
             WHEN p.tech_is_deleted = 0 AND b.staged IS NULL THEN 'delete'
             WHEN p.tech_is_deleted = 0 AND
-                (b.parent_id IS DISTINCT FROM p.parent_id OR b.full_name IS DISTINCT FROM p.full_name
+                (b.parent_id IS DISTINCT FROM p.parent_id
+                 OR b.full_name IS DISTINCT FROM p.full_name
                  OR b.tax_code IS DISTINCT FROM p.tax_code
                  OR b.email IS DISTINCT FROM p.email OR b.city IS DISTINCT FROM p.city
                  OR b.region_code IS DISTINCT FROM p.region_code

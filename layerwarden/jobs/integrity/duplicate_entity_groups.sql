@@ -4,9 +4,9 @@ WITH RECURSIVE holders AS (
     WHERE holder_id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY holder_id
-        ORDER BY tech_load_ts DESC, parent_id DESC, full_name DESC, tax_code DESC, email DESC,
-            city DESC, region_code DESC, segment DESC, credit_limit DESC, opened_on DESC,
-            is_resident DESC, note DESC, tech_job_id DESC
+        ORDER BY tech_load_ts DESC, parent_id DESC, full_name DESC, tax_code DESC,
+            email DESC, city DESC, region_code DESC, segment DESC, credit_limit DESC,
+            opened_on DESC, is_resident DESC, note DESC, tech_job_id DESC
     ) = 1
 ),
 claims AS (

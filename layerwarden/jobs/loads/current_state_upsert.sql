@@ -7,8 +7,9 @@ batch AS (
     SELECT * FROM usable
     QUALIFY row_number() OVER (
         PARTITION BY account_id, currency
-        ORDER BY tech_load_ts DESC, holder_id DESC, product DESC, status DESC, amount DESC,
-            operation_count DESC, value_date DESC, memo DESC, tech_job_id DESC
+        ORDER BY tech_load_ts DESC, holder_id DESC, product DESC, status DESC,
+            amount DESC, operation_count DESC, value_date DESC, memo DESC,
+            tech_job_id DESC
     ) = 1
 ),
 target AS (
@@ -17,8 +18,9 @@ target AS (
         AND tech_load_ts < (SELECT min(tech_load_ts) FROM usable)
     QUALIFY row_number() OVER (
         PARTITION BY account_id, currency
-        ORDER BY tech_load_ts DESC, holder_id DESC, product DESC, status DESC, amount DESC,
-            operation_count DESC, value_date DESC, memo DESC, tech_job_id DESC
+        ORDER BY tech_load_ts DESC, holder_id DESC, product DESC, status DESC,
+            amount DESC, operation_count DESC, value_date DESC, memo DESC,
+            tech_job_id DESC
     ) = 1
 ),
 written AS (
@@ -28,7 +30,8 @@ written AS (
         (b.holder_id IS DISTINCT FROM p.holder_id OR b.product IS DISTINCT FROM p.product
          OR b.status IS DISTINCT FROM p.status OR b.amount IS DISTINCT FROM p.amount
          OR b.operation_count IS DISTINCT FROM p.operation_count
-         OR b.value_date IS DISTINCT FROM p.value_date OR b.memo IS DISTINCT FROM p.memo)
+         OR b.value_date IS DISTINCT FROM p.value_date
+         OR b.memo IS DISTINCT FROM p.memo)
 )
 SELECT * FROM written
 UNION ALL

@@ -3,16 +3,16 @@ WITH batch AS (
     SELECT * FROM stg_offer
     QUALIFY row_number() OVER (
         PARTITION BY offer_code
-        ORDER BY tech_load_ts DESC, title DESC, price DESC, billing_unit DESC, valid_until DESC,
-            tech_job_id DESC
+        ORDER BY tech_load_ts DESC, title DESC, price DESC, billing_unit DESC,
+            valid_until DESC, tech_job_id DESC
     ) = 1
 ),
 stored AS (
     SELECT * FROM ods_offer
     QUALIFY row_number() OVER (
         PARTITION BY offer_code
-        ORDER BY tech_load_ts DESC, title DESC, price DESC, billing_unit DESC, valid_until DESC,
-            tech_job_id DESC, tech_is_deleted DESC
+        ORDER BY tech_load_ts DESC, title DESC, price DESC, billing_unit DESC,
+            valid_until DESC, tech_job_id DESC, tech_is_deleted DESC
     ) = 1
 )
 SELECT * FROM ods_offer

@@ -7,7 +7,7 @@ FROM (
 QUALIFY account_id IS NULL OR currency IS NULL OR tech_load_ts IS NULL
     OR content IS DISTINCT FROM lag(content) OVER (
         PARTITION BY account_id, currency
-        ORDER BY tech_load_ts, holder_id NULLS FIRST, product NULLS FIRST, status NULLS FIRST,
-            amount NULLS FIRST, operation_count NULLS FIRST, value_date NULLS FIRST,
-            memo NULLS FIRST, tech_job_id NULLS FIRST
+        ORDER BY tech_load_ts, holder_id NULLS FIRST, product NULLS FIRST,
+            status NULLS FIRST, amount NULLS FIRST, operation_count NULLS FIRST,
+            value_date NULLS FIRST, memo NULLS FIRST, tech_job_id NULLS FIRST
     )

@@ -6,7 +6,7 @@ SELECT *,
 FROM ods_balance whole_row
 WINDOW rivals AS (
     PARTITION BY account_id, currency, tech_load_ts
-    ORDER BY holder_id DESC, product DESC, status DESC, amount DESC, operation_count DESC,
-        value_date DESC, memo DESC, tech_job_id DESC
+    ORDER BY holder_id DESC, product DESC, status DESC, amount DESC,
+        operation_count DESC, value_date DESC, memo DESC, tech_job_id DESC
 )
 QUALIFY reason = 'null_key' OR row_number() OVER rivals > 1

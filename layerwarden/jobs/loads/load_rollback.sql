@@ -13,9 +13,10 @@ restored AS (
     WHERE NOT faulty
     QUALIFY row_number() OVER (
         PARTITION BY holder_id
-        ORDER BY tech_load_ts DESC, parent_id DESC, full_name DESC, tax_code DESC, email DESC,
-            city DESC, region_code DESC, segment DESC, credit_limit DESC, opened_on DESC,
-            is_resident DESC, note DESC, tech_job_id DESC, tech_is_deleted DESC
+        ORDER BY tech_load_ts DESC, parent_id DESC, full_name DESC, tax_code DESC,
+            email DESC, city DESC, region_code DESC, segment DESC, credit_limit DESC,
+            opened_on DESC, is_resident DESC, note DESC, tech_job_id DESC,
+            tech_is_deleted DESC
     ) = 1
 )
 SELECT c.holder_id, removed_rows, remaining_rows, tech_load_ts AS restored_ts,

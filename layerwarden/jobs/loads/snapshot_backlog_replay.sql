@@ -4,7 +4,8 @@ WITH snapshots AS (
     WHERE offer_code IS NOT NULL AND tech_load_ts IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY offer_code, tech_load_ts
-        ORDER BY title DESC, price DESC, billing_unit DESC, valid_until DESC, tech_job_id DESC
+        ORDER BY title DESC, price DESC, billing_unit DESC, valid_until DESC,
+            tech_job_id DESC
     ) = 1
 ),
 opening AS (
@@ -12,8 +13,8 @@ opening AS (
     WHERE offer_code IS NOT NULL AND tech_load_ts < (SELECT min(tech_load_ts) FROM snapshots)
     QUALIFY row_number() OVER (
         PARTITION BY offer_code
-        ORDER BY tech_load_ts DESC, title DESC, price DESC, billing_unit DESC, valid_until DESC,
-            tech_job_id DESC, tech_is_deleted DESC
+        ORDER BY tech_load_ts DESC, title DESC, price DESC, billing_unit DESC,
+            valid_until DESC, tech_job_id DESC, tech_is_deleted DESC
     ) = 1
 ),
 states_before AS (

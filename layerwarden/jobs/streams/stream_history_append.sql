@@ -4,8 +4,9 @@ WITH opening AS (
     WHERE account_id IS NOT NULL AND currency IS NOT NULL AND tech_load_ts < '2024-06-28'
     QUALIFY row_number() OVER (
         PARTITION BY account_id, currency
-        ORDER BY tech_load_ts DESC, holder_id DESC, product DESC, status DESC, amount DESC,
-            operation_count DESC, value_date DESC, memo DESC, tech_job_id DESC
+        ORDER BY tech_load_ts DESC, holder_id DESC, product DESC, status DESC,
+            amount DESC, operation_count DESC, value_date DESC, memo DESC,
+            tech_job_id DESC
     ) = 1
 ),
 staged AS (
@@ -13,8 +14,8 @@ staged AS (
     WHERE account_id IS NOT NULL AND currency IS NOT NULL AND tech_load_ts IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY account_id, currency, tech_load_ts
-        ORDER BY holder_id DESC, product DESC, status DESC, amount DESC, operation_count DESC,
-            value_date DESC, memo DESC, tech_job_id DESC
+        ORDER BY holder_id DESC, product DESC, status DESC, amount DESC,
+            operation_count DESC, value_date DESC, memo DESC, tech_job_id DESC
     ) = 1
 ),
 steps AS (

@@ -1,7 +1,8 @@
 -- The minimal nearly unique column sets, by counting all of them. A set is a bit mask.
 WITH combinations AS (
-    SELECT 127 - grouping(filing_no, sheet_no, holder_id, form_code, filed_on, subject, tech_load_ts)
-        AS members
+    SELECT 127 - grouping(
+        filing_no, sheet_no, holder_id, form_code, filed_on, subject, tech_load_ts
+    ) AS members
     FROM ods_filing
     GROUP BY CUBE (filing_no, sheet_no, holder_id, form_code, filed_on, subject, tech_load_ts)
 ),

@@ -11,7 +11,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from layerwarden.functions.columns import col, first_that_applies
+from layerwarden.functions.columns import col
 from layerwarden.functions.text import ascii_lower
 from layerwarden.operators.skew import lookup
 from layerwarden.session import materialize
@@ -55,9 +55,7 @@ def follow_chains(nodes: DataFrame, node: str, parent: str) -> DataFrame:
             F.coalesce(ahead["top"], "top").alias("top"),
             (F.col("depth") + F.coalesce(ahead["depth"] + 1, F.lit(0))).alias("depth"),
             ahead["target"].alias("target"),
-            first_that_applies({"dangling": ahead.isNull()})
-            .otherwise(ahead["status"])
-            .alias("status"),
+            F.when(ahead.isNull(), "dangling").otherwise(ahead["status"]).alias("status"),
         )
         open_before = still_open
         state, _, still_open = _store_pass(state.where(~is_open).unionByName(jumped), is_open)

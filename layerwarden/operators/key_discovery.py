@@ -27,7 +27,9 @@ MAX_COLUMNS = 12
 _SETS_PER_SCAN = 64
 
 
-def _estimate_counts(rows: DataFrame, names: Sequence[str], sets: Sequence[ColumnSet]):
+def _estimate_counts(
+    rows: DataFrame, names: Sequence[str], sets: Sequence[ColumnSet]
+) -> tuple[int, dict[ColumnSet, int]]:
     """The exact number of rows and each set's estimated distinct count."""
     hashed = rows.select(*(key_hash([name]).alias(f"h{i}") for i, name in enumerate(names)))
     estimates = []

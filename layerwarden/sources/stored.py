@@ -102,7 +102,9 @@ class StoredTable:
             raise FileNotFoundError(f"no {part!r} have been written to {self._folder.path}")
         return self.spark.read.parquet(*(self._folder.child(f"{w.folder}/{part}") for w in writes))
 
-    def _write(self, mode: str, label: str, verify: Verifier | None, parts: dict[str, DataFrame]):
+    def _write(
+        self, mode: str, label: str, verify: Verifier | None, parts: dict[str, DataFrame]
+    ) -> None:
         writes = self.writes()
         if any(write.label == label for write in writes):
             return

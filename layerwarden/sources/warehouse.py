@@ -19,6 +19,9 @@ from layerwarden.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
 
+# A database has to read the columns that divide a table, whichever columns a check asks for.
+SPLIT_COLUMNS = 3
+
 
 class Catalog(NamedTuple):
     """The three relations that ``layerwarden.operators.catalog`` describes."""
@@ -144,7 +147,7 @@ class DatabaseWarehouse(Warehouse):
 
     The catalog is read from the relations ``tables``, ``columns`` and ``primary_keys``, unless
     ``catalog_queries`` maps their names to queries that return the same columns.
-    A table is read over ``connections`` connections, divided by its first integer column.
+    A table is read over ``connections`` connections, divided by its first integer columns.
     """
 
     def __init__(
@@ -169,5 +172,5 @@ class DatabaseWarehouse(Warehouse):
 
     def read(self, schema: str, name: str) -> DataFrame:
         fields = self._database.read_table(schema, name).schema
-        split_by = next((f.name for f in fields if isinstance(f.dataType, IntegralType)), None)
-        return self._database.read_table(schema, name, split_by, self._connections)
+        split_by = [field.name for field in fields if isinstance(field.dataType, IntegralType)]
+        return self._database.read_table(schema, name, split_by[:SPLIT_COLUMNS], self._connections)

@@ -61,14 +61,14 @@ def test_a_database_read_is_exact_however_it_is_divided(spark, url, awkward_dir)
     holders.write.jdbc(url, table)
     database = Database(spark, {"DEV": ConnectionProfile(url)}, "DEV")
     with using_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        for connections in (1, 3):
-            rows = database.read_table("ODS_CORE", 'the "holder"', "holder_id", connections)
+        for columns, connections in (([], 1), (["holder_id"], 3), (["holder_id", "parent_id"], 8)):
+            rows = database.read_table("ODS_CORE", 'the "holder"', columns, connections)
             assert rows.rdd.getNumPartitions() == connections
             assert rows.dtypes == holders.dtypes
             assert bag(rows) == bag(holders)
     query = f'SELECT "parent_id" FROM {table} WHERE "holder_id" = 1'
     expected = holders.where("holder_id = 1").select("parent_id")
-    assert bag(database.read_query(query, split_by="parent_id")) == bag(expected)
+    assert bag(database.read_query(query, split_by=["parent_id"])) == bag(expected)
 
 
 def test_an_unknown_profile_is_refused_without_showing_secrets(spark):
