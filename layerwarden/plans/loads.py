@@ -73,8 +73,8 @@ def load_snapshot(
 ) -> DataFrame:
     """Append a full snapshot's inserts, updates and tombstones, and return them.
 
-    They are published only if the rows written are as many as the increment check expects. That
-    also stops a snapshot from being laid over a history that already has later changes.
+    They are published only if the rows written are as many as the increment check expects of
+    the state before the snapshot began.
     """
     stored, label = history.read(), load_id or _batch_label(history, snapshot, tech)
 

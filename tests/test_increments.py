@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from layerwarden.jobs import core
 from layerwarden.operators import changes, increments, timeline
 from layerwarden.operators.versions import latest_version
 from tests import clients
@@ -81,6 +82,17 @@ def test_ties_go_to_the_greatest_row_with_null_lowest_and_text_bytewise(spark):
     assert bag(latest) == bag([winner, rows[-1]]) == bag(latest_version(latest, KEY))
 
 
+def test_listed_changes_are_disjoint_and_add_up_under_any_partitioning(spark, awkward_dir):
+    history, staging = core.read_pair(spark, awkward_dir, "holder")
+    scattered = (history.repartition(7), staging.repartition(5), core.HOLDER_KEY)
+    detectors = (increments.detect_inserts, increments.detect_updates, increments.detect_deletes)
+    listed = [[row.holder_id for row in detect(*scattered).collect()] for detect in detectors]
+    named = [holder for holders in listed for holder in holders if holder is not None]
+    assert len(named) == len(set(named))
+    totals = increments.reconcile(history, staging, core.HOLDER_KEY).first()
+    assert totals[:3] == tuple(map(len, listed))
+
+
 def test_a_wide_keyed_table_can_be_planned(spark):
     values = ", ".join(f"c{number} int" for number in range(120))
 

@@ -75,6 +75,15 @@ def test_retrying_a_batch_appends_nothing_twice(spark, history):
     assert bag(history.read()) == bag([*EARLIER_LOADS, *live, (*KEYLESS_ROW, 0)])
 
 
+def test_nothing_is_lacking_after_the_newest_batch_is_appended(spark, stored, awkward_dir):
+    offers, staged = core.read_pair(spark, awkward_dir, "offer")
+    batch = placeable_rows(staged, core.OFFER_KEY)
+    history = stored("history", increments.rows_before_batch(offers, batch))
+    assert not increments.incremental_delta(history.read(), batch, core.OFFER_KEY).isEmpty()
+    loads.append_batch(history, batch, core.OFFER_KEY)
+    assert increments.incremental_delta(history.read(), batch, core.OFFER_KEY).isEmpty()
+
+
 def test_a_snapshot_load_passes_the_increment_check(spark, history):
     snapshot = clients.staging(spark)
     first = bag(loads.load_snapshot(history, snapshot, KEY))
@@ -83,7 +92,7 @@ def test_a_snapshot_load_passes_the_increment_check(spark, history):
     assert increments.reconcile(history.read(), snapshot, KEY).first().is_consistent
 
 
-def test_a_snapshot_is_not_laid_over_later_changes(spark, stored):
+def test_a_snapshot_load_that_fails_the_increment_check_is_not_published(spark, stored):
     rows = [*EARLIER_LOADS, (1, "Ann", "Riga", None, march(20), 4, 0)]
     history = stored("history", clients.history(spark, rows))
     with pytest.raises(loads.VerificationError):
