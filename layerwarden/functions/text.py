@@ -28,6 +28,12 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def matches_pattern(text: Column, pattern: str) -> Column:
+    """SQL's LIKE, ignoring case. An ASCII pattern is matched by ASCII rules, which saves the
+    seconds that Spark takes to load its Unicode case tables."""
+    return ascii_lower(text).like(pattern.lower()) if pattern.isascii() else text.ilike(pattern)
+
+
 def fold_lookalikes(text: Column) -> Column:
     """The spelling that codes share when they differ only in padding, case or look-alikes."""
     return F.translate(

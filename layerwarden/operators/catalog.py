@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerwarden.functions.columns import first_that_applies
-from layerwarden.functions.text import ascii_lower
+from layerwarden.functions.text import ascii_lower, matches_pattern
 from layerwarden.model import HISTORY_PREFIX, STAGING_PREFIX, TECH, TechnicalColumns
 from layerwarden.operators.frames import union_all
 from layerwarden.operators.sequences import numbered
@@ -51,7 +51,8 @@ def _both_layers(entries: DataFrame, value: Column, *extra_key: str) -> DataFram
 
 def _matching(tables: DataFrame, schema_pattern: str, table_pattern: str) -> DataFrame:
     return tables.where(
-        F.col("table_schema").ilike(schema_pattern) & F.col("table_name").ilike(table_pattern)
+        matches_pattern(F.col("table_schema"), schema_pattern)
+        & matches_pattern(F.col("table_name"), table_pattern)
     )
 
 

@@ -89,14 +89,14 @@ def column_change_counts(
     names = tech.business_columns(rows, key)
 
     def change_code(name: str) -> str:
-        """One letter for the kind of change, in upper case if it undoes the step before."""
+        """'-' for no change, 't' to null, 'f' from null, 'v' to another value; in upper case
+        if the change undoes the one before."""
         current, previous, older = (
             f"{version}.{quoted(name)}" for version in ("_current", "_previous", "_before_previous")
         )
-        kind = f"CASE WHEN {current} IS NULL THEN 't' WHEN {previous} IS NULL THEN 'f' ELSE 'v' END"
-        return f"""CASE WHEN {current} <=> {previous} THEN '-'
-            WHEN _before_previous IS NOT NULL AND {current} <=> {older} THEN upper({kind})
-            ELSE {kind} END"""
+        kind = f"CASE WHEN {current} IS NULL THEN 1 WHEN {previous} IS NULL THEN 2 ELSE 3 END"
+        undoes = f"_before_previous IS NOT NULL AND {current} <=> {older}"
+        return f"IF({current} <=> {previous}, '-', substr(IF({undoes}, 'TFV', 'tfv'), {kind}, 1))"
 
     # Steps follow few patterns, such as '--v-T', which are counted before they are taken apart.
     patterns = (
@@ -110,9 +110,9 @@ def column_change_counts(
     kinds = {
         "change_count": code != "-",
         "sole_changes": (code != "-") & (F.length(F.replace("pattern", F.lit("-"))) == 1),
-        "to_null": F.lower(code) == "t",
-        "from_null": F.lower(code) == "f",
-        "flip_backs": F.lower(code) != code,
+        "to_null": code.isin("t", "T"),
+        "from_null": code.isin("f", "F"),
+        "flip_backs": code.isin("T", "F", "V"),
     }
     counts = (
         patterns.select("*", F.posexplode(F.split("pattern", "")).alias("position", "code"))
