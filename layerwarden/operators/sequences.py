@@ -26,7 +26,17 @@ def _in_slices(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) ->
     """
     ranged = rows.repartitionByRange(*cols(key), *order)
     numbered = materialize(ranged.withColumn("_range", F.spark_partition_id()))
-    return numbered.withColumn("_slice", F.struct(*cols(key), "_range")).drop("_range")
+    return numbered.withColumn("_slice", F.struct(*cols(key), "_range"))
+
+
+def _task_per_range(sliced: DataFrame) -> DataFrame:
+    """Prepare for ``_within_slice``. Left to itself, Spark would hash some ranges into the same
+    task, and merge others because sorted rows compress so well."""
+    return sliced.repartitionById(len(sliced.inputFiles()) or 1, "_range")
+
+
+def _within_slice(order: Sequence[Column]) -> WindowSpec:
+    return Window.partitionBy("_range", "_slice").orderBy(*order)
 
 
 def _across_slices(key: Sequence[str]) -> WindowSpec:
@@ -59,8 +69,9 @@ def running_totals(
         )
         .where(F.col("_earlier_slices") > 0)
     )
-    within = _so_far(Window.partitionBy("_slice").orderBy(*order))
-    return sliced.join(F.broadcast(offsets), "_slice", "left").select(
+    within = _so_far(_within_slice(order))
+    with_offsets = _task_per_range(sliced).join(F.broadcast(offsets), "_slice", "left")
+    return with_offsets.select(
         *cols(rows.columns),
         *(
             (F.sum(amount).over(within) + F.coalesce(F.col("_offset")[name], F.lit(0))).alias(name)
@@ -90,8 +101,8 @@ def _sliced_neighbours(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column], fields: Sequence[str]
 ) -> DataFrame:
     row = F.struct(*cols(fields))
-    within = Window.partitionBy("_slice").orderBy(*order)
-    local = _neighbours(_in_slices(rows, key, order), within, fields)
+    within = _within_slice(order)
+    local = _neighbours(_task_per_range(_in_slices(rows, key, order)), within, fields)
 
     across = _across_slices(key)
     slice_ends = local.withColumn("_first", F.first(row).over(_so_far(within))).where(
@@ -166,9 +177,10 @@ def fill_forward(
         .select("_slice", latest(_before(_across_slices(key))).alias("_inherited"))
         .where(F.col("_inherited").isNotNull())
     )
-    within = _so_far(Window.partitionBy("_slice").orderBy(col(moment)))
+    within = _so_far(_within_slice([col(moment)]))
     return result.unionByName(
-        sliced.join(F.broadcast(inherited), "_slice", "left")
+        _task_per_range(sliced)
+        .join(F.broadcast(inherited), "_slice", "left")
         .withColumn(carried, F.coalesce(latest(within), F.col("_inherited")))
-        .drop("_slice", "_inherited")
+        .drop("_range", "_slice", "_inherited")
     )

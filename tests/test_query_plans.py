@@ -94,5 +94,6 @@ def test_a_line_is_split_once(spark, data_dir, plan_of, check):
 @pytest.mark.usefixtures("hot_keys_everywhere")
 def test_hot_keys_are_windowed_slice_by_slice(job_plan):
     plan = job_plan("version_intervals")
-    assert "hashpartitioning(_slice" in plan and "LeftAnti" in plan
+    assert "shufflepartitionidpassthrough" in plan.lower() and "LeftAnti" in plan
+    assert "hashpartitioning(_range" not in plan
     assert not re.search("NestedLoop|Cartesian|EvalPython|SinglePartition", plan)
