@@ -1,7 +1,8 @@
 """Checks that follow links between rows, through any number of steps.
 
 Both loops shorten paths geometrically, so they take a logarithmic number of passes. Each pass is
-written to the shared folder, which keeps plans short and survives the loss of executors.
+written to the shared folder, which keeps plans short and survives the loss of executors, and is
+removed once the next one is there.
 """
 
 from __future__ import annotations
@@ -14,13 +15,13 @@ from pyspark.sql import functions as F
 from layerwarden.functions.columns import col
 from layerwarden.functions.text import ascii_lower
 from layerwarden.operators.skew import lookup
-from layerwarden.session import materialize
+from layerwarden.session import Passes
 
 
-def _store_pass(rows: DataFrame, counted: Column) -> tuple[DataFrame, int, int]:
+def _store_pass(passes: Passes, rows: DataFrame, counted: Column) -> tuple[DataFrame, int, int]:
     """Write one pass; also return its rows and how many of them meet ``counted``."""
     seen = Observation()
-    stored = materialize(
+    stored = passes.store(
         rows.observe(seen, F.count("*").alias("rows"), F.count_if(counted).alias("counted"))
     )
     return stored, seen.get["rows"], seen.get["counted"]
@@ -35,8 +36,9 @@ def follow_chains(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     Every pass lets a node jump to wherever its current target has got to. A pass that settles
     nothing leaves only cycles, because of the other nodes the one nearest its end would settle.
     """
-    is_open = F.col("status").isNull()
+    is_open, passes = F.col("status").isNull(), Passes()
     state, _, still_open = _store_pass(
+        passes,
         nodes.select(
             col(node).alias("node"),
             col(node).alias("top"),
@@ -58,7 +60,9 @@ def follow_chains(nodes: DataFrame, node: str, parent: str) -> DataFrame:
             F.when(ahead.isNull(), "dangling").otherwise(ahead["status"]).alias("status"),
         )
         open_before = still_open
-        state, _, still_open = _store_pass(state.where(~is_open).unionByName(jumped), is_open)
+        state, _, still_open = _store_pass(
+            passes, state.where(~is_open).unionByName(jumped), is_open
+        )
     return state.select(
         F.col("node").alias(node),
         F.coalesce("status", F.lit("cycle")).alias("chain_status"),
@@ -95,15 +99,18 @@ def connected_groups(links: DataFrame) -> DataFrame:
     Edges are rewired until each component is a star around its least node, as in Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014). Their number never grows.
     """
-    ends = [col(name) for name in links.columns]
+    ends, passes = [col(name) for name in links.columns], Passes()
     edges, edge_count, moved = _store_pass(
+        passes,
         links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where(
             F.col("high") != F.col("low")
         ),
         F.lit(True),
     )
     while moved:
-        edges, edge_count, moved = _store_pass(_star_pass(edges, edge_count), F.col("moved"))
+        edges, edge_count, moved = _store_pass(
+            passes, _star_pass(edges, edge_count), F.col("moved")
+        )
 
     members = edges.select(F.col("high").alias("node"), F.col("low").alias("group_id"))
     groups = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
@@ -128,6 +135,7 @@ def duplicate_entity_groups(
         return F.when(~value.isin(placeholders), value).alias(name)
 
     claims, claim_count, _ = _store_pass(
+        Passes(),
         entities.select(col(entity).alias("_node"), *map(usable, identifiers))
         .unpivot("_node", None, "kind", "value")
         .dropna(),

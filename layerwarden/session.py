@@ -99,16 +99,30 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
             _steps_folder.reset(token)
 
 
+class Passes:
+    """The successive states of a loop. Each is removed as soon as the next one is stored."""
+
+    def __init__(self) -> None:
+        self._remove_last: Callable[[], object] = lambda: None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as a shared Parquet table. The pass before can no longer be read."""
+        spark = rows.sparkSession
+        steps = Folder(spark, _steps_folder.get() or f"{shared_folder(spark)}/layerwarden")
+        path, remove = steps.new_child("step")
+        rows.write.parquet(path)
+        self._remove_last()
+        self._remove_last = remove
+        return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table, which outlives any executor.
 
     Later plans get its true size and can read single columns, so prefer this to ``checkpoint``
     for anything large and inside loops. Outside ``temporary_steps`` the table is never removed.
     """
-    spark, folder = rows.sparkSession, _steps_folder.get()
-    path = f"{folder}/step-{uuid.uuid4().hex}" if folder else scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Passes().store(rows)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

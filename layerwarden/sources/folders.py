@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -54,14 +54,19 @@ class Folder:
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
+    def new_child(self, purpose: str) -> tuple[str, Callable[[], object]]:
+        """The path of a subfolder that nothing else uses, and a function that removes it."""
+        path = self.child(f"{purpose}-{uuid.uuid4().hex}")
+        return path, lambda: self._files.delete(self._hadoop_path(path), True)
+
     @contextmanager
     def temporary(self) -> Iterator[str]:
         """Yield the path of a new hidden subfolder, and remove what is there afterwards."""
-        path = self.child(f"_draft-{uuid.uuid4().hex}")
+        path, remove = self.new_child("_draft")
         try:
             yield path
         finally:
-            self._files.delete(self._hadoop_path(path), True)
+            remove()
 
     @contextmanager
     def publishing(self, name: str) -> Iterator[str]:
