@@ -36,7 +36,7 @@ def follow_chains(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     Every pass lets a node jump to wherever its current target has got to. A pass that settles
     nothing leaves only cycles, because of the other nodes the one nearest its end would settle.
     """
-    is_open, passes = F.col("status").isNull(), Passes()
+    is_open, passes = F.col("status").isNull(), Passes(nodes.sparkSession)
     state, _, still_open = _store_pass(
         passes,
         nodes.select(
@@ -99,7 +99,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     Edges are rewired until each component is a star around its least node, as in Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014). Their number never grows.
     """
-    ends, passes = [col(name) for name in links.columns], Passes()
+    ends, passes = [col(name) for name in links.columns], Passes(links.sparkSession)
     edges, edge_count, moved = _store_pass(
         passes,
         links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where(
@@ -135,7 +135,7 @@ def duplicate_entity_groups(
         return F.when(~value.isin(placeholders), value).alias(name)
 
     claims, claim_count, _ = _store_pass(
-        Passes(),
+        Passes(entities.sparkSession),
         entities.select(col(entity).alias("_node"), *map(usable, identifiers))
         .unpivot("_node", None, "kind", "value")
         .dropna(),

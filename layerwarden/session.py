@@ -102,18 +102,17 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
 class Passes:
     """The successive states of a loop. Each is removed as soon as the next one is stored."""
 
-    def __init__(self) -> None:
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, _steps_folder.get() or f"{shared_folder(spark)}/layerwarden")
         self._remove_last: Callable[[], object] = lambda: None
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as a shared Parquet table. The pass before can no longer be read."""
-        spark = rows.sparkSession
-        steps = Folder(spark, _steps_folder.get() or f"{shared_folder(spark)}/layerwarden")
-        path, remove = steps.new_child("step")
+        path, remove = self._folder.new_child("step")
         rows.write.parquet(path)
         self._remove_last()
         self._remove_last = remove
-        return spark.read.schema(rows.schema).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -122,7 +121,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Later plans get its true size and can read single columns, so prefer this to ``checkpoint``
     for anything large and inside loops. Outside ``temporary_steps`` the table is never removed.
     """
-    return Passes().store(rows)
+    return Passes(rows.sparkSession).store(rows)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -54,6 +54,13 @@ class Folder:
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Give the files of a draft the suffix of their format, which Spark's writers cannot."""
+        for name in self.names(f"*{old}"):
+            paths = self.child(name), self.child(name.removesuffix(old) + new)
+            if not self._files.rename(*map(self._hadoop_path, paths)):
+                raise OSError(f"could not rename {paths[0]}")
+
     def new_child(self, purpose: str) -> tuple[str, Callable[[], object]]:
         """The path of a subfolder that nothing else uses, and a function that removes it."""
         path = self.child(f"{purpose}-{uuid.uuid4().hex}")
