@@ -73,7 +73,7 @@ def fit_likelihood_ratio(
     raw: DataFrame,
     *,
     buckets: int = 1 << 15,
-    smoothing: float = 10.0,
+    smoothing: float = 25.0,
     text_column: str = "text",
 ) -> LikelihoodRatio:
     """Count the n-grams of every text of both tables; repeated rows count as often as they occur.

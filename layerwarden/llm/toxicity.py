@@ -1,8 +1,9 @@
 """Scoring toxicity by the votes of the nearest labelled examples.
 
 Texts are compared by the exact cosine of their TF-IDF vectors. Terms are lower-cased words and
-their first four letters, which cover inflections that no example has. Only terms that go with the
-toxic label span the space: over all words, a text's neighbours would share its topic, not its tone.
+their stems, which cover inflections that no example has. Only terms that go with the toxic label
+get a dimension of their own: over all words, a text's neighbours would share its topic, not its
+tone. One more dimension counts all words, so the cosine also compares how dense those terms are.
 
 Neighbours vote with the square of their similarity. Votes become probabilities by Platt scaling,
 fitted on examples that took no part in choosing the terms or in the index that judged them.
@@ -27,10 +28,13 @@ from layerwarden.llm.learning import fit_logistic, labelled_sample, sigmoid
 from layerwarden.llm.tokens import text_udf, tokenize
 from layerwarden.session import materialize, temporary_steps
 
-_STEM_LETTERS = 4
+_STEM_LETTERS = (4, 6)
 _FOLDS = 8
 _EVIDENCE_TERMS = 5
 
+# The term that every word counts towards, and what it has in place of an IDF.
+_ANY_WORD, _ANY_WORD_WEIGHT = "*", 0.3
+
 # One more vote of this weight goes to "harmless", so faint similarities convict nobody.
 _BENEFIT_OF_DOUBT = 0.5
 
@@ -39,11 +43,12 @@ def _term_counts(texts: pa.Array, vocabulary: pa.Array | None) -> tuple[pa.Array
     """The vocabulary, which defaults to all terms of the batch, and each text's counts in it."""
     tokens = tokenize(texts)
     words = pc.utf8_lower(tokens.distinct)
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, _STEM_LETTERS), "*", "")
+    stems = (pc.utf8_slice_codeunits(words, 0, letters) for letters in (0, *_STEM_LETTERS))
+    forms = [words, *(pc.binary_join_element_wise(stem, _ANY_WORD, "") for stem in stems)]
     if vocabulary is None:
-        vocabulary = pc.unique(pa.concat_arrays([words, stems]))
+        vocabulary = pc.unique(pa.concat_arrays(forms))
     pairs = []
-    for terms in (words, stems):
+    for terms in forms:
         numbers = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()[tokens.codes]
         known = numbers >= 0
         pairs.append(tokens.texts[known] << 32 | numbers[known])
@@ -60,7 +65,10 @@ class Example(NamedTuple):
 
 
 class Jury:
-    """Labelled examples that vote on texts. Terms with an ``idf`` of 0 are ignored."""
+    """Labelled examples that vote on texts.
+
+    Term 0 is any word, and terms with an ``idf`` of 0 are ignored.
+    """
 
     def __init__(self, examples: Sequence[Example], idf: np.ndarray, neighbours: int):
         self._idf, self._neighbours = idf, neighbours
@@ -72,9 +80,9 @@ class Jury:
         self._index = BlockMaxIndex([vector for vector, _ in voters], len(idf))
 
     def vector(self, counts: Vector) -> Vector:
-        """Sublinear TF-IDF weights of unit length."""
-        weights = (1 + np.log(counts.weights)) * self._idf[counts.terms]
-        used = weights > 0
+        """Root counts times IDF, at unit length; empty for a text without any telling term."""
+        weights = np.sqrt(counts.weights) * self._idf[counts.terms]
+        used = (weights > 0) & weights[1:].any()
         return Vector(counts.terms[used], weights[used] / np.sqrt(weights @ weights))
 
     def vote(self, vector: Vector) -> tuple[float, np.ndarray, np.ndarray]:
@@ -101,7 +109,8 @@ class ToxicityModel:
         for counts in _term_counts(texts, pa.array(self.vocabulary, pa.string()))[1]:
             vector = self.jury.vector(counts)
             share, voters, similarities = self.jury.vote(vector)
-            weightiest = vector.terms[np.argsort(-vector.weights, kind="stable")[:_EVIDENCE_TERMS]]
+            by_weight = vector.terms[np.argsort(-vector.weights, kind="stable")]
+            weightiest = by_weight[by_weight > 0][:_EVIDENCE_TERMS]
             ids = [self.jury.ids[voter] for voter in voters]
             verdicts.append(
                 (
@@ -157,8 +166,8 @@ def _telling_terms(
         .limit(max_terms)
         .collect()
     )
-    evidence = np.array([row.evidence for row in rows]).reshape(-1, _FOLDS + 1)
-    return [row.term for row in rows], evidence.T >= min_evidence
+    evidence = np.array([[np.inf] * (_FOLDS + 1), *(row.evidence for row in rows)])
+    return [_ANY_WORD, *(row.term for row in rows)], evidence.T >= min_evidence
 
 
 def _counts_in(vocabulary: Sequence[str], text: Column) -> Column:
@@ -168,16 +177,16 @@ def _counts_in(vocabulary: Sequence[str], text: Column) -> Column:
 
 
 def _inverse_frequencies(docs: DataFrame, text: Column, vocabulary: Sequence[str]) -> np.ndarray:
-    """The smoothed IDF of each term over all documents. The term -1 stands for every document."""
+    """The smoothed IDF of each term over all documents that have a word."""
     holders = dict(
         docs.select(_counts_in(vocabulary, text).alias("counts"))
-        .select(F.explode(F.array_append("counts.terms", F.lit(-1).cast("bigint"))).alias("term"))
+        .select(F.explode("counts.terms").alias("term"))
         .groupBy("term")
         .count()
         .collect()
     )
     counts = np.array([holders.get(term, 0) for term in range(len(vocabulary))])
-    return 1 + np.log((1 + holders.get(-1, 0)) / (1 + counts))
+    return np.append(_ANY_WORD_WEIGHT, 1 + np.log((1 + counts[0]) / (1 + counts[1:])))
 
 
 def fit_toxicity_model(
