@@ -123,6 +123,31 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
+# The result of ``repeated_passages`` in DuckDB's dialect, which the tests compare it with.
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), places AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), passages AS (
+    SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS passage
+    FROM places
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+), repeats AS (
+    SELECT doc_id, word, place, count(passage) OVER (PARTITION BY passage) > 1 AS repeated
+    FROM passages
+), verdicts AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS gone
+    FROM repeats
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM documents LEFT JOIN verdicts USING (doc_id)
+GROUP BY doc_id
+"""
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes each document loses to repeated strings, and a digest of the others."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
