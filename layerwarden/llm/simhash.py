@@ -60,7 +60,8 @@ def covering_masks(radius: int, shown: int = 0) -> list[int]:
     whole space, so some v has an even product with them all. Masks are signed, like fingerprints.
     """
     hidden = [bit for bit in range(64) if not shown >> bit & 1]
-    vectors = range(1, 2 ** (radius + 1))
+    # Unit vectors come first, so no mask hides all of ``radius + 1`` bits and buckets always divide.
+    vectors = sorted(range(1, 2 ** (radius + 1)), key=int.bit_count)
     masks = set()
     for v in vectors:
         odd = (b for i, b in enumerate(hidden) if (vectors[i % len(vectors)] & v).bit_count() % 2)
