@@ -30,8 +30,10 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def _bucket(buckets: int, *ngram: Column) -> Column:
-    return F.pmod(F.hash(*ngram), F.lit(buckets))
+def _buckets_at(words: Column, word: Column, at: Column, buckets: int) -> list[Column]:
+    """The buckets of a word and of its pair with the word before; a space precedes the first."""
+    before = F.coalesce(F.get(words, at - 1), F.lit(" "))
+    return [F.pmod(F.hash(*ngram), F.lit(buckets)) for ngram in ([word], [before, word])]
 
 
 @dataclass(frozen=True)
@@ -43,12 +45,12 @@ class LikelihoodRatio:
     def score(self, words: Column) -> Column:
         """The mean log ratio over each word and its pair with the word before; 0 without words."""
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<int>")
-        buckets = len(self.log_ratios)
-        ratios = F.transform(
-            words,
-            lambda word, at: F.get(table, _bucket(buckets, word))
-            + F.get(table, _bucket(buckets, F.get(words, at - 1), word)),
-        )
+
+        def ratio_at(word: Column, at: Column) -> Column:
+            alone, paired = _buckets_at(words, word, at, len(self.log_ratios))
+            return F.get(table, alone) + F.get(table, paired)
+
+        ratios = F.transform(words, ratio_at)
         total = F.aggregate(ratios, F.lit(0).cast("bigint"), lambda so_far, one: so_far + one)
         return total * _PRECISION / F.greatest(2 * F.size(words), F.lit(1))
 
@@ -56,7 +58,7 @@ class LikelihoodRatio:
 def _ngram_counts(docs: DataFrame, text_column: str, buckets: int) -> dict[int, int]:
     """The n-grams of all texts by bucket. Tasks shuffle one count per bucket."""
     words, word = F.col("words"), F.col("word")
-    ngrams = F.array(_bucket(buckets, word), _bucket(buckets, F.get(words, F.col("at") - 1), word))
+    ngrams = F.array(*_buckets_at(words, word, F.col("at"), buckets))
     return dict(
         docs.select(words_of(text_of(text_column)).alias("words"))
         .select(words, F.posexplode_outer(words).alias("at", "word"))
