@@ -123,7 +123,8 @@ def link_fingerprints(distinct: DataFrame, radius: int, bucket_rows: int = 256)
         shared = broadcast_if_few(sizes.where("size > 1").observe(seen, full_masks))
         entries = attach(entries, F.col("bucket"), shared, lambda found: {"size": found["size"]})
         settled.append(entries.where(~too_full))
-        entries, masks = entries.where(too_full), sorted(seen.get["masks"])
+        if masks := sorted(seen.get["masks"]):
+            entries = materialize(entries.where(too_full).select("fingerprint", "mask").distinct())
     buckets = union_all(settled).groupBy("bucket").agg(F.collect_set("fingerprint").alias("members"))
     return _links_within(buckets.withColumn("members", F.sort_array("members")), radius)
 
