@@ -120,7 +120,7 @@ def read_records(archive: bytes) -> Iterator[Record]:
     """The records of a plain or gzipped archive. Raises ``ValueError`` on reaching damage."""
     stream: BinaryIO = io.BytesIO(archive)
     if archive.startswith(b"\x1f\x8b"):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+        stream = gzip.GzipFile(fileobj=stream)
     try:
         while version := stream.readline():
             if not version.strip():

@@ -59,7 +59,7 @@ def test_a_round_trip_of_odd_rows(spark, tmp_path, sizes):
         [expected(page, "revisit", "10", None) for page in revisits]
         + [expected(page, "response", None, None) for page in responses]
     )
-    assert result.where("page_id = 7").first().segments > 20
+    assert result.where("page_id = 7").first().segments > len(responses[6][2]) / 2**14
     files = list((tmp_path / "crawl").glob("part-*.warc.gz"))
     assert len(files) == 3
     assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in files)
