@@ -17,8 +17,6 @@ from layerwarden.functions.hashing import key_bucket
 from layerwarden.models.features import slot
 from layerwarden.session import checkpoint
 
-# The broadcast model has at most this many rows per fold.
-SLOTS = 2**16
 # Every row hits this slot, which so counts the classes themselves.
 PRIOR_SLOT = -1
 # Imaginary rows with the overall class mix that every feature value starts with. They keep rare
@@ -66,15 +64,17 @@ def predict_category(
     features: Mapping[str, Column],
     folds: int = 5,
     suspect_from: float = 0.9,
+    slot_count: int = 2**16,
 ) -> DataFrame:
     """Each row's key and label, with ``predicted_<label>``, its ``confidence`` and ``is_suspect``.
 
-    Only rows whose label is one of ``classes`` teach the model or can be suspect.
+    Only rows whose label is one of ``classes`` teach the model or can be suspect. The broadcast
+    model has at most ``slot_count`` rows per fold.
     """
     if len(classes) < 2 or folds < 2:
         raise ValueError("at least two classes and two folds are needed")
     slots = [F.lit(PRIOR_SLOT).cast("bigint")]
-    slots += [slot(name, value, slots=SLOTS) for name, value in features.items()]
+    slots += [slot(slot_count, name, value) for name, value in features.items()]
     is_labelled = F.coalesce(col(label).isin(list(classes)), F.lit(False))
     scored = rows.withColumns({"_fold": key_bucket(key, folds), "_label": col(label)})
     model = F.broadcast(_fit(scored.where(is_labelled), slots, classes, folds))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from layerwarden.functions.columns import col, cols
 from layerwarden.functions.text import REPLACEMENT_CHARACTER, decode_code_page, is_malformed
-from layerwarden.models.features import count_slots, slot, with_counts
+from layerwarden.models.features import DEFAULT_SLOT_COUNT, count_slots, slot, with_counts
 from layerwarden.operators.validation import malformed_values
 from layerwarden.session import materialize
 
@@ -44,15 +44,15 @@ def _with_letter_pairs(words: DataFrame) -> DataFrame:
     return words.select("*", F.inline(pairs)).drop("word")
 
 
-def _slots() -> dict[str, Column]:
+def _slots(slot_count: int) -> dict[str, Column]:
     column, first, second = cols(["column_name", "first", "second"])
     return {
-        "pair_count": slot("pair", column, first, second),
-        "first_count": slot("first", column, first),
+        "pair_count": slot(slot_count, "pair", column, first, second),
+        "first_count": slot(slot_count, "first", column, first),
     }
 
 
-def _learn_letter_pairs(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+def _learn_letter_pairs(rows: DataFrame, names: Sequence[str], slot_count: int) -> DataFrame:
     words = (
         rows.select(*(col(name).cast("string").alias(name) for name in names))
         .unpivot([], None, "column_name", "text")
@@ -61,7 +61,7 @@ def _learn_letter_pairs(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         .groupBy("column_name", "word")
         .count()
     )
-    return count_slots(_with_letter_pairs(words), _slots().values(), weight="count")
+    return count_slots(_with_letter_pairs(words), _slots(slot_count).values(), weight="count")
 
 
 def recover_text(
@@ -69,6 +69,7 @@ def recover_text(
     names: Sequence[str],
     shown: Sequence[str],
     code_pages: Sequence[str] = CODE_PAGES,
+    slot_count: int = DEFAULT_SLOT_COUNT,
 ) -> DataFrame:
     """One row per malformed value: the ``shown`` columns, ``column_name``, ``raw_bytes``, the
     ``guessed_encoding`` with its ``confidence``, and the ``recovered`` text.
@@ -98,8 +99,9 @@ def recover_text(
     preference = -F.array_position(F.lit(list(candidates)), encoding)
     best = F.max(score)
     odds = F.aggregate(F.collect_list(score), F.lit(0.0), lambda total, s: total + F.exp(s - best))
+    model = _learn_letter_pairs(rows, names, slot_count)
     guesses = (
-        with_counts(_with_letter_pairs(words), _learn_letter_pairs(rows, names), _slots())
+        with_counts(_with_letter_pairs(words), model, _slots(slot_count))
         .groupBy("_id", encoding)
         .agg((F.sum(pair_score) + prior).alias("score"))
         .groupBy("_id")

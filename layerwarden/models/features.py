@@ -1,7 +1,8 @@
 """Discrete features, and count tables over them whose size does not depend on the data.
 
 A feature value is hashed to one of a fixed number of slots, so a model fits in a broadcast
-however many distinct values there are, and scoring needs no shuffle.
+however many distinct values there are, and scoring needs no shuffle. Values that share a slot share
+their counts, so each model takes a ``slot_count``, which should be well above their number.
 """
 
 from __future__ import annotations
@@ -13,13 +14,13 @@ from pyspark.sql import functions as F
 
 from layerwarden.session import checkpoint
 
-SLOTS = 2**20
+DEFAULT_SLOT_COUNT = 2**20
 
 
-def slot(feature: str, *values: Column, slots: int = SLOTS) -> Column:
+def slot(slot_count: int, feature: str, *values: Column) -> Column:
     """The slot of a feature's value, or combination of values. Null is a value."""
     hashed = F.xxhash64(F.lit(feature), *values, *(value.isNull() for value in values))
-    return F.pmod(hashed, F.lit(slots))
+    return F.pmod(hashed, F.lit(slot_count))
 
 
 def magnitude(number: Column, steps_per_doubling: int = 1) -> Column:
@@ -29,7 +30,7 @@ def magnitude(number: Column, steps_per_doubling: int = 1) -> Column:
 
 
 def count_slots(rows: DataFrame, slots: Iterable[Column], weight: str) -> DataFrame:
-    """The total ``weight`` that hits each ``_slot``, as ``_count``: at most ``SLOTS`` rows."""
+    """The total ``weight`` that hits each ``_slot``, as ``_count``: at most one row per slot."""
     hits = rows.select(F.explode(F.array(*slots)).alias("_slot"), weight)
     return checkpoint(hits.groupBy("_slot").agg(F.sum(weight).alias("_count")))
 

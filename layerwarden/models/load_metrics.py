@@ -19,9 +19,9 @@ MAD_TO_SIGMA = 1.4826
 
 
 def forecast_load_volume(
-    rows: DataFrame, judged_days: int = 28, training_weeks: int = 52, tech: TechnicalColumns = TECH
+    rows: DataFrame, judged_days: int = 28, tech: TechnicalColumns = TECH
 ) -> DataFrame:
-    """Compare the last ``judged_days`` with a forecast learned from the weeks before them.
+    """Compare the last ``judged_days`` with a forecast learned from all days before them.
 
     The forecast is a weekday's median count times a linear trend through the weeks' median
     levels, so missed and doubled loads in the past hardly move it. A day ``is_unusual`` below half
@@ -37,19 +37,19 @@ def forecast_load_volume(
     calendar = (
         daily.agg(
             first_judged.alias("first_judged"),
-            F.sequence(F.date_sub(first_judged, 7 * training_weeks), F.max(day)).alias("days"),
+            F.sequence(F.least(F.min(day), first_judged), F.max(day)).alias("days"),
         )
         .select(F.explode("days").alias("load_date"), "first_judged")
         .withColumns({"offset": F.datediff(day, "first_judged"), "weekday": F.weekday(day)})
         .join(daily, "load_date", "left")
         .fillna(0, "actual_rows")
     )
-    # Weeks without any load, such as those before the first, say nothing about a load's size.
+    # Weeks without any load say nothing about a load's size.
     training = checkpoint(
         calendar.where(offset < 0)
         .withColumn("week", F.floor(offset / 7))
         .withColumn("week_rows", F.sum(count).over(Window.partitionBy("week")))
-        .where((F.col("week_rows") > 0) & (day >= daily.agg(F.min(day)).scalar()))
+        .where(F.col("week_rows") > 0)
     )
     rhythm = training.groupBy("weekday").agg(F.median(count).alias("usual"))
     trend = (

@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from layerwarden.functions.columns import any_null, col, cols
 from layerwarden.model import TECH, TechnicalColumns
-from layerwarden.models.features import count_slots, magnitude, slot, with_counts
+from layerwarden.models.features import (
+    DEFAULT_SLOT_COUNT,
+    count_slots,
+    magnitude,
+    slot,
+    with_counts,
+)
 from layerwarden.operators.prefilter import possible_matches
 from layerwarden.operators.sequences import numbered
 from layerwarden.operators.skew import lookup
@@ -64,13 +70,14 @@ def rank_outliers(
     key: Sequence[str],
     traits: RowTraits,
     tech: TechnicalColumns = TECH,
+    slot_count: int = DEFAULT_SLOT_COUNT,
 ) -> DataFrame:
     """Every staged row with its ``outlier_rank`` from 1, its ``outlier_score`` and, as
     ``main_reason``, its most surprising trait. ``history`` should end before the batch."""
     kind, described = col(traits.kind), traits.describe(key, tech)
     trait_columns = {f"_trait_{name}": value for name, value in described.items()}
-    slots = {f"_n_{name}": slot(name, kind, col(f"_trait_{name}")) for name in described}
-    slots["_of_kind"] = slot("_of_kind", kind)
+    slots = {f"_n_{n}": slot(slot_count, n, kind, col(f"_trait_{n}")) for n in described}
+    slots["_of_kind"] = slot(slot_count, "_of_kind", kind)
     # Rows show few combinations of traits, so those are counted first.
     combinations = (
         versions(history, key, tech).withColumns(trait_columns).groupBy(kind, *cols(trait_columns))

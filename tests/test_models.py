@@ -48,6 +48,11 @@ def test_forecast_follows_rhythm_and_trend_and_never_sees_the_judged_days(spark)
         assert row.expected_rows == pytest.approx(row.actual_rows, rel=0.05)
 
 
+def test_forecast_learns_from_history_of_any_age(spark):
+    forecast = load_metrics.forecast_load_volume(loads_of(spark, [100] * 70 + [0] * 700 + [100] * 28))
+    assert bag(forecast.select("expected_rows", "is_unusual")) == {(100, False): 28}
+
+
 @pytest.mark.parametrize(("days", "expected"), [(0, []), (3, [0] * 28), (30, [9] * 28)])
 def test_forecast_with_little_or_no_past(spark, days, expected):
     forecast = load_metrics.forecast_load_volume(loads_of(spark, [9] * days))
