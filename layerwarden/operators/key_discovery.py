@@ -9,8 +9,7 @@ result never rests on an estimate.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from itertools import combinations
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,75 +19,130 @@ from layerwarden.functions.hashing import key_hash
 from layerwarden.operators.frames import union_all
 from layerwarden.session import checkpoint
 
-ColumnSet = tuple[str, ...]
+ColumnSet = frozenset[str]
 
-# The search doubles with every column; beyond this the caller has to narrow it.
-MAX_COLUMNS = 12
+# The most sets that one scan counts. It is also the most columns that grouping sets may use.
 _SETS_PER_SCAN = 64
 
 
-def _estimate_counts(
-    rows: DataFrame, names: Sequence[str], sets: Sequence[ColumnSet]
-) -> tuple[int, dict[ColumnSet, int]]:
-    """The exact number of rows and each set's estimated distinct count."""
-    hashed = rows.select(*(key_hash([name]).alias(f"h{i}") for i, name in enumerate(names)))
-    estimates = []
-    for members in sets:
-        hashes = ", ".join(f"h{names.index(name)}" for name in members)
-        estimates.append(f"hll_sketch_estimate(hll_sketch_agg(xxhash64({hashes}), 14))")
-    row_count, *counts = hashed.selectExpr("count(*)", *estimates).first()
-    return row_count, dict(zip(sets, counts))
+def _estimate_counts(rows: DataFrame, sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
+    """Each set's estimated distinct count."""
+    estimates = {}
+    for start in range(0, len(sets), _SETS_PER_SCAN):
+        scanned = sets[start : start + _SETS_PER_SCAN]
+        alias = {name: f"h{i}" for i, name in enumerate(sorted(frozenset().union(*scanned)))}
+        hashed = rows.select(*(key_hash([name]).alias(alias[name]) for name in alias))
+        lists = (", ".join(alias[name] for name in sorted(members)) for members in scanned)
+        sketches = (f"hll_sketch_estimate(hll_sketch_agg(xxhash64({one}), 14))" for one in lists)
+        estimates.update(zip(scanned, hashed.selectExpr(*sketches).first()))
+    return estimates
 
 
 def _exact_counts(rows: DataFrame, names: Sequence[str], sets: Sequence[ColumnSet]) -> DataFrame:
     """``key_columns``, ``key_size`` and ``distinct_count`` of each set."""
     used = [name for name in names if any(name in members for members in sets)]
+    if len(sets) == 1:
+        return rows.select(*cols(used)).distinct().agg(
+            F.lit(",".join(used)).alias("key_columns"),
+            F.lit(len(used)).alias("key_size"),
+            F.count("*").alias("distinct_count"),
+        )
     in_set = F.array_compact(
         F.array(*(F.when(F.grouping(column) == 0, name) for name, column in zip(used, cols(used))))
     )
     return (
-        rows.groupingSets([cols(members) for members in sets], *cols(used))
+        rows.groupingSets([cols(sorted(members)) for members in sets], *cols(used))
         .agg(F.array_join(in_set, ",").alias("key_columns"), F.size(in_set).alias("key_size"))
         .groupBy("key_columns", "key_size")
         .agg(F.count("*").alias("distinct_count"))
     )
 
 
-def _border(qualifies: Mapping[ColumnSet, bool]) -> list[ColumnSet]:
-    """The sets whose verdict does not follow from that of a set one column away."""
-    implied = set()
-    for members, verdict in qualifies.items():
-        for smaller in combinations(members, len(members) - 1):
-            if smaller and verdict == qualifies[smaller]:
-                implied.add(members if verdict else smaller)
-    return [members for members in qualifies if members not in implied]
+def _largest(sets: Iterable[ColumnSet]) -> list[ColumnSet]:
+    """The sets that lie within no other, longest first."""
+    largest: list[ColumnSet] = []
+    for members in sorted(sets, key=len, reverse=True):
+        if not any(members <= other for other in largest):
+            largest.append(members)
+    return largest
+
+
+def _smallest_outside(names: Sequence[str], failed: Sequence[ColumnSet]) -> list[ColumnSet]:
+    """The smallest non-empty sets that lie within none of the ``failed`` ones."""
+    smallest = [frozenset([name]) for name in names]
+    for too_few in failed:
+        inside = [members for members in smallest if members <= too_few]
+        smallest = [members for members in smallest if not members <= too_few]
+        for name in (name for name in names if name not in too_few):
+            rivals = [members for members in smallest if name in members]
+            grown = (members | {name} for members in inside)
+            smallest += [members for members in grown if not any(map(members.issuperset, rivals))]
+    return smallest
+
+
+def _widened(members: ColumnSet, names: Sequence[str], keys: Collection[ColumnSet]) -> ColumnSet:
+    """The set with as many more columns as can be added without taking in a known key."""
+    for name in names:
+        if not any(map((members | {name}).issuperset, keys)):
+            members |= {name}
+    return members
+
+
+def _search(
+    rows: DataFrame,
+    names: Sequence[str],
+    counts: dict[ColumnSet, int],
+    qualifies: Callable[[ColumnSet], bool],
+) -> tuple[list[ColumnSet], list[ColumnSet]]:
+    """Both sides of the border, adding to ``counts`` the estimates that it takes to find them.
+
+    The search goes level by level and never extends a key. A set that fails is also tried with all
+    other columns that complete no key; if that fails too, none of its subsets is looked at again.
+    """
+    while True:
+        failed = _largest(members for members in counts if not qualifies(members))
+        level = _smallest_outside(names, failed)
+        untried = [members for members in level if members not in counts]
+        if not untried:
+            return level, failed
+        counts |= _estimate_counts(rows, untried)
+        keys = list(filter(qualifies, level))
+        wide = {_widened(members, names, keys) for members in untried if not qualifies(members)}
+        counts |= _estimate_counts(rows, list(wide - counts.keys()))
 
 
 def candidate_keys(rows: DataFrame, names: Sequence[str], min_percent: int = 95) -> DataFrame:
     """The minimal sets of ``names`` whose distinct combinations reach ``min_percent`` of the rows.
 
-    Returns ``key_columns``, ``key_size``, ``distinct_count`` and ``row_count``, all exact.
+    Returns ``key_columns``, ``key_size``, ``distinct_count`` and ``row_count``, all exact. The work
+    grows with the number and size of the keys, not with the number of all sets.
     """
-    if not 0 < len(names) <= MAX_COLUMNS:
-        raise ValueError(f"choose from 1 to {MAX_COLUMNS} columns to search")
-    sets = [members for size in range(len(names)) for members in combinations(names, size + 1)]
-    row_count, counts = _estimate_counts(rows, list(names), sets)
+    if not names:
+        raise ValueError("at least one column is needed")
+    row_count, counts = rows.count(), {}
+
+    def qualifies(members: ColumnSet) -> bool:
+        return counts[members] * 100 >= row_count * min_percent
 
-    def qualifying() -> dict[ColumnSet, bool]:
-        return {members: counts[members] * 100 >= row_count * min_percent for members in sets}
+    def listed(members: ColumnSet) -> str:
+        return ",".join(name for name in names if name in members)
 
     proven, results = set(), []
-    while unproven := [members for members in _border(qualifying()) if members not in proven]:
-        scanned = unproven[:_SETS_PER_SCAN]
+    while True:
+        keys, failed = _search(rows, names, counts, qualifies)
+        scanned = [members for members in (*keys, *failed) if members not in proven]
+        if not scanned:
+            break
+        del scanned[_SETS_PER_SCAN:]
+        while len(scanned) > 1 and len(frozenset().union(*scanned)) > _SETS_PER_SCAN:
+            scanned.pop()
         results.append(checkpoint(_exact_counts(rows, names, scanned)))
         exact = {row.key_columns: row.distinct_count for row in results[-1].collect()}
-        counts.update({members: exact.get(",".join(members), 0) for members in scanned})
+        counts.update({members: exact.get(listed(members), 0) for members in scanned})
         proven.update(scanned)
 
-    verdicts = qualifying()
-    minimal = [",".join(members) for members in _border(verdicts) if verdicts[members]]
     return (
         union_all(results)
-        .where(F.col("key_columns").isin(minimal))
+        .where(F.col("key_columns").isin(list(map(listed, keys))))
         .withColumn("row_count", F.lit(row_count).cast("bigint"))
     )

@@ -56,7 +56,7 @@ def test_candidate_keys_are_exact_whatever_the_sketches_say(spark, monkeypatch,
         monkeypatch.setattr(
             key_discovery,
             "_estimate_counts",
-            lambda _rows, _names, asked: (100, {s: rng.choice(guesses[guess]) for s in asked}),
+            lambda _rows, asked: {s: rng.choice(guesses[guess]) for s in asked},
         )
     table = frame(spark, ", ".join(f"{name} int" for name in names), rows)
     assert bag(key_discovery.candidate_keys(table, names)) == bag(expected)
@@ -65,3 +65,9 @@ def test_candidate_keys_are_exact_whatever_the_sketches_say(spark, monkeypatch,
 def test_a_table_of_copies_has_no_candidate_key(spark):
     copies = frame(spark, "a int, b int", [(1, 1), (1, 1)])
     assert key_discovery.candidate_keys(copies, ["a", "b"]).collect() == []
+
+
+def test_a_key_is_found_among_more_columns_than_could_be_tried_in_all_sets(spark):
+    spare = (f"(id + {n}) % 2 AS spare_{n}" for n in range(66))
+    rows = spark.range(400).selectExpr("id DIV 20 AS form", *spare, "id % 20 AS sheet")
+    assert bag(key_discovery.candidate_keys(rows, rows.columns)) == {("form,sheet", 2, 400, 400): 1}
