@@ -7,21 +7,25 @@ Which keys count as hot only ever changes the plan, never the result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerwarden.functions.columns import all_of, col, cols
+from layerwarden.operators.prefilter import possible_matches, split_by_possible_match
 from layerwarden.session import checkpoint
 
 HOT_KEY_ROWS_SETTING = "spark.layerwarden.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# Bounds every broadcast in this module. A key that misses the list holds less than
-# 1 / MAX_HOT_KEYS of the rows and takes the ordinary path.
-MAX_HOT_KEYS = 20_000
+# The most hot keys that are broadcast. Any further ones are spread without a list of them.
+BROADCAST_HOT_KEYS = 20_000
+
+# Hot keys are looked for at a rate that draws this many rows of a key at the threshold.
+_DRAWS_PER_HOT_KEY = 200
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -29,17 +33,30 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def _find_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """The heaviest keys above the threshold, or None. Runs one job over the key columns."""
-    hot = checkpoint(
-        rows.groupBy(*cols(key))
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > hot_key_rows(rows.sparkSession))
-        .orderBy(F.desc("_rows"))
-        .limit(MAX_HOT_KEYS)
-        .select(F.struct(*cols(key)).alias("_hot_key"))
+class _HotKeys(NamedTuple):
+    """Keys as the struct ``_hot_key``, with their estimated ``_rows``, and their number."""
+
+    sizes: DataFrame
+    number: int
+
+    def heaviest(self) -> DataFrame:
+        by_size = self.sizes.orderBy(F.desc("_rows"), "_hot_key")
+        return by_size.limit(BROADCAST_HOT_KEYS).select("_hot_key")
+
+
+def _find_hot_keys(rows: DataFrame, key: Sequence[str]) -> _HotKeys:
+    """The keys above the threshold. Scans the key columns, but shuffles only a sliver of them."""
+    threshold = hot_key_rows(rows.sparkSession)
+    rate = min(1.0, _DRAWS_PER_HOT_KEY / max(threshold, 1))
+    sizes = checkpoint(
+        rows.select(*cols(key))
+        .sample(rate, seed=0)
+        .groupBy(*cols(key))
+        .agg((F.count("*") / rate).alias("_rows"))
+        .where(F.col("_rows") > threshold)
+        .select(F.struct(*cols(key)).alias("_hot_key"), "_rows")
     )
-    return None if hot.isEmpty() else hot
+    return _HotKeys(sizes, sizes.count())
 
 
 def _filter_by(rows: DataFrame, hot: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -48,11 +65,33 @@ def _filter_by(rows: DataFrame, hot: DataFrame, key: Sequence[str], how: str) ->
 
 
 def split_hot_keys(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Divide rows into those of ordinary keys and those of hot keys (None if there are none)."""
+    """Divide rows into those of ordinary keys and those of hot keys (None if there are none).
+
+    With too many hot keys to broadcast, all keys count as hot.
+    """
     hot = _find_hot_keys(rows, key)
-    if hot is None:
+    if not hot.number:
         return rows, None
-    return _filter_by(rows, hot, key, "left_anti"), _filter_by(rows, hot, key, "left_semi")
+    if hot.number > BROADCAST_HOT_KEYS:
+        return rows.limit(0), rows
+    listed = hot.heaviest()
+    return _filter_by(rows, listed, key, "left_anti"), _filter_by(rows, listed, key, "left_semi")
+
+
+def _salted_join(
+    many: DataFrame, one: DataFrame, key: list[str], how: str, hot: _HotKeys
+) -> DataFrame:
+    """Join the hot keys beyond the heaviest in several parts, each with a copy of its partner."""
+    sizes = hot.sizes.join(hot.heaviest(), "_hot_key", "left_anti")
+    (largest,) = sizes.agg(F.max("_rows")).first()
+    parts = math.ceil(largest / max(hot_key_rows(many.sparkSession), 1))
+    keys = sizes.select("_hot_key.*")
+    spread, ordinary = split_by_possible_match(many, keys, key)
+    salts = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    salted = spread.withColumn("_salt", F.monotonically_increasing_id() % parts).join(
+        possible_matches(one, keys, key).withColumn("_salt", salts), [*key, "_salt"], how
+    )
+    return ordinary.join(one, key, how).unionByName(salted.drop("_salt"))
 
 
 def lookup(
@@ -71,10 +110,27 @@ def lookup(
     key = list(key)
     may_be_hot = row_bound is None or row_bound > hot_key_rows(many.sparkSession)
     hot = _find_hot_keys(many, key) if may_be_hot else None
-    if hot is None:
+    if hot is None or not hot.number:
         return many.join(one, key, how)
-    hot_partners = F.broadcast(_filter_by(one, hot, key, "left_semi"))
-    ordinary = _filter_by(many, hot, key, "left_anti").join(one, key, how)
+    listed = hot.heaviest()
+    others = _filter_by(many, listed, key, "left_anti")
+    if hot.number > BROADCAST_HOT_KEYS:
+        ordinary = _salted_join(others, one, key, how, hot)
+    else:
+        ordinary = others.join(one, key, how)
+    hot_partners = F.broadcast(_filter_by(one, listed, key, "left_semi"))
     return ordinary.unionByName(
-        _filter_by(many, hot, key, "left_semi").join(hot_partners, key, how)
+        _filter_by(many, listed, key, "left_semi").join(hot_partners, key, how)
     )
+
+
+def rows_of_keys(rows: DataFrame, listed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key has a row in ``listed``, with that row's other columns. Null matches null.
+
+    Most rows of other keys are left out before the shuffle.
+    """
+    listed = listed.withColumns({n: col(n).try_cast(rows.schema[n].dataType) for n in key})
+    whole_key = F.struct(*cols(key))
+    candidates = possible_matches(rows, listed, key).withColumn("_key", whole_key)
+    partners = listed.withColumn("_key", whole_key).drop(*key)
+    return lookup(candidates, partners, ["_key"], "inner").drop("_key")

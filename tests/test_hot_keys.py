@@ -19,7 +19,7 @@ def path(request, spark, monkeypatch):
     if request.param != "whole":
         request.getfixturevalue("hot_keys_everywhere")
     if request.param == "too many hot keys":
-        monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+        monkeypatch.setattr(skew, "BROADCAST_HOT_KEYS", 1)
     partitions = "64" if request.param == "one row per slice" else "8"
     with using_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
         yield
