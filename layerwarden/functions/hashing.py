@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField
 
-from layerwarden.functions.columns import cols, quoted
+from layerwarden.functions.columns import col, cols, quoted
+from layerwarden.functions.comparing import orderable
 
 
 def key_hash(key: Sequence[str]) -> Column:
@@ -16,6 +17,12 @@ def key_hash(key: Sequence[str]) -> Column:
     return F.xxhash64(*cols(key), *(column.isNull() for column in cols(key)))
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """The ``key_hash`` of all columns, whatever their types."""
+    values = (orderable(col(field.name), field.dataType) for field in rows.schema)
+    return F.xxhash64(*values, *(column.isNull() for column in cols(rows.columns)))
+
+
 def key_bucket(key: Sequence[str], buckets: int) -> Column:
     """The bucket, from 0, that a key falls into."""
     return F.pmod(key_hash(key), F.lit(buckets)).cast("int")

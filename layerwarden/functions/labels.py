@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField
+
+from layerwarden.functions.columns import col
 
 # Report label formats; "из" is Russian for "of".
 LENGTH_FORMAT = "Varchar(%s) из (%s)"
@@ -42,3 +47,16 @@ def segmentation_label(bucket_rows: Column) -> Column:
         F.array_sort(F.array_distinct(percents)), lambda percent: F.format_string("%s%%", percent)
     )
     return F.when(total.isNotNull(), F.array_join(labels, ","))
+
+
+def key_label(key: Sequence[StructField]) -> Column:
+    """A key's values like ``7|'QRA'|NULL``, with text in quotes and bytes in hex; null if empty."""
+
+    def printed(field: StructField) -> Column:
+        value = col(field.name)
+        if isinstance(field.dataType, StringType):
+            return F.concat(F.lit("'"), value, F.lit("'"))
+        return F.hex(value) if isinstance(field.dataType, BinaryType) else value.cast("string")
+
+    parts = [F.coalesce(printed(field), F.lit("NULL")) for field in key]
+    return F.concat_ws("|", *parts) if parts else F.lit(None).cast("string")

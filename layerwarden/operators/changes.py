@@ -11,12 +11,12 @@ from layerwarden.functions.columns import any_null, col, cols, differs, first_th
 from layerwarden.model import TECH, TechnicalColumns
 from layerwarden.operators.frames import union_all
 from layerwarden.operators.increments import Comparison, batch_end, state_before_batch
-from layerwarden.operators.keys import key_counts
+from layerwarden.operators.keys import repeated_keys
 from layerwarden.operators.prefilter import possible_matches, split_by_possible_match
 from layerwarden.operators.sequences import numbered, with_neighbours
 from layerwarden.operators.skew import lookup
 from layerwarden.operators.timeline import changed
-from layerwarden.operators.versions import placeable_rows, ranked_row
+from layerwarden.operators.versions import greatest_row, placeable_rows
 from layerwarden.session import materialize
 
 
@@ -43,7 +43,8 @@ def snapshot_changes(
     def value(name: str) -> Column:
         if name in technical:
             return technical[name]
-        return F.when(pair.staged.isNull(), pair.stored[name]).otherwise(pair.staged[name])
+        staged = pair.staged[name].cast(history.schema.toNullable()[name].dataType)
+        return F.when(pair.staged.isNull(), pair.stored[name]).otherwise(staged)
 
     return pair.rows.select(
         pair.change.alias("change_type"), *(value(name).alias(name) for name in history.columns)
@@ -126,7 +127,7 @@ def split_duplicates(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Da
     one of several equal rows can be told from the others without bringing them together.
     """
     keyed, columns = rows.where(~any_null(key)), cols(rows.columns)
-    repeated = materialize(key_counts(keyed, key).where(F.col("_rows") > 1))
+    repeated = materialize(repeated_keys(keyed, key))
     (largest,) = repeated.agg(F.coalesce(F.max("_rows"), F.lit(1))).first()
     suspects, unique = split_by_possible_match(keyed, repeated, key)
     rivals = materialize(suspects.withColumn("_id", F.monotonically_increasing_id()))
@@ -159,7 +160,7 @@ def rollback_summary(
         .agg(
             F.count_if(was_removed).alias("removed_rows"),
             F.count_if(~was_removed).alias("remaining_rows"),
-            F.max(F.when(~was_removed, ranked_row(remaining, key, [tech.stamp]))).alias("restored"),
+            greatest_row(remaining, key, [tech.stamp], among=~was_removed).alias("restored"),
         )
         .where(F.col("removed_rows") > 0)
     )

@@ -4,9 +4,12 @@
 * The *prior* state is the newest history row per key from before the batch's first stamp.
 * The *loaded* rows are all history rows from the batch's last stamp on.
 
-Null keys group within a layer but never match across layers. Values compare null-safely. In a
-history with a delete flag, 0 is live and 1 is deleted; a key with any other flag is left alone.
-Both sides are reduced to one row per key before they are joined, so hot keys cannot skew the
+Null keys group within a layer but never match across layers. Values compare null-safely. A column
+whose type differs between the layers is compared in their ``common_type``; a value that does not
+convert counts as changed, and a key that does not convert matches nothing.
+
+In a history with a delete flag, 0 is live and 1 is deleted; a key with any other flag is left
+alone. Both sides are reduced to one row per key before they are joined, so hot keys cannot skew the
 join, and it reuses the partitioning of the two reductions. Unless deletes are looked for, history
 rows of keys that are not staged are left out before that.
 """
@@ -17,8 +20,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from layerwarden.functions.columns import any_null, col, cols, differs, first_that_applies, tally
+from layerwarden.functions.comparing import common_type, converted, orderable
 from layerwarden.model import TECH, TechnicalColumns
 from layerwarden.operators.frames import side_by_side
 from layerwarden.operators.prefilter import possible_matches
@@ -72,14 +77,31 @@ class Comparison:
         tech: TechnicalColumns = TECH,
     ):
         self.compared = [n for n in tech.business_columns(staging, key) if n in history.columns]
+        types = {
+            name: (staging.schema[name].dataType, history.schema[name].dataType)
+            for name in (*key, *self.compared)
+        }
+
+        def key_part(name: str) -> Column:
+            shared = common_type(*types[name])
+            joins_as_it_is = not shared or all(isinstance(t, NumericType) for t in types[name])
+            return col(name) if joins_as_it_is else converted(col(name), shared).alias(name)
+
+        def value(name: str, layer: str) -> Column:
+            shared = common_type(*types[name])
+            if shared is None:
+                return orderable(col(name), types[name][0]).alias(name)
+            result = converted(col(name), shared)
+            failed_in = F.when(result.isNull() & col(name).isNotNull(), layer)
+            return F.struct(result.alias("value"), failed_in.alias("failed_in")).alias(name)
 
         # The compared values travel as a struct of their own. Were they compared field by field,
         # Catalyst would infer a constraint for every subset of the fields selected afterwards.
-        def side(rows: DataFrame, name: str) -> DataFrame:
+        def side(rows: DataFrame, layer: str) -> DataFrame:
             return latest_version(rows, key, tech).select(
-                *cols(key),
-                F.struct("*").alias(name),
-                F.struct(*cols(self.compared)).alias(f"{name}_values"),
+                *map(key_part, key),
+                F.struct("*").alias(layer),
+                F.struct(*(value(name, layer) for name in self.compared)).alias(f"{layer}_values"),
             )
 
         if how != "full":
@@ -105,6 +127,9 @@ class Comparison:
     def values_differ(self) -> Column:
         return ~F.col("_staged_values").eqNullSafe(F.col("_stored_values"))
 
+    def differs_in(self, name: str) -> Column:
+        return differs(F.col("_staged_values"), F.col("_stored_values"), [name])
+
     @property
     def is_insert(self) -> Column:
         return self.staged.isNotNull() & (self.stored.isNull() | is_tombstone(self.stored_flag))
@@ -148,7 +173,7 @@ def detect_updates(
     """Live keys whose values changed: ``changed_columns``, both stamps, and both values of each
     column in ``shown``."""
     pair = Comparison.with_prior(history, staging, key, "inner", tech)
-    changed = [F.when(differs(pair.staged, pair.stored, [name]), name) for name in pair.compared]
+    changed = [F.when(pair.differs_in(name), name) for name in pair.compared]
     sides = {"prior": pair.stored, "batch": pair.staged}
     return pair.rows.where(pair.is_update).select(
         *cols(key),
@@ -230,7 +255,7 @@ def reconcile_values(
             F.lit(name),
             pair.staged[name].cast("string"),
             pair.stored[name].cast("string"),
-            differs(pair.staged, pair.stored, [name]),
+            pair.differs_in(name),
         )
         for name in pair.compared
     ]

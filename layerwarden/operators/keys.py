@@ -17,6 +17,7 @@ from layerwarden.functions.stamps import load_date
 from layerwarden.functions.text import fold_lookalikes
 from layerwarden.model import TECH, TechnicalColumns
 from layerwarden.operators.frames import name_list, row_total, stack
+from layerwarden.operators.prefilter import possible_matches
 from layerwarden.operators.skew import lookup
 from layerwarden.session import materialize
 
@@ -40,6 +41,11 @@ def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*cols(key)).agg(F.count("*").alias("_rows"))
 
 
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``key_counts`` above one."""
+    return key_counts(rows, key).where(F.col("_rows") > 1)
+
+
 def duplicate_key_count(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: ``pk_doubles``, the key values that occur more than once (not surplus rows)."""
     return key_counts(rows, key).agg(F.count_if(F.col("_rows") > 1).alias("pk_doubles"))
@@ -101,9 +107,11 @@ def key_summary(
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key values that occur more than once, with ``row_count`` and ``variant_count``.
 
-    One variant means plain copies; more mean that the rows contradict each other.
+    One variant means plain copies; more mean that the rows contradict each other. Keys are counted
+    first, so that only the rows that may be repeated are shuffled whole.
     """
-    variants = rows.groupBy(*cols(rows.columns)).agg(F.count("*").alias("_copies"))
+    suspects = possible_matches(rows, repeated_keys(rows, key), key)
+    variants = suspects.groupBy(*cols(rows.columns)).agg(F.count("*").alias("_copies"))
     return (
         variants.groupBy(*cols(key))
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("variant_count"))

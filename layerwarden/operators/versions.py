@@ -1,7 +1,8 @@
 """Choosing one row per key.
 
 Keys are declared but not enforced, so ties happen. They are always settled the same way: the
-greatest row wins, comparing columns in table order, with null lowest and text bytewise.
+greatest row wins, comparing columns in table order, with null lowest and text bytewise. A map
+compares as its sorted entries.
 """
 
 from __future__ import annotations
@@ -12,13 +13,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerwarden.functions.columns import any_null, col, cols, first_that_applies
+from layerwarden.functions.comparing import is_orderable, orderable
 from layerwarden.model import TECH, TechnicalColumns
 
 
+def _in_rank_order(rows: DataFrame, key: Sequence[str], first: Sequence[str]) -> list[str]:
+    return [*first, *(name for name in rows.columns if name not in key and name not in first)]
+
+
 def ranked_row(rows: DataFrame, key: Sequence[str], first: Sequence[str] = ()) -> Column:
     """The non-key columns as a struct that sorts by ``first`` and then in table order."""
-    rest = [name for name in rows.columns if name not in key and name not in first]
-    return F.struct(*cols([*first, *rest]))
+    fields = (rows.schema[name] for name in _in_rank_order(rows, key, first))
+    return F.struct(*(orderable(col(f.name), f.dataType).alias(f.name) for f in fields))
+
+
+def greatest_row(
+    rows: DataFrame, key: Sequence[str], first: Sequence[str] = (), among: Column | None = None
+) -> Column:
+    """An aggregate for the non-key columns of the greatest ``ranked_row`` that meets ``among``."""
+    rank = ranked_row(rows, key, first)
+    rank = rank if among is None else F.when(among, rank)
+    if is_orderable(rows.schema):
+        return F.max(rank)
+    return F.max_by(F.struct(*cols(_in_rank_order(rows, key, first))), rank)
 
 
 def greatest_rows(rows: DataFrame, key: Sequence[str], first: Sequence[str] = ()) -> DataFrame:
@@ -28,7 +45,7 @@ def greatest_rows(rows: DataFrame, key: Sequence[str], first: Sequence[str] = ()
     """
     if set(rows.columns) <= set(key):
         return rows.distinct()
-    winners = rows.groupBy(*cols(key)).agg(F.max(ranked_row(rows, key, first)).alias("_winner"))
+    winners = rows.groupBy(*cols(key)).agg(greatest_row(rows, key, first).alias("_winner"))
     return winners.select(
         *(col(name) if name in key else F.col("_winner")[name].alias(name) for name in rows.columns)
     )

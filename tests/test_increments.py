@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from layerwarden.jobs import core
@@ -109,3 +110,32 @@ def test_a_wide_keyed_table_can_be_planned(spark):
     assert len(changes.snapshot_changes(history, staging, KEY).collect()) == 3
     assert len(timeline.compact_history(history, KEY).collect()) == 3
     assert len(timeline.column_change_counts(history, KEY).collect()) == 120
+
+
+@pytest.mark.parametrize(
+    ("stored", "same", "other"),
+    [
+        ("1.50::decimal(18,2)", "1.5::decimal(20,4)", "1.5001::decimal(20,4)"),
+        ("9007199254740993", "9007199254740993.0", "9007199254740992.0"),
+        ("7L", "'7'", "'7.4'"),
+        ("NULL::bigint", "NULL::string", "'seven'"),
+        ("date'2024-03-01'", "timestamp_ntz'2024-03-01'", "timestamp_ntz'2024-03-01 00:01:00'"),
+        ("'é'::binary", "'é'", "'e'"),
+        ("map('a', 1, 'b', 2)", "map('b', 2, 'a', 1)", "map('a', 2, 'b', 1)"),
+        ("array(struct(map(1, 2)))", "array(struct(map(1, 2)))", "array(struct(map(1, 3)))"),
+    ],
+)
+def test_values_are_compared_across_types_and_inside_maps(spark, stored, same, other):
+    history = spark.range(2).selectExpr("id", f"{stored} AS v", "date'2024-03-01' AS tech_load_ts")
+    staging = spark.range(2).selectExpr(
+        "id", f"IF(id = 0, {same}, {other}) AS v", "date'2024-03-02' AS tech_load_ts"
+    )
+    assert tuple(increments.reconcile(history, staging, KEY).first()) == (0, 1, 0, 0, False)
+    updates = increments.detect_updates(history, staging, KEY)
+    assert bag(updates.select("id", "changed_columns")) == {(1, "v"): 1}
+
+
+def test_keys_staged_as_text_match_numbers_unless_they_are_none(spark):
+    staging = clients.staging(spark).withColumn("id", F.expr("IF(id = 1, 'one', id::string)"))
+    counted = increments.reconcile(clients.history(spark), staging, KEY).first()
+    assert (counted.inserts, counted.updates, counted.deletes) == (3, 1, 2)
