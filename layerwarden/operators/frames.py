@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from layerwarden.functions.columns import col, combine_pairwise, quoted
 
@@ -44,9 +44,21 @@ def one_row(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).select()
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """No rows, with these columns."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+    return one_row(spark).select(*nulls).limit(0)
+
+
+def name_array(names: Iterable[str]) -> Column:
+    """An array literal, built in one call into the JVM instead of one for each name."""
+    return F.expr(f"CAST(array({', '.join(map(_sql_string, names))}) AS ARRAY<STRING>)")
+
+
 def name_list(spark: SparkSession, names: Sequence[str], label: str) -> DataFrame:
     """One row per name, in a column called ``label``."""
-    return one_row(spark).select(F.explode(F.lit(list(names)).cast("array<string>")).alias(label))
+    return one_row(spark).select(F.explode(name_array(names)).alias(label))
 
 
 def row_total(rows: DataFrame) -> Column:
@@ -91,15 +103,29 @@ def measure_columns(
     )
 
 
+def _cells(rows: DataFrame, names: Sequence[str], value: Callable[[StructField], str]) -> DataFrame:
+    return union_all(
+        rows.selectExpr(*(f"{value(field)} AS {quoted(field.name)}" for field in fields)).unpivot(
+            [], None, "column_name", "value_text"
+        )
+        for fields in _column_slices(rows, names)
+    )
+
+
+def _as_text(field: StructField) -> str:
+    return f"CAST({quoted(field.name)} AS STRING)"
+
+
+def raw_cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per cell: ``column_name`` and ``value_text``. Nulls and bytes stay as they are."""
+    return _cells(rows, names, _as_text)
+
+
 def printed_cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per cell: ``column_name`` and ``value_text``. Null stays null; bytes print as hex."""
+    """Like ``raw_cells``, except that bytes print as hex."""
 
     def printed(field: StructField) -> str:
-        name = quoted(field.name)
         is_binary = isinstance(field.dataType, BinaryType)
-        return f"hex({name}) AS {name}" if is_binary else f"CAST({name} AS STRING) AS {name}"
+        return f"hex({quoted(field.name)})" if is_binary else _as_text(field)
 
-    return union_all(
-        rows.selectExpr(*map(printed, fields)).unpivot([], None, "column_name", "value_text")
-        for fields in _column_slices(rows, names)
-    )
+    return _cells(rows, names, printed)

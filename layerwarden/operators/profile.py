@@ -16,7 +16,7 @@ from layerwarden.functions.columns import first_that_applies, quoted
 from layerwarden.functions.hashing import value_sketch_sql
 from layerwarden.functions.labels import length_label
 from layerwarden.functions.text import holds_text
-from layerwarden.operators.frames import measure_columns
+from layerwarden.operators.frames import measure_columns, name_array
 
 TextLimits = Mapping[str, int | None]
 
@@ -105,27 +105,25 @@ def unfilled_count() -> Column:
 def flag_columns(profile: DataFrame, text_limits: TextLimits) -> DataFrame:
     """Compare a profile with the declared limits.
 
-    Adds ``declared_limit``, ``length_label`` and the 0/1 flags ``null_cols`` (nothing but nulls
-    and zero-length values), ``max_length`` (the longest value is at least the limit) and, if
-    encoding was measured, ``not_utf8``. The last two are null for columns that are not text.
+    Adds, as far as they were measured, ``declared_limit``, ``length_label`` and the 0/1 flags
+    ``null_cols`` (nothing but nulls and zero-length values), ``max_length`` (the longest value is
+    at least the limit) and ``not_utf8``. The last two are null for columns that are not text.
     Limits are taken as characters if the profile has measured those, and otherwise as bytes.
     """
-    in_characters = "longest_characters" in profile.columns
-    name = F.col("column_name")
-    longest = F.col("longest_characters" if in_characters else "longest_bytes")
-    limits = F.map_from_arrays(
-        F.lit(list(text_limits)).cast("array<string>"),
-        F.lit(list(text_limits.values())).cast("array<bigint>"),
-    )
+    measured, name = set(profile.columns), F.col("column_name")
+    length = "longest_characters" if "longest_characters" in measured else "longest_bytes"
+    numbers = name_array(map(str, text_limits.values())).try_cast("array<bigint>")
+    limits = F.map_from_arrays(name_array(text_limits), numbers)
     limit = F.try_element_at(limits, name)
-    limit_reached = F.coalesce(longest >= limit, F.lit(False))
-    flags = {
-        "null_cols": (unfilled_count() == F.col("row_count")).cast("int"),
-        "max_length": F.when(F.map_contains_key(limits, name), limit_reached.cast("int")),
-        "declared_limit": limit,
-        "length_label": length_label(longest, limit),
-    }
-    if "malformed_count" in profile.columns:
+    flags = {}
+    if "null_count" in measured:
+        flags["null_cols"] = (unfilled_count() == F.col("row_count")).cast("int")
+    if length in measured:
+        limit_reached = F.coalesce(F.col(length) >= limit, F.lit(False))
+        flags["max_length"] = F.when(F.map_contains_key(limits, name), limit_reached.cast("int"))
+        flags["declared_limit"] = limit
+        flags["length_label"] = length_label(F.col(length), limit)
+    if "malformed_count" in measured:
         flags["not_utf8"] = (F.col("malformed_count") > 0).cast("int")
     return profile.withColumns(flags)
 

@@ -17,9 +17,9 @@ from layerwarden.checks import (
 )
 from layerwarden.model import Table, TablePair
 from layerwarden.operators import keys
-from layerwarden.operators.frames import labelled, name_list, one_row, side_by_side
+from layerwarden.operators.frames import labelled, name_list, one_row, side_by_side, union_all
 from layerwarden.operators.increments import CHANGE_COUNTS, reconcile
-from layerwarden.operators.profile import BASIC_MEASURES, flag_columns, profile_columns
+from layerwarden.operators.profile import flag_columns, profile_columns
 from layerwarden.operators.values import most_frequent_value
 
 # The checks that are answered from a column profile.
@@ -52,12 +52,27 @@ def _laid_out(figures: DataFrame, layout: Sequence[ReportColumn]) -> DataFrame:
 
 
 def profile_measures(table: Table, checks: Collection[Check]) -> list[str]:
-    """The measures that a table's profile needs in order to answer ``checks``."""
-    optional = {
-        "malformed_count": Check.ENCODING in checks,
-        "longest_characters": table.limits_count_characters,
+    """The measures that a table's profile needs in order to answer ``checks``, and no others."""
+    length = "longest_characters" if table.limits_count_characters else "longest_bytes"
+    needs = {
+        Check.EMPTY_COLUMNS: ("row_count", "null_count", "empty_count"),
+        Check.LENGTH_LIMIT: (length,),
+        Check.LENGTH_USE: ("longest_bytes", length),
+        Check.ENCODING: ("malformed_count",),
     }
-    return [*BASIC_MEASURES, *(name for name, needed in optional.items() if needed)]
+    return list(dict.fromkeys(name for check in needs if check in checks for name in needs[check]))
+
+
+def _profile(table: Table, checks: Collection[Check]) -> DataFrame:
+    """One row per column. Only the check for empty columns reads those that are not text."""
+    rows, everything = table.rows, Check.EMPTY_COLUMNS in checks
+    read = [name for name in rows.columns if everything or name in table.text_limits]
+    unread = [name for name in rows.columns if name not in read]
+    parts = [name_list(rows.sparkSession, unread, "column_name")] if unread else []
+    if read:
+        measures = profile_measures(table, checks)
+        parts.append(profile_columns(rows.drop(*unread), measures, table.text_limits))
+    return union_all(parts)
 
 
 def detail_report(
@@ -67,9 +82,7 @@ def detail_report(
     if PROFILE_CHECKS.isdisjoint(checks):
         figures = name_list(table.rows.sparkSession, table.rows.columns, "column_name")
     else:
-        if profile is None:
-            measures = profile_measures(table, checks)
-            profile = profile_columns(table.rows, measures, table.text_limits)
+        profile = _profile(table, checks) if profile is None else profile
         figures = flag_columns(profile, table.text_limits).drop("row_count")
     if Check.TOP_VALUE in checks:
         figures = figures.join(most_frequent_value(table.rows), "column_name", "left")
@@ -82,12 +95,17 @@ def column_flag_rollup(detail: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return detail.groupBy(*per).agg(*(F.sum(flag).alias(FLAG_TOTALS[flag]) for flag in flags))
 
 
+def has_increment(pair: TablePair) -> bool:
+    """Whether staging has rows and a key, and both layers have stamps to tell loads apart."""
+    staging = pair.staging
+    comparable = staging and staging.business_key and staging.stamp and pair.history.stamp
+    return bool(comparable) and not staging.rows.isEmpty()
+
+
 def increment_verdict(pair: TablePair) -> DataFrame:
-    """``reconcile`` by staging's business key; all null if staging is empty or has no key, or
-    if a layer has no stamps to tell loads apart."""
+    """``reconcile`` by staging's business key; all null unless the pair ``has_increment``."""
     history, staging = pair.history, pair.staging
-    comparable = staging and staging.business_key and staging.stamp and history.stamp
-    if comparable and not staging.rows.isEmpty():
+    if has_increment(pair):
         return reconcile(history.rows, staging.rows, staging.business_key, history.tech)
     return one_row(history.rows.sparkSession).select(
         *(F.lit(None).cast("bigint").alias(name) for name in [*CHANGE_COUNTS.values(), "loaded"]),

@@ -40,11 +40,19 @@ def changed(names: Sequence[str]) -> Column:
     return differs(F.col("_current"), F.col("_previous"), names)
 
 
+def _deciding_columns(
+    rows: DataFrame, key: Sequence[str], wanted: Sequence[str], tech: TechnicalColumns
+) -> DataFrame:
+    """Drop the columns after the last wanted one: they only break ties between rows that agree."""
+    last = max(map(rows.columns.index, wanted), default=-1)
+    return rows.drop(*(name for name in rows.columns[last + 1 :] if name not in (*key, tech.stamp)))
+
+
 def version_intervals(
     rows: DataFrame, key: Sequence[str], shown: Sequence[str], tech: TechnicalColumns = TECH
 ) -> DataFrame:
     """Numbered versions, each valid from its stamp until the next one's (null for the last)."""
-    return versions(rows, key, tech).select(
+    return versions(_deciding_columns(rows, key, shown, tech), key, tech).select(
         *cols(key),
         F.col("_position").alias("version_no"),
         col(tech.stamp).alias("valid_from"),
@@ -153,6 +161,7 @@ def month_end_totals(
     they are spread over their months, so no key is ever copied once per month. The window sees
     one row per key and month, however hot the key.
     """
+    rows = _deciding_columns(rows, key, [group, amount], tech)
     closing = latest_version(
         placeable_rows(rows, key, tech).withColumn(
             "_month", F.trunc(col(tech.stamp).cast("date"), "month")

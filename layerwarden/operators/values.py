@@ -11,11 +11,21 @@ from pyspark.sql import functions as F
 from layerwarden.functions.columns import col, cols
 from layerwarden.functions.labels import percent_rounded_down, top_value_label
 from layerwarden.functions.text import text_shape
-from layerwarden.operators.frames import one_row, printed_cells, row_total, stack, union_all
+from layerwarden.operators.frames import (
+    one_row,
+    printed_cells,
+    raw_cells,
+    row_total,
+    stack,
+    union_all,
+)
 from layerwarden.operators.profile import profile_columns
 from layerwarden.operators.sequences import running_totals
 from layerwarden.session import checkpoint
 
+# A longer value is counted as this many of its first bytes and a digest of the whole.
+_HEAD_BYTES = 64
+
 
 def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """``column_name``, ``value_text`` and ``value_count``; null is a value."""
@@ -26,27 +36,48 @@ def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def _head(value: Column) -> Column:
+    return F.substring(value.cast("binary"), 1, _HEAD_BYTES)
+
+
+def _commonest(cells: DataFrame, *identity: Column) -> DataFrame:
+    """Per column: ``row_count``, and the least ``identity`` with the greatest ``top_count``."""
+    counted = cells.groupBy("column_name", *identity).agg(F.count("*").alias("value_count"))
+    names = counted.columns[1:-1]
+    best = F.min(F.struct(-F.col("value_count"), *names))
+    return counted.groupBy("column_name").agg(
+        *(best[name].alias(name) for name in names),
+        F.max("value_count").alias("top_count"),
+        F.sum("value_count").alias("row_count"),
+    )
+
+
 def most_frequent_value(rows: DataFrame) -> DataFrame:
     """Each column's commonest value with its count and share, as figures and as a label.
 
-    Null competes. Ties go to null, then to the bytewise smallest printed value.
+    Null competes. Ties go to null, then to the bytewise smallest printed value. Long values are
+    not shuffled. Only where one wins is its column read again, for the values that begin like it.
     """
-    best = F.min(F.struct(-F.col("value_count"), "value_text"))
+    name, raw = cols(["column_name", "value_text"])
+    digest = F.when(F.octet_length(raw) > _HEAD_BYTES, F.unhex(F.sha2(raw, 256)))
+    winners = checkpoint(
+        _commonest(raw_cells(rows, rows.columns), _head(raw).alias("head"), digest.alias("digest"))
+    )
+    cut_short = winners.where("digest IS NOT NULL").select(name, "head").collect()
+    winner = F.col("head").cast("string")
+    if cut_short:
+        rivals = union_all(raw_cells(rows, [n]).where(_head(raw) == head) for n, head in cut_short)
+        winners = winners.join(_commonest(rivals, raw).select(name, raw), "column_name", "left")
+        winner = F.coalesce(raw, winner)
+    is_binary = name.isin([column for column, kind in rows.dtypes if kind == "binary"])
     value, count, total = cols(["top_value", "top_count", "row_count"])
-    return (
-        value_counts(rows, rows.columns)
-        .groupBy("column_name")
-        .agg(
-            best["value_text"].alias("top_value"),
-            F.max("value_count").alias("top_count"),
-            F.sum("value_count").alias("row_count"),
-        )
-        .withColumns(
-            {
-                "top_percent": percent_rounded_down(count, total),
-                "top_value_label": top_value_label(value, count, total),
-            }
-        )
+    return winners.select(
+        name, F.when(is_binary, F.hex(winner)).otherwise(winner).alias("top_value"), count, total
+    ).withColumns(
+        {
+            "top_percent": percent_rounded_down(count, total),
+            "top_value_label": top_value_label(value, count, total),
+        }
     )
 
 

@@ -7,7 +7,7 @@ import pytest
 from layerwarden.checks import Check
 from layerwarden.jobs import all_jobs, core
 from layerwarden.model import Table, TablePair
-from layerwarden.operators import keys, profile, reports, validation
+from layerwarden.operators import keys, profile, reports, timeline, validation, values
 from layerwarden.session import using_settings
 
 
@@ -97,3 +97,36 @@ def test_hot_keys_are_windowed_slice_by_slice(job_plan):
     assert "shufflepartitionidpassthrough" in plan.lower() and "LeftAnti" in plan
     assert "hashpartitioning(_range" not in plan
     assert not re.search("NestedLoop|Cartesian|EvalPython|SinglePartition", plan)
+
+
+@pytest.mark.parametrize(
+    ("check", "measure"),
+    [(Check.LENGTH_LIMIT, "max"), (Check.LENGTH_USE, "max"), (Check.ENCODING, "count")],
+)
+def test_a_text_check_reads_only_text_for_its_own_measure(spark, data_dir, plan_of, check, measure):
+    table = Table("ODS_CORE", "balance", core.read(spark, data_dir, "ods_balance"))
+    plan = plan_of(reports.detail_report(table, {check}))
+    assert scans(plan) == [["currency", "product", "status", "memo"]]
+    assert re.findall(r"partial_(\w+)", plan) == [measure] * 4
+
+
+def test_values_are_counted_by_digest_and_not_as_hex(spark, data_dir, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(values, "checkpoint", lambda rows: plans.append(plan_of(rows)) or rows)
+    values.most_frequent_value(core.read(spark, data_dir, "ods_filing").select("body"))
+    assert re.search(r"hashpartitioning\(column_name#\d+, head#\d+, digest|_groupingexpr", plans[0])
+    assert "sha2" in plans[0] and not re.search(r"\bhex\(", plans[0])
+
+
+def test_whole_rows_are_grouped_only_for_keys_that_may_repeat(spark, data_dir, plan_of):
+    balances, key = core.read(spark, data_dir, "ods_balance"), core.HISTORY_KEYS["ods_balance"]
+    plan = plan_of(keys.duplicate_keys(balances, key))
+    assert scans(plan) == [balances.columns, list(key)]
+    assert plan.index("LeftSemi") > re.search("Exchange hashpartitioning.*memo", plan).start()
+
+
+@pytest.mark.parametrize("name", ["version_intervals", "state_at_month_ends"])
+def test_timelines_skip_the_columns_that_cannot_matter(job_plan, monkeypatch, name):
+    monkeypatch.setattr(timeline, "materialize", lambda rows: rows)
+    read = {column for scan in scans(job_plan(name)) for column in scan}
+    assert "amount" in read and read.isdisjoint({"memo", "value_date", "tech_job_id"})

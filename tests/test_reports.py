@@ -140,9 +140,7 @@ def test_awkward_names_and_nested_types(spark):
     history = Table("ODS_X", "t", rows, ("a.b", "loaded.at"), tech=tech)
     assert sorted(by(detail_report(history, ALL_CHECKS), "column_name")) == sorted(rows.columns)
 
-    orderable = rows.drop("value_text")
-    staging = Table("STG_X", "t", orderable, ("a.b",), tech=tech)
-    pair = TablePair(replace(history, rows=orderable), staging)
+    pair = TablePair(history, Table("STG_X", "t", rows, ("a.b",), tech=tech))
     report = general_report(pair, ALL_CHECKS).first()
     assert (report.bk_counts, report.max_ts_ods, report.increment_ok) == (4, date(2024, 3, 1), True)
 
@@ -159,3 +157,25 @@ def test_report_changes_include_columns_that_came_or_went(spark):
     assert bag(changes.select("column_name", "earlier_value", "later_value")) == bag(
         [("a", 1, 3), ("b", 0, None), ("c", None, 0)]
     )
+
+
+def test_the_commonest_of_long_values_that_begin_alike(spark):
+    head = "é" * 32
+    columns = {
+        "by_count": [head + "b", head + "b", head + "a", "short"],
+        "by_bytes": [head + "c", head + "a", head + "b", "я"],
+        "by_length": [head + "a", head, head + "b", "я"],
+        "cut_letter": ["x" + head] * 4,
+    }
+    rows = [(*row, row[1].encode()) for row in zip(*columns.values())]
+    table = table_of(spark, "".join(f"{name} string, " for name in columns) + "raw binary", rows)
+    found = detail_report(table, {Check.TOP_VALUE}).select("column_name", "top_value", "top_count")
+    assert bag(found) == bag(
+        [
+            ("by_count", head + "b", 2),
+            ("by_bytes", head + "a", 1),
+            ("by_length", head, 1),
+            ("cut_letter", "x" + head, 4),
+            ("raw", "C3A9" * 32 + "61", 1),
+        ]
+    )
