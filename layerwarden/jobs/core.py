@@ -20,7 +20,7 @@ from layerwarden.operators.frames import labelled, stack, union_all
 from layerwarden.operators.validation import ExtractLayout
 from layerwarden.operators.versions import latest_version
 from layerwarden.session import run_each, scratch_path
-from layerwarden.sources.stored import StoredTable
+from layerwarden.sources.stored import ParquetOrigin, StoredTable
 from layerwarden.sources.warehouse import ParquetWarehouse
 
 HISTORY_SCHEMA = "ODS_CORE"
@@ -125,7 +125,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def output_table(
-    spark: SparkSession, output_dir: str | None, name: str, origin: DataFrame | None = None
+    spark: SparkSession, output_dir: str | None, name: str, origin: ParquetOrigin | None = None
 ) -> StoredTable:
     """A job's only output table, optionally starting as a copy of ``origin``."""
     return StoredTable(spark, f"{output_folder(spark, output_dir)}/{name}", origin)

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from layerwarden.jobs import core
 from layerwarden.model import TECH, Table
 from layerwarden.operators.frames import labelled, union_all
-from layerwarden.operators.increments import rows_before_batch, state_before_batch
+from layerwarden.operators.increments import state_before_batch
 from layerwarden.operators.versions import placeable_rows, unplaceable_rows
 from layerwarden.plans import intake, loads, maintenance
 from layerwarden.session import run_each
-from layerwarden.sources.stored import StoredTable
+from layerwarden.sources.stored import ParquetOrigin, StoredTable
 
 
-def _copy_of(spark: SparkSession, data_dir: str, output_dir: str | None, table: str) -> StoredTable:
-    return core.output_table(spark, output_dir, table, core.read(spark, data_dir, table))
+def _copy_of(
+    spark: SparkSession, data_dir: str, output_dir: str | None, table: str, where: str = "true"
+) -> StoredTable:
+    origin = ParquetOrigin.of(spark, core.path_of(data_dir, table), where)
+    return core.output_table(spark, output_dir, table, origin)
 
 
 def history_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,9 +33,10 @@ def snapshot_load_with_tombstones(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Redo the last holder load on the history before it, and return the changes written."""
-    stored, snapshot = core.read_pair(spark, data_dir, "holder")
-    earlier = rows_before_batch(stored, snapshot)
-    history = core.output_table(spark, output_dir, "ods_holder", origin=earlier)
+    snapshot = core.read(spark, data_dir, "stg_holder")
+    (start,) = snapshot.agg(F.min(TECH.stamp).cast("string")).first()
+    earlier = f"{TECH.stamp} < '{start}'" if start else "false"
+    history = _copy_of(spark, data_dir, output_dir, "ods_holder", earlier)
     return loads.load_snapshot(history, snapshot, core.HOLDER_KEY).drop(TECH.job)
 
 

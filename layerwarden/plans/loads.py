@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerwarden.functions.columns import col
-from layerwarden.functions.hashing import key_hash
+from layerwarden.functions.hashing import row_hash
 from layerwarden.model import TECH, TechnicalColumns
 from layerwarden.operators import changes, increments
+from layerwarden.operators.frames import union_all
 from layerwarden.operators.versions import placeable_rows, unplaceable_rows
 from layerwarden.session import materialize, temporary_steps
 from layerwarden.sources.stored import StoredTable
 
 ROLLBACK = "rollback"
+_BACKLOG = "backlog"
 
 
 class VerificationError(RuntimeError):
@@ -30,7 +32,7 @@ class VerificationError(RuntimeError):
 
 def fingerprint(rows: DataFrame) -> str:
     """A label for a batch's content that does not depend on the order of its rows."""
-    hash_total = F.sum(key_hash(rows.columns).cast("decimal(20,0)"))
+    hash_total = F.sum(row_hash(rows).cast("decimal(20,0)"))
     count, total = rows.agg(F.count("*"), hash_total).first()
     return f"rows-{count}-{int(total or 0) % 2**64:016x}"
 
@@ -91,6 +93,20 @@ def load_snapshot(
     return history.written_by(label, "changes")
 
 
+def _standing_changes(history: StoredTable, tech: TechnicalColumns) -> DataFrame:
+    """The changes that replays have written and that no rollback has taken out since."""
+    undone_jobs, standing = [], []
+    for write in reversed(history.writes()):
+        kind, _, rest = write.label.partition("-")
+        if kind == ROLLBACK:
+            undone_jobs.append(rest.rpartition("-")[0])
+        elif kind == _BACKLOG:
+            written = history.written_by(write.label, "changes")
+            undone = col(tech.job).cast("string").isin(undone_jobs).eqNullSafe(True)
+            standing.append(written.where(~undone) if undone_jobs else written)
+    return union_all(standing)
+
+
 def replay_backlog(
     history: StoredTable,
     staging: DataFrame,
@@ -101,18 +117,24 @@ def replay_backlog(
     """Apply waiting snapshots, up to the stamp ``through``, and return all replayed changes.
 
     A later call carries on after the last change that was applied, even if more snapshots have
-    been staged since. Rows without key or stamp go to the side table ``quarantine``.
+    been staged since, and applies those again that were rolled back. Rows without key or stamp go
+    to the side table ``quarantine``.
     """
-    backlog, stamp = f"backlog-{fingerprint(staging)}", col(tech.stamp)
-    label = f"{backlog}-{through:%Y%m%dT%H%M%S.%f}" if through else f"{backlog}-all"
-    earlier = [write.label for write in history.writes() if write.label.startswith("backlog-")]
+    backlog, stamp = f"{_BACKLOG}-{fingerprint(staging)}", col(tech.stamp)
+    labels = [write.label for write in history.writes()]
+    attempt = 1 + sum(other.startswith(f"{ROLLBACK}-") for other in labels)
+    scope = f"{through:%Y%m%dT%H%M%S.%f}" if through else "all"
+    label = f"{backlog}-{scope}-attempt-{attempt}"
+    earlier = [other for other in labels if other.startswith(f"{_BACKLOG}-")]
 
     is_due = F.lit(True)
     if through:
         is_due &= stamp <= F.lit(through.isoformat()).cast(staging.schema[tech.stamp].dataType)
     if earlier:
-        applied = history.side_table("changes", earlier).agg(F.max(stamp)).scalar()
-        is_due &= F.coalesce(stamp > applied, F.lit(True))
+        applied = _standing_changes(history, tech).agg(F.collect_set(stamp)).scalar()
+        written = history.side_table("changes", earlier).agg(F.collect_set(stamp)).scalar()
+        is_undone = F.array_contains(written, stamp) & ~F.array_contains(applied, stamp)
+        is_due &= is_undone | F.coalesce(stamp > F.array_max(applied), F.lit(True))
     unusable = unplaceable_rows(staging, key, tech)
     if any(other.startswith(backlog) for other in earlier):
         unusable = unusable.limit(0)
@@ -121,7 +143,7 @@ def replay_backlog(
         with temporary_steps(history.spark):
             due = changes.backlog_changes(history.read(), staging, key, tech).where(is_due)
             history.append(due.drop("change_type"), label, changes=due, quarantine=unusable)
-    return history.side_table("changes", [*earlier, label])
+    return _standing_changes(history, tech)
 
 
 def upsert_batch(

@@ -6,7 +6,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +20,11 @@ def require_plain_name(name: str) -> str:
     return name
 
 
+def without_wildcards(path: str) -> str:
+    """A glob that matches exactly this path."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
+
+
 def folder_name_of(schema: str, table: str) -> str:
     """A readable folder name for any table, made unique by a digest."""
     digest = hashlib.sha256(repr((schema, table)).encode()).hexdigest()[:12]
@@ -41,6 +46,9 @@ class Folder:
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def absolute_path(self) -> str:
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self.child(name)))
 
@@ -54,6 +62,15 @@ class Folder:
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, which must not exist yet."""
+        with closing(self._files.create(self._hadoop_path(self.child(name)), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._hadoop_path(self.child(name)))) as stream:
+            return stream.readAllBytes().decode()
+
     def change_suffixes(self, old: str, new: str) -> None:
         """Give the files of a draft the suffix of their format, which Spark's writers cannot."""
         for name in self.names(f"*{old}"):

@@ -9,16 +9,22 @@ retires them. A table must have one writer at a time.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from layerwarden.operators.prefilter import possible_matches
 from layerwarden.operators.versions import greatest_rows
 from layerwarden.session import run_each
-from layerwarden.sources.folders import Folder
+from layerwarden.sources.folders import Folder, without_wildcards
+
+_ORIGIN_ROWS, _ORIGIN_FILES = "origin", "origin.json"
 
 # Looks at the rows as they were written, and raises to keep them from being published.
 Verifier = Callable[[DataFrame], None]
@@ -30,11 +36,39 @@ class Write(NamedTuple):
     label: str
 
 
+class ParquetOrigin(NamedTuple):
+    """The rows of a fixed list of Parquet files that meet a SQL condition."""
+
+    path: str
+    files: list[str]
+    schema: dict
+    condition: str
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str, condition: str = "true") -> ParquetOrigin:
+        """A table as it is now. Files that are added to it later do not count."""
+        rows = spark.read.parquet(path)
+        files = sorted(map(unquote, rows.inputFiles()))
+        return cls(Folder(spark, path).absolute_path(), files, rows.schema.jsonValue(), condition)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        reader = spark.read.schema(StructType.fromJson(self.schema))
+        if any("=" in file for file in self.files):
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*map(without_wildcards, self.files)).where(self.condition)
+
+
 class StoredTable:
-    """A table under ``path``. With an ``origin``, it starts as a copy of those rows, which stay
-    where they are and are never changed: appending a batch costs the batch, not the table."""
+    """A table under ``path``. With an ``origin``, a new table starts with those rows.
 
-    def __init__(self, spark: SparkSession, path: str, origin: DataFrame | None = None):
+    The origin is stored with the first write, and from then on the path alone opens the whole
+    table. A DataFrame is copied. Of a ``ParquetOrigin`` only the description is kept, so appending
+    a batch costs the batch and not the table; its files must then stay where they are.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, origin: DataFrame | ParquetOrigin | None = None
+    ):
         self.spark = spark
         self._folder = Folder(spark, path)
         self._origin = origin
@@ -52,15 +86,19 @@ class StoredTable:
     def exists(self) -> bool:
         return self._origin is not None or bool(self.writes())
 
-    def has(self, label: str) -> bool:
-        return any(write.label == label for write in self.writes())
+    def has(self, label: str, part: str = "rows") -> bool:
+        """Whether a write has this label, and the side table ``part`` if that is given."""
+        folders = (write.folder for write in self.writes() if write.label == label)
+        return any(self._folder.holds(f"{folder}/{part}") for folder in folders)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change what the result returns."""
         writes = self.current_writes()
-        if self._origin is None or (writes and writes[0].mode == "replace"):
+        origin = self._stored_origin(writes[0]) if writes else self._origin
+        if origin is None:
             return self._read(writes, "rows")
-        return self._origin.unionByName(self._read(writes, "rows")) if writes else self._origin
+        earlier = origin.read(self.spark) if isinstance(origin, ParquetOrigin) else origin
+        return earlier.unionByName(self._read(writes, "rows")) if writes else earlier
 
     def written_by(self, label: str, part: str = "rows") -> DataFrame:
         """The rows, or a side table, of one write."""
@@ -82,6 +120,10 @@ class StoredTable:
             rows = rows.to(schema.toNullable())
         self._write("append", label, verify, {"rows": rows, **side_tables})
 
+    def record(self, rows: DataFrame, label: str, **side_tables: DataFrame) -> None:
+        """Append rows that are known to have the table's columns, without opening the table."""
+        self._write("append", label, None, {"rows": rows, **side_tables})
+
     def replace(
         self,
         rows: DataFrame,
@@ -97,6 +139,12 @@ class StoredTable:
         self._write("replace", label, verify, {"rows": rows, **side_tables})
         return label
 
+    def _stored_origin(self, first: Write) -> DataFrame | ParquetOrigin | None:
+        if self._folder.holds(description := f"{first.folder}/{_ORIGIN_FILES}"):
+            return ParquetOrigin(**json.loads(self._folder.read_text(description)))
+        copied = self._folder.holds(f"{first.folder}/{_ORIGIN_ROWS}")
+        return self._read([first], _ORIGIN_ROWS) if copied else None
+
     def _read(self, writes: Sequence[Write], part: str) -> DataFrame:
         if not writes:
             raise FileNotFoundError(f"no {part!r} have been written to {self._folder.path}")
@@ -109,7 +157,12 @@ class StoredTable:
         if any(write.label == label for write in writes):
             return
         number = int(writes[-1].folder.split("-")[0]) + 1 if writes else 1
+        origin = self._origin if mode == "append" and not writes else None
         with self._folder.publishing(f"{number:08d}-{mode}-{label}") as draft:
+            if isinstance(origin, ParquetOrigin):
+                Folder(self.spark, draft).write_text(_ORIGIN_FILES, json.dumps(origin._asdict()))
+            elif origin is not None:
+                parts = {**parts, _ORIGIN_ROWS: origin}
             run_each(self.spark, lambda name: parts[name].write.parquet(f"{draft}/{name}"), parts)
             if verify:
                 verify(self.spark.read.schema(parts["rows"].schema).parquet(f"{draft}/rows"))
@@ -127,6 +180,9 @@ class UpsertTable:
         self._key = list(key)
         self._compact_after = compact_after
 
+    def exists(self) -> bool:
+        return self._log.exists()
+
     def has(self, batch_no: int) -> bool:
         return self._log.has(f"batch-{batch_no}")
 
@@ -141,11 +197,14 @@ class UpsertTable:
         if len(self._log.current_writes()) >= self._compact_after:
             self._log.replace(self._surviving(), f"through-{batch_no}")
 
-    def read(self) -> DataFrame:
-        return self._surviving().drop("_batch", "_deleted")
+    def read(self, like: DataFrame | None = None) -> DataFrame:
+        """The whole table, or without shuffling the rest the ``possible_matches`` of ``like``."""
+        return self._surviving(like).drop("_batch", "_deleted")
 
-    def _surviving(self) -> DataFrame:
+    def _surviving(self, like: DataFrame | None = None) -> DataFrame:
         rows = self._log.read()
+        if like is not None:
+            rows = possible_matches(rows, like, self._key)
         if len(self._log.writes()) > 1:
             rows = greatest_rows(rows, self._key, ["_batch"])
         return rows.where(~F.col("_deleted"))
