@@ -10,19 +10,28 @@ from pyspark.sql import functions as F
 
 from layerwarden.functions.columns import any_null, col, cols, first_that_applies
 from layerwarden.model import TECH, TechnicalColumns
-from layerwarden.operators.frames import stack
+from layerwarden.operators.frames import stack, union_all
 from layerwarden.operators.prefilter import possible_matches
 from layerwarden.operators.sequences import with_neighbours
 from layerwarden.operators.skew import lookup
 from layerwarden.operators.timeline import changed
 from layerwarden.operators.versions import (
+    greatest_rows,
     is_tombstone,
     latest_version,
     placeable_rows,
     unplaceable_rows,
 )
-from layerwarden.sources.stored import StoredTable, UpsertTable
-from layerwarden.streaming.runner import StreamJob, StreamOutput, for_each_batch, keep_up_to_date
+from layerwarden.session import materialize
+from layerwarden.sources.stored import UpsertTable
+from layerwarden.streaming.runner import (
+    StreamJob,
+    StreamOutput,
+    for_each_batch,
+    keep_up_to_date,
+    no_rows_of,
+)
+from layerwarden.streaming.time_log import TimeLog, clock_for
 
 
 def maintain_current_state(
@@ -42,18 +51,6 @@ def maintain_current_state(
     )
 
 
-def _all_about_new_keys(log: StoredTable, label: str, key: Sequence[str]) -> DataFrame:
-    """Everything that a log holds for the keys in one of its writes, and for a few others.
-
-    The jobs below must be able to revise any earlier answer, so they need each key's whole past.
-    That can be too much for one state entry, and is kept in a table instead. Judging a key again
-    although nothing happened to it gives the same answer.
-    """
-    if len(log.writes()) == 1:
-        return log.read()
-    return possible_matches(log.read(), log.written_by(label), key)
-
-
 def append_changed_versions(
     staged: DataFrame,
     history: DataFrame,
@@ -66,35 +63,60 @@ def append_changed_versions(
     A key's first staged version is compared with its latest in the static ``history``. A late
     version can make the one after it a change, or a repeat, so that one is judged again. Rows
     without key or stamp go to the side table ``quarantine`` of the table ``versions``.
+
+    Each key's newest version is kept in one table, and every other is filed under the time at which
+    it was superseded. A batch needs the versions that held at its earliest stamp or later, so its
+    work depends on how late its rows are and not on how long the stream has run.
     """
-    spark = staged.sparkSession
-    log = StoredTable(spark, output.folder("versions"))
+    spark, stamp, columns = staged.sparkSession, col(tech.stamp), cols(staged.columns)
+    seconds = clock_for(staged.schema[tech.stamp].dataType)
+    superseded = TimeLog(spark, output.folder("versions"))
+    newest = UpsertTable(spark, output.folder("newest"), key)
     result = UpsertTable(spark, output.folder("result"), [*key, tech.stamp])
 
     # Without its stamp, the history version sorts before every staged one.
     opening = latest_version(placeable_rows(history, key, tech), key, tech).withColumn(
         tech.stamp, F.lit(None).cast(staged.schema[tech.stamp].dataType)
     )
-    log.append(opening.select(*cols(staged.columns), F.lit(-1).alias("_arrival")), "history")
+    newest.upsert(opening.select(*columns), batch_no=-1)
 
-    values = tech.business_columns(staged, key)
+    values, is_new = tech.business_columns(staged, key), F.col("_new")
     change = first_that_applies({"insert": F.col("_previous").isNull(), "update": changed(values)})
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        label = f"batch-{batch_no}"
-        log.append(
-            placeable_rows(batch, key, tech).withColumn("_arrival", F.lit(batch_no)),
-            label,
-            quarantine=unplaceable_rows(batch, key, tech),
-        )
-        judged = (
-            with_neighbours(_all_about_new_keys(log, label, key), key, [tech.stamp])
-            .where((F.col("_arrival") == batch_no) | (F.col("_previous._arrival") == batch_no))
-            .select(change.alias("change_type"), *cols(staged.columns))
+        # This table is written last, and until then a repeated batch finds what it found before.
+        if newest.has(batch_no):
+            return
+        arrived = materialize(placeable_rows(batch, key, tech))
+        (first,) = arrived.agg(F.min(seconds(stamp))).first()
+        logged = (possible_matches(r, arrived, key) for r in superseded.since(first, batch_no))
+        known = union_all([newest.read(like=arrived), *logged]).select(*columns)
+        rows = known.withColumn("_new", F.lit(False)).union(arrived.withColumn("_new", F.lit(True)))
+        successor = F.col("_next")
+        touched = materialize(
+            with_neighbours(rows, key, [tech.stamp])
+            .select(
+                change.alias("change_type"),
+                *columns,
+                (is_new | F.col("_previous._new")).alias("_judged"),
+                F.when(is_new | successor["_new"], seconds(successor[tech.stamp])).alias("_filed"),
+                (is_new & successor.isNull()).alias("_newest"),
+            )
+            .where("_judged OR _filed IS NOT NULL")
         )
+        judged = touched.where("_judged").select("change_type", *columns)
         result.upsert(judged, batch_no, delete_where=F.col("change_type").isNull())
+        superseded.append(
+            touched.where("_filed IS NOT NULL").select(*columns, "_filed"),
+            batch_no,
+            quarantine=unplaceable_rows(batch, key, tech),
+        )
+        newest.upsert(touched.where("_newest").select(*columns), batch_no)
 
-    return StreamJob([for_each_batch(staged, write, output)], result.read)
+    def initial() -> DataFrame:
+        return no_rows_of(staged).select(F.lit("").alias("change_type"), "*")
+
+    return StreamJob([for_each_batch(staged, write, output)], result, initial)
 
 
 def match_increments(
@@ -106,32 +128,55 @@ def match_increments(
     tech: TechnicalColumns = TECH,
 ) -> StreamJob:
     """Per staged key: its latest stamp ``staged_ts``, the history rows ``loaded`` from then until
-    ``within`` later, the first one's ``loaded_ts``, and the ``delay_seconds`` between the two."""
-    spark = staged.sparkSession
-    log = StoredTable(spark, output.folder("stamps"))
+    ``within`` later, the first one's ``loaded_ts``, and the ``delay_seconds`` between the two.
+
+    History stamps are filed by time. A key with a new staged stamp looks up those from that stamp
+    on, and any other adds the batch's rows to its stored figures, so old stamps are not read again.
+    """
+    spark, stamp, staged_ts = staged.sparkSession, col(tech.stamp), F.col("staged_ts")
+    seconds = clock_for(history.schema[tech.stamp].dataType)
+    log = TimeLog(spark, output.folder("stamps"))
     result = UpsertTable(spark, output.folder("result"), key)
-    stamp, staged_ts = col(tech.stamp), F.col("staged_ts")
     layers = {
         name: placeable_rows(rows, key, tech).select(*cols(key), stamp)
         for name, rows in (("staged", staged), ("history", history))
     }
-    is_staged = F.col("_layer") == "staged"
-    in_time = ~is_staged & stamp.between(staged_ts, staged_ts + F.lit(within))
 
-    def write(batch: DataFrame, batch_no: int) -> None:
-        label = f"batch-{batch_no}"
-        log.append(batch, label)
-        known = _all_about_new_keys(log, label, key)
-        latest = known.where(is_staged).groupBy(*cols(key)).agg(F.max(stamp).alias("staged_ts"))
-        matches = (
-            lookup(known, latest, key, "inner")
-            .groupBy(*cols(key), staged_ts)
-            .agg(
-                F.count_if(in_time).alias("loaded"),
-                F.min(F.when(in_time, stamp)).alias("loaded_ts"),
-            )
+    def waiting(stagings: DataFrame) -> DataFrame:
+        return stagings.groupBy(*cols(key)).agg(
+            F.max(stamp).alias("staged_ts"),
+            F.lit(0).cast("bigint").alias("loaded"),
+            F.lit(None).cast(history.schema[tech.stamp].dataType).alias("loaded_ts"),
+        )
+
+    def totals(figures: DataFrame) -> DataFrame:
+        return (
+            figures.groupBy(*cols(key), staged_ts)
+            .agg(F.sum("loaded").alias("loaded"), F.min("loaded_ts").alias("loaded_ts"))
             .withColumn("delay_seconds", (F.col("loaded_ts") - staged_ts).cast("bigint"))
         )
-        result.upsert(matches, batch_no)
 
-    return StreamJob([for_each_batch(stack(layers, "_layer"), write, output)], result.read)
+    def hits(loads: DataFrame, windows: DataFrame) -> DataFrame:
+        return (
+            lookup(possible_matches(loads, windows, key), windows, key, "inner")
+            .where(stamp.between(staged_ts, staged_ts + F.lit(within)))
+            .select(*cols(key), staged_ts, F.lit(1).alias("loaded"), stamp.alias("loaded_ts"))
+        )
+
+    def write(batch: DataFrame, batch_no: int) -> None:
+        if result.has(batch_no):
+            return
+        arrived = materialize(batch.withColumn("_filed", seconds(stamp)))
+        stagings, loads = (arrived.where(F.col("_layer") == n).drop("_layer") for n in layers)
+        log.append(loads, batch_no)
+        states = [waiting(stagings).withColumn("_stored", F.lit(False))]
+        if result.exists():
+            states.append(result.read(like=arrived).withColumn("_stored", F.lit(True)))
+        windows = materialize(greatest_rows(union_all(states), key, ["staged_ts", "_stored"]))
+        moved = windows.where(~F.col("_stored"))
+        (first,) = moved.agg(F.min(seconds(staged_ts))).first()
+        earlier = (hits(logged, moved) for logged in log.since(first, batch_no))
+        result.upsert(totals(union_all([windows, hits(loads, windows), *earlier])), batch_no)
+
+    query = for_each_batch(stack(layers, "_layer"), write, output)
+    return StreamJob([query], result, lambda: totals(waiting(no_rows_of(staged))))

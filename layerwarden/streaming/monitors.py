@@ -12,9 +12,10 @@ from layerwarden.functions.columns import any_null, col, cols, tally
 from layerwarden.functions.stamps import load_date
 from layerwarden.model import TECH, TechnicalColumns
 from layerwarden.operators.frames import stack
-from layerwarden.operators.profile import BASIC_MEASURES, TextLimits, profile_columns
+from layerwarden.operators.profile import BASIC_MEASURES, TextLimits, flag_columns, profile_columns
 from layerwarden.operators.validation import ExtractLayout, screen_lines
 from layerwarden.plans.statistics import RunningProfile
+from layerwarden.session import materialize
 from layerwarden.sources.stored import StoredTable
 from layerwarden.streaming.runner import (
     StreamJob,
@@ -22,6 +23,7 @@ from layerwarden.streaming.runner import (
     discard,
     for_each_batch,
     keep_up_to_date,
+    no_rows_of,
 )
 
 LINE_FAULTS = {
@@ -57,16 +59,17 @@ def monitor_columns(rows: DataFrame, text_limits: TextLimits, output: StreamOutp
     """The profile and flags of every column. Each micro-batch is folded into the stored ones."""
     profile = RunningProfile(rows.sparkSession, output.folder("result"), text_limits)
 
+    def measure(batch: DataFrame) -> DataFrame:
+        return profile_columns(batch, (*BASIC_MEASURES, "malformed_count"), text_limits)
+
     def write(batch: DataFrame, batch_no: int) -> None:
-        # A micro-batch cannot be read by column, so it is kept for the profile's several scans.
-        batch.persist()
-        try:
-            figures = profile_columns(batch, (*BASIC_MEASURES, "malformed_count"), text_limits)
-            profile.add(figures, f"batch-{batch_no}")
-        finally:
-            batch.unpersist()
+        # A micro-batch cannot be read by column, so it is landed for the profile's several scans.
+        profile.add(measure(materialize(batch)), f"batch-{batch_no}")
+
+    def initial() -> DataFrame:
+        return flag_columns(measure(no_rows_of(rows)), text_limits).limit(0)
 
-    return StreamJob([for_each_batch(rows, write, output)], profile.read)
+    return StreamJob([for_each_batch(rows, write, output)], profile, initial)
 
 
 def monitor_duplicate_keys(
@@ -103,7 +106,7 @@ def monitor_landed_files(
         ((data_lines > 0) & (good_lines * 100 >= data_lines * min_good_percent)).alias("accepted"),
     )
     bad_lines = screened.where(reason.isNotNull())
-    return keep_up_to_date(verdicts, ["file_name"], output, quarantine=bad_lines, small_state=True)
+    return keep_up_to_date(verdicts, ["file_name"], output, quarantine=bad_lines)
 
 
 def _join_into_sessions(slots: DataFrame, group: str, gap: timedelta) -> DataFrame:
@@ -158,4 +161,4 @@ def monitor_load_sessions(
             sessions.replace(_join_into_sessions(all_slots, group, gap), label)
 
     query = for_each_batch(slots, write, output, "complete", small_state=True)
-    return StreamJob([query], sessions.read)
+    return StreamJob([query], sessions, lambda: _join_into_sessions(no_rows_of(slots), group, gap))

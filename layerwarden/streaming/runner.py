@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from layerwarden.operators.frames import empty_table
 from layerwarden.session import temporary_steps, using_settings
 from layerwarden.sources.stored import UpsertTable
 
@@ -20,7 +22,7 @@ STATE_DEFAULTS = {
 }
 
 # Every partition opens and checkpoints a store of its own in every batch, which is wasted on
-# state that has an entry per day or per file.
+# state that has an entry per day or per time slot.
 SMALL_STATE_PARTITIONS = 16
 
 
@@ -39,12 +41,28 @@ class StreamOutput:
         return f"{self.path}/{name}"
 
 
+class Readable(Protocol):
+    def exists(self) -> bool: ...
+
+    def read(self) -> DataFrame: ...
+
+
+def no_rows_of(stream: DataFrame) -> DataFrame:
+    """An empty batch with the columns of a stream."""
+    return empty_table(stream.sparkSession, stream.schema)
+
+
 @dataclass(frozen=True)
 class StreamJob:
-    """Running queries, and a way to ``read`` what they have stored so far."""
+    """Running queries, the table that they keep, and what it holds before their first batch."""
 
     queries: Sequence[StreamingQuery]
-    read: Callable[[], DataFrame]
+    result: Readable
+    initial: Callable[[], DataFrame]
+
+    def read(self) -> DataFrame:
+        """What the queries have stored so far."""
+        return self.result.read() if self.result.exists() else self.initial()
 
     def finish(self) -> DataFrame:
         """Wait until the queries end and return the stored result."""
@@ -124,4 +142,4 @@ def keep_up_to_date(
     if quarantine is not None:
         writer = quarantine.writeStream.format("parquet").options(path=output.folder("quarantine"))
         queries.append(_start(writer, output, "quarantine_checkpoint"))
-    return StreamJob(queries, table.read)
+    return StreamJob(queries, table, lambda: no_rows_of(aggregate))

@@ -9,7 +9,11 @@ from layerwarden import StoredTable
 from layerwarden.jobs import all_jobs, core, streams
 from layerwarden.operators.versions import unplaceable_rows
 from layerwarden.sources.files import file_stream
-from layerwarden.streaming.loads import maintain_current_state
+from layerwarden.streaming.loads import (
+    append_changed_versions,
+    maintain_current_state,
+    match_increments,
+)
 from layerwarden.streaming.runner import STATE_DEFAULTS, StreamOutput
 from tests import awkward_warehouse, clients
 from tests.support import assert_same_rows, bag, by, march, run_sql
@@ -96,3 +100,53 @@ def test_a_running_job_ignores_late_versions_of_deleted_keys(spark, tmp_path):
             assert sorted(by(job.read(), "id")) == [2]
     finally:
         job.stop()
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_a_stream_without_files_gives_an_empty_result(spark, name, awkward_dir, tmp_path):
+    tables = awkward_warehouse.build(seed=1)
+    for table in STREAMED_TABLES[name]:
+        del tables[table]
+        (tmp_path / f"{table}.parquet").mkdir()
+    awkward_warehouse.write(tables, tmp_path)
+    result = all_jobs()[name](spark, str(tmp_path))
+    assert (result.columns, result.collect()) == (list(run_sql(awkward_dir, name)[0]), [])
+
+
+def spoil_old_writes(log, batches):
+    """Make it an error to read what those batches logged."""
+    files = [file for n in batches for file in log.glob(f"*-batch-{n}-*/rows/*.parquet")]
+    assert files
+    for file in files:
+        file.write_bytes(b"made-up damage")
+
+
+def test_a_late_version_is_placed_without_reading_the_log_before_it(spark, tmp_path):
+    def after(*visits):
+        rows = [(1, "Ann", city, "", march(day), 1) for day, city in visits]
+        clients.staging(spark, rows).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        staged = file_stream(spark, f"{tmp_path}/in", clients.STAGING)
+        output = StreamOutput(f"{tmp_path}/out")
+        job = append_changed_versions(staged, clients.staging(spark, []), ["id"], output)
+        return sorted(row.tech_load_ts.day for row in job.finish().collect())
+
+    after((1, "Oslo"), (2, "Rome"))
+    after((3, "Rome"), (4, "Bern"))
+    assert after((20, "Riga"), (21, "Riga")) == [1, 2, 4, 20]
+    spoil_old_writes(tmp_path / "out/versions", [0, 1])
+    assert after((10, "Bern"), (15, "Riga"), (22, "Oslo")) == [1, 2, 4, 15, 22]
+
+
+def test_a_staged_key_is_matched_without_reading_the_log_before_it(spark, tmp_path):
+    def after(**days):
+        for layer, layer_days in days.items():
+            rows = clients.staging(spark, [(1, "", "", "", march(day), 1) for day in layer_days])
+            rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/{layer}")
+        layers = (file_stream(spark, f"{tmp_path}/{layer}", clients.STAGING) for layer in days)
+        found = match_increments(*layers, ["id"], StreamOutput(f"{tmp_path}/out")).finish().first()
+        return found.staged_ts.day, found.loaded
+
+    assert after(staged=[1], history=[1, 2]) == (1, 1)
+    assert after(staged=[], history=[1, 9, 9]) == (1, 2)
+    spoil_old_writes(tmp_path / "out/stamps", [0])
+    assert after(staged=[9, 2], history=[9]) == (9, 3)
