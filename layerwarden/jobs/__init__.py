@@ -5,7 +5,7 @@ A job takes ``(spark, data_dir)`` and returns a DataFrame. One that stores somet
 changes anything in ``data_dir``.
 
 The ``.sql`` files beside the jobs state their results a second time, in DuckDB's dialect. Only
-the tests run them.
+the tests run them, and they are not installed with the package.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
@@ -33,13 +32,3 @@ def all_jobs() -> dict[str, Job]:
         for name, function in vars(importlib.import_module(area)).items()
         if inspect.isfunction(function) and function.__module__ == area and not name.startswith("_")
     }
-
-
-def all_sql() -> dict[str, str]:
-    """Every SQL statement by name. One that has a job's name gives exactly that job's result."""
-    return {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for area in _areas()
-        for file in files(area).iterdir()
-        if file.name.endswith(".sql")
-    }

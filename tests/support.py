@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from layerwarden.jobs import all_sql
+from layerwarden import jobs
 from layerwarden.operators.skew import HOT_KEY_ROWS_SETTING
 
 # Treat any key with more than three rows as hot, and really cut it into several slices.
@@ -61,6 +61,11 @@ def run_statement(data_dir, statement):
     return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def all_sql():
+    """The statements beside the jobs, by name. One with a job's name gives that job's result."""
+    return {file.stem: file.read_text("utf-8") for file in Path(jobs.__path__[0]).glob("*/*.sql")}
+
+
 def run_sql(data_dir, name):
     """The result of one of the library's SQL statements."""
     return run_statement(data_dir, all_sql()[name])

@@ -4,9 +4,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from layerwarden.jobs import all_jobs, all_sql
+from layerwarden.jobs import all_jobs
 from layerwarden.session import checkpoint
-from tests.support import HOT_KEYS_EVERYWHERE, ZONE_WITH_SUMMER_TIME, assert_same_rows, run_sql
+from tests.support import (
+    HOT_KEYS_EVERYWHERE,
+    ZONE_WITH_SUMMER_TIME,
+    all_sql,
+    assert_same_rows,
+    run_sql,
+)
 
 EXACT_JOBS = sorted(all_jobs().keys() & all_sql().keys())
 
