@@ -3,12 +3,15 @@
 from layerwarden.checks import ALL_CHECKS, DEFAULT_CHECKS, Check
 from layerwarden.model import Table, TablePair, TechnicalColumns
 from layerwarden.plans.audit import AuditReport, AuditSettings, audit_pairs, audit_warehouse
+from layerwarden.plans.follow_up import follow_up
+from layerwarden.plans.releases import compare_reports, compare_rows
 from layerwarden.plans.statistics import StatisticsStore
-from layerwarden.sources.database import ConnectionProfile, Database
+from layerwarden.plans.worklist import audit_worklist
+from layerwarden.sources.database import ConnectionProfile, Database, RangeSplit
 from layerwarden.sources.files import file_table
 from layerwarden.sources.reports import ReportStore
 from layerwarden.sources.spark_catalog import SparkCatalogWarehouse
-from layerwarden.sources.stored import StoredTable
+from layerwarden.sources.stored import ParquetOrigin, StoredTable
 from layerwarden.sources.warehouse import DatabaseWarehouse, ParquetWarehouse
 
 __all__ = [
@@ -20,7 +23,9 @@ __all__ = [
     "ConnectionProfile",
     "Database",
     "DatabaseWarehouse",
+    "ParquetOrigin",
     "ParquetWarehouse",
+    "RangeSplit",
     "ReportStore",
     "SparkCatalogWarehouse",
     "StatisticsStore",
@@ -30,5 +35,9 @@ __all__ = [
     "TechnicalColumns",
     "audit_pairs",
     "audit_warehouse",
+    "audit_worklist",
+    "compare_reports",
+    "compare_rows",
     "file_table",
+    "follow_up",
 ]

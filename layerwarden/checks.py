@@ -27,6 +27,9 @@ class Check(IntEnum):
 ALL_CHECKS = frozenset(Check)
 # The three left out read every byte of text, or shuffle whole rows or every distinct value.
 DEFAULT_CHECKS = ALL_CHECKS - {Check.ENCODING, Check.INCREMENT, Check.TOP_VALUE}
+STAGING_CHECKS = frozenset(
+    {Check.INCREMENT, Check.STAGING_ROWS, Check.STAGING_DUPLICATE_KEYS, Check.STAGING_LATEST_LOAD}
+)
 
 
 class ReportColumn(NamedTuple):
@@ -73,6 +76,15 @@ DETAIL_COLUMNS = (
     ReportColumn("length_label", "string", Check.LENGTH_USE),
 )
 
+# A follow-up: one row per check, finding and offending key.
+FINDING_COLUMNS = (
+    *GENERAL_COLUMNS[:2],
+    ReportColumn("check_no", "int"),
+    ReportColumn("finding", "string"),
+    ReportColumn("key_text", "string"),
+    ReportColumn("row_count", "bigint"),
+)
+
 
 def parse_checks(numbers: Iterable[int]) -> frozenset[Check]:
     """Turn check numbers, in any order and with any repeats, into a set of checks."""

@@ -1,20 +1,24 @@
-"""The command line: ``audit`` a warehouse, ``run`` a ready-made job, or list the ``jobs``."""
+"""Audit a warehouse, follow up or compare its reports, or run a ready-made job."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from layerwarden.checks import DEFAULT_CHECKS, Check
+from layerwarden.checks import ALL_CHECKS, DEFAULT_CHECKS, Check
 from layerwarden.jobs import all_jobs, core
 from layerwarden.operators.keys import DEFAULT_BUCKETS
 from layerwarden.plans.audit import AuditSettings, audit_warehouse
+from layerwarden.plans.follow_up import FOLLOW_UP_CHECKS, follow_up
+from layerwarden.plans.releases import compare_reports
 from layerwarden.plans.statistics import StatisticsStore
+from layerwarden.plans.worklist import audit_worklist, named_tables
 from layerwarden.session import TABLES_AT_ONCE, build_session, temporary_steps
 from layerwarden.sources.database import Database, load_profiles
 from layerwarden.sources.reports import ReportStore
@@ -24,51 +28,82 @@ from layerwarden.sources.warehouse import DatabaseWarehouse, ParquetWarehouse, W
 SHOWN_ROWS = 50
 
 
-def _schema_prefix(text: str) -> tuple[str, str]:
-    schema, separator, prefix = text.partition("=")
+def _assignment(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
     if not separator:
-        raise argparse.ArgumentTypeError("expected SCHEMA=PREFIX")
-    return schema, prefix
+        raise argparse.ArgumentTypeError("expected a name, '=' and a value")
+    return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="layerwarden", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    audit = commands.add_parser("audit", help="audit table pairs and store the reports")
-    source = audit.add_mutually_exclusive_group(required=True)
+def _add_run_options(
+    command: argparse.ArgumentParser, checks: Collection[Check], default: Collection[Check]
+) -> None:
+    """The options that choose a warehouse, its tables and the checks."""
+    source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--data-dir", help="a folder of Parquet tables with their catalog")
     source.add_argument("--profiles", help="a JSON file with a JDBC profile per environment")
     source.add_argument("--spark-catalog", action="store_true", help="Spark's own catalog")
-    audit.add_argument(
+    command.add_argument(
         "--file-prefixes",
         nargs="+",
-        type=_schema_prefix,
+        type=_assignment,
         default=list(core.FILE_PREFIXES.items()),
         metavar="SCHEMA=PREFIX",
         help="where each schema lies under --data-dir (default: ODS_CORE=ods_ STG_CORE=stg_)",
     )
-    audit.add_argument("--output-dir", required=True, help="gets reports/ and statistics/")
-    audit.add_argument("--environment", default="DEV", help="names the report and the profile")
-    audit.add_argument("--schemas", default="%", help="a SQL pattern for history schemas")
-    audit.add_argument("--tables", default="%", help="a SQL pattern for table names")
-    audit.add_argument(
+    command.add_argument(
+        "--split-by",
+        nargs="+",
+        type=_assignment,
+        default=[],
+        metavar="SCHEMA.TABLE=COLUMN,...",
+        help="the integer columns by which a database table's read is divided",
+    )
+    command.add_argument("--output-dir", required=True, help="where the results are kept")
+    command.add_argument("--environment", default="DEV", help="names the report and the profile")
+    command.add_argument("--schemas", nargs="+", default="%", help="SQL patterns for schemas")
+    command.add_argument("--tables", nargs="+", default="%", help="SQL patterns for table names")
+    command.add_argument(
         "--checks",
         nargs="+",
         type=int,
-        choices=[check.value for check in Check],
-        default=sorted(DEFAULT_CHECKS),
+        choices=sorted(map(int, checks)),
+        default=sorted(default),
         metavar="N",
-        help="; ".join(f"{check.value} {check.name.lower().replace('_', ' ')}" for check in Check),
+        help="; ".join(f"{c.value} {c.name.lower().replace('_', ' ')}" for c in sorted(checks)),
     )
-    audit.add_argument("--nodes", type=int, default=DEFAULT_BUCKETS, help="buckets for check 9")
-    audit.add_argument(
+    command.add_argument(
         "--started", type=datetime.fromisoformat, help="the start minute of a run to resume"
     )
-    audit.add_argument("--tables-at-once", type=int, default=TABLES_AT_ONCE)
+    command.add_argument("--tables-at-once", type=int, default=TABLES_AT_ONCE)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(
+        prog="layerwarden", description=__doc__, fromfile_prefix_chars="@"
+    )
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    audit = commands.add_parser("audit", help="audit table pairs and store the reports")
+    _add_run_options(audit, ALL_CHECKS, DEFAULT_CHECKS)
+    audit.add_argument(
+        "--list",
+        nargs="+",
+        metavar="SCHEMA.TABLE",
+        help="exact names instead of patterns, in export order; @FILE has one on each line",
+    )
+    audit.add_argument("--nodes", type=int, default=DEFAULT_BUCKETS, help="buckets for check 9")
     audit.add_argument("--no-statistics", action="store_true", help="do not refresh statistics")
     audit.add_argument("--csv", help="a new folder for a CSV copy of the report")
 
+    trace = commands.add_parser("follow-up", help="store the keys and rows that fail checks")
+    _add_run_options(trace, FOLLOW_UP_CHECKS, FOLLOW_UP_CHECKS)
+    trace.set_defaults(nodes=DEFAULT_BUCKETS)
+
+    compare = commands.add_parser("compare", help="show the figures in which two reports differ")
+    compare.add_argument("reports", nargs=2, metavar="REPORT")
+    compare.add_argument("--output-dir", required=True, help="as given to both audits")
+
     run = commands.add_parser("run", help="run a ready-made job on the CORE warehouse")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
     run.add_argument("--data-dir", required=True)
@@ -81,14 +116,15 @@ def _parser() -> argparse.ArgumentParser:
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     if options.profiles:
-        profiles = load_profiles(options.profiles)
-        return DatabaseWarehouse(Database(spark, profiles, options.environment))
+        database = Database(spark, load_profiles(options.profiles), options.environment)
+        splits = {table: columns.split(",") for table, columns in options.split_by}
+        return DatabaseWarehouse(database, splits=splits)
     if options.spark_catalog:
         return SparkCatalogWarehouse(spark)
     return ParquetWarehouse(spark, options.data_dir, dict(options.file_prefixes))
 
 
-def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+def _settings(options: argparse.Namespace) -> AuditSettings:
     settings = AuditSettings(
         environment=options.environment,
         checks=options.checks,
@@ -97,26 +133,66 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
         started=options.started or datetime.now(),
         buckets=options.nodes,
         tables_at_once=options.tables_at_once,
+        raise_failures=False,
     )
     print(f"Report {settings.report_name}")
+    return settings
+
+
+def _show(rows: DataFrame) -> None:
+    rows.orderBy(*rows.columns).show(SHOWN_ROWS, truncate=False)
+
+
+def _account_for_the_rest(not_audited: DataFrame) -> None:
+    """Show the pairs that have no result, and fail if that is because of an error."""
+    if not not_audited.isEmpty():
+        _show(not_audited)
+    if failed := not_audited.where("outcome = 'unreadable'").count():
+        raise SystemExit(f"{failed} of the tables could not be read; resume with --started")
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse, settings = _warehouse(spark, options), _settings(options)
     store = ReportStore(spark, f"{options.output_dir}/reports")
     statistics = StatisticsStore(spark, f"{options.output_dir}/statistics")
-    report = audit_warehouse(
-        _warehouse(spark, options), store, settings, None if options.no_statistics else statistics
-    )
-    report.overview.orderBy("qualified_name").show(SHOWN_ROWS, truncate=False)
+    statistics = None if options.no_statistics else statistics
+    if options.list:
+        lists = [named_tables(spark, options.list)]
+        listed = audit_worklist(warehouse, lists, store, settings, statistics)
+        _show(listed.entries.select("entry_no", "table_schema", "table_name", "outcome"))
+        report, export = listed.audit, listed.export_csv
+    else:
+        report = audit_warehouse(warehouse, store, settings, statistics)
+        export = partial(store.export_csv, settings.report_name)
+    _show(report.overview)
     if options.csv:
-        store.export_csv(settings.report_name, options.csv)
+        export(options.csv)
+    _account_for_the_rest(report.not_audited)
+
+
+def _follow_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    pairs = _warehouse(spark, options).listed_pairs(options.schemas, options.tables)
+    store = ReportStore(spark, f"{options.output_dir}/follow_ups")
+    found = follow_up(pairs, store, _settings(options))
+    _show(found.findings)
+    _account_for_the_rest(store.not_audited(found.name))
+
+
+def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = ReportStore(spark, f"{options.output_dir}/reports")
+    _show(compare_reports(store, *options.reports).where("outcome != 'same'"))
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     output = {"output_dir": options.output_dir} if options.output_dir else {}
-    with temporary_steps(spark):
-        result = all_jobs()[options.job](spark, options.data_dir, **output)
-        if options.save:
-            result.write.parquet(options.save)
-        else:
-            result.show(SHOWN_ROWS, truncate=False)
+    result = all_jobs()[options.job](spark, options.data_dir, **output)
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show(SHOWN_ROWS, truncate=False)
+
+
+_COMMANDS = {"audit": _audit, "follow-up": _follow_up, "compare": _compare, "run": _run}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -127,10 +203,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "jobs":
         for name, job in sorted(all_jobs().items()):
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
-    elif options.command == "audit":
-        _audit(build_session(), options)
-    else:
-        stores = "output_dir" in inspect.signature(all_jobs()[options.job]).parameters
-        if options.output_dir and not stores:
+        return
+    if options.command == "run" and options.output_dir:
+        if "output_dir" not in inspect.signature(all_jobs()[options.job]).parameters:
             parser.error(f"{options.job} stores no tables; use --save to keep its result")
-        _run(build_session(), options)
+    spark = build_session()
+    with temporary_steps(spark):
+        _COMMANDS[options.command](spark, options)

@@ -9,20 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerwarden.checks import ALL_CHECKS, DEFAULT_CHECKS, Check
+from layerwarden.functions.text import ascii_lower
 from layerwarden.jobs import core
-from layerwarden.model import TECH, Table, TablePair
+from layerwarden.model import HISTORY_PREFIX, TECH, Table, TablePair
 from layerwarden.operators import reports
 from layerwarden.operators.catalog import TABLE_ID
 from layerwarden.operators.frames import union_all
 from layerwarden.operators.profile import text_columns_of
 from layerwarden.plans.audit import AuditReport, AuditSettings, audit_pairs, audit_warehouse
+from layerwarden.plans.follow_up import FOLLOW_UP_CHECKS, follow_up
 from layerwarden.plans.statistics import StatisticsStore
+from layerwarden.plans.worklist import audit_worklist, named_tables
 from layerwarden.session import run_each
 from layerwarden.sources.files import file_table
 from layerwarden.sources.reports import ReportStore
 
 COLUMN_CHECKS = reports.PROFILE_CHECKS | {Check.TOP_VALUE}
 
+# The start of the list that ``audit_worklist_export`` audits, as someone might hand it in.
+WORKLIST = tuple(f"ODS_CORE.{name}" for name in ("offer", "filing", "absent", "holder", "offer"))
+
 # The key and load column of each plain file table.
 FILE_TABLES = {
     "lineitem": (("l_orderkey", "l_linenumber"), "l_shipdate"),
@@ -199,3 +205,27 @@ def audit_report_diff(
     earlier, later = run_each(spark, stored_report, periods)
     changes = reports.report_changes(earlier, later, ["null_cols", "not_utf8", "longest_bytes"])
     return changes.drop("table_schema").withColumnRenamed("table_name", "source_table")
+
+
+def audit_follow_up(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The keys behind every duplicate, length, encoding and increment finding; rows are stored."""
+    store = ReportStore(spark, f"{core.output_folder(spark, output_dir)}/follow_ups")
+    pairs = core.warehouse(spark, data_dir).listed_pairs()
+    found = follow_up(pairs, store, AuditSettings(checks=FOLLOW_UP_CHECKS))
+    return found.findings.drop("table_schema")
+
+
+def audit_worklist_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Audit ``WORKLIST`` and all report tables, and export what became of each, in list order."""
+    warehouse, folder = core.warehouse(spark, data_dir), core.output_folder(spark, output_dir)
+    report_tables = warehouse.declared_tables().where(
+        F.col("table_schema").startswith(HISTORY_PREFIX)
+        & ascii_lower(F.col("table_name")).contains("report")
+    )
+    lists, settings = [named_tables(spark, WORKLIST), report_tables], AuditSettings()
+    report = audit_worklist(warehouse, lists, _report_store(spark, folder), settings)
+    return report.export_csv(f"{folder}/exports/{settings.report_name}")["detail"].select(
+        "line_no", *TABLE_ID, "outcome", "column_name", "null_cols", "max_length", "length_label"
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -42,6 +42,10 @@ class Table:
     each text column to its limit in bytes, or to None when it has no limit; if it is left out,
     every string column counts as unlimited text. With ``limits_count_characters`` the limits
     are in characters instead, as those of Spark's own ``VARCHAR(n)`` are.
+
+    ``declared_columns`` are the catalog's columns in its order, and ``fixed_width`` the text columns
+    that it pads. ``skipped_columns`` are not both declared and stored. A table that is not
+    ``columnar`` has to be read whole for any one column, like a CSV file or a database table.
     """
 
     schema: str
@@ -51,6 +55,10 @@ class Table:
     text_limits: Mapping[str, int | None] | None = None
     tech: TechnicalColumns = TECH
     limits_count_characters: bool = False
+    declared_columns: tuple[str, ...] = ()
+    fixed_width: tuple[str, ...] = ()
+    skipped_columns: tuple[str, ...] = ()
+    columnar: bool = True
 
     def __post_init__(self) -> None:
         if self.text_limits is None:
@@ -85,3 +93,19 @@ class TablePair:
 
     history: Table
     staging: Table | None = None
+
+
+@dataclass(frozen=True)
+class ListedPair:
+    """A pair that is known by its history table's name, and has not been opened yet."""
+
+    schema: str
+    name: str
+    open: Callable[[], TablePair]
+    is_stored: bool = True
+
+    @classmethod
+    def of(cls, pair: TablePair | ListedPair) -> ListedPair:
+        if isinstance(pair, ListedPair):
+            return pair
+        return cls(pair.history.schema, pair.history.name, lambda: pair)

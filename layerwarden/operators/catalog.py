@@ -12,10 +12,12 @@ lists are the columns of one table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from layerwarden.functions.columns import first_that_applies
+from layerwarden.functions.columns import any_of, first_that_applies
 from layerwarden.functions.text import ascii_lower, matches_pattern
 from layerwarden.model import HISTORY_PREFIX, STAGING_PREFIX, TECH, TechnicalColumns
 from layerwarden.operators.frames import union_all
@@ -23,6 +25,9 @@ from layerwarden.operators.sequences import numbered
 
 TABLE_ID = ["table_schema", "table_name"]
 
+# A SQL pattern with ``%`` and ``_`` that ignores case, or several of which any may match.
+Patterns = str | Sequence[str]
+
 
 def _in_history() -> Column:
     return F.col("table_schema").startswith(HISTORY_PREFIX)
@@ -49,15 +54,18 @@ def _both_layers(entries: DataFrame, value: Column, *extra_key: str) -> DataFram
     )
 
 
-def _matching(tables: DataFrame, schema_pattern: str, table_pattern: str) -> DataFrame:
+def _matching(tables: DataFrame, schema_pattern: Patterns, table_pattern: Patterns) -> DataFrame:
+    def matches(name: str, patterns: Patterns) -> Column:
+        patterns = [patterns] if isinstance(patterns, str) else patterns
+        return any_of(matches_pattern(F.col(name), pattern) for pattern in patterns)
+
     return tables.where(
-        matches_pattern(F.col("table_schema"), schema_pattern)
-        & matches_pattern(F.col("table_name"), table_pattern)
+        matches("table_schema", schema_pattern) & matches("table_name", table_pattern)
     )
 
 
 def discover_table_pairs(
-    tables: DataFrame, schema_pattern: str = "%", table_pattern: str = "%"
+    tables: DataFrame, schema_pattern: Patterns = "%", table_pattern: Patterns = "%"
 ) -> DataFrame:
     """The history tables that have a staging twin, with the twin's ``stg_schema``.
 
@@ -74,6 +82,33 @@ def in_audit_order(pairs: DataFrame) -> DataFrame:
     return numbered(pairs, [F.desc("table_schema"), F.asc("table_name")], "audit_order")
 
 
+def worklist(tables: DataFrame, *lists: DataFrame) -> DataFrame:
+    """Join lists of history tables into one, numbered by ``entry_no``. A repeat keeps its first place.
+
+    A list runs by its ``position``, if it has that column, and then by schema descending and by
+    table. ``outcome`` is 'unknown' for a table that ``tables`` lacks, and 'unpaired' for one
+    without a twin.
+    """
+    placed = union_all(
+        entries.select(
+            *TABLE_ID,
+            F.lit(number).alias("list_no"),
+            (F.col("position") if "position" in entries.columns else F.lit(0)).alias("position"),
+        )
+        for number, entries in enumerate(lists)
+    )
+    first = placed.groupBy(*TABLE_ID).agg(F.min(F.struct("list_no", "position")).alias("place"))
+    known = tables.select(*TABLE_ID, F.lit(True).alias("known")).distinct()
+    outcome = {"unknown": F.col("known").isNull(), "unpaired": F.col("stg_schema").isNull()}
+    judged = (
+        first.join(known, TABLE_ID, "left")
+        .join(discover_table_pairs(tables), TABLE_ID, "left")
+        .select(*TABLE_ID, "place", first_that_applies(outcome).alias("outcome"))
+    )
+    order = [F.asc("place"), F.desc("table_schema"), F.asc("table_name")]
+    return numbered(judged, order, "entry_no").drop("place")
+
+
 def unpaired_tables(tables: DataFrame) -> DataFrame:
     """The layer tables whose twin is absent; ``near_match`` tells if only its case is off."""
     other_layer = F.when(_in_history(), _schema_in_layer(STAGING_PREFIX)).otherwise(
@@ -100,8 +135,8 @@ def describe_tables(
 ) -> DataFrame:
     """One row per listed table, with its declarations as ordered arrays, in a single shuffle.
 
-    ``columns`` gives an array of that name, of structs with ``name``, ``is_text`` and
-    ``byte_limit``. ``primary_keys`` gives ``primary_key``, an array of names.
+    ``columns`` gives an array of that name, of structs with ``name``, ``is_text``, ``byte_limit``
+    and ``varies`` (in width). ``primary_keys`` gives ``primary_key``, an array of names.
     """
     entries = [tables.select(*TABLE_ID, F.lit(True).alias("listed"))]
     arrays = []
@@ -111,6 +146,7 @@ def describe_tables(
             *place,
             ascii_lower(F.col("data_type")).contains("char").alias("is_text"),
             F.col("character_maximum_length").cast("bigint").alias("byte_limit"),
+            ascii_lower(F.col("data_type")).contains("var").alias("varies"),
         )
         entries.append(columns.select(*TABLE_ID, declared.alias("declared")))
         arrays.append(F.sort_array(F.collect_list("declared")).alias("columns"))
@@ -130,8 +166,8 @@ def describe_pairs(
     tables: DataFrame,
     columns: DataFrame,
     primary_keys: DataFrame,
-    schema_pattern: str = "%",
-    table_pattern: str = "%",
+    schema_pattern: Patterns = "%",
+    table_pattern: Patterns = "%",
 ) -> DataFrame:
     """The pairs that ``discover_table_pairs`` finds, with each side's row of
     ``describe_tables`` as the structs ``ods`` and ``stg``."""

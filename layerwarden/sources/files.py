@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 from pathlib import PurePosixPath
 
@@ -10,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from layerwarden.model import TECH, Table, TechnicalColumns
+from layerwarden.sources.folders import without_wildcards
 
 # The schema under which file tables appear in reports.
 FILE_SCHEMA = "FILES"
 
+# File formats that cannot be read column by column.
+ROW_FORMATS = ("avro", "csv", "json", "text", "xml")
+
 
 def file_table(
     spark: SparkSession,
@@ -30,7 +33,8 @@ def file_table(
     """
     rows = spark.read.load(path, format=file_format, **reader_options)
     tech = TechnicalColumns(stamp=load_column) if load_column else TECH
-    table = Table(FILE_SCHEMA, PurePosixPath(path).stem, rows, tuple(key), text_limits, tech)
+    name, columnar = PurePosixPath(path).stem, file_format.lower() not in ROW_FORMATS
+    table = Table(FILE_SCHEMA, name, rows, tuple(key), text_limits, tech, columnar=columnar)
     table.require_columns([load_column] if load_column else [])
     return table
 
@@ -44,6 +48,6 @@ def file_stream(
     """
     # The file source insists on a folder unless it is given a glob.
     parent, name = str(path).rstrip("/").rsplit("/", 1)
-    only_this_name = "{" + re.sub(r"([\\*?\[\]{},])", r"\\\1", name) + "}"
+    only_this_name = "{" + without_wildcards(name) + "}"
     reader = spark.readStream.schema(schema).options(**reader_options)
     return reader.parquet(f"{parent}/{only_this_name}")

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField
 
 from layerwarden.functions.columns import col, quoted
 from layerwarden.model import HISTORY_PREFIX, STAGING_PREFIX, Table
+from layerwarden.operators.catalog import Patterns, discover_table_pairs
 from layerwarden.sources.warehouse import Catalog, Warehouse
 
 # Spark tables cannot declare a primary key, so it is kept in this property, comma-separated.
@@ -41,9 +42,19 @@ class SparkCatalogWarehouse(Warehouse):
     limits_count_characters = True
 
     def catalog(self) -> Catalog:
-        tables, columns, keys = [], [], []
-        for schema, name in self._layer_tables():
-            tables.append((schema, name))
+        return self._described(self._layer_tables())
+
+    def declared_tables(self) -> DataFrame:
+        return self.spark.createDataFrame(self._layer_tables(), _TABLE_ID)
+
+    def catalog_for(self, schema_pattern: Patterns, table_pattern: Patterns) -> Catalog:
+        """Describing a table takes calls to the metastore, so the names are matched first."""
+        pairs = discover_table_pairs(self.declared_tables(), schema_pattern, table_pattern).collect()
+        return self._described([(side, name) for ods, name, stg in pairs for side in (ods, stg)])
+
+    def _described(self, tables: list[tuple[str, str]]) -> Catalog:
+        columns, keys = [], []
+        for schema, name in tables:
             fields = self.spark.table(_sql_name(schema, name)).schema
             for position, field in enumerate(fields, start=1):
                 columns.append((schema, name, field.name, position, *_declaration(field)))
@@ -75,10 +86,10 @@ class SparkCatalogWarehouse(Warehouse):
     def _layer_tables(self) -> list[tuple[str, str]]:
         schemas = [database.name.upper() for database in self.spark.catalog.listDatabases()]
         return [
-            (schema, table.name)
+            (schema, table.tableName)
             for schema in schemas
             if schema.startswith((HISTORY_PREFIX, STAGING_PREFIX))
-            for table in self.spark.catalog.listTables(schema)
+            for table in self.spark.sql(f"SHOW TABLES IN {quoted(schema)}").collect()
             if not table.isTemporary
         ]
 

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from layerwarden.model import TECH, Table, TablePair, TechnicalColumns
-from layerwarden.operators.catalog import describe_pairs, describe_tables
+from layerwarden.model import TECH, ListedPair, Table, TablePair, TechnicalColumns
+from layerwarden.operators.catalog import TABLE_ID, Patterns, describe_pairs, describe_tables
 from layerwarden.session import run_each
-from layerwarden.sources.database import Database
+from layerwarden.sources.database import Database, Split
 from layerwarden.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
@@ -43,6 +44,7 @@ class Warehouse(ABC):
     """
 
     limits_count_characters = False
+    columnar = True
 
     def __init__(self, spark: SparkSession, tech: TechnicalColumns = TECH):
         self.spark = spark
@@ -63,19 +65,48 @@ class Warehouse(ABC):
     def analyze(self, table: Table) -> None:
         """Refresh the statistics that the warehouse keeps for itself, if it keeps any."""
 
-    def pairs(self, schema_pattern: str = "%", table_pattern: str = "%") -> list[TablePair]:
-        """The stored pairs whose history side matches, by schema descending and then by name."""
-        found = describe_pairs(*self.catalog(), schema_pattern, table_pattern).collect()
+    def declared_tables(self) -> DataFrame:
+        """Every table that the catalog lists, also in schemas without data."""
+        return self.catalog().tables
+
+    def catalog_for(self, schema_pattern: Patterns, table_pattern: Patterns) -> Catalog:
+        """The ``catalog``, or any part of it that has the matching pairs."""
+        return self.catalog()
+
+    def listed_pairs(
+        self,
+        schema_pattern: Patterns = "%",
+        table_pattern: Patterns = "%",
+        among: DataFrame | None = None,
+    ) -> list[ListedPair]:
+        """The declared pairs whose history side matches, and is in ``among`` if that is given, by
+        schema descending and then by name. None is opened, so a broken one does no harm yet."""
+        patterns = schema_pattern, table_pattern
+        pairs = describe_pairs(*self.catalog_for(*patterns), *patterns)
+        found = (pairs if among is None else pairs.join(among, TABLE_ID, "left_semi")).collect()
         found.sort(key=lambda pair: pair.table_name)
         found.sort(key=lambda pair: pair.table_schema, reverse=True)
-        stored = [pair for pair in found if self._is_stored(pair.ods) and self._is_stored(pair.stg)]
-        return run_each(
-            self.spark, lambda pair: TablePair(self._open(pair.ods), self._open(pair.stg)), stored
-        )
-
-    def tables(self, schema: str) -> list[Table]:
-        """The stored tables of one schema, by name, whether or not they have a twin."""
-        found = describe_tables(*self.catalog()).where(F.col("table_schema") == schema).collect()
+        return [
+            ListedPair(
+                pair.table_schema,
+                pair.table_name,
+                partial(self._open_pair, pair),
+                self._is_stored(pair.ods) and self._is_stored(pair.stg),
+            )
+            for pair in found
+        ]
+
+    def pairs(self, schema_pattern: Patterns = "%", table_pattern: Patterns = "%") -> list[TablePair]:
+        """Open those of the ``listed_pairs`` that are stored."""
+        stored = [p for p in self.listed_pairs(schema_pattern, table_pattern) if p.is_stored]
+        return run_each(self.spark, lambda pair: pair.open(), stored)
+
+    def tables(self, schema: str, names: Collection[str] | None = None) -> list[Table]:
+        """The stored tables of one schema, or the named ones, whether or not they have a twin."""
+        chosen = F.col("table_schema") == schema
+        if names is not None:
+            chosen &= F.col("table_name").isin(list(names))
+        found = describe_tables(*self.catalog()).where(chosen).collect()
         stored = sorted(filter(self._is_stored, found), key=lambda entry: entry.table_name)
         return run_each(self.spark, self._open, stored)
 
@@ -88,11 +119,14 @@ class Warehouse(ABC):
     def _is_stored(self, entry: Row) -> bool:
         return self.holds(entry.table_schema, entry.table_name)
 
+    def _open_pair(self, pair: Row) -> TablePair:
+        return TablePair(self._open(pair.ods), self._open(pair.stg))
+
     def _open(self, entry: Row) -> Table:
         schema, name, key = entry.table_schema, entry.table_name, tuple(entry.primary_key)
         rows = self.read(schema, name)
         if not entry.columns:
-            return Table(schema, name, rows, key, tech=self.tech)
+            return Table(schema, name, rows, key, tech=self.tech, columnar=self.columnar)
         stored, declared = set(rows.columns), {column.name for column in entry.columns}
         if stored != declared:
             logger.warning(
@@ -103,7 +137,19 @@ class Warehouse(ABC):
             )
             rows = rows.drop(*(stored - declared))
         limits = {text: limit for text, limit in _text_limits(entry).items() if text in stored}
-        return Table(schema, name, rows, key, limits, self.tech, self.limits_count_characters)
+        return Table(
+            schema,
+            name,
+            rows,
+            key,
+            limits,
+            self.tech,
+            self.limits_count_characters,
+            declared_columns=tuple(column.name for column in entry.columns),
+            fixed_width=tuple(c.name for c in entry.columns if c.is_text and not c.varies),
+            skipped_columns=tuple(sorted(stored ^ declared)),
+            columnar=self.columnar,
+        )
 
 
 class ParquetWarehouse(Warehouse):
@@ -132,6 +178,9 @@ class ParquetWarehouse(Warehouse):
 
         return Catalog(*run_each(self.spark, read_relation, Catalog._fields))
 
+    def declared_tables(self) -> DataFrame:
+        return self.spark.read.parquet(self._folder.child("meta_tables.parquet"))
+
     def holds(self, schema: str, name: str) -> bool:
         return schema in self._file_prefixes and self._folder.holds(self._file(schema, name))
 
@@ -147,20 +196,25 @@ class DatabaseWarehouse(Warehouse):
 
     The catalog is read from the relations ``tables``, ``columns`` and ``primary_keys``, unless
     ``catalog_queries`` maps their names to queries that return the same columns.
-    A table is read over ``connections`` connections, divided by its first integer columns.
+    ``splits`` says, by qualified name, how a table's read is divided. Any other table is read over
+    ``connections`` connections, divided by its first integer columns.
     """
 
+    columnar = False
+
     def __init__(
         self,
         database: Database,
         catalog_queries: Mapping[str, str] | None = None,
         connections: int = 8,
         tech: TechnicalColumns = TECH,
+        splits: Mapping[str, Split] | None = None,
     ):
         super().__init__(database.spark, tech)
         self._database = database
         self._catalog_queries = dict(catalog_queries or {})
         self._connections = connections
+        self._splits = dict(splits or {})
 
     def catalog(self) -> Catalog:
         def read_relation(relation: str) -> DataFrame:
@@ -171,6 +225,8 @@ class DatabaseWarehouse(Warehouse):
         return Catalog(*map(read_relation, Catalog._fields))
 
     def read(self, schema: str, name: str) -> DataFrame:
-        fields = self._database.read_table(schema, name).schema
-        split_by = [field.name for field in fields if isinstance(field.dataType, IntegralType)]
-        return self._database.read_table(schema, name, split_by[:SPLIT_COLUMNS], self._connections)
+        split = self._splits.get(f"{schema}.{name}")
+        if split is None:
+            fields = self._database.read_table(schema, name).schema
+            split = [f.name for f in fields if isinstance(f.dataType, IntegralType)][:SPLIT_COLUMNS]
+        return self._database.read_table(schema, name, split, self._connections)

@@ -1,3 +1,4 @@
+import shutil
 from dataclasses import replace
 from datetime import datetime
 
@@ -5,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from layerwarden import AuditSettings, ReportStore, StatisticsStore, audit_pairs
+from layerwarden import AuditSettings, ReportStore, StatisticsStore, audit_pairs, cli
 from layerwarden.jobs import audits
 from tests import clients
 from tests.support import assert_same_rows, bag, by, run_sql
@@ -103,6 +104,7 @@ def test_runs_are_read_alone_or_together_and_exported(spark, store, tmp_path):
     store.export_csv(prod, f"{tmp_path}/csv")
     exported = spark.read.csv(f"{tmp_path}/csv/detail", header=True)
     assert by(exported, "column_name")["city"].top_value_label == "'Oslo' 6 из 12 (50.00 % )"
+    assert [row.column_name for row in exported.collect()] == clients.history(spark).columns
 
 
 def test_an_audit_of_no_tables_is_an_empty_report(store):
@@ -114,3 +116,29 @@ def test_an_audit_of_no_tables_is_an_empty_report(store):
 def test_an_environment_cannot_lead_out_of_the_store():
     with pytest.raises(ValueError, match="must consist of"):
         assert AuditSettings("../DEV").report_name
+
+
+def test_a_table_that_cannot_be_opened_is_listed_and_resumed(spark, awkward_dir, store, tmp_path):
+    data = shutil.copytree(awkward_dir, tmp_path / "data", ignore=lambda *_: ["stg_filing.parquet"])
+    (data / "stg_offer.parquet").write_bytes(b"made-up damage")
+    command = f"audit --data-dir {data} --output-dir {tmp_path} --checks 11 --started 2024-06-28"
+    report = "DEV_report_2024-06-28_00-00"
+
+    def left_out():
+        return dict(store.not_audited(report).select("table_name", "outcome").collect())
+
+    with pytest.raises(SystemExit, match="1 of the tables"):
+        cli.main(command.split())
+    assert sorted(by(store.read("general", report), "table_name")) == ["balance", "holder"]
+    assert left_out() == {"offer": "unreadable", "filing": "no_data"}
+
+    shutil.copy(f"{awkward_dir}/stg_offer.parquet", data)
+    cli.main(command.split())
+    assert (store.read("general", report).count(), left_out()) == (3, {"filing": "no_data"})
+
+
+def test_columns_that_were_not_checked_are_listed(spark, store):
+    pair = clients.pair(spark)
+    pair = replace(pair, staging=replace(pair.staging, skipped_columns=("undeclared",)))
+    report = audit_pairs([pair], store, AuditSettings(checks=[11]))
+    assert bag(report.skipped_columns) == bag([("STG_CRM", "client", "undeclared")])

@@ -4,8 +4,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from layerwarden import StatisticsStore, StoredTable, Table, TechnicalColumns
-from layerwarden.jobs import core
+from layerwarden import ParquetOrigin, StatisticsStore, StoredTable, Table, TechnicalColumns
+from layerwarden.jobs import all_jobs, core
 from layerwarden.operators import increments
 from layerwarden.operators.profile import profile_columns
 from layerwarden.operators.versions import latest_version, placeable_rows, unplaceable_rows
@@ -243,3 +243,63 @@ def test_a_running_profile_equals_that_of_the_whole_table(spark, tmp_path, awkwa
     assert bag(profile.add_by_month(balances)) == months
     whole = profile_columns(balances.drop("tech_load_ts"))
     assert bag(profile.read().select(*whole.columns)) == bag(whole)
+
+
+@pytest.mark.parametrize(
+    "deliveries",
+    [
+        ["day(tech_load_ts) < 5", "day(tech_load_ts) >= 5"],
+        ["id % 3 = 0", "id % 3 > 0", "id % 3 = 0", "true"],
+        ["id < 3", "id < 6", "true"],
+    ],
+    ids=["a month in halves", "loads in parts", "loads that grow"],
+)
+def test_a_running_profile_counts_every_row_once(spark, tmp_path, deliveries):
+    rows, profile = clients.history(spark), RunningProfile(spark, tmp_path, {"city": 9})
+    for delivered in deliveries:
+        months = profile.add_by_month(rows.where(delivered))
+    for figures in (months, profile.read()):
+        city = by(figures, "column_name")["city"]
+        assert (city.row_count, city.null_count, city.longest_bytes) == (12, 2, 5)
+
+
+def test_a_running_profile_does_not_measure_stored_loads_again(spark, tmp_path):
+    clients.history(spark).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    profile = RunningProfile(spark, tmp_path / "profile", {"city": 9})
+    profile.add_by_month(rows.where("tech_job_id < 3"))
+    trap = F.when(F.col("tech_job_id") < 3, F.raise_error("measured")).otherwise(F.col("city"))
+    assert profile.add_by_month(rows.withColumn("city", trap)).first().row_count == 12
+
+
+@pytest.mark.parametrize(
+    "job", ["history_append", "snapshot_backlog_replay", "snapshot_load_with_tombstones"]
+)
+def test_a_loaded_history_is_whole_when_opened_by_its_path(spark, data_dir, tmp_path, job):
+    returned = all_jobs()[job](spark, data_dir, str(tmp_path)).count()
+    (folder,) = tmp_path.iterdir()
+    old, staged = core.read_pair(spark, data_dir, folder.name.removeprefix("ods_"))
+    old = increments.rows_before_batch(old, staged) if "tombstones" in job else old
+    whole = bag(StoredTable(spark, folder).read())
+    assert bag(old) < whole
+    assert whole.total() == returned + (0 if job == "history_append" else old.count())
+
+
+def test_an_origin_is_fixed_by_the_first_write(spark, stored, tmp_path):
+    source = f"{tmp_path}/old rows"
+    rows = spark.range(4).selectExpr("id", "int(id % 2) AS part")
+    rows.write.partitionBy("part").parquet(source)
+    origins = {"linked": ParquetOrigin.of(spark, source, "id < 2"), "copied": rows.where("id < 2")}
+    for name, origin in origins.items():
+        stored(name, origin).append(rows.where("id = 3"), "first")
+    rows.write.mode("append").partitionBy("part").parquet(source)
+    for table in (stored("linked"), stored("copied"), stored("copied", rows)):
+        assert bag(table.read()) == bag([(0, 0), (1, 1), (3, 1)])
+
+
+def test_a_rolled_back_backlog_can_be_replayed(spark, history):
+    for _ in range(2):
+        assert loads.replay_backlog(history, clients.staging(spark), KEY).count() == len(LAST_LOAD)
+        assert bag(history.read()) == bag([*EARLIER_LOADS, *LAST_LOAD])
+        maintenance.roll_back(history, 3, KEY)
+        assert bag(history.read()) == bag(EARLIER_LOADS)

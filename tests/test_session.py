@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from layerwarden.session import materialize, run_each, shared_folder, temporary_steps
+from layerwarden.session import Passes, materialize, run_each, shared_folder, temporary_steps
 
 
 def files_of(rows):
@@ -29,3 +29,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_loop_keeps_only_its_last_pass(spark):
+    passes = Passes(spark)
+    first = passes.store(spark.range(3))
+    earlier = files_of(first)
+    second = passes.store(first.where("id > 0"))
+    assert second.count() == 2 and not any(file.exists() for file in earlier)

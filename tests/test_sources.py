@@ -1,5 +1,6 @@
 import json
 import uuid
+from dataclasses import replace
 
 import pytest
 
@@ -9,9 +10,12 @@ from layerwarden import (
     ConnectionProfile,
     Database,
     ParquetWarehouse,
+    RangeSplit,
     ReportStore,
     SparkCatalogWarehouse,
     StatisticsStore,
+    TablePair,
+    audit_pairs,
     audit_warehouse,
     cli,
     file_table,
@@ -66,6 +70,8 @@ def test_a_database_read_is_exact_however_it_is_divided(spark, url, awkward_dir)
             assert rows.rdd.getNumPartitions() == connections
             assert rows.dtypes == holders.dtypes
             assert bag(rows) == bag(holders)
+    by_range = database.read_table("ODS_CORE", 'the "holder"', RangeSplit("holder_id", [2, 5]))
+    assert by_range.rdd.getNumPartitions() == 3 and bag(by_range) == bag(holders)
     query = f'SELECT "parent_id" FROM {table} WHERE "holder_id" = 1'
     expected = holders.where("holder_id = 1").select("parent_id")
     assert bag(database.read_query(query, split_by=["parent_id"])) == bag(expected)
@@ -89,7 +95,8 @@ def test_auditing_a_database_from_the_command_line(spark, url, tmp_path, capsys)
     (tmp_path / "profiles.json").write_text(json.dumps(profiles))
 
     cli.main(
-        f"audit --profiles {tmp_path}/profiles.json --environment TEST --tables CLI% "
+        f"audit --profiles {tmp_path}/profiles.json --environment TEST --tables x CLI% "
+        "--split-by ODS_CRM.client=id,tech_job_id "
         f"--checks 13 6 3 --started 2024-06-28T06:00 --output-dir {tmp_path}".split()
     )
     store = ReportStore(spark, tmp_path / "reports")
@@ -158,3 +165,20 @@ def test_jobs_are_listed_and_run_from_the_command_line(spark, awkward_dir, tmp_p
     assert bag(saved) == bag(all_jobs()["loaded_rows"](spark, awkward_dir))
     with pytest.raises(SystemExit):
         cli.main(["run", "loaded_rows", "--data-dir", awkward_dir, "--output-dir", str(tmp_path)])
+
+
+def test_a_wide_csv_table_is_read_once_for_all_checks(spark, tmp_path):
+    lines = [[f"c{n}" for n in range(110)], *([str(row)] * 110 for row in range(5))]
+    (tmp_path / "wide.csv").write_text("\n".join(map(",".join, lines)))
+    table = file_table(spark, f"{tmp_path}/wide.csv", ["c0"], file_format="csv", header="true")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    watched = replace(table, rows=table.rows.mapInArrow(counted, table.rows.schema))
+    store = ReportStore(spark, tmp_path / "reports")
+    report = audit_pairs([TablePair(watched)], store, AuditSettings(checks=ALL_CHECKS))
+    assert (report.detail.count(), rows_read.value) == (110, 5)
