@@ -20,10 +20,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from layerwarden.functions.columns import any_null, col, cols, differs, first_that_applies, tally
 from layerwarden.functions.comparing import common_type, converted, orderable
+from layerwarden.functions.text import holds_text
 from layerwarden.model import TECH, TechnicalColumns
 from layerwarden.operators.frames import side_by_side
 from layerwarden.operators.prefilter import possible_matches
@@ -66,6 +66,7 @@ class Comparison:
 
     ``rows`` has the key columns and two whole rows as structs, reached through ``staged`` and
     ``stored``; a side that lacks the key is null. ``how`` is the join, with staging on the left.
+    A ``snapshot`` has nearly all keys, so no history is worth leaving out for it.
     """
 
     def __init__(
@@ -75,6 +76,7 @@ class Comparison:
         key: Sequence[str],
         how: str = "full",
         tech: TechnicalColumns = TECH,
+        snapshot: bool = False,
     ):
         self.compared = [n for n in tech.business_columns(staging, key) if n in history.columns]
         types = {
@@ -83,9 +85,8 @@ class Comparison:
         }
 
         def key_part(name: str) -> Column:
-            shared = common_type(*types[name])
-            joins_as_it_is = not shared or all(isinstance(t, NumericType) for t in types[name])
-            return col(name) if joins_as_it_is else converted(col(name), shared).alias(name)
+            typed = [data_type for data_type in types[name] if not holds_text(data_type)]
+            return converted(col(name), *typed).alias(name) if len(typed) == 1 else col(name)
 
         def value(name: str, layer: str) -> Column:
             shared = common_type(*types[name])
@@ -104,7 +105,7 @@ class Comparison:
                 F.struct(*(value(name, layer) for name in self.compared)).alias(f"{layer}_values"),
             )
 
-        if how != "full":
+        if how != "full" and not snapshot:
             history = possible_matches(history, staging, key)
         self.rows = side(staging, "_staged").join(side(history, "_stored"), list(key), how)
         self.staged, self.stored = F.col("_staged"), F.col("_stored")
@@ -121,7 +122,8 @@ class Comparison:
         tech: TechnicalColumns = TECH,
     ) -> Comparison:
         """Compare the batch with the state that history had before the batch began."""
-        return cls(rows_before_batch(history, staging, tech), staging, key, how, tech)
+        prior = rows_before_batch(history, staging, tech)
+        return cls(prior, staging, key, how, tech, snapshot=tech.deleted in history.columns)
 
     @property
     def values_differ(self) -> Column:
