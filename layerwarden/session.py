@@ -108,18 +108,20 @@ class Passes:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as a shared Parquet table. The pass before can no longer be read."""
-        path, remove = self._folder.new_child("step")
-        rows.write.parquet(path)
+        step = self._folder.new_child("step")
+        rows.write.parquet(step.path)
+        step.remove_at_exit()
         self._remove_last()
-        self._remove_last = remove
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        self._remove_last = step.remove
+        return rows.sparkSession.read.schema(rows.schema).parquet(step.path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table, which outlives any executor.
 
     Later plans get its true size and can read single columns, so prefer this to ``checkpoint``
-    for anything large and inside loops. Outside ``temporary_steps`` the table is never removed.
+    for anything large and inside loops. The table goes when the application ends, or sooner
+    inside ``temporary_steps``.
     """
     return Passes(rows.sparkSession).store(rows)
 

@@ -7,6 +7,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +33,12 @@ def folder_name_of(schema: str, table: str) -> str:
     return f"table-{readable}-{digest}"
 
 
+class OwnFolder(NamedTuple):
+    path: str
+    remove: Callable[[], object]
+    remove_at_exit: Callable[[], object]
+
+
 class Folder:
     """A folder, which need not exist yet."""
 
@@ -78,19 +85,22 @@ class Folder:
             if not self._files.rename(*map(self._hadoop_path, paths)):
                 raise OSError(f"could not rename {paths[0]}")
 
-    def new_child(self, purpose: str) -> tuple[str, Callable[[], object]]:
-        """The path of a subfolder that nothing else uses, and a function that removes it."""
+    def new_child(self, purpose: str) -> OwnFolder:
+        """A subfolder that nothing else uses, with the only means of removing it."""
         path = self.child(f"{purpose}-{uuid.uuid4().hex}")
-        return path, lambda: self._files.delete(self._hadoop_path(path), True)
+        own = self._hadoop_path(path)
+        return OwnFolder(
+            path, lambda: self._files.delete(own, True), lambda: self._files.deleteOnExit(own)
+        )
 
     @contextmanager
     def temporary(self) -> Iterator[str]:
         """Yield the path of a new hidden subfolder, and remove what is there afterwards."""
-        path, remove = self.new_child("_draft")
+        draft = self.new_child("_draft")
         try:
-            yield path
+            yield draft.path
         finally:
-            remove()
+            draft.remove()
 
     @contextmanager
     def publishing(self, name: str) -> Iterator[str]:
