@@ -43,7 +43,7 @@ class Table:
     every string column counts as unlimited text. With ``limits_count_characters`` the limits
     are in characters instead, as those of Spark's own ``VARCHAR(n)`` are.
 
-    ``declared_columns`` are the catalog's columns in its order, and ``fixed_width`` the text columns
+    ``declared_columns`` are the catalog's, in its order, and ``fixed_width`` the text columns
     that it pads. ``skipped_columns`` are not both declared and stored. A table that is not
     ``columnar`` has to be read whole for any one column, like a CSV file or a database table.
     """

@@ -83,7 +83,7 @@ def in_audit_order(pairs: DataFrame) -> DataFrame:
 
 
 def worklist(tables: DataFrame, *lists: DataFrame) -> DataFrame:
-    """Join lists of history tables into one, numbered by ``entry_no``. A repeat keeps its first place.
+    """Join lists of tables into one, numbered by ``entry_no``. A repeat keeps its first place.
 
     A list runs by its ``position``, if it has that column, and then by schema descending and by
     table. ``outcome`` is 'unknown' for a table that ``tables`` lacks, and 'unpaired' for one

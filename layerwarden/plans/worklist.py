@@ -80,7 +80,8 @@ def audit_worklist(
     pairs = warehouse.listed_pairs(among=entries.where(F.col("outcome").isNull()))
     settings = replace(settings, raise_failures=False)
     audit = audit_pairs(pairs, store, settings, statistics, warehouse.analyze)
-    done = stack({"audited": audit.general.select(*TABLE_ID), "empty": audit.empty_tables}, "result")
+    audited = audit.general.select(*TABLE_ID)
+    done = stack({"audited": audited, "empty": audit.empty_tables}, "result")
     outcome = F.coalesce("outcome", "result", F.lit("unreadable"))
     entries = entries.join(done, TABLE_ID, "left").withColumn("outcome", outcome).drop("result")
     return WorklistReport(entries, audit)

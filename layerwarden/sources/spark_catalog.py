@@ -49,8 +49,9 @@ class SparkCatalogWarehouse(Warehouse):
 
     def catalog_for(self, schema_pattern: Patterns, table_pattern: Patterns) -> Catalog:
         """Describing a table takes calls to the metastore, so the names are matched first."""
-        pairs = discover_table_pairs(self.declared_tables(), schema_pattern, table_pattern).collect()
-        return self._described([(side, name) for ods, name, stg in pairs for side in (ods, stg)])
+        pairs = discover_table_pairs(self.declared_tables(), schema_pattern, table_pattern)
+        sides = [(schema, name) for ods, name, stg in pairs.collect() for schema in (ods, stg)]
+        return self._described(sides)
 
     def _described(self, tables: list[tuple[str, str]]) -> Catalog:
         columns, keys = [], []

@@ -96,7 +96,9 @@ class Warehouse(ABC):
             for pair in found
         ]
 
-    def pairs(self, schema_pattern: Patterns = "%", table_pattern: Patterns = "%") -> list[TablePair]:
+    def pairs(
+        self, schema_pattern: Patterns = "%", table_pattern: Patterns = "%"
+    ) -> list[TablePair]:
         """Open those of the ``listed_pairs`` that are stored."""
         stored = [p for p in self.listed_pairs(schema_pattern, table_pattern) if p.is_stored]
         return run_each(self.spark, lambda pair: pair.open(), stored)

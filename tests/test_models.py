@@ -49,7 +49,8 @@ def test_forecast_follows_rhythm_and_trend_and_never_sees_the_judged_days(spark)
 
 
 def test_forecast_learns_from_history_of_any_age(spark):
-    forecast = load_metrics.forecast_load_volume(loads_of(spark, [100] * 70 + [0] * 700 + [100] * 28))
+    after_a_long_pause = loads_of(spark, [100] * 70 + [0] * 700 + [100] * 28)
+    forecast = load_metrics.forecast_load_volume(after_a_long_pause)
     assert bag(forecast.select("expected_rows", "is_unusual")) == {(100, False): 28}
 
 
