@@ -32,7 +32,7 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def offsets_of(lengths) -> np.ndarray:
-    """Where each of several pieces starts when they are laid end to end, and where the last ends."""
+    """Where each piece starts when all are laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 

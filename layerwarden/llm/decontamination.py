@@ -192,5 +192,5 @@ class Decontaminator:
     def clean(self, docs: DataFrame, *, text_column: str = "text") -> DataFrame:
         """The rows that ``flag`` finds clean, with exactly the columns they came with."""
         key = unused_name(docs)
-        tainted = broadcast_if_few(self._findings(docs, text_column).select(F.col("key").alias(key)))
+        tainted = broadcast_if_few(self._findings(docs, text_column).select("key").toDF(key))
         return docs.join(tainted, _text_key(text_column) == F.col(key), "left_anti")

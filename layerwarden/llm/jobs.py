@@ -131,7 +131,7 @@ WITH texts AS (
 ), places AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), passages AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS passage
+    SELECT *, if(count(*) OVER ahead = 35, string_agg(word, ' ') OVER ahead, NULL) AS passage
     FROM places
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
 ), repeats AS (

@@ -68,7 +68,8 @@ def measure_text(text: str) -> TextStatistics:
 def text_statistics(text: Column) -> Column:
     """``TextStatistics`` as a struct. Malformed UTF-8 counts as replacement characters."""
     fields = ", ".join(f"{name}: double" for name in TextStatistics._fields)
-    measure = text_udf(lambda texts: list(map(measure_text, texts.to_pylist())), f"struct<{fields}>")
+    returns = f"struct<{fields}>"
+    measure = text_udf(lambda texts: list(map(measure_text, texts.to_pylist())), returns)
     return measure(F.make_valid_utf8(text))
 
 

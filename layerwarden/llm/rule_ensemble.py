@@ -84,8 +84,8 @@ class _Booster:
         self._cuts = {name: _cuts(values) for name, values in columns.items()}
         self._bins = {name: np.searchsorted(self._cuts[name], columns[name]) for name in columns}
         self._columns, self._labels = columns, labels
-        positives = labels.sum()
-        self._margins = np.full(len(labels), np.log((positives + 1) / (len(labels) - positives + 1)))
+        odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
+        self._margins = np.full(len(labels), np.log(odds))
 
     def grow(
         self, statistics: Sequence[str], depth: int, rows: np.ndarray, path: Path = ()

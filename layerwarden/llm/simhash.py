@@ -60,7 +60,7 @@ def covering_masks(radius: int, shown: int = 0) -> list[int]:
     whole space, so some v has an even product with them all. Masks are signed, like fingerprints.
     """
     hidden = [bit for bit in range(64) if not shown >> bit & 1]
-    # Unit vectors come first, so no mask hides all of ``radius + 1`` bits and buckets always divide.
+    # Unit vectors come first, so that every mask shows a new bit and buckets always divide.
     vectors = sorted(range(1, 2 ** (radius + 1)), key=int.bit_count)
     masks = set()
     for v in vectors:
@@ -125,8 +125,8 @@ def link_fingerprints(distinct: DataFrame, radius: int, bucket_rows: int = 256)
         settled.append(entries.where(~too_full))
         if masks := sorted(seen.get["masks"]):
             entries = materialize(entries.where(too_full).select("fingerprint", "mask").distinct())
-    buckets = union_all(settled).groupBy("bucket").agg(F.collect_set("fingerprint").alias("members"))
-    return _links_within(buckets.withColumn("members", F.sort_array("members")), radius)
+    members = F.sort_array(F.collect_set("fingerprint")).alias("members")
+    return _links_within(union_all(settled).groupBy("bucket").agg(members), radius)
 
 
 def _groups(fingerprints: DataFrame, member: Column, radius: int) -> DataFrame:

@@ -75,8 +75,8 @@ def run_stages(
 ) -> DataFrame:
     """Apply named stages in order, each to the Parquet table that the one before wrote.
 
-    The tables lie in the shared folder. Only the last outlives the run, and a stage's own working
-    tables are removed as soon as it ends.
+    The tables lie in the shared folder. The last stays until the application ends, so write the
+    result where it belongs. The others, and each stage's working tables, go once they have served.
     """
     outputs = Passes(spark)
     for _, stage in stages:

@@ -103,7 +103,7 @@ def _group_by_lyndon_prefix(
 
 
 def _emit_groups(group_of: np.ndarray, prefix_end: np.ndarray, sentinels: np.ndarray) -> np.ndarray:
-    """Sweep the ranks upwards. Each suffix places those whose Lyndon prefix ends where it starts."""
+    """Sweep the ranks upwards. Each suffix places those whose Lyndon prefix it follows."""
     waiting = _stable_order(prefix_end)
     waiting_at = offsets_of(np.bincount(prefix_end, minlength=len(prefix_end))).astype(_INDEX)
     order, next_rank = np.zeros(len(group_of), _INDEX), np.arange(len(group_of), dtype=_INDEX)

@@ -241,7 +241,9 @@ def fit_toxicity_model(
     return ToxicityModel(tuple(vocabulary), jury, intercept, float(slope), id_type)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_column: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, *, text_column: str = "text"
+) -> DataFrame:
     """Add ``score``, the probability that the whole text is toxic, and the evidence for it: the
     text's weightiest ``terms``, and its ``neighbours`` with their labels, nearest first.
 

@@ -36,7 +36,9 @@ def rule_table(spark: SparkSession, allow: Iterable[str], block: Iterable[str])
     return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
-def alias_links(pages: DataFrame, *, url_column: str = "url", html_column: str = "html") -> DataFrame:
+def alias_links(
+    pages: DataFrame, *, url_column: str = "url", html_column: str = "html"
+) -> DataFrame:
     """``url`` and ``alias`` for every canonical link and refresh redirect in the pages.
 
     Relative targets are resolved. A null URL, null markup or a malformed target gives no link.
@@ -80,7 +82,7 @@ def _own_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _judged_urls(urls: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
-    """For each URL as ``key``: its ``rule``, its ``verdict``, and the alias that it is blocked by."""
+    """For each URL as ``key``: its ``rule``, its ``verdict`` and whom it is ``blocked_by``."""
     url = F.col("url")
     urls = materialize(urls.union(links.select("url")).union(links.select("alias")).distinct())
     classes = connected_components(

@@ -157,4 +157,5 @@ def payload_of(block: bytes) -> bytes:
 def contradicts(declared_digest: str | None, sha1: bytes) -> bool:
     """Whether a declared SHA-1, in base 32 or hex, is another one. Other digests go unchecked."""
     algorithm, _, value = (declared_digest or "").upper().partition(":")
-    return algorithm == "SHA1" and value not in (base64.b32encode(sha1).decode(), sha1.hex().upper())
+    spellings = base64.b32encode(sha1).decode(), sha1.hex().upper()
+    return algorithm == "SHA1" and value not in spellings

@@ -82,7 +82,8 @@ def test_quality_verdicts(spark, data_dir, table, texts):
     for doc_id, text in texts.items():
         assert brute_force.rule_figures(text).items() <= verdicts[doc_id].asDict().items()
     judged = [row for row in table("labels") if not verdicts[row["doc_id"]].base_failed]
-    assert sum(verdicts[row["doc_id"]].kept == row["quality"] for row in judged) > 0.98 * len(judged)
+    right = sum(verdicts[row["doc_id"]].kept == row["quality"] for row in judged)
+    assert right > 0.98 * len(judged)
 
 
 def test_repeated_passages_match_their_sql(spark, data_dir):

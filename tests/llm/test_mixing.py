@@ -64,7 +64,8 @@ def test_odd_rows_odd_weights_and_clashing_columns(spark):
     docs = with_clashes(frame(spark, DOCS, rows), "size", "target", "copies", "weight", "rank")
     result = mix(docs, weights)
     assert_clashes_survive(result)
-    assert bag(result.where("copies > 0").select("doc_id", "copies", "target")) == {(None, 2, 22): 2}
+    taken = result.where("copies > 0").select("doc_id", "copies", "target")
+    assert bag(taken) == {(None, 2, 22): 2}
     assert result.count() == len(rows)
     assert bag(one_row_per_copy(result).select("copy")) == {(1,): 2, (2,): 2}
 

@@ -76,7 +76,8 @@ def test_merged_sketches_never_underestimate_and_seldom_overestimate(spark):
         return [{"item": int(text), "estimate": one} for text, one in zip(texts, found)]
 
     totals = sketch.merge(blocks.send(lambda texts, _: sketch.sketch(hashes(texts)), SKETCH_FIELDS))
-    rows, counts = blocks.send(estimates, "item int, estimate int", totals).collect(), Counter(items)
+    rows = blocks.send(estimates, "item int, estimate int", totals).collect()
+    counts = Counter(items)
     excess = [row.estimate - min(counts[row.item], 300) for row in rows]
     assert len(rows) == len(items) and min(excess) == 0
     assert np.count_nonzero(excess) < 0.03 * len(items)
