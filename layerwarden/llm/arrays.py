@@ -66,20 +66,21 @@ def places_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Compress numbers below 2**32. Laid out by byte plane, small ones take few bits each."""
-    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T
-    return zstandard.compress(planes.tobytes(), 1)
+    """Compress numbers that are not negative. Laid out by byte plane, small ones take few bits."""
+    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width]
+    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.stack(planes, axis=1).view("<u4").ravel().astype(np.int64)
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    return sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(planes))
 
 
 def pack_ascending(numbers: np.ndarray) -> bytes:
-    """Compress ascending numbers as the gaps between them."""
-    return pack(np.diff(numbers, prepend=0))
+    """Compress one or more ascending numbers as the first and the gaps between them."""
+    return int(numbers[0]).to_bytes(8, "little") + pack(np.diff(numbers, prepend=numbers[0]))
 
 
 def unpack_ascending(packed: bytes) -> np.ndarray:
-    return unpack(packed).cumsum()
+    return int.from_bytes(packed[:8], "little") + unpack(packed[8:]).cumsum()

@@ -7,7 +7,7 @@ in it means the same in every pass. The passes form one plan and share one shuff
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +19,13 @@ from pyspark.sql.types import StructType
 from layerwarden.functions.columns import col
 from layerwarden.llm.arrays import runs_between
 from layerwarden.llm.frames import group_count
+from layerwarden.llm.shards import Message, MessageFormat
 
 BLOCK_BYTES = 4 << 20
 _BYTES_PER_ROW = 64
 
 SPANS = "array<struct<start: bigint, stop: bigint>>"
 
-Message = Mapping[str, object]
 Span = tuple[int, int]
 
 
@@ -34,11 +34,6 @@ def _in_order(block: pa.Table) -> tuple[pa.Table, list[bytes]]:
     return block, [text or b"" for text in block["text"].to_pylist()]
 
 
-def _message_schemas(fields: str) -> tuple[StructType, pa.Schema]:
-    schema = StructType.fromDDL(f"block int, shard int, {fields}")
-    return schema, to_arrow_schema(schema)
-
-
 class TextBlocks:
     """The texts of ``docs`` as UTF-8, in blocks. Copies of a text spread by their ids."""
 
@@ -72,12 +67,12 @@ class TextBlocks:
 
         A message has ``fields`` and names the ``shard`` that it is for.
         """
-        schema, arrow_schema = _message_schemas(fields)
+        layout = MessageFormat(fields)
+        schema = layout.schema
 
         def messages(block: pa.Table, received: pa.Table) -> pa.Table:
-            sender = {"block": block["block"][0].as_py()}
             written = write(_in_order(block)[1], received.to_pylist())
-            return pa.Table.from_pylist([{**sender, **one} for one in written], arrow_schema)
+            return layout.table(written, block=block["block"][0])
 
         if replies is None:
             return self._grouped().applyInArrow(lambda block: messages(block, pa.table({})), schema)
@@ -111,20 +106,6 @@ class TextBlocks:
         )
 
 
-def answer(
-    messages: DataFrame, reply: Callable[[list[Message]], Iterable[Message]], fields: str
-) -> DataFrame:
-    """The replies that each shard gives to its messages. A reply names the ``block`` it is for."""
-    schema, arrow_schema = _message_schemas(fields)
-
-    def replies(received: pa.Table) -> pa.Table:
-        sender = {"shard": received["shard"][0].as_py()}
-        written = reply(received.to_pylist())
-        return pa.Table.from_pylist([{**sender, **one} for one in written], arrow_schema)
-
-    return messages.groupBy("shard").applyInArrow(replies, schema)
-
-
 def covered_spans(starts: np.ndarray, width: int, offsets: np.ndarray) -> list[list[Span]]:
     """Per document, the maximal runs covered by windows at the ascending block positions
     ``starts``. ``offsets`` are the positions at which the documents begin."""

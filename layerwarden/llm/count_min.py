@@ -11,75 +11,92 @@ See Cormode and Muthukrishnan, "An Improved Data Stream Summary: The Count-Min S
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from layerwarden.llm import arrays
-from layerwarden.llm.blocks import Message, answer
-from layerwarden.llm.frames import group_count
+from layerwarden.llm.shards import Message, Shards
 
-SKETCH_FIELDS = "cells binary, counts binary"
 SHARD_CELLS = 1 << 25
 
 
+def _totals_in(replies: Iterable[Message]) -> np.ndarray:
+    in_order = sorted(replies, key=lambda reply: reply["shard"])
+    return np.concatenate([arrays.unpack(reply["totals"]) for reply in in_order])
+
+
 @dataclass(frozen=True)
 class CountMin:
-    """The shape of a sketch. Counters stop at ``ceiling``, which must be below 65,536."""
+    """A sketch of ``depth`` rows, each divided into ``shards``. Counters stop at ``ceiling``, which
+    must be below 65,536. Blocks send their ``sketch``, and ``estimate`` from the replies."""
 
     depth: int
-    shards_per_row: int
+    shards: Shards
     shard_cells: int
     ceiling: int
 
+    MESSAGE_FIELDS = "cells binary, counts binary"
+    REPLY_FIELDS = "totals binary"
+
     @classmethod
     def of_width(cls, spark: SparkSession, width: float, depth: int, ceiling: int) -> CountMin:
-        shards = group_count(spark, width, SHARD_CELLS)
-        return cls(depth, shards, max(1, math.ceil(width / shards)), ceiling)
-
-    def _columns(self, hashes: np.ndarray, row: int) -> np.ndarray:
-        seed = np.uint64((row + 1) * arrays.GOLDEN % 2**64)
-        width = np.uint64(self.shards_per_row * self.shard_cells)
-        return (arrays.scramble(hashes + seed) % width).view(np.int64)
+        shards = Shards.holding(spark, width, SHARD_CELLS)
+        return cls(depth, shards, max(1, math.ceil(width / shards.count)), ceiling)
 
     def sketch(self, hashes: np.ndarray) -> Iterator[Message]:
-        """One block's sketch of the items with these hashes, cut into one message per shard."""
+        """One block's sketch of the items with these hashes, cut into messages."""
         for row in range(self.depth):
-            columns, counts = np.unique(self._columns(hashes, row), return_counts=True)
-            shards, cells = np.divmod(columns, self.shard_cells)
-            for start, length in zip(*arrays.runs(shards)):
-                part = slice(start, start + length)
-                yield {
-                    "shard": row * self.shards_per_row + int(shards[start]),
-                    "cells": arrays.pack_ascending(cells[part]),
-                    "counts": arrays.pack(np.minimum(counts[part], self.ceiling)),
-                }
-
-    def merge(self, sketches: DataFrame) -> DataFrame:
-        """Add up the sketches of all blocks, and reply to each with the totals of its cells."""
-
-        def totals_by_block(parts: list[Message]) -> Iterator[Message]:
-            totals = np.zeros(self.shard_cells, np.uint16)
-            touched = [arrays.unpack_ascending(part["cells"]).astype(np.int32) for part in parts]
-            for part, cells in zip(parts, touched):
-                added = totals[cells] + arrays.unpack(part["counts"])
-                totals[cells] = np.minimum(added, self.ceiling)
-            for part, cells in zip(parts, touched):
-                yield {"block": part["block"], "totals": arrays.pack(totals[cells])}
-
-        return answer(sketches, totals_by_block, "totals binary")
+            cells, counts = np.unique(self._cells(hashes, row), return_counts=True)
+            yield from self._messages(cells, counts, self.shards.span)
 
     def estimate(self, hashes: np.ndarray, replies: list[Message]) -> np.ndarray:
         """For each item that a block sketched, at least its count in the corpus or the ceiling."""
         estimates = np.full(len(hashes), self.ceiling)
-        if not len(hashes):
-            return estimates
-        replies = sorted(replies, key=lambda reply: reply["shard"])
-        for row in range(self.depth):
-            of_row = [reply for reply in replies if reply["shard"] // self.shards_per_row == row]
-            totals = np.concatenate([arrays.unpack(reply["totals"]) for reply in of_row])
-            _, cell_of_item = np.unique(self._columns(hashes, row), return_inverse=True)
+        per_row = self.shards.count // self.shards.span
+        for row in range(self.depth if len(hashes) else 0):
+            totals = _totals_in(reply for reply in replies if reply["shard"] // per_row == row)
+            _, cell_of_item = np.unique(self._cells(hashes, row), return_inverse=True)
             np.minimum(estimates, totals[cell_of_item], out=estimates)
         return estimates
+
+    def reply(self, messages: list[Message]) -> Iterator[Message]:
+        """Add up the sketches of one shard, and tell each sender the totals of its cells."""
+        totals = np.zeros(self.shard_cells, np.uint16)
+        first = messages[0]["shard"] * self.shard_cells
+        touched = [(arrays.unpack_ascending(m["cells"]) - first).astype(np.int32) for m in messages]
+        for message, cells in zip(messages, touched):
+            added = totals[cells] + arrays.unpack(message["counts"])
+            totals[cells] = np.minimum(added, self.ceiling)
+        for message, cells in zip(messages, touched):
+            yield {"block": message["block"], "totals": arrays.pack(totals[cells])}
+
+    def forward(self, messages: list[Message]) -> Iterator[Message]:
+        touched = np.concatenate([arrays.unpack_ascending(one["cells"]) for one in messages])
+        counts = np.concatenate([arrays.unpack(one["counts"]) for one in messages])
+        cells, places = np.unique(touched, return_inverse=True)
+        return self._messages(cells, np.bincount(places, counts), span=1)
+
+    def hand_back(self, messages: list[Message], replies: list[Message]) -> Iterator[Message]:
+        touched = [arrays.unpack_ascending(message["cells"]) for message in messages]
+        _, places = np.unique(np.concatenate(touched), return_inverse=True)
+        totals = np.split(_totals_in(replies)[places], np.cumsum(list(map(len, touched))))
+        for message, own in zip(messages, totals):
+            yield {"block": message["block"], "totals": arrays.pack(own)}
+
+    def _cells(self, hashes: np.ndarray, row: int) -> np.ndarray:
+        seed = np.uint64((row + 1) * arrays.GOLDEN % 2**64)
+        width = self.shards.count * self.shard_cells
+        return row * width + (arrays.scramble(hashes + seed) % np.uint64(width)).view(np.int64)
+
+    def _messages(self, cells: np.ndarray, counts: np.ndarray, span: int) -> Iterator[Message]:
+        addresses = cells // (span * self.shard_cells)
+        for start, length in zip(*arrays.runs(addresses)):
+            part = slice(start, start + length)
+            yield {
+                "shard": int(addresses[start]),
+                "cells": arrays.pack_ascending(cells[part]),
+                "counts": arrays.pack(np.minimum(counts[part], self.ceiling)),
+            }

@@ -14,18 +14,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerwarden.llm import arrays, window_groups
-from layerwarden.llm.blocks import (
-    BLOCK_BYTES,
-    Message,
-    Span,
-    TextBlocks,
-    answer,
-    covered_spans,
-    without_spans,
-)
-from layerwarden.llm.count_min import SKETCH_FIELDS, CountMin
-from layerwarden.llm.frames import group_count, unpacked
+from layerwarden.llm import arrays
+from layerwarden.llm.blocks import BLOCK_BYTES, Span, TextBlocks, covered_spans, without_spans
+from layerwarden.llm.count_min import CountMin
+from layerwarden.llm.frames import unpacked
+from layerwarden.llm.shards import Message, Shards, ask
+from layerwarden.llm.window_groups import WindowGroups, repeated_positions
 
 _BYTES_PER_WORD = 6
 _WINDOWS_PER_SHARD = 2_000_000
@@ -97,7 +91,7 @@ def remove_repeated_passages(
     blocks = TextBlocks(docs, id_column, text_column, block_bytes)
     words = blocks.text_bytes / _BYTES_PER_WORD
     sketch = CountMin.of_width(spark, words * cells_per_word, sketch_depth, ceiling=2)
-    shards = group_count(spark, words, _WINDOWS_PER_SHARD)
+    groups = WindowGroups(Shards.holding(spark, words, _WINDOWS_PER_SHARD))
 
     def sketch_windows(texts: list[bytes], _: list[Message]) -> Iterator[Message]:
         return sketch.sketch(_Windows(texts, window).hashes)
@@ -106,17 +100,15 @@ def remove_repeated_passages(
         windows = _Windows(texts, window)
         chosen = windows.positions[sketch.estimate(windows.hashes, totals) > 1]
         begins, ends = windows.word_starts[chosen], windows.word_starts[chosen + window]
-        return window_groups.window_messages(windows.text, begins, ends, chosen, shards)
+        return groups.messages(windows.text, begins, ends, chosen)
 
     def cut(texts: list[bytes], replies: list[Message]) -> Iterator[tuple[bytes, int, list[Span]]]:
         counts = [len(text.split()) for text in texts]
-        repeated = window_groups.repeated_positions(replies)
-        spans = covered_spans(repeated, window, arrays.offsets_of(counts))
+        spans = covered_spans(repeated_positions(replies), window, arrays.offsets_of(counts))
         return zip(map(_without_words, texts, spans), counts, spans)
 
-    totals = sketch.merge(blocks.send(sketch_windows, SKETCH_FIELDS))
-    candidates = blocks.send(send_candidates, window_groups.WINDOW_FIELDS, totals)
-    repeats = answer(candidates, window_groups.window_replies, window_groups.REPLY_FIELDS)
+    totals = ask(sketch, blocks.send(sketch_windows, sketch.MESSAGE_FIELDS))
+    repeats = ask(groups, blocks.send(send_candidates, groups.MESSAGE_FIELDS, totals))
     return unpacked(
         blocks.rewrite(cut, repeats),
         docs.columns,

@@ -20,21 +20,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerwarden.llm import arrays, window_groups
+from layerwarden.llm import arrays
 from layerwarden.llm.anchored_pieces import Cuts, Piece, PieceMatcher, anchor_length, cut_pieces
-from layerwarden.llm.blocks import (
-    BLOCK_BYTES,
-    Message,
-    Span,
-    TextBlocks,
-    answer,
-    covered_spans,
-    without_spans,
-)
-from layerwarden.llm.count_min import SKETCH_FIELDS, CountMin
+from layerwarden.llm.blocks import BLOCK_BYTES, Span, TextBlocks, covered_spans, without_spans
+from layerwarden.llm.count_min import CountMin
 from layerwarden.llm.frames import group_count, unpacked
+from layerwarden.llm.shards import Message, Shards, answer, ask
+from layerwarden.llm.window_groups import WindowGroups, known_repeats, repeated_positions
 
-_PIECE_FIELDS = f"{window_groups.WINDOW_FIELDS}, pieces array<binary>, leads binary"
+_PIECE_FIELDS = f"{WindowGroups.MESSAGE_FIELDS}, pieces array<binary>, leads binary"
 _CELLS_PER_ANCHOR = 32
 _TEXT_BYTES_PER_SHARD = 12 << 20
 
@@ -50,11 +44,12 @@ def _piece_messages(text: bytes, cuts: Cuts, width: int, shards: int) -> Iterato
     originals = np.fromiter(
         (distinct.setdefault(text[begin:end], number) for number, (begin, end) in bounds), np.int64
     )
-    copies = np.bincount(originals)
-    yield from window_groups.known_repeats(cuts.take(copies[originals] > 1).window_starts(), shards)
+    copies, addresses = np.bincount(originals), arrays.scramble(cuts.hashes) % np.uint64(shards)
+    yield from known_repeats(cuts.take(copies[originals] > 1).window_starts(), addresses)
 
-    cuts, pieces = cuts.take(np.flatnonzero(copies)), list(distinct)
-    for shard, places in arrays.places_by_value(arrays.scramble(cuts.hashes) % np.uint64(shards)):
+    firsts, pieces = np.flatnonzero(copies), list(distinct)
+    cuts = cuts.take(firsts)
+    for shard, places in arrays.places_by_value(addresses[firsts]):
         yield {
             "shard": shard,
             "positions": arrays.pack_ascending(cuts.starts[places]),
@@ -109,6 +104,8 @@ def remove_repeated_bytes(
     anchors = 2 * blocks.text_bytes / (min_bytes - anchor_length(min_bytes) + 2)
     sketch = CountMin.of_width(spark, anchors * _CELLS_PER_ANCHOR, depth=2, ceiling=crowded_from)
     shards = group_count(spark, blocks.text_bytes, _TEXT_BYTES_PER_SHARD)
+    # A piece is worth a row of its own, so these messages need no relays.
+    groups = WindowGroups(Shards(shards))
 
     def sketch_anchors(texts: list[bytes], _: list[Message]) -> Iterator[Message]:
         return sketch.sketch(cut_pieces(b"".join(texts), _offsets(texts), min_bytes).hashes)
@@ -120,20 +117,20 @@ def remove_repeated_bytes(
         crowded = estimates >= crowded_from
         yield from _piece_messages(text, cuts.take((estimates > 1) & ~crowded), min_bytes, shards)
         starts = cuts.take(crowded).window_starts()
-        yield from window_groups.window_messages(text, starts, starts + min_bytes, starts, shards)
+        yield from groups.messages(text, starts, starts + min_bytes, starts)
 
     def match(messages: list[Message]) -> Iterator[Message]:
-        yield from window_groups.window_replies([one for one in messages if not one["pieces"]])
+        yield from groups.reply([one for one in messages if not one["pieces"]])
         yield from _piece_replies([one for one in messages if one["pieces"]], min_bytes)
 
     def cut(texts: list[bytes], replies: list[Message]) -> Iterator[tuple[bytes, int, list[Span]]]:
-        spans = covered_spans(window_groups.repeated_positions(replies), min_bytes, _offsets(texts))
+        spans = covered_spans(repeated_positions(replies), min_bytes, _offsets(texts))
         return zip(map(without_spans, texts, spans), map(len, texts), spans)
 
-    totals = sketch.merge(blocks.send(sketch_anchors, SKETCH_FIELDS))
+    totals = ask(sketch, blocks.send(sketch_anchors, sketch.MESSAGE_FIELDS))
     pieces = blocks.send(send_pieces, _PIECE_FIELDS, totals)
     return unpacked(
-        blocks.rewrite(cut, answer(pieces, match, window_groups.REPLY_FIELDS)),
+        blocks.rewrite(cut, answer(pieces, match, groups.REPLY_FIELDS)),
         docs.drop(text_column).columns,
         {
             "kept": F.col("kept"),

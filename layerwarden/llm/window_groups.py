@@ -8,15 +8,13 @@ windows are grouped within their block first, so a block sends even the commones
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 from xxhash import xxh3_128_digest
 
 from layerwarden.llm import arrays
-from layerwarden.llm.blocks import Message
-
-WINDOW_FIELDS = "positions binary, digests binary"
-REPLY_FIELDS = "positions binary"
+from layerwarden.llm.shards import Message, Shards
 
 _WINDOWS_AT_ONCE = 1 << 16
 
@@ -32,55 +30,80 @@ def _digests(text: bytes, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def _group(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which digests are the first of their value, and which have an equal."""
+    is_first, has_equal = np.zeros((2, len(digests)), bool)
+    if not len(digests):
+        return is_first, has_equal
     order = np.lexsort(digests.T)
     ordered = digests[order]
     starts, counts = arrays.runs_between((ordered[1:] != ordered[:-1]).any(axis=1))
-    is_first, has_equal = np.zeros((2, len(digests)), bool)
     is_first[order[starts]] = True
     has_equal[order] = np.repeat(counts > 1, counts)
     return is_first, has_equal
 
 
-def known_repeats(positions: np.ndarray, shards: int) -> Iterator[Message]:
-    """A message of positions that are known to be repeated; some shard just hands it back."""
-    if len(positions):
-        packed = arrays.pack_ascending(positions)
-        yield {"shard": int(positions.sum()) % shards, "positions": packed}
-
-
-def window_messages(
-    text: bytes, begins: np.ndarray, ends: np.ndarray, positions: np.ndarray, shards: int
-) -> Iterator[Message]:
-    """Ask which of the windows ``text[begin:end]``, at ascending ``positions``, are repeated."""
-    if not len(positions):
-        return
-    digests = _digests(text, begins, ends)
-    is_first, has_equal = _group(digests)
-    yield from known_repeats(positions[has_equal], shards)
-    digests, positions = digests[is_first], positions[is_first]
-    for shard, places in arrays.places_by_value(digests[:, 0] % np.uint64(shards)):
-        yield {
-            "shard": shard,
-            "positions": arrays.pack_ascending(positions[places]),
-            "digests": digests[places].tobytes(),
-        }
-
-
-def window_replies(messages: list[Message]) -> Iterator[Message]:
-    """Tell each block the positions of its repeated windows among one shard's messages."""
-    yield from (message for message in messages if message["digests"] is None)
-    asked = [message for message in messages if message["digests"] is not None]
-    if not asked:
-        return
-    digests = np.frombuffer(b"".join(message["digests"] for message in asked), "<u8")
-    _, has_equal = _group(digests.reshape(-1, 2))
-    offsets = arrays.offsets_of([len(message["digests"]) // 16 for message in asked])
-    for message, repeated in zip(asked, np.split(has_equal, offsets[1:-1])):
-        if repeated.any():
-            positions = arrays.unpack_ascending(message["positions"])[repeated]
+def _digests_in(messages: list[Message]) -> np.ndarray:
+    joined = b"".join(message["digests"] or b"" for message in messages)
+    return np.frombuffer(joined, "<u8").reshape(-1, 2)
+
+
+def _replies(messages: list[Message], repeated: np.ndarray) -> Iterator[Message]:
+    """Tell each sender its positions among the ``repeated`` of all ``_digests_in`` the messages."""
+    ends = np.cumsum([len(message["digests"] or b"") // 16 for message in messages])
+    for message, own in zip(messages, np.split(repeated, ends)):
+        if message["digests"] is None:
+            yield message
+        elif own.any():
+            positions = arrays.unpack_ascending(message["positions"])[own]
             yield {"block": message["block"], "positions": arrays.pack_ascending(positions)}
 
 
+def known_repeats(positions: np.ndarray, addresses: np.ndarray) -> Iterator[Message]:
+    """A message of positions that are known to be repeated, which the first address hands back."""
+    if len(positions):
+        yield {"shard": int(addresses[0]), "positions": arrays.pack_ascending(positions)}
+
+
+@dataclass(frozen=True)
+class WindowGroups:
+    """Blocks send ``messages`` about their windows, and get the ``repeated_positions`` in reply."""
+
+    shards: Shards
+
+    MESSAGE_FIELDS = "positions binary, digests binary"
+    REPLY_FIELDS = "positions binary"
+
+    def messages(
+        self, text: bytes, begins: np.ndarray, ends: np.ndarray, positions: np.ndarray
+    ) -> Iterator[Message]:
+        """Ask about the windows ``text[begin:end]``, which lie at ascending ``positions``."""
+        return self._messages(_digests(text, begins, ends), positions, self.shards.span)
+
+    def reply(self, messages: list[Message]) -> Iterator[Message]:
+        return _replies(messages, _group(_digests_in(messages))[1])
+
+    def forward(self, messages: list[Message]) -> Iterator[Message]:
+        digests = _digests_in(messages)
+        return self._messages(digests, np.arange(len(digests)), span=1)
+
+    def hand_back(self, messages: list[Message], replies: list[Message]) -> Iterator[Message]:
+        repeated = np.zeros(len(_digests_in(messages)), bool)
+        repeated[repeated_positions(replies)] = True
+        return _replies(messages, repeated)
+
+    def _messages(self, digests: np.ndarray, positions: np.ndarray, span: int) -> Iterator[Message]:
+        is_first, has_equal = _group(digests)
+        digests = digests[is_first]
+        addresses = digests[:, 0] % np.uint64(self.shards.count) // np.uint64(span)
+        yield from known_repeats(positions[has_equal], addresses)
+        positions = positions[is_first]
+        for address, places in arrays.places_by_value(addresses):
+            yield {
+                "shard": address,
+                "positions": arrays.pack_ascending(positions[places]),
+                "digests": digests[places].tobytes(),
+            }
+
+
 def repeated_positions(replies: list[Message]) -> np.ndarray:
     """All positions in the replies to one block, ascending."""
     found = [arrays.unpack_ascending(reply["positions"]) for reply in replies]

@@ -4,8 +4,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from layerwarden.llm import arrays, shards
 from layerwarden.llm.blocks import TextBlocks
-from layerwarden.llm.count_min import SKETCH_FIELDS, CountMin
+from layerwarden.llm.count_min import CountMin
 from layerwarden.llm.substring_dedup import remove_repeated_passages
 from tests.llm.brute_force import covered_by_repeats, spans_of, words_of
 from tests.llm.texts import ODD_ROWS, assert_clashes_survive, documents, prose, with_clashes
@@ -31,6 +32,13 @@ def assert_exact(spark, rows, window, **options):
     )
 
 
+@pytest.fixture(params=["direct", "through relays"])
+def route(request, monkeypatch):
+    if request.param != "direct":
+        monkeypatch.setattr(shards, "FAN_OUT", 3)
+
+
+@pytest.mark.usefixtures("route")
 @pytest.mark.parametrize("cells_per_word", [8, 0.001])
 def test_planted_passages_and_odd_rows_whatever_the_sketch_size(spark, cells_per_word):
     hot, short, long = prose("hot", 60), prose("short", 34), prose("long", 60_000)
@@ -63,6 +71,12 @@ def test_clashing_columns_and_an_empty_table(spark):
     assert (nothing.columns, nothing.collect()) == (result.columns, [])
 
 
+def test_cell_numbers_of_a_huge_sketch_survive_packing():
+    cells = np.array([2**50, 2**50 + 1, 2**51 + 300, 2**62])
+    assert arrays.unpack_ascending(arrays.pack_ascending(cells)).tolist() == cells.tolist()
+
+
+@pytest.mark.usefixtures("route")
 def test_merged_sketches_never_underestimate_and_seldom_overestimate(spark):
     items = [*range(3000), *range(100), *[7] * 500]
     blocks = TextBlocks(documents(spark, enumerate(map(str, items))), "doc_id", "text", 1 << 20)
@@ -75,7 +89,8 @@ def test_merged_sketches_never_underestimate_and_seldom_overestimate(spark):
         found = sketch.estimate(hashes(texts), totals).tolist()
         return [{"item": int(text), "estimate": one} for text, one in zip(texts, found)]
 
-    totals = sketch.merge(blocks.send(lambda texts, _: sketch.sketch(hashes(texts)), SKETCH_FIELDS))
+    sketches = blocks.send(lambda texts, _: sketch.sketch(hashes(texts)), sketch.MESSAGE_FIELDS)
+    totals = shards.ask(sketch, sketches)
     rows = blocks.send(estimates, "item int, estimate int", totals).collect()
     counts = Counter(items)
     excess = [row.estimate - min(counts[row.item], 300) for row in rows]
