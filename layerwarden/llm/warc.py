@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -42,9 +42,10 @@ _FIELDS = {
     "total_length": "warc-segment-total-length",
 }
 _RECORDS = pa.schema(
-    dict.fromkeys([*_FIELDS, "archive", "problem", "payload_digest"], pa.string())
+    dict.fromkeys([*_FIELDS, "archive", "problem", "payload_digest", "block_digest"], pa.string())
     | {"block": pa.binary(), "payload": pa.binary()}
-    | {"payload_bytes": pa.int64(), "segments": pa.int32()}
+    | dict.fromkeys(["block_bytes", "payload_bytes", "copies"], pa.int64())
+    | {"segments": pa.int32()}
 )
 _CONTENT = ("payload", "payload_bytes", "payload_digest")
 
@@ -105,7 +106,7 @@ def _gzip_members(record: bytes) -> Iterator[bytes]:
     """
     step = 2 * MAX_SEGMENT_BYTES - 1
     for at in range(0, len(record), step):
-        yield gzip.compress(record[at : at + step], compresslevel=4, mtime=0)[:-1]
+        yield gzip.compress(record[at : at + step], compresslevel=2, mtime=0)[:-1]
 
 
 def write_archives(
@@ -125,7 +126,7 @@ def write_archives(
     Of rows with equal payloads of at least ``revisit_from`` bytes, the one with the largest id is
     a response and the others revisit it; null ids rank lowest, and ties go by record id. Payloads
     beyond ``chunk_bytes`` get chunked framing, and blocks beyond ``segment_bytes`` are segmented.
-    The id is kept, percent-encoded, in the field ``Page-ID``. The folder appears whole or not at all.
+    The field ``Page-ID`` has the id, percent-encoded. The folder appears whole or not at all.
 
     A null payload is empty. A null id or URL leaves its field out, and white space and control
     characters in a URL are percent-encoded. A repeated row gives the same record again. Other
@@ -180,7 +181,11 @@ def _records_in(archive: dict) -> Iterator[dict]:
         for fields, block in warc_format.read_records(archive["content"]):
             record = {name: fields.get(field) for name, field in _FIELDS.items()}
             record |= {"archive": archive["path"], "block": block, "segments": 1}
-            yield record if record["segment_number"] is not None else _decoded(record)
+            if record["segment_number"] is None:
+                yield _decoded(record)
+            else:
+                digest = hashlib.sha256(block).hexdigest()
+                yield record | {"block_bytes": len(block), "block_digest": digest}
     except ValueError as damage:
         yield {"archive": archive["path"], "problem": str(damage)}
 
@@ -193,15 +198,11 @@ def _decode(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _batches(map(_decoded, _rows(records)), _RECORDS)
 
 
-def _joined_blocks(segments: DataFrame, max_record_bytes: int) -> DataFrame:
-    """For each origin as ``key``: its whole ``block``, or the ``problem`` that prevents that.
-
-    Segments are checked by their numbers and lengths first, so a task gathers one record at most.
-    """
-    number, length = F.col("segment_number").try_cast("int"), F.length("block").alias("length")
+def _checked_origins(segments: DataFrame, max_record_bytes: int) -> DataFrame:
+    """For each ``origin``: its ``segments`` and any ``problem`` with them. Reads no block."""
     total = F.col("total_length").try_cast("bigint").alias("total")
-    parts = segments.select("key", number.alias("number"), total, length, "block").distinct()
-    count, size = F.count("*"), F.sum("length")
+    parts = segments.select("origin", "number", total, "block_bytes", "block_digest").distinct()
+    count, size = F.count("*"), F.sum("block_bytes")
     problem = (
         F.when(F.count_distinct("number") < count, "segments contradict each other")
         .when((F.min("number") != 1) | (F.max("number") != count), "a segment is missing")
@@ -209,35 +210,45 @@ def _joined_blocks(segments: DataFrame, max_record_bytes: int) -> DataFrame:
         .when(F.max_by("total", "number") != size, "the segments do not have their total length")
         .when(size > max_record_bytes, "the record is too long to be held in one row")
     )
-    checks = parts.groupBy("key").agg(
-        problem.alias("problem"),
-        count.cast("int").alias("segments"),
-        F.count_if(F.col("number") == 1).alias("firsts"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("number", "block")))["block"]
-    blocks = (
-        parts.join(checks.where(F.col("problem").isNull()), "key", "left_semi")
-        .groupBy("key")
-        .agg(F.array_join(in_order.cast("array<string>"), "").cast("binary").alias("block"))
-    )
-    return checks.join(blocks, "key", "left")
+    figures = problem.alias("problem"), count.cast("int").alias("segments")
+    return parts.groupBy("origin").agg(*figures)
 
 
 def _reassembled(segments: DataFrame, max_record_bytes: int) -> DataFrame:
-    """One decoded record for each first segment, and for each origin that lacks one."""
-    origin = F.coalesce("origin_id", "record_id", F.lit(""))
-    joined = materialize(_joined_blocks(segments.withColumn("key", origin), max_record_bytes))
-    whole = attach(
-        segments.where(F.col("segment_number").try_cast("int") == 1),
+    """One decoded record for each first segment, and for each origin that lacks one.
+
+    Segments are checked by their numbers and lengths first. Only the blocks of sound records are
+    then shuffled, and copies of a block merge before that, so a group holds one record at most.
+    """
+    origin, number = F.col("origin"), F.col("number")
+    segments = segments.withColumns(
+        {
+            "origin": F.coalesce("origin_id", "record_id", F.lit("")),
+            "number": F.col("segment_number").try_cast("int"),
+        }
+    )
+    unsound = _checked_origins(segments, max_record_bytes).dropna(subset="problem")
+    segments = attach(
+        segments,
         origin,
-        joined,
-        lambda found: {name: found[name] for name in ("block", "problem", "segments")},
+        materialize(unsound.withColumnRenamed("origin", "key")),
+        lambda found: {name: found[name] for name in ("problem", "segments")},
     )
-    orphans = joined.where("firsts = 0").select(
-        F.col("key").alias("record_id"), "problem", "segments"
+    part = F.when(F.col("problem").isNull(), F.struct(number, "block"))
+    in_order = F.sort_array(F.collect_set(part))["block"]
+    joined = (
+        segments.groupBy(origin, "problem")
+        .agg(
+            F.min(F.when(number == 1, F.struct(*_FIELDS, "archive"))).alias("first"),
+            F.array_join(in_order.cast("array<string>"), "").cast("binary").alias("block"),
+            F.coalesce(F.max("segments"), F.max(number)).alias("segments"),
+            F.greatest(F.count_if(number == 1), F.lit(1)).alias("copies"),
+        )
+        .select("first.*", origin, "problem", "block", "segments", "copies")
+        .withColumn("record_id", origin)
     )
-    records = whole.unionByName(orphans, allowMissingColumns=True)
-    return materialize(records.mapInArrow(_decode, from_arrow_schema(_RECORDS)))
+    records = materialize(joined.mapInArrow(_decode, from_arrow_schema(_RECORDS)))
+    return records.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
 
 
 def _with_revisits_resolved(records: DataFrame) -> DataFrame:
@@ -249,16 +260,14 @@ def _with_revisits_resolved(records: DataFrame) -> DataFrame:
         .join(wanted, "record_id", "left_semi")
         .groupBy(F.col("record_id").alias("key"))
         .agg(*(F.max_by(name, "payload_digest").alias(name) for name in (*_CONTENT, "page_id")))
+        .withColumnRenamed("page_id", "refers_to_page")
+    )
+    # Joined column by column, payloads are not even read for a caller who wants only digests.
+    resolved = (
+        revisits.drop(*_CONTENT)
+        .join(originals, F.col("refers_to_record").eqNullSafe(F.col("key")), "left")
+        .withColumn("problem", F.when(F.col("key").isNull(), "the revisited record is missing"))
     )
-
-    def content(original: Column) -> dict[str, Column]:
-        return {
-            **{name: original[name] for name in _CONTENT},
-            "refers_to_page": original["page_id"],
-            "problem": F.when(original["key"].isNull(), "the revisited record is missing"),
-        }
-
-    resolved = attach(revisits, F.col("refers_to_record"), originals, content)
     return resolved.unionByName(records.where(~is_revisit), allowMissingColumns=True)
 
 
