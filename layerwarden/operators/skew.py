@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerwarden.functions.columns import all_of, col, cols
+from layerwarden.functions.hashing import row_hash
 from layerwarden.operators.prefilter import possible_matches, split_by_possible_match
 from layerwarden.session import checkpoint
 
@@ -88,7 +89,7 @@ def _salted_join(
     keys = sizes.select("_hot_key.*")
     spread, ordinary = split_by_possible_match(many, keys, key)
     salts = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-    salted = spread.withColumn("_salt", F.monotonically_increasing_id() % parts).join(
+    salted = spread.withColumn("_salt", F.pmod(row_hash(spread), F.lit(parts))).join(
         possible_matches(one, keys, key).withColumn("_salt", salts), [*key, "_salt"], how
     )
     return ordinary.join(one, key, how).unionByName(salted.drop("_salt"))
