@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerwarden.functions.columns import col
-from layerwarden.llm.frames import attach
+from layerwarden.llm.frames import attach, unused_name
 from layerwarden.session import materialize
 
 # The end of a sample is found in ever finer histograms of the log rank, whose density is at most
@@ -145,7 +145,9 @@ def mix_sources(
     short. Rows equal in id, source and size, null ids too, draw the same number and count as one
     document in the ranking. Columns named like a result are replaced; an empty table stays empty.
     """
-    size = _positive(size.cast("bigint"))
+    # As a column of its own, a costly size is computed once and not in each branch that uses it.
+    working = unused_name(docs)
+    docs, size = docs.withColumn(working, size.cast("bigint")), _positive(F.col(working))
     priority = _positive((F.log1p(size) if priority is None else priority).cast("double"))
     bits = F.xxhash64(F.lit(seed), col(id_column), col(source_column), size)
     uniform = (F.shiftrightunsigned(bits, 12) + 0.5) / 2.0**52
@@ -153,7 +155,7 @@ def mix_sources(
         size.alias("size"), priority.alias("priority"), F.log(uniform / (1 - uniform)).alias("luck")
     )
     # Until the last step, the column ``size`` holds all three facts.
-    measured = docs.withColumn("size", facts)
+    measured = docs.withColumn("size", facts).drop(working)
     unit = _Unit(*map(F.col("size").getField, _Unit._fields))
     source = col(source_column).alias("key")
     plans = _sampling_plans(
