@@ -30,6 +30,7 @@ Span = tuple[int, int]
 
 
 def _in_order(block: pa.Table) -> tuple[pa.Table, list[bytes]]:
+    pa.default_memory_pool().release_unused()
     block = block.sort_by([("place", "ascending"), ("text", "ascending")])
     return block, [text or b"" for text in block["text"].to_pylist()]
 

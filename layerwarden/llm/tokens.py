@@ -35,6 +35,8 @@ def text_udf(compute: Callable[[pa.Array], object], returns: str) -> Callable[[C
             pa.array(compute(texts.slice(start, count)), arrow_type)
             for start, count in zip(*arrays.runs(batch_of))
         ]
+        # A worker outlives its task, and would otherwise keep its peak memory while it idles.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(results or [pa.array([], arrow_type)])
 
     # Otherwise Spark would copy the call into every filter on its result and run it twice.
