@@ -44,13 +44,16 @@ class LikelihoodRatio:
 
     def score(self, words: Column) -> Column:
         """The mean log ratio over each word and its pair with the word before; 0 without words."""
-        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<int>")
 
-        def ratio_at(word: Column, at: Column) -> Column:
-            alone, paired = _buckets_at(words, word, at, len(self.log_ratios))
-            return F.get(table, alone) + F.get(table, paired)
+        def ratios_in(table: Column) -> Column:
+            def ratio_at(word: Column, at: Column) -> Column:
+                alone, paired = _buckets_at(words, word, at, len(self.log_ratios))
+                return F.get(table, alone) + F.get(table, paired)
 
-        ratios = F.transform(words, ratio_at)
+            return F.transform(words, ratio_at)
+
+        # Spark evaluates in-memory tables before it folds constants, and would parse this per word.
+        ratios = _let(F.from_json(F.lit(json.dumps(self.log_ratios)), "array<int>"), ratios_in)
         total = F.aggregate(ratios, F.lit(0).cast("bigint"), lambda so_far, one: so_far + one)
         return total * _PRECISION / F.greatest(2 * F.size(words), F.lit(1))
 
