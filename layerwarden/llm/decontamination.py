@@ -6,16 +6,18 @@ recurs in the item recurs in the document, and different names stay different. T
 re-parameterised question from one that merely uses the same turns of phrase.
 
 A bitmap of fixed size keeps nearly all of the corpus's windows out of the join. A huge benchmark
-fills the bitmap and makes the join larger, but never changes the result.
+fills the bitmap and makes the join larger, but never changes the result. Copies of a text are
+joined once, and a stock phrase that many items share is looked up only for the items that a text
+resembles in some rarer window too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerwarden.functions.columns import col
@@ -66,6 +68,31 @@ def _item_windows(
     )
 
 
+def _with_stock_phrases(
+    item_windows: DataFrame, is_enough: Callable[[Column], Column]
+) -> DataFrame:
+    """Mark as ``stock`` each item's commonest windows, so few that their tokens are not enough.
+
+    A text that holds the item must therefore match one of its other windows. Items that have too
+    few tokens altogether are left out.
+    """
+    start, item = F.col("item_start"), ("item", "item_tokens")
+    uses = item_windows.groupBy(F.col("template").alias("key")).count()
+    counted = attach(item_windows, F.col("template"), uses, lambda found: {"uses": found["count"]})
+    as_common = F.count("*").over(Window.partitionBy(*item).orderBy(F.desc("uses")))
+    bounds = (
+        counted.withColumn("token", F.explode(F.sequence(start, start + F.col("width") - 1)))
+        .groupBy(*item, "token")
+        .agg(F.max("uses").alias("uses"))
+        .withColumn("as_common", as_common)
+        .where(is_enough(F.col("as_common")))
+        .groupBy("item")
+        .agg(F.max("uses").alias("bound"))
+    )
+    stock = (F.col("uses") > F.col("bound")).alias("stock")
+    return materialize(counted.join(bounds, "item").select(*item_windows.columns, stock))
+
+
 def _bitmap(item_windows: DataFrame) -> np.ndarray:
     """The windows' bits, 8 MiB for any benchmark."""
     words = (
@@ -102,7 +129,19 @@ def _is_consistent(pairs: Column) -> Column:
     )
 
 
-def _overlaps(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+def _matches(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """All pairs of equal windows, for the texts and items that share more than stock phrases."""
+    telling = materialize(windows.join(item_windows.where("NOT stock"), "template"))
+    stock = (
+        telling.select("key", "item")
+        .distinct()
+        .join(item_windows.where("stock"), "item")
+        .join(windows, ["key", "template"])
+    )
+    return telling.unionByName(stock)
+
+
+def _overlaps(matches: DataFrame) -> DataFrame:
     """Per text and item: ``matched_tokens``, the item's tokens under consistent matches."""
     start, item = F.col("item_start"), ("key", "item", "item_tokens")
 
@@ -110,8 +149,7 @@ def _overlaps(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
         return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
     return (
-        windows.join(item_windows, "template")
-        .groupBy(*item, F.col("start") - start, F.size("slots") > 0)
+        matches.groupBy(*item, F.col("start") - start, F.size("slots") > 0)
         .agg(
             union_of(F.sequence(start, start + F.col("width") - 1)).alias("tokens"),
             union_of(F.arrays_zip("item_slots", "slots")).alias("pairs"),
@@ -145,24 +183,36 @@ class Decontaminator:
         if not 1 <= shortest_item <= window:
             raise ValueError("shortest_item must be between 1 and the window")
         self._min_tokens, self._min_coverage = min_tokens, min_coverage
-        self._items = _item_windows(
-            benchmark, item_id_column, item_text_column, window, shortest_item
-        )
+        windows = _item_windows(benchmark, item_id_column, item_text_column, window, shortest_item)
+        self._items = _with_stock_phrases(windows, self._is_enough)
         self._widths = sorted(self._items.agg(F.collect_set("width")).first()[0])
         self._bitmap = _bitmap(self._items)
 
-    def _findings(self, docs: DataFrame, text_column: str) -> DataFrame:
-        """One row per contaminated text."""
+    def _is_enough(self, tokens: Column) -> Column:
+        return (tokens >= self._min_tokens) | (tokens / F.col("item_tokens") >= self._min_coverage)
+
+    def matches(self, docs: DataFrame, *, text_column: str = "text") -> DataFrame:
+        """The evidence before any verdict: one row per window that a text shares with an item.
+
+        ``key`` is the MD5 of the text, whose copies count once. ``template`` is the window, which
+        has ``start`` and ``slots`` in the text, and ``item_start`` and ``item_slots`` in ``item``.
+        A text and an item that share nothing but stock phrases have no rows.
+        """
         suspects = _suspect_windows(text_of(text_column), self._bitmap, self._widths)
         windows = docs.select(_text_key(text_column).alias("key"), suspects.alias("windows"))
+        distinct = windows.where(F.size("windows") > 0).dropDuplicates(["key"])
+        return _matches(materialize(distinct.select("key", F.inline("windows"))), self._items)
+
+    def _findings(self, docs: DataFrame, text_column: str) -> DataFrame:
+        """One row per contaminated text."""
         tokens = F.col("matched_tokens")
         coverage = tokens / F.col("item_tokens")
         ranking = F.struct(
             (-coverage).alias("shortfall"), F.col("item.id").alias("item_id"), tokens
         )
         return (
-            _overlaps(windows.select("key", F.inline("windows")), self._items)
-            .where((tokens >= self._min_tokens) | (coverage >= self._min_coverage))
+            _overlaps(self.matches(docs, text_column=text_column))
+            .where(self._is_enough(tokens))
             .groupBy("key")
             .agg(F.count("*").alias("n_items"), F.min(ranking).alias("best"))
         )

@@ -1,7 +1,8 @@
 """Reducing texts to templates, in which numbers, units and names are typed slots.
 
 "Ann buys 3 kg of rice" and "Omar buys 12 pounds of rice" both become
-"<name> buys <number> <unit> of rice". Case and punctuation are dropped.
+"<name> buys <number> <unit> of rice". Case and punctuation are dropped, and a compound like
+"twenty-five", "3 million" or "degrees Celsius" is one token.
 """
 
 from __future__ import annotations
@@ -15,17 +16,17 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from layerwarden.llm import arrays
-from layerwarden.llm.tokens import tokenize
+from layerwarden.llm.tokens import Tokens, tokenize
 
 NAME = "<name>"
 _PLACEHOLDERS = ("", "<number>", "<unit>", NAME)
 
 # English number words.
-NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion dozen
-""".split()
+ONES = "one two three four five six seven eight nine".split()
+TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+MULTIPLIERS = "dozen hundred thousand million billion".split()
+NUMBER_WORDS = ["zero", *ONES, *TEENS, *TENS, *MULTIPLIERS]
 
 # Units of length, mass, volume, time, speed, money, share and temperature; a plural s is implied.
 UNIT_WORDS = """
@@ -37,6 +38,10 @@ UNIT_WORDS = """
     cent dollar euro penny pence rupee yen yuan percent degree celsius fahrenheit kelvin
 """.split()
 
+# The two parts of a unit of temperature.
+DEGREES = "° degree degrees".split()
+TEMPERATURE_SCALES = "c celsius f fahrenheit".split()
+
 # Words that begin English sentences and questions, and are no names although capitalised.
 SENTENCE_OPENERS = """
     a an the this that these those each every all some any no not there here
@@ -60,19 +65,38 @@ class Window(NamedTuple):
 WINDOW_FIELDS = "start: int, template: string, slots: array<string>"
 
 
-def _slot_types(tokens: pa.Array, lowered: pa.Array) -> np.ndarray:
-    """For each token the number of its placeholder, or 0 if it stays as it is."""
+def _among(tokens: pa.Array, words: list[str]) -> np.ndarray:
+    return np.array(pc.is_in(tokens, pa.array(words)))
+
 
-    def among(words: list[str]) -> np.ndarray:
-        return np.array(pc.is_in(lowered, pa.array(words)))
+def _like(tokens: pa.Array, pattern: str) -> np.ndarray:
+    return np.array(pc.match_substring_regex(tokens, pattern))
 
-    def like(pattern: str) -> np.ndarray:
-        return np.array(pc.match_substring_regex(tokens, pattern))
 
-    number = like(r"^\pN") | among(NUMBER_WORDS)
-    unit = like(r"^[\p{Sc}%°]") | among(UNIT_WORDS + [f"{word}s" for word in UNIT_WORDS])
-    name = like(r"^\p{Lu}.*\p{Ll}") & ~among(SENTENCE_OPENERS)
-    return np.select([number, unit, name], [1, 2, 3], 0)
+def _slot_types(tokens: pa.Array, lowered: pa.Array) -> np.ndarray:
+    """For each token the number of its placeholder, or 0 if it stays as it is."""
+    plurals = [f"{word}s" for word in UNIT_WORDS]
+    number = _like(tokens, r"^\pN") | _among(lowered, NUMBER_WORDS)
+    unit = _like(tokens, r"^[\p{Sc}%°]") | _among(lowered, UNIT_WORDS + plurals)
+    name = _like(tokens, r"^\p{Lu}.*\p{Ll}") & ~_among(lowered, SENTENCE_OPENERS)
+    return np.select([number, unit, name], [1, 2, 3], 0).astype(np.int8)
+
+
+def _compounds(tokens: Tokens, lowered: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and lengths of the runs of tokens that count as one; most have the length 1."""
+    multiplier, spelled = _among(lowered, MULTIPLIERS), _among(lowered, NUMBER_WORDS)
+    joins = (
+        (_among(lowered, TENS), _among(lowered, ONES)),
+        (spelled | _like(lowered, r"^\pN"), multiplier),
+        (multiplier, spelled),
+        (_among(lowered, DEGREES), _among(lowered, TEMPERATURE_SCALES)),
+    )
+    # One bit per kind of join, so that all kinds are tested in a single pass over the tokens.
+    leads, follows = (np.packbits(side, axis=0)[0][tokens.codes] for side in zip(*joins))
+    begins = np.ones(len(tokens.codes), bool)
+    begins[1:] = (leads[:-1] & follows[1:] == 0) | (tokens.texts[:-1] != tokens.texts[1:])
+    starts = np.flatnonzero(begins)
+    return starts, np.diff(starts, append=len(begins))
 
 
 class Templates:
@@ -83,18 +107,25 @@ class Templates:
     """
 
     def __init__(self, texts: pa.Array):
-        self._tokens = tokens = tokenize(texts)
+        tokens = tokenize(texts)
         lowered = pc.utf8_lower(tokens.distinct)
-        self._words = lowered.to_pylist()
-        self._types = _slot_types(tokens.distinct, lowered).astype(np.int8)[tokens.codes]
+        starts, lengths = _compounds(tokens, lowered)
+        self._texts, self._codes = tokens.texts[starts], tokens.codes[starts]
+        self._types = _slot_types(tokens.distinct, lowered)[self._codes]
         self._slots_before = arrays.offsets_of(self._types > 0)
-        self.offsets = np.searchsorted(tokens.texts, np.arange(len(texts) + 1))
+        self.offsets = np.searchsorted(self._texts, np.arange(len(texts) + 1))
+
+        self._words = lowered.to_pylist()
+        for place in np.flatnonzero(lengths > 1):
+            parts = tokens.codes[starts[place] : starts[place] + lengths[place]]
+            self._codes[place] = len(self._words)
+            self._words.append("-".join(self._words[code] for code in parts))
 
         word_hashes, slot_hashes = (
             np.fromiter(map(xxh3_64_intdigest, words), np.uint64)
             for words in (self._words, _PLACEHOLDERS)
         )
-        self._verbatim = word_hashes[tokens.codes]
+        self._verbatim = word_hashes[self._codes]
         self._slotted = np.where(self._types > 0, slot_hashes[self._types], self._verbatim)
 
     def readings(self, width: int) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
@@ -111,8 +142,8 @@ class Templates:
 
     def window(self, position: int, width: int, slotted: bool) -> tuple[int, Window]:
         """The number of the text at a position, and the window that starts there."""
-        part, text = slice(position, position + width), int(self._tokens.texts[position])
-        words, slots = [self._words[code] for code in self._tokens.codes[part].tolist()], []
+        part, text = slice(position, position + width), int(self._texts[position])
+        words, slots = [self._words[code] for code in self._codes[part].tolist()], []
         for place, slot_type in enumerate(self._types[part].tolist() if slotted else ()):
             if slot_type:
                 slots.append(_PLACEHOLDERS[slot_type] + words[place])

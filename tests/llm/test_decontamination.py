@@ -62,6 +62,38 @@ def test_evidence(verdicts):
     assert (verdicts["a long part"].item_id, verdicts["a long part"].coverage) == (None, 15 / 40)
 
 
+def test_a_value_in_several_words_fills_one_slot(spark):
+    oven = "an oven at {0} cools for {1} {2} and then loses {3} more, so how warm is it?"
+    item = oven.format("200 °C", 5, "minutes", 7)
+    texts = [
+        oven.format("four hundred twenty-five degrees Fahrenheit", "two dozen", "seconds", 9),
+        oven.format("1.5 million kelvin", "thirty one", "days", "six hundred"),
+    ]
+    search = Decontaminator(frame(spark, "item_id bigint, text string", [(1, item)]))
+    assert bag(search.flag(documents(spark, enumerate(texts))).select("coverage")) == {(1.0,): 2}
+
+
+def test_a_stock_phrase_pairs_no_text_with_every_item_but_still_counts(spark):
+    stock = "which of the following statements is true of the"
+    own = [prose(n, 30).lower().split() for n in range(200)]
+    items = [(n, " ".join([stock, *words])) for n, words in enumerate(own)]
+    search = Decontaminator(frame(spark, "item_id bigint, text string", items))
+    just_enough, too_little = (" ".join([stock, *own[7][:words]]) for words in (4, 3))
+    texts = [just_enough] * 100 + [too_little] + [f"{stock} x{n}" for n in range(200)]
+    docs = documents(spark, enumerate(texts))
+    assert bag(search.matches(docs).where("item.id = 7").select("item_tokens")) == {(39,): 6 + 5}
+    assert search.matches(docs).select("key").distinct().count() == 2
+    found = search.flag(docs).select("item_id", "matched_tokens")
+    assert bag(found) == {(7, 13): 100, (None, 0): 201}
+
+
+def test_a_long_passage_that_items_share_finds_them_all(spark):
+    passage = prose("shared", 13).lower()
+    items = [(n, f"{passage} {prose(n, 30)}") for n in range(20)]
+    search = Decontaminator(frame(spark, "item_id bigint, text string", items))
+    assert search.flag(documents(spark, [(1, passage)])).first().n_items == 20
+
+
 def test_odd_rows_ties_and_clashing_columns(spark, decontaminator):
     tainted = [(None, f"{ITEMS[2][1]} {QUESTION}")] * 2
     docs = with_clashes(documents(spark, ODD_ROWS + tainted), "contaminated", "template")
