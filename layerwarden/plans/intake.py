@@ -12,7 +12,7 @@ from layerwarden.operators.profile import TextLimits
 from layerwarden.operators.skew import lookup
 from layerwarden.operators.versions import greatest_rows
 from layerwarden.plans.loads import fingerprint
-from layerwarden.session import checkpoint
+from layerwarden.session import checkpoint, materialize, temporary_steps
 from layerwarden.sources.stored import StoredTable
 
 LINE_ID = ["file_name", "line_no"]
@@ -37,12 +37,15 @@ def stage_landed_files(
         lines = lookup(lines, files, ["file_name"], "left_semi")
     parsed = validation.parse_lines(lines, layout).withColumnRenamed("received_ts", tech.stamp)
     accepted = F.col("reject_reason").isNull()
-    staging.append(
-        parsed.where(accepted).select(*cols([*LINE_ID, *layout.fields.names, tech.stamp])),
-        fingerprint(files),
-        quarantine=parsed.where(~accepted).drop(*layout.fields.names),
-        files=files,
-    )
+    with temporary_steps(staging.spark):
+        # Both tables come from one parse, which keeps the bytes of the rejected lines only.
+        parsed = materialize(parsed.withColumn("raw_line", F.when(~accepted, F.col("raw_line"))))
+        staging.append(
+            parsed.where(accepted).select(*cols([*LINE_ID, *layout.fields.names, tech.stamp])),
+            fingerprint(files),
+            quarantine=parsed.where(~accepted).drop(*layout.fields.names),
+            files=files,
+        )
 
 
 def gate_batch(
