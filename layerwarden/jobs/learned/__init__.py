@@ -98,3 +98,17 @@ def legacy_encoding_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed filing texts, read in the code page that makes them look like the others."""
     filings = core.read(spark, data_dir, "ods_filing")
     return encodings.recover_text(filings, core.FILING_TEXTS, core.FILING_SHEET)
+
+
+def imported_text_transcoding(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the filings taken over from other systems with all their text in UTF-8.
+
+    Nothing records their code pages, so the valid filings of both origins teach the usual text.
+    """
+    imported, own = core.read_all(spark, data_dir, ["imported_filing", "ods_filing"])
+    examples = imported.select(*core.FILING_TEXTS).union(own.select(*core.FILING_TEXTS))
+    stored = core.output_table(spark, output_dir, "imported_filing")
+    stored.replace(encodings.transcode_table(imported, core.FILING_TEXTS, examples=examples))
+    return stored.read()

@@ -70,11 +70,13 @@ def recover_text(
     shown: Sequence[str],
     code_pages: Sequence[str] = CODE_PAGES,
     slot_count: int = DEFAULT_SLOT_COUNT,
+    examples: DataFrame | None = None,
 ) -> DataFrame:
     """One row per malformed value: the ``shown`` columns, ``column_name``, ``raw_bytes``, the
     ``guessed_encoding`` with its ``confidence``, and the ``recovered`` text.
 
-    The guess 'utf-8' means cut or stray bytes; their text is recovered around U+FFFD marks.
+    The guess 'utf-8' means cut or stray bytes; their text is recovered around U+FFFD marks. The
+    usual text is learned from the valid values of ``examples``, which default to ``rows``.
     """
     original, encoding, score = F.col("original"), F.col("guessed_encoding"), F.col("score")
     readings = {page: decode_code_page(original, page) for page in code_pages}
@@ -83,8 +85,11 @@ def recover_text(
     )
 
     learned = F.log(F.col("pair_count") / F.greatest("first_count", "pair_count"))
+    # Code page bytes often form a valid but foreign character, which the damage must not excuse.
+    is_foreign = (F.col("first_count") == 0) & ~F.col("first").isin(" ", REPLACEMENT_CHARACTER)
+    before_damage = DAMAGED_BYTE + F.when(is_foreign, UNSEEN_PAIR).otherwise(0.0)
     pair_score = (
-        F.when(F.col("second") == REPLACEMENT_CHARACTER, DAMAGED_BYTE)
+        F.when(F.col("second") == REPLACEMENT_CHARACTER, before_damage)
         .when(F.col("first") == REPLACEMENT_CHARACTER, 0.0)
         .when(F.col("pair_count") == 0, UNSEEN_PAIR)
         .otherwise(F.greatest(learned, F.lit(UNSEEN_PAIR)))
@@ -99,7 +104,7 @@ def recover_text(
     preference = -F.array_position(F.lit(list(candidates)), encoding)
     best = F.max(score)
     odds = F.aggregate(F.collect_list(score), F.lit(0.0), lambda total, s: total + F.exp(s - best))
-    model = _learn_letter_pairs(rows, names, slot_count)
+    model = _learn_letter_pairs(rows if examples is None else examples, names, slot_count)
     guesses = (
         with_counts(_with_letter_pairs(words), model, _slots(slot_count))
         .groupBy("_id", encoding)
@@ -115,3 +120,46 @@ def recover_text(
         *cols([*shown, "column_name", "raw_bytes", "guessed_encoding", "confidence"]),
         F.coalesce(*decoded, "repaired").alias("recovered"),
     )
+
+
+def transcode_table(
+    rows: DataFrame,
+    names: Sequence[str],
+    code_pages: Sequence[str] = CODE_PAGES,
+    examples: DataFrame | None = None,
+) -> DataFrame:
+    """Every row, with the columns ``names`` as valid UTF-8 strings (see ``recover_text``).
+
+    Each value is judged by itself, so code pages may differ within a row. Per column are added
+    ``<name>_encoding``, ``<name>_confidence`` and the bytes as they were, ``<name>_original``; all
+    three are null for a value that is null or valid already. The table needs no key, repeated rows
+    stay repeated, and only rows with a malformed value are shuffled.
+    """
+    is_damaged = F.array_contains(F.array(*(is_malformed(col(name)) for name in names)), True)
+    damaged = materialize(
+        rows.where(is_damaged).withColumn("_row", F.monotonically_increasing_id())
+    )
+    guess = F.struct("recovered", "guessed_encoding", "confidence")
+    per_column = (F.max(F.when(F.col("column_name") == name, guess)) for name in names)
+    guesses = (
+        recover_text(
+            damaged, names, ["_row"], code_pages, examples=rows if examples is None else examples
+        )
+        .groupBy("_row")
+        .agg(F.array(*per_column).alias("_guesses"))
+    )
+    results = {}
+    for place, name in enumerate(names):
+        found = F.col("_guesses")[place]
+        results |= {
+            name: F.coalesce(found["recovered"], col(name).cast("string")),
+            f"{name}_encoding": found["guessed_encoding"],
+            f"{name}_confidence": found["confidence"],
+            f"{name}_original": F.when(found.isNotNull(), col(name).cast("binary")),
+        }
+    sound = rows.where(~is_damaged.eqNullSafe(True))
+    return (
+        sound.unionByName(damaged.join(guesses, "_row"), allowMissingColumns=True)
+        .withColumns(results)
+        .drop("_row", "_guesses")
+    )

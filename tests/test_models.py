@@ -186,3 +186,35 @@ def test_recovery_covers_exactly_the_malformed_values(spark, awkward_dir):
     assert all(0 < row.confidence <= 1 for row in recovered)
     legacy = {(r.guessed_encoding, r.recovered) for r in recovered if r.guessed_encoding != "utf-8"}
     assert legacy == {("cp1251", "текст")}
+
+
+def test_a_table_is_transcoded_value_by_value(spark):
+    # Made-up damage. In cp866 the middle of the word happens to be a valid UTF-8 character.
+    word = "кубик"
+    assert "\u3868" in word.encode("cp866").decode(errors="replace")
+    mixed = (1, word.encode("cp866"), word.encode("koi8-r"))
+    rows = [mixed, mixed, (None, None, word.encode() + b"\xd0"), (2, b"", None), (3, b"x", b"y")]
+    schema = "id int, subject binary, body binary"
+    usual = "кубик кот как куст бак бор тир сок том рак мир икра утро ус и бык".encode()
+    examples = frame(spark, schema, [(0, usual, usual)])
+    result = encodings.transcode_table(
+        frame(spark, schema, rows), ["subject", "body"], examples=examples
+    )
+    assert bag(result.select("id", "subject", "body", "subject_encoding", "body_encoding")) == {
+        (1, word, word, "cp866", "koi8-r"): 2,
+        (None, None, f"{word}\ufffd", None, "utf-8"): 1,
+        (2, "", None, None, None): 1,
+        (3, "x", "y", None, None): 1,
+    }
+    assert encodings.transcode_table(examples.limit(0), ["body"]).collect() == []
+
+
+def test_transcoding_keeps_every_imported_row_and_its_bytes(spark, data_dir):
+    imported = core.read(spark, data_dir, "imported_filing")
+    result = learned.imported_text_transcoding(spark, data_dir)
+    received = {n: F.coalesce(f"{n}_original", F.col(n).cast("binary")) for n in core.FILING_TEXTS}
+    assert bag(result.withColumns(received).select(*imported.columns)) == bag(imported)
+    assert result.where(is_malformed(F.col("subject")) | is_malformed(F.col("body"))).isEmpty()
+    decoded = result.where("body_encoding != 'utf-8'").collect()
+    assert {row.body_encoding for row in decoded} == {"cp1251", "koi8-r", "cp866", "iso8859-5"}
+    assert all(row.body == row.body_original.decode(row.body_encoding, "replace") for row in decoded)
