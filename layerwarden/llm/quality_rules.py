@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layerwarden.llm.frames import WORD, text_of, with_results, words_of
+from layerwarden.llm.frames import WORD, text_of, unused_name, with_results, words_of
 
 MAX_BUCKETS = 1 << 20
 _SYMBOL = "[#*$%&|<>]"
@@ -105,25 +105,42 @@ def _duplicate_lines(text: Column) -> Column:
     return _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
-def _repeat_words(words: Column) -> Column:
-    """The words under windows that occur twice. Sorted, equal windows are next to each other."""
+def _window_keys(words: Column) -> Column:
+    """In ascending order, one number per window: its hash above, and its start in the low half."""
 
-    def window_at(start: Column) -> Column:
+    def key(word: Column, start: Column) -> Column:
+        following = (F.get(words, start + i) for i in range(1, _REPEAT_WINDOW))
+        return F.shiftleft(F.hash(word, *following).cast("bigint"), 32) + start
+
+    return F.sort_array(F.transform(words, key))
+
+
+def _with_equal_neighbour(ordered: Column, value_of) -> Column:
+    def is_repeated(one: Column, at: Column) -> Column:
+        before, after = (value_of(F.get(ordered, at + step)) for step in (-1, 1))
+        return (value_of(one) == before) | (value_of(one) == after)
+
+    return F.filter(ordered, is_repeated)
+
+
+def _repeat_words(words: Column, window_keys: Column) -> Column:
+    """The words under windows that occur twice. Only windows with equal hashes are spelled out.
+
+    The windows that the end of the text cuts short have fewer words, and so equal no other.
+    """
+
+    def window_of(key: Column) -> Column:
+        start = key.bitwiseAND(0x7FFFFFFF).cast("int")
         text = F.concat_ws(" ", *(F.get(words, start + i) for i in range(_REPEAT_WINDOW)))
         return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(windows: Column) -> Column:
-        repeated = F.filter(
-            windows,
-            lambda window, at: (window["text"] == F.get(windows, at - 1)["text"])
-            | (window["text"] == F.get(windows, at + 1)["text"]),
-        )
-        places = F.transform(repeated["start"], lambda at: F.sequence(at, at + _REPEAT_WINDOW - 1))
+        starts = _with_equal_neighbour(windows, lambda window: window["text"])["start"]
+        places = F.transform(starts, lambda at: F.sequence(at, at + _REPEAT_WINDOW - 1))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    starts = F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW)
-    in_order = F.sort_array(F.transform(starts, window_at))
-    return F.when(F.size(words) > _REPEAT_WINDOW, _let(in_order, covered)).otherwise(0)
+    suspects = _with_equal_neighbour(window_keys, lambda key: F.shiftright(key, 32))
+    return _let(F.sort_array(F.transform(suspects, window_of)), covered)
 
 
 def apply_quality_rules(
@@ -147,21 +164,23 @@ def apply_quality_rules(
     alone, so repeated rows agree. Other columns pass through unless they are named like a result,
     and an empty table stays empty.
     """
-    text = text_of(text_column)
+    text, working = text_of(text_column), unused_name(docs)
+    docs, words = docs.withColumn(working, words_of(text)), F.col(working)
 
-    def measures(words: Column) -> dict[str, Column]:
+    def measures(window_keys: Column) -> dict[str, Column]:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
             "n_dup_lines": _duplicate_lines(text),
-            "n_repeat_words": _repeat_words(words),
+            "n_repeat_words": _repeat_words(words, window_keys),
         }
         counts = {name: count.cast("bigint") for name, count in counts.items()}
         return {**counts, "log_ratio": model.score(words)}
 
-    words = F.col("n_words")
-    failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
-    return with_results(docs, words_of(text), measures).withColumns(
+    measured = with_results(docs, _window_keys(words), measures).drop(working)
+    size = F.col("n_words")
+    failed = (size < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * size)
+    return measured.withColumns(
         {"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= min_log_ratio)}
     )

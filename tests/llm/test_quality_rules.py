@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from layerwarden.llm.quality_rules import apply_quality_rules, fit_likelihood_ratio
 from tests.llm.brute_force import rule_figures, words_of
@@ -31,6 +32,15 @@ def test_figures_equal_brute_force_on_odd_rows(spark, model):
         assert row.kept == (not row.base_failed and row.log_ratio >= -0.05)
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark, model):
+    word = F.md5(F.col("id").cast("string"))
+    by_hash = spark.range(300_000).groupBy(F.hash(word, F.lit("b"), F.lit("c")))
+    twins = by_hash.agg(F.collect_list(word).alias("words")).where("size(words) = 2").first().words
+    texts = ["{0} b c {1} b c".format(*twins), "{0} b c {1} b c x {0} b c".format(*twins)]
+    found = apply_quality_rules(documents(spark, enumerate(texts)), model)
+    assert dict(found.select("doc_id", "n_repeat_words").collect()) == {0: 0, 1: 6}
+
+
 def test_unseen_prose_is_kept_and_junk_is_not(spark, model):
     verdicts = apply_quality_rules(documents(spark, ROWS[200:]), model).collect()
     assert all(row.kept == (row.doc_id % 4 > 0) for row in verdicts)
