@@ -58,11 +58,18 @@ def alias_links(
     )
 
 
-def _own_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each URL as ``key`` that some rule fits: the ``rule`` that wins, and its ``verdict``."""
+def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """``url``, ``rule`` and ``verdict`` for every rule that fits a value of the column ``url``.
+
+    A path is cut to each length that its domain's rules have, and the cuts are looked up. So a URL
+    costs at most one lookup per character and domain, however many rules its site has.
+    """
     host, path = host_of(F.concat(F.lit("://"), "host")), F.coalesce("path", F.lit(""))
     rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (host != "")).select(
-        host.alias("domain"), path.alias("prefix"), F.concat(host, path).alias("rule"), "verdict"
+        host.alias("domain"), path.alias("prefix"), "verdict"
+    )
+    lengths = rules.groupBy(F.col("domain").alias("key")).agg(
+        F.collect_set(F.length("prefix")).alias("lengths")
     )
     dots = F.least(F.regexp_count("host", F.lit(r"\.")), F.lit(_MAX_LABELS))
     domains = F.transform(
@@ -70,12 +77,23 @@ def _own_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         lambda labels: F.call_function("substring_index", F.col("host"), F.lit("."), -labels),
     )
     url = F.col("url")
+    parts = urls.select(url, host_of(url).alias("host"), path_of(url).alias("path"))
+    parts = parts.withColumn("domain", F.explode(domains))
+    return (
+        attach(parts, F.col("domain"), lengths, lambda found: {"lengths": found["lengths"]})
+        .withColumn("length", F.explode("lengths"))
+        .where(F.col("length") <= F.length("path"))
+        .select(url, "domain", F.left("path", "length").alias("prefix"))
+        .join(rules.distinct(), ["domain", "prefix"])
+        .select(url, F.concat("domain", "prefix").alias("rule"), "verdict")
+    )
+
+
+def _own_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each URL as ``key`` that some rule fits: the ``rule`` that wins, and its ``verdict``."""
     return (
-        urls.select(url, host_of(url).alias("host"), path_of(url).alias("path"))
-        .withColumn("domain", F.explode(domains))
-        .join(rules, "domain")
-        .where(F.col("path").startswith(F.col("prefix")))
-        .groupBy(url.alias("key"))
+        fitting_rules(urls, rules)
+        .groupBy(F.col("url").alias("key"))
         .agg(F.min(F.struct(-F.length("rule"), "verdict", "rule")).alias("winner"))
         .select("key", "winner.rule", "winner.verdict")
     )

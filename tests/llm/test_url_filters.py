@@ -1,6 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
-from layerwarden.llm.url_filters import alias_links, filter_urls, rule_table
+from layerwarden.llm.url_filters import alias_links, filter_urls, fitting_rules, rule_table
 from layerwarden.llm.urls import declared_aliases
 from tests.llm.texts import assert_clashes_survive, with_clashes
 from tests.support import bag, by, frame
@@ -82,3 +83,13 @@ def test_empty_tables(spark, rules):
     pages = frame(spark, PAGES, [("http://bad.net/", "")])
     assert filter_urls(pages, rules.limit(0), alias_links(pages)).first().verdict == "allow"
     assert filter_urls(pages.limit(0), rules, alias_links(pages.limit(0))).collect() == []
+
+
+def test_a_site_with_very_many_rules_and_pages(spark):
+    # Comparing every page with every rule would take 20 billion steps.
+    urls = spark.range(200_000).selectExpr("concat('http://a.hub.test/u/', id, '/x') AS url")
+    rules = spark.range(0, 200_000, 2).selectExpr(
+        "'block' AS verdict", "'hub.test' AS host", "concat('/u/', id, '/') AS path"
+    )
+    is_own = F.col("url") == F.format_string("http://a.%sx", "rule")
+    assert fitting_rules(urls, rules).groupBy(is_own).count().collect() == [(True, 100_000)]
