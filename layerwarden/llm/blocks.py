@@ -3,6 +3,9 @@
 Between passes, blocks exchange compact messages instead of text. A document's block and its place
 there follow from its id and text alone, so a recomputed block is the same block, and a position
 in it means the same in every pass. The passes form one plan and share one shuffle of the text.
+
+Rows equal in id and text would all fall into one block. A pile of them that outweighs a block stays
+outside: two copies stand in for it, which is enough to repeat, and all its rows get their result.
 """
 
 from __future__ import annotations
@@ -11,15 +14,16 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from layerwarden.functions.columns import col
 from layerwarden.llm.arrays import runs_between
-from layerwarden.llm.frames import group_count
+from layerwarden.llm.frames import attach, broadcast_if_few, group_count
 from layerwarden.llm.shards import Message, MessageFormat
+from layerwarden.session import materialize
 
 BLOCK_BYTES = 4 << 20
 _BYTES_PER_ROW = 64
@@ -35,28 +39,49 @@ def _in_order(block: pa.Table) -> tuple[pa.Table, list[bytes]]:
     return block, [text or b"" for text in block["text"].to_pylist()]
 
 
+def _with_piles(edited: DataFrame, piled: DataFrame, results: list[str]) -> DataFrame:
+    """Replace the stand-ins among the ``edited`` rows by the rows that they stood for."""
+    pile = F.col("pile")
+    stand_ins = edited.where(pile.isNotNull()).select(pile.alias("key"), *results).distinct()
+    piled = attach(piled, pile, stand_ins, lambda found: {name: found[name] for name in results})
+    return edited.where(pile.isNull()).unionByName(piled)
+
+
 class TextBlocks:
     """The texts of ``docs`` as UTF-8, in blocks. Copies of a text spread by their ids."""
 
     def __init__(self, docs: DataFrame, id_column: str, text_column: str, block_bytes: int):
-        self._docs, self._id, self._text = docs, id_column, text_column
-        rows, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length(col(text_column)))).first()
-        self.text_bytes = text_bytes or 0
-        self._count = group_count(
-            docs.sparkSession, self.text_bytes + rows * _BYTES_PER_ROW, block_bytes
+        self._rows = docs.select(
+            F.xxhash64(col(id_column), col(text_column)).alias("place"),
+            col(text_column).cast("binary").alias("text"),
+            F.struct(*map(col, docs.drop(text_column).columns)).alias("rest"),
+            F.lit(None).cast("string").alias("pile"),
         )
-
-    def _rows(self) -> DataFrame:
-        place = F.xxhash64(col(self._id), col(self._text))
-        return self._docs.select(
-            F.pmod(place, F.lit(self._count)).cast("int").alias("block"),
-            place.alias("place"),
-            col(self._text).cast("binary").alias("text"),
-            F.struct(*map(col, self._docs.drop(self._text).columns)).alias("rest"),
+        weight, seen = F.col("bytes") + F.col("rows") * _BYTES_PER_ROW, Observation()
+        piles = broadcast_if_few(
+            self._rows.groupBy("place")
+            .agg(F.count("*").alias("rows"), F.zeroifnull(F.sum(F.length("text"))).alias("bytes"))
+            .withColumn("is_pile", (F.col("rows") > 2) & (weight > block_bytes))
+            .observe(seen, F.sum("bytes"), F.sum(weight), F.count_if("is_pile"))
+            .where("is_pile")
+            .select("place")
         )
+        self.text_bytes, total_weight, pile_count = (total or 0 for total in seen.get.values())
+        self._count = group_count(docs.sparkSession, total_weight, block_bytes)
+        self._piled = self._set_aside(piles) if pile_count else None
+
+    def _set_aside(self, piles: DataFrame) -> DataFrame:
+        """Put stand-ins in the place of the piles' rows, and return those rows."""
+        digest = F.coalesce(F.sha2("text", 256), F.lit("null"))
+        piled = self._rows.join(piles, "place", "left_semi").withColumn("pile", digest)
+        stand_in = materialize(piled.dropDuplicates(["pile"]))
+        others = self._rows.join(piles, "place", "left_anti")
+        self._rows = others.unionByName(stand_in).unionByName(stand_in)
+        return piled.select("rest", "pile")
 
     def _grouped(self) -> GroupedData:
-        return self._rows().groupBy("block")
+        block = F.pmod("place", F.lit(self._count)).cast("int").alias("block")
+        return self._rows.select(block, "*").groupBy("block")
 
     def send(
         self,
@@ -89,20 +114,22 @@ class TextBlocks:
         ``removed`` is the total length of the spans, and ``rest`` a struct of the document's other
         columns. A null text stays null.
         """
-        schema = StructType.fromDDL(f"kept binary, length bigint, spans {SPANS}")
-        schema = StructType([*schema, self._rows().schema["rest"]])
+        results = StructType.fromDDL(f"kept binary, length bigint, spans {SPANS}")
+        schema = StructType([*results, self._rows.schema["rest"], self._rows.schema["pile"]])
         arrow_schema = to_arrow_schema(schema)
 
         def edited(block: pa.Table, received: pa.Table) -> pa.Table:
             block, texts = _in_order(block)
             kept, lengths, spans = zip(*edit(texts, received.to_pylist()))
             missing = block["text"].is_null().to_numpy()
-            columns = [pa.array(kept, pa.binary(), mask=missing), lengths, spans, block["rest"]]
-            return pa.table(columns, schema=arrow_schema)
+            columns = [pa.array(kept, pa.binary(), mask=missing), lengths, spans]
+            return pa.table([*columns, block["rest"], block["pile"]], schema=arrow_schema)
 
         rows = self._grouped().cogroup(replies.groupBy("block")).applyInArrow(edited, schema)
+        if self._piled is not None:
+            rows = _with_piles(materialize(rows), self._piled, results.names)
         nothing = F.lit(0).cast("bigint")
-        return rows.withColumn(
+        return rows.drop("pile").withColumn(
             "removed", F.aggregate("spans", nothing, lambda n, span: n + span.stop - span.start)
         )
 
