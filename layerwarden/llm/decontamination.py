@@ -14,6 +14,7 @@ resembles in some rarer window too.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from layerwarden.functions.columns import col
 from layerwarden.llm.frames import attach, broadcast_if_few, text_of, unused_name
-from layerwarden.llm.templates import NAME, WINDOW_FIELDS, Templates
+from layerwarden.llm.templates import NAME, WINDOW_FIELDS, readings
 from layerwarden.llm.tokens import text_udf
 from layerwarden.session import materialize
 
@@ -41,20 +42,27 @@ def _text_key(text_column: str) -> Column:
 def _item_windows(
     benchmark: DataFrame, id_column: str, text_column: str, window: int, shortest: int
 ) -> DataFrame:
-    """One row per window of each item. An item shorter than a window is one window."""
+    """One row per window of each item, with the ``tokens`` that it covers.
+
+    An item shorter than a window is one window. Of a name in a slot, only the last word is covered.
+    """
 
     def windows_of(texts: pa.Array) -> list[list[tuple]]:
-        templates, found = Templates(texts), [[] for _ in range(len(texts))]
-        lengths = np.diff(templates.offsets).tolist()
-        for width in {min(length, window) for length in lengths if length >= shortest}:
-            for slotted, positions, hashes in templates.readings(width):
-                for position, bit in zip(positions.tolist(), _bit_numbers(hashes).tolist()):
-                    text, one = templates.window(position, width, slotted)
-                    if width == min(lengths[text], window):
-                        found[text].append((*one, width, lengths[text], bit))
+        (verbatim, slotted), found = readings(texts), [[] for _ in range(len(texts))]
+        sizes = verbatim.lengths.tolist()
+        for reading in (verbatim, slotted):
+            widths = np.minimum(reading.lengths, window)
+            for width in np.unique(widths[widths >= shortest]).tolist():
+                positions, hashes = reading.windows(width)
+                facts = reading.texts_at(positions), positions, _bit_numbers(hashes)
+                for text, position, bit in np.column_stack(facts).tolist():
+                    if width == widths[text]:
+                        one = reading.window(text, position, width)
+                        tokens = reading.places[position : position + width].tolist()
+                        found[text].append((*one, tokens, sizes[text], bit))
         return found
 
-    fields = f"{WINDOW_FIELDS}, width: int, item_tokens: int, bit: bigint"
+    fields = f"{WINDOW_FIELDS}, tokens: array<int>, item_tokens: int, bit: bigint"
     items = benchmark.select(
         col(id_column).alias("id"), F.make_valid_utf8(text_of(text_column)).alias("text")
     ).distinct()
@@ -76,12 +84,12 @@ def _with_stock_phrases(
     A text that holds the item must therefore match one of its other windows. Items that have too
     few tokens altogether are left out.
     """
-    start, item = F.col("item_start"), ("item", "item_tokens")
+    item = ("item", "item_tokens")
     uses = item_windows.groupBy(F.col("template").alias("key")).count()
     counted = attach(item_windows, F.col("template"), uses, lambda found: {"uses": found["count"]})
     as_common = F.count("*").over(Window.partitionBy(*item).orderBy(F.desc("uses")))
     bounds = (
-        counted.withColumn("token", F.explode(F.sequence(start, start + F.col("width") - 1)))
+        counted.withColumn("token", F.explode("tokens"))
         .groupBy(*item, "token")
         .agg(F.max("uses").alias("uses"))
         .withColumn("as_common", as_common)
@@ -109,13 +117,13 @@ def _suspect_windows(text: Column, bitmap: np.ndarray, widths: Sequence[int]) ->
     """The windows of a text whose bit is set."""
 
     def windows_of(texts: pa.Array) -> list[list[tuple]]:
-        templates, found = Templates(texts), [[] for _ in range(len(texts))]
-        for width in widths:
-            for slotted, positions, hashes in templates.readings(width):
-                bits = _bit_numbers(hashes)
-                for position in positions[bitmap[bits >> 3] >> (bits & 7) & 1 == 1].tolist():
-                    text, one = templates.window(position, width, slotted)
-                    found[text].append(one)
+        found = [[] for _ in range(len(texts))]
+        for reading, width in product(readings(texts), widths):
+            positions, hashes = reading.windows(width)
+            bits = _bit_numbers(hashes)
+            positions = positions[bitmap[bits >> 3] >> (bits & 7) & 1 == 1]
+            for text, position in zip(reading.texts_at(positions).tolist(), positions.tolist()):
+                found[text].append(reading.window(text, position, width))
         return found
 
     return text_udf(windows_of, f"array<struct<{WINDOW_FIELDS}>>")(F.make_valid_utf8(text))
@@ -151,7 +159,7 @@ def _overlaps(matches: DataFrame) -> DataFrame:
     return (
         matches.groupBy(*item, F.col("start") - start, F.size("slots") > 0)
         .agg(
-            union_of(F.sequence(start, start + F.col("width") - 1)).alias("tokens"),
+            union_of(F.col("tokens")).alias("tokens"),
             union_of(F.arrays_zip("item_slots", "slots")).alias("pairs"),
         )
         .where(_is_consistent(F.col("pairs")))
@@ -185,7 +193,7 @@ class Decontaminator:
         self._min_tokens, self._min_coverage = min_tokens, min_coverage
         windows = _item_windows(benchmark, item_id_column, item_text_column, window, shortest_item)
         self._items = _with_stock_phrases(windows, self._is_enough)
-        self._widths = sorted(self._items.agg(F.collect_set("width")).first()[0])
+        self._widths = sorted(self._items.agg(F.collect_set(F.size("tokens"))).first()[0])
         self._bitmap = _bitmap(self._items)
 
     def _is_enough(self, tokens: Column) -> Column:

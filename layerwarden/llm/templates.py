@@ -2,12 +2,13 @@
 
 "Ann buys 3 kg of rice" and "Omar buys 12 pounds of rice" both become
 "<name> buys <number> <unit> of rice". Case and punctuation are dropped, and a compound like
-"twenty-five", "3 million" or "degrees Celsius" is one token.
+"twenty-five", "3 million" or "degrees Celsius" is one token. A name in several words, like
+"Mary Ann Lee" or "New Delhi", fills one slot, in which it is known by its last word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -99,53 +100,73 @@ def _compounds(tokens: Tokens, lowered: pa.Array) -> tuple[np.ndarray, np.ndarra
     return starts, np.diff(starts, append=len(begins))
 
 
-class Templates:
-    """A batch of texts as tokens, which can be read with placeholders or verbatim.
+@dataclass(frozen=True)
+class Reading:
+    """A batch of texts as one sequence of tokens, in which the texts begin at ``offsets``.
 
-    The verbatim reading finds copies in which changed case hides the names, and passages that
-    would be mostly placeholders.
+    Each token has a number in ``words``, a hash, and its place in the verbatim reading of its text.
+    Only a reading with placeholders has ``slot_types``.
     """
 
-    def __init__(self, texts: pa.Array):
-        tokens = tokenize(texts)
-        lowered = pc.utf8_lower(tokens.distinct)
-        starts, lengths = _compounds(tokens, lowered)
-        self._texts, self._codes = tokens.texts[starts], tokens.codes[starts]
-        self._types = _slot_types(tokens.distinct, lowered)[self._codes]
-        self._slots_before = arrays.offsets_of(self._types > 0)
-        self.offsets = np.searchsorted(self._texts, np.arange(len(texts) + 1))
-
-        self._words = lowered.to_pylist()
-        for place in np.flatnonzero(lengths > 1):
-            parts = tokens.codes[starts[place] : starts[place] + lengths[place]]
-            self._codes[place] = len(self._words)
-            self._words.append("-".join(self._words[code] for code in parts))
-
-        word_hashes, slot_hashes = (
-            np.fromiter(map(xxh3_64_intdigest, words), np.uint64)
-            for words in (self._words, _PLACEHOLDERS)
-        )
-        self._verbatim = word_hashes[self._codes]
-        self._slotted = np.where(self._types > 0, slot_hashes[self._types], self._verbatim)
-
-    def readings(self, width: int) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
-        """For both readings: whether it is slotted, and its windows' positions and hashes.
-
-        A slotted window has at least one slot, and more words than slots.
-        """
-        counts = np.maximum(np.diff(self.offsets) - width + 1, 0)
-        starts = arrays.ranges(self.offsets[:-1], counts)
-        yield False, starts, arrays.window_hashes(self._verbatim, width)[starts]
-        slots = self._slots_before[starts + width] - self._slots_before[starts]
-        starts = starts[(slots > 0) & (2 * slots < width)]
-        yield True, starts, arrays.window_hashes(self._slotted, width)[starts]
-
-    def window(self, position: int, width: int, slotted: bool) -> tuple[int, Window]:
-        """The number of the text at a position, and the window that starts there."""
-        part, text = slice(position, position + width), int(self._texts[position])
-        words, slots = [self._words[code] for code in self._codes[part].tolist()], []
-        for place, slot_type in enumerate(self._types[part].tolist() if slotted else ()):
+    words: list[str]
+    offsets: np.ndarray
+    codes: np.ndarray
+    hashes: np.ndarray
+    places: np.ndarray
+    slot_types: np.ndarray | None = None
+
+    @property
+    def lengths(self) -> np.ndarray:
+        return np.diff(self.offsets)
+
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The windows' positions and hashes. Slotted ones have slots, but more words."""
+        starts = arrays.ranges(self.offsets[:-1], np.maximum(self.lengths - width + 1, 0))
+        if self.slot_types is not None:
+            slots_before = arrays.offsets_of(self.slot_types > 0)
+            slots = slots_before[starts + width] - slots_before[starts]
+            starts = starts[(slots > 0) & (2 * slots < width)]
+        return starts, arrays.window_hashes(self.hashes, width)[starts]
+
+    def texts_at(self, positions: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.offsets, positions, side="right") - 1
+
+    def window(self, text: int, position: int, width: int) -> Window:
+        part = slice(position, position + width)
+        words, slots = [self.words[code] for code in self.codes[part].tolist()], []
+        slot_types = () if self.slot_types is None else self.slot_types[part].tolist()
+        for place, slot_type in enumerate(slot_types):
             if slot_type:
                 slots.append(_PLACEHOLDERS[slot_type] + words[place])
                 words[place] = _PLACEHOLDERS[slot_type]
-        return text, Window(position - int(self.offsets[text]), " ".join(words), slots)
+        return Window(position - int(self.offsets[text]), " ".join(words), slots)
+
+
+def readings(texts: pa.Array) -> tuple[Reading, Reading]:
+    """A batch of texts read verbatim, and with placeholders.
+
+    The verbatim reading finds copies in which changed case hides the names, and passages that
+    would be mostly placeholders.
+    """
+    tokens = tokenize(texts)
+    lowered = pc.utf8_lower(tokens.distinct)
+    starts, lengths = _compounds(tokens, lowered)
+    owners, codes, words = tokens.texts[starts], tokens.codes[starts], lowered.to_pylist()
+    types = _slot_types(tokens.distinct, lowered)[codes]
+    for place in np.flatnonzero(lengths > 1):
+        parts = tokens.codes[starts[place] : starts[place] + lengths[place]]
+        codes[place] = len(words)
+        words.append("-".join(words[code] for code in parts))
+
+    word_hashes, slot_hashes = (
+        np.fromiter(map(xxh3_64_intdigest, some), np.uint64) for some in (words, _PLACEHOLDERS)
+    )
+    offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
+    places = np.arange(len(codes)) - offsets[owners]
+    verbatim = Reading(words, offsets, codes, word_hashes[codes], places)
+
+    is_name = types == _PLACEHOLDERS.index(NAME)
+    kept = np.flatnonzero(~(is_name & np.roll(is_name, -1) & tokens.runs_on[starts]))
+    offsets, codes, types = np.searchsorted(kept, offsets), codes[kept], types[kept]
+    hashes = np.where(types > 0, slot_hashes[types], word_hashes[codes])
+    return verbatim, Reading(words, offsets, codes, hashes, places[kept], types)

@@ -44,10 +44,14 @@ def text_udf(compute: Callable[[pa.Array], object], returns: str) -> Callable[[C
 
 
 class Tokens(NamedTuple):
-    """The tokens of a batch in order: the text that each is in, and its number in ``distinct``."""
+    """The tokens of a batch in order: the text that each is in, and its number in ``distinct``.
+
+    A token ``runs_on`` if nothing but one space lies between it and the next of its text.
+    """
 
     texts: np.ndarray
     codes: np.ndarray
+    runs_on: np.ndarray
     distinct: pa.Array
 
 
@@ -57,5 +61,7 @@ def tokenize(texts: pa.Array) -> Tokens:
     flat = pieces.flatten()
     real = pc.binary_length(flat).to_numpy() > 0
     encoded = flat.filter(real).dictionary_encode()
-    owners = pc.list_parent_indices(pieces).to_numpy()[real]
-    return Tokens(owners, encoded.indices.to_numpy(), encoded.dictionary)
+    owners = pc.list_parent_indices(pieces).to_numpy()
+    runs_on = np.zeros(len(real), bool)
+    runs_on[:-1] = real[1:] & (owners[:-1] == owners[1:])
+    return Tokens(owners[real], encoded.indices.to_numpy(), runs_on[real], encoded.dictionary)

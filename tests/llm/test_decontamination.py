@@ -22,6 +22,7 @@ ITEMS = [
 CONTAMINATED = {
     "verbatim": QUESTION,
     "other values": TRADE.format("Zoë", "1,500.5", "pounds", "two", "pounds", "Li", "Zoë"),
+    "longer names": TRADE.format("Mary Ann Lee", 5, "tons", 2, "tons", "Li Wei", "Mrs Lee"),
     "other case and punctuation": QUESTION.upper().replace(" ", " –\n"),
     "one word changed": QUESTION.replace("much", "little"),
     "a long part": " ".join(prose("item", 40).split()[10:25]),
@@ -31,6 +32,7 @@ CONTAMINATED = {
 }
 CLEAN = {
     "a name that does not recur": TRADE.format("Zoë", 5, "tons", 2, "tons", "Li", "Max"),
+    "a long name that does not recur": TRADE.format("Mr Lee", 5, "g", 2, "g", "Li Wei", "Mr Roy"),
     "two names made one": TRADE.format("Zoë", 5, "tons", 2, "tons", "Zoë", "Zoë"),
     "a unit that does not recur": TRADE.format("Zoë", 5, "tons", 2, "miles", "Li", "Zoë"),
     "a common phrase": "There were sacks of rice at the market and gives",
@@ -73,6 +75,19 @@ def test_a_value_in_several_words_fills_one_slot(spark):
     assert bag(search.flag(documents(spark, enumerate(texts))).select("coverage")) == {(1.0,): 2}
 
 
+def test_a_name_in_several_words_fills_one_slot(spark):
+    trip = "{0} drives down to {1}, {2} walks over to {3} and both wait for {4} there"
+    item = trip.format("Mary Ann Lee", "New York", "Omar", "New Delhi", "Li Wei")
+    texts = [
+        trip.format("Zoë", "Rome", "Max Roy", "San Luis Obispo", "Ida"),
+        item.lower(),
+        trip.format("Zoë", "Rome", "Max Roy", "Rome", "Ida"),
+    ]
+    search = Decontaminator(frame(spark, "item_id bigint, text string", [(1, item)]))
+    found = search.flag(documents(spark, enumerate(texts))).select("doc_id", "matched_tokens")
+    assert dict(found.collect()) == {0: 16, 1: 21, 2: 0}
+
+
 def test_a_stock_phrase_pairs_no_text_with_every_item_but_still_counts(spark):
     stock = "which of the following statements is true of the"
     own = [prose(n, 30).lower().split() for n in range(200)]
