@@ -2,7 +2,7 @@
 
 A window sorts a whole group in one task. Here a large group is cut into consecutive slices by
 range partitioning, the window runs inside each slice, and a summary of the slices carries what
-is needed over the cuts. There are fewer cuts than shuffle partitions, whatever the data, so that
+is needed over the cuts. There are fewer cuts than tasks, however many groups there are, so that
 summary is safe to broadcast.
 """
 
@@ -14,17 +14,26 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from layerwarden.functions.columns import col, cols
-from layerwarden.operators.skew import split_hot_keys
+from layerwarden.operators.skew import Share, split_hot_keys
 from layerwarden.operators.versions import greatest_rows
 from layerwarden.session import materialize
 
 
-def _in_slices(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def _by_key(share: Share, key: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together in one of the share's tasks."""
+    rows, tasks = share
+    return rows.repartition(tasks, *cols(key)) if tasks else rows.repartition(*cols(key))
+
+
+def _in_slices(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column], tasks: int | None = None
+) -> DataFrame:
     """Add ``_slice``: a row's key and the number of the range that it falls into.
 
     The ranges are drawn from a sample, so they are written down before anything relies on them.
     """
-    ranged = rows.repartitionByRange(*cols(key), *order)
+    place = [*cols(key), *order]
+    ranged = rows.repartitionByRange(tasks, *place) if tasks else rows.repartitionByRange(*place)
     numbered = materialize(ranged.withColumn("_range", F.spark_partition_id()))
     return numbered.withColumn("_slice", F.struct(*cols(key), "_range"))
 
@@ -98,11 +107,12 @@ def _neighbours(rows: DataFrame, window: WindowSpec, fields: Sequence[str]) -> D
 
 
 def _sliced_neighbours(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column], fields: Sequence[str]
+    share: Share, key: Sequence[str], order: Sequence[Column], fields: Sequence[str]
 ) -> DataFrame:
+    rows, tasks = share
     row = F.struct(*cols(fields))
     within = _within_slice(order)
-    local = _neighbours(_task_per_range(_in_slices(rows, key, order)), within, fields)
+    local = _neighbours(_task_per_range(_in_slices(rows, key, order, tasks)), within, fields)
 
     across = _across_slices(key)
     slice_ends = local.withColumn("_first", F.first(row).over(_so_far(within))).where(
@@ -140,12 +150,12 @@ def with_neighbours(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -
     ordinary, hot = split_hot_keys(rows, key)
     # Partitioning by key first lets one shuffle serve both the tie-break and the window.
     result = _neighbours(
-        greatest_rows(ordinary.repartition(*cols(key)), [*key, *order]),
+        greatest_rows(_by_key(ordinary, key), [*key, *order]),
         Window.partitionBy(*cols(key)).orderBy(*cols(order)),
         fields,
     )
     if hot is not None:
-        distinct_hot = greatest_rows(hot, [*key, *order])
+        distinct_hot = Share(greatest_rows(hot.rows, [*key, *order]), hot.tasks)
         result = result.unionByName(_sliced_neighbours(distinct_hot, key, cols(order), fields))
     return result.withColumn("_current", F.struct(*cols(fields)))
 
@@ -163,13 +173,13 @@ def fill_forward(
         return F.last(col(carried), ignorenulls=True).over(window)
 
     ordinary, hot = split_hot_keys(events, key)
-    result = per_moment(ordinary.repartition(*cols(key))).withColumn(
+    result = per_moment(_by_key(ordinary, key)).withColumn(
         carried, latest(_so_far(Window.partitionBy(*cols(key)).orderBy(col(moment))))
     )
     if hot is None:
         return result
 
-    sliced = _in_slices(per_moment(hot), key, [col(moment)])
+    sliced = _in_slices(per_moment(hot.rows), key, [col(moment)], hot.tasks)
     dated_value = F.when(col(carried).isNotNull(), F.struct(col(moment), col(carried)))
     inherited = (
         sliced.groupBy("_slice")
