audit_follow_up: fetch offending history rows in one scan

Symptom: A follow-up read each keyed history table in full eight times and its staging twin seven times.
Evidence: Every check scanned the table for its own rows, and every fetch by key scanned it once more to look for hot keys; 0.08 GB of input took 25,265,248 rows read and 203 stages.
Fix: One scan stores the history rows that any check may need, and the checks read those. Key sizes noted while storing spare the search for hot keys where there can be none.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1277 -> 1209 s, shuffle 1.78 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.30 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4072 -> 3398 s, shuffle 12.40 -> 12.31 GB, spill 0.00 -> 0.00 GB, read 21.15 -> 13.84 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1310 -> 1451 s, shuffle 1.77 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.07 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerwarden.functions.hashing import key_bucket
@@ -18,21 +18,43 @@ from layerwarden.functions.hashing import key_bucket
 BITMAP_WORDS = 2**21
 
 
+def _hash_alike(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> bool:
+    """Equal values of different types hash differently."""
+    return all(rows.schema[name].dataType == others.schema[name].dataType for name in key)
+
+
+def _bitmap(others: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The bitmap of these keys, and the join condition under which a row's bit is set in it."""
+    position = key_bucket(key, BITMAP_WORDS * 64)
+    word = F.shiftright(position, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position.bitwiseAND(63))
+    bitmap = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    return bitmap, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+
+
 def split_by_possible_match(
     rows: DataFrame, others: DataFrame, key: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may occur in ``others``, null being a value, and those whose cannot."""
-    if any(rows.schema[name].dataType != others.schema[name].dataType for name in key):
-        # Equal values of different types hash differently.
+    if not _hash_alike(rows, others, key):
         return rows, rows.limit(0)
-    position = key_bucket(key, BITMAP_WORDS * 64)
-    word = F.shiftright(position, 6)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position.bitwiseAND(63))
-    bitmap = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    bitmap, is_set = _bitmap(others, key)
     return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
 
 
 def possible_matches(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows whose key occurs in ``others``, and perhaps some more."""
     return split_by_possible_match(rows, others, key)[0]
+
+
+def mark_possible_matches(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], mark: str
+) -> DataFrame:
+    """All rows, with a column ``mark`` that is true in the ``possible_matches``.
+
+    This lets one scan serve several tables of keys.
+    """
+    if not _hash_alike(rows, others, key):
+        return rows.withColumn(mark, F.lit(True))
+    marked = rows.join(*_bitmap(others, key), "left")
+    return marked.withColumn(mark, F.col("_bits").isNotNull()).drop("_word", "_bits")

@@ -163,13 +163,27 @@ def lookup(
     )
 
 
-def rows_of_keys(rows: DataFrame, listed: DataFrame, key: Sequence[str]) -> DataFrame:
+def keyed_like(rows: DataFrame, listed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``listed`` with its key in the types of ``rows``; a value that does not convert is null."""
+    return listed.withColumns({n: col(n).try_cast(rows.schema[n].dataType) for n in key})
+
+
+def rows_of_keys(
+    rows: DataFrame,
+    listed: DataFrame,
+    key: Sequence[str],
+    row_bound: int | None = None,
+    prefiltered: bool = False,
+) -> DataFrame:
     """The rows whose key has a row in ``listed``, with that row's other columns. Null matches null.
 
-    Most rows of other keys are left out before the shuffle.
+    Most rows of other keys are left out before the shuffle, unless ``rows`` come ``prefiltered``.
+    For ``row_bound``, see ``lookup``.
     """
-    listed = listed.withColumns({n: col(n).try_cast(rows.schema[n].dataType) for n in key})
+    listed = keyed_like(rows, listed, key)
+    if not prefiltered:
+        rows = possible_matches(rows, listed, key)
     whole_key = F.struct(*cols(key))
-    candidates = possible_matches(rows, listed, key).withColumn("_key", whole_key)
+    candidates = rows.withColumn("_key", whole_key)
     partners = listed.withColumn("_key", whole_key).drop(*key)
-    return lookup(candidates, partners, ["_key"], "inner").drop("_key")
+    return lookup(candidates, partners, ["_key"], "inner", row_bound).drop("_key")

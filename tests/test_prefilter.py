@@ -15,8 +15,12 @@ def test_no_match_is_lost_however_full_the_bitmap(spark, monkeypatch, words, mos
     assert possible + impossible == bag(ROWS)
     assert bag(WANTED) <= possible
     assert possible.total() <= most_kept
+    marked = prefilter.mark_possible_matches(rows, others, ["a", "b"], "possible")
+    assert bag(marked) == bag((*row, row in possible) for row in ROWS)
 
 
 def test_keys_of_different_types_are_not_lost(spark):
     rows, others = frame(spark, "a bigint, b string", ROWS), frame(spark, "a int, b string", WANTED)
     assert bag(WANTED) <= bag(prefilter.possible_matches(rows, others, ["a", "b"]))
+    marked = prefilter.mark_possible_matches(rows, others, ["a", "b"], "possible")
+    assert bag((*row, True) for row in WANTED) <= bag(marked)

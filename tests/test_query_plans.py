@@ -7,8 +7,10 @@ import pytest
 from layerwarden.checks import Check
 from layerwarden.jobs import all_jobs, core
 from layerwarden.model import Table, TablePair
-from layerwarden.operators import keys, profile, reports, timeline, validation, values
+from layerwarden.operators import keys, profile, reports, skew, timeline, validation, values
+from layerwarden.plans import audit, follow_up
 from layerwarden.session import using_settings
+from layerwarden.sources.reports import ReportStore
 
 
 @pytest.fixture
@@ -34,6 +36,32 @@ def job_plan(spark, data_dir, plan_of):
     return lambda name: plan_of(all_jobs()[name](spark, data_dir))
 
 
+@pytest.fixture
+def stored_plans(spark, plan_of, monkeypatch):
+    """The plans of the steps and sheets that audits and follow-ups store, as they are run."""
+    plans = []
+
+    def record(owner, name, frames):
+        store = getattr(owner, name)
+
+        def recording(*arguments):
+            # Without adaptive execution, a plan shows what it reuses before it has run.
+            with using_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+                plans.extend(plan_of(rows.select("*")) for rows in frames(arguments[-1]))
+            return store(*arguments)
+
+        monkeypatch.setattr(owner, name, recording)
+
+    for module, name in ((audit, "checkpoint"), (skew, "checkpoint"), (follow_up, "materialize")):
+        record(module, name, lambda rows: [rows])
+    record(ReportStore, "add_table", dict.values)
+    return plans
+
+
+def scan_count(plans, table):
+    return len(re.findall(rf"FileScan .*/{table}\.parquet", "".join(plans)))
+
+
 def scans(plan):
     """The column names that each scan reads."""
     return [re.findall(r"(\w+):", fields) for fields in re.findall(r"ReadSchema: (.*)", plan)]
@@ -130,3 +158,16 @@ def test_timelines_skip_the_columns_that_cannot_matter(job_plan, monkeypatch, na
     monkeypatch.setattr(timeline, "materialize", lambda rows: rows)
     read = {column for scan in scans(job_plan(name)) for column in scan}
     assert "amount" in read and read.isdisjoint({"memo", "value_date", "tech_job_id"})
+
+
+@pytest.mark.parametrize("hot_key_rows", [skew.DEFAULT_HOT_KEY_ROWS, 3])
+def test_a_follow_up_fetches_all_offending_history_rows_in_one_scan(
+    spark, data_dir, tmp_path, stored_plans, hot_key_rows
+):
+    pairs = core.warehouse(spark, data_dir).listed_pairs(table_pattern="holder")
+    settings = audit.AuditSettings(checks=follow_up.FOLLOW_UP_CHECKS)
+    with using_settings(spark, {skew.HOT_KEY_ROWS_SETTING: str(hot_key_rows)}):
+        follow_up.follow_up(pairs, ReportStore(spark, tmp_path), settings)
+    # The other three are for repeated keys, the prior state and the loaded rows.
+    assert scan_count(stored_plans, "ods_holder") == 4
+    assert any("Sample" in plan for plan in stored_plans) == (hot_key_rows == 3)
