audit_file_tables: let the table figures share their scans

Symptom: An audit scanned each keyed file table five times and shuffled its key twice.
Evidence: The emptiness probe, the column profile, the row count with the latest load, and each of the two key counts had a scan of their own: 28 scans of six tables and 5,325,405 rows read on 0.70 GB.
Fix: Emptiness, row count and latest load come from the column profile. The two key counts are scalar subqueries, which Spark merges into one scan and one shuffle when they group by the same key.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 426 -> 310 s, shuffle 0.85 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.77 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1408 -> 931 s, shuffle 5.55 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 20.16 -> 17.86 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 399 -> 315 s, shuffle 0.83 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 1.69 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -25,10 +25,21 @@ from layerwarden.session import materialize
 DEFAULT_BUCKETS = 8
 
 
-def load_summary(rows: DataFrame, stamp: str | None = TECH.stamp) -> DataFrame:
-    """One row: ``row_count`` and the latest load date ``max_ts``, null without rows or stamp."""
-    latest = F.max(load_date(col(stamp))) if stamp else F.lit(None).cast("date")
-    return rows.agg(F.count("*").alias("row_count"), latest.alias("max_ts"))
+def load_summary(
+    rows: DataFrame, stamp: str | None = TECH.stamp, profile: DataFrame | None = None
+) -> DataFrame:
+    """One row: ``row_count`` and the latest load date ``max_ts``, null without rows or stamp.
+
+    A computed ``profile`` of the rows saves their scan, if it has the measures for both.
+    """
+    needed = {"row_count", "null_count", "latest_date"} if stamp else {"row_count"}
+    no_date = F.lit(None).cast("date")
+    if profile is None or not needed <= set(profile.columns):
+        latest = F.max(load_date(col(stamp))) if stamp else no_date
+        return rows.agg(F.count("*").alias("row_count"), latest.alias("max_ts"))
+    day = F.greatest("latest_date", F.when(F.col("null_count") > 0, load_date(no_date)))
+    latest = F.max(F.when(F.col("column_name") == stamp, day)) if stamp else no_date
+    return profile.agg(F.max("row_count").alias("row_count"), latest.alias("max_ts"))
 
 
 def emptiness(rows: DataFrame) -> DataFrame:

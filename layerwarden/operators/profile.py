@@ -30,7 +30,7 @@ _REGISTER_BITS = 11
 _NO_FIGURE = "CAST(NULL AS BIGINT)"
 
 
-def _measures_of(field: T.StructField, is_text: bool) -> dict[str, str]:
+def _measures_of(field: T.StructField, is_text: bool, is_dated: bool) -> dict[str, str]:
     value = quoted(field.name)
     text = f"CAST({value} AS STRING)"
     measures = {
@@ -43,6 +43,7 @@ def _measures_of(field: T.StructField, is_text: bool) -> dict[str, str]:
         "malformed_count": _NO_FIGURE,
         "min_value": "CAST(NULL AS STRING)",
         "max_value": "CAST(NULL AS STRING)",
+        "latest_date": f"max(CAST({value} AS DATE))" if is_dated else "CAST(NULL AS DATE)",
         "distinct_estimate": f"hll_sketch_estimate({value_sketch_sql(field, _REGISTER_BITS)})",
     }
     if holds_text(field.dataType):
@@ -69,6 +70,7 @@ def profile_columns(
     measures: Sequence[str] = BASIC_MEASURES,
     text_columns: Collection[str] | None = None,
     per: Sequence[str] = (),
+    date_columns: Collection[str] = (),
 ) -> DataFrame:
     """One row per column (and value of ``per``) with the chosen measures, reading each column once.
 
@@ -77,12 +79,13 @@ def profile_columns(
     * ``longest_bytes``, ``longest_characters``, ``malformed_count``: null outside
       ``text_columns``, which by default are the string and binary columns
     * ``min_value``, ``max_value``: printed, for integers, decimals and dates
+    * ``latest_date``: null outside ``date_columns``
     * ``distinct_estimate``: distinct non-null values, to about 2%
     """
     text_columns = text_columns_of(rows) if text_columns is None else text_columns
 
     def chosen(field: T.StructField) -> dict[str, str]:
-        available = _measures_of(field, field.name in text_columns)
+        available = _measures_of(field, field.name in text_columns, field.name in date_columns)
         return {name: available[name] for name in measures}
 
     return measure_columns(rows, [name for name in rows.columns if name not in per], chosen, per)

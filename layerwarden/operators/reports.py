@@ -6,6 +6,7 @@ from collections.abc import Collection, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from layerwarden.checks import (
     DEFAULT_CHECKS,
@@ -34,6 +35,8 @@ FLAG_TOTALS = {
     "not_utf8": "ods_not_utf8",
 }
 
+_DATED_TYPES = (T.DateType, T.TimestampNTZType, T.TimestampType)
+
 
 def named_after(table: Table, rows: DataFrame) -> DataFrame:
     """``rows`` with the table's ``table_schema`` and ``table_name`` in front."""
@@ -63,18 +66,29 @@ def profile_measures(table: Table, checks: Collection[Check]) -> list[str]:
     return list(dict.fromkeys(name for check in needs if check in checks for name in needs[check]))
 
 
-def _profile(table: Table, checks: Collection[Check]) -> DataFrame:
+def _profile(table: Table, checks: Collection[Check], dated: Collection[str] = ()) -> DataFrame:
     """One row per column. Only the check for empty columns reads those that are not text."""
     rows, everything = table.rows, Check.EMPTY_COLUMNS in checks
     read = [name for name in rows.columns if everything or name in table.text_limits]
     unread = [name for name in rows.columns if name not in read]
     parts = [name_list(rows.sparkSession, unread, "column_name")] if unread else []
     if read:
-        measures = profile_measures(table, checks)
-        parts.append(profile_columns(rows.drop(*unread), measures, table.text_limits))
+        measures = profile_measures(table, checks) + (["latest_date"] if dated else [])
+        measured = rows.drop(*unread)
+        parts.append(profile_columns(measured, measures, table.text_limits, date_columns=dated))
     return union_all(parts)
 
 
+def shared_profile(table: Table, checks: Collection[Check]) -> DataFrame:
+    """A profile for both reports, for ``checks`` that include the one for empty columns.
+
+    That check reads the stamp anyway. One stored as text is left to be parsed by ``load_summary``.
+    """
+    is_dated = table.stamp and isinstance(table.rows.schema[table.stamp].dataType, _DATED_TYPES)
+    dated = [table.stamp] if is_dated and Check.HISTORY_LATEST_LOAD in checks else []
+    return _profile(table, checks, dated)
+
+
 def detail_report(
     table: Table, checks: Collection[Check] = DEFAULT_CHECKS, profile: DataFrame | None = None
 ) -> DataFrame:
@@ -119,19 +133,26 @@ def _history_key_figures(table: Table, checks: set[Check], buckets: int) -> Iter
     if business_key and all_three <= checks:
         yield keys.key_summary(rows, key, business_key, buckets)
         return
+    counts = {}
     if key and Check.HISTORY_DUPLICATE_KEYS in checks:
-        yield keys.duplicate_key_count(rows, key)
+        counts["pk_doubles"] = keys.duplicate_key_count(rows, key).scalar()
     if business_key and Check.BUSINESS_KEYS in checks:
-        yield keys.business_key_count(rows, business_key)
+        counts["bk_counts"] = keys.business_key_count(rows, business_key).scalar()
+    if counts:
+        # Spark merges scalar subqueries that group by the same key into one scan and one shuffle.
+        yield one_row(rows.sparkSession).withColumns(counts)
     if key and Check.SEGMENTATION in checks:
         yield keys.segmentation(rows, key, buckets)
 
 
-def _table_figures(pair: TablePair, checks: set[Check], buckets: int) -> Iterator[DataFrame]:
+def _table_figures(
+    pair: TablePair, checks: set[Check], buckets: int, profile: DataFrame | None
+) -> Iterator[DataFrame]:
     """One-row frames with the selected table-level figures, under their report names."""
     history, staging = pair.history, pair.staging
     if checks & {Check.HISTORY_ROWS, Check.HISTORY_LATEST_LOAD}:
-        yield keys.load_summary(history.rows, history.stamp).toDF("ods_row_count", "max_ts_ods")
+        stamp = history.stamp if Check.HISTORY_LATEST_LOAD in checks else None
+        yield keys.load_summary(history.rows, stamp, profile).toDF("ods_row_count", "max_ts_ods")
     for figures in _history_key_figures(history, checks, buckets):
         yield figures.withColumnRenamed("pk_doubles", "ods_pk_doubles")
     if staging is None:
@@ -149,11 +170,16 @@ def general_report(
     checks: Collection[Check] = DEFAULT_CHECKS,
     detail: DataFrame | None = None,
     buckets: int = keys.DEFAULT_BUCKETS,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
-    """One row with both layers' figures. A computed ``detail`` report saves the column scan."""
+    """One row with both layers' figures.
+
+    A computed ``detail`` report saves the column scan, and a computed ``shared_profile`` the scan
+    for history's row count and latest load.
+    """
     history = pair.history
     name = named_after(history, one_row(history.rows.sparkSession))
-    figures = [name, *_table_figures(pair, set(checks), buckets)]
+    figures = [name, *_table_figures(pair, set(checks), buckets, profile)]
     layout = selected_columns(GENERAL_COLUMNS, checks)
     if any(column.name in FLAG_TOTALS.values() for column in layout):
         if detail is None:

@@ -1,6 +1,6 @@
 import shutil
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from layerwarden import AuditSettings, ReportStore, StatisticsStore, audit_pairs, cli
 from layerwarden.jobs import audits
+from layerwarden.model import Table, TablePair
 from tests import clients
-from tests.support import assert_same_rows, bag, by, run_sql
+from tests.support import assert_same_rows, bag, by, frame, march, run_sql
 
 STARTED = datetime(2024, 6, 28, 6, 0, 59)
 
@@ -65,6 +66,37 @@ def test_an_empty_table_is_listed_and_its_twin_is_not_read(spark, store):
     )
 
 
+def test_figures_from_shared_scans_hold_for_null_repeated_and_missing_rows(spark, store):
+    def pair(name, rows, stamp_type="timestamp_ntz", key=("id",)):
+        table = frame(spark, f"id string, tech_load_ts {stamp_type}", rows)
+        return TablePair(Table("FILES", name, table, key))
+
+    odd = [(None, march(1)), (None, march(2, 23)), ("", None), ("", None), ("a", march(1))]
+    pairs = [
+        pair("odd", odd),
+        pair("versioned", odd, key=("id", "tech_load_ts")),
+        pair("old", [("a", date(1990, 5, 5))], "date", key=()),
+        pair("old or unstamped", [("a", date(1990, 5, 5)), ("b", None)], "date"),
+        pair("unstamped", [(None, None)]),
+        pair("text", [("a", "2024-10-1"), ("a", "2024-9-1")], "string"),
+        pair("empty", []),
+        pair("empty and undatable", [], "boolean"),
+    ]
+    report = audit_pairs(pairs, store, AuditSettings(checks=[1, 2, 5, 11, 12]))
+    figures = ["ods_row_count", "ods_pk_doubles", "bk_counts", "max_ts_ods", "ods_null_fields"]
+    assert bag(report.general.select("table_name", *figures)) == bag(
+        [
+            ("odd", 5, 2, 3, date(2024, 3, 2), 0),
+            ("versioned", 5, 1, 3, date(2024, 3, 2), 0),
+            ("old", 1, None, None, date(1990, 5, 5), 0),
+            ("old or unstamped", 2, 0, 2, date(1999, 1, 1), 0),
+            ("unstamped", 1, 0, 1, date(1999, 1, 1), 2),
+            ("text", 2, 1, 1, date(2024, 10, 1), 0),
+        ]
+    )
+    assert sorted(by(report.empty_tables, "table_name")) == ["empty", "empty and undatable"]
+
+
 def test_unselected_checks_do_not_run(spark, store):
     pair = clients.pair(spark)
     pair = replace(pair, staging=unreadable(pair.staging))

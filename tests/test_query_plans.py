@@ -6,10 +6,12 @@ import pytest
 
 from layerwarden.checks import Check
 from layerwarden.jobs import all_jobs, core
+from layerwarden.jobs.audits import FILE_TABLES
 from layerwarden.model import Table, TablePair
 from layerwarden.operators import keys, profile, reports, skew, timeline, validation, values
 from layerwarden.plans import audit, follow_up
 from layerwarden.session import using_settings
+from layerwarden.sources.files import file_table
 from layerwarden.sources.reports import ReportStore
 
 
@@ -171,3 +173,13 @@ def test_a_follow_up_fetches_all_offending_history_rows_in_one_scan(
     # The other three are for repeated keys, the prior state and the loaded rows.
     assert scan_count(stored_plans, "ods_holder") == 4
     assert any("Sample" in plan for plan in stored_plans) == (hot_key_rows == 3)
+
+
+@pytest.mark.parametrize(("name", "count"), [("lineitem", 2), ("documents", 2), ("pages", 1)])
+def test_a_file_table_is_read_once_for_its_columns_and_once_for_its_key(
+    spark, data_dir, tmp_path, stored_plans, name, count
+):
+    table = file_table(spark, core.path_of(data_dir, name), *FILE_TABLES[name])
+    settings = audit.AuditSettings(checks=(1, 2, 5, 8, 11, 12))
+    audit.audit_pairs([TablePair(table)], ReportStore(spark, tmp_path), settings)
+    assert scan_count(stored_plans, name) == count
