column_dependency_strength: pool the values that occur only once

Symptom: Measuring the rules among six columns shuffled 77 MB for a table of 8 MB.
Evidence: Pairs with an id or a tax code are nearly all distinct, so counting before the shuffle did not shrink them: 189,117 rows became 1,585,579 and 1,726,424 rows in two shuffles.
Fix: In key-like columns, values that occur once are replaced by one marker before pairing, as each counts the same whatever it is. Sketches pick those columns and their hot values, which are spread like nulls.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 241 -> 189 s, shuffle 0.80 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.06 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 403 -> 72 MB; at 6 GB of input CPU 754 -> 380 s, shuffle 4.77 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.36 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 772 -> 218 MB; with hot keys, at 1 GB of input CPU 181 -> 201 s, shuffle 0.80 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.06 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 403 -> 72 MB.

@@ -1,4 +1,4 @@
-"""Checks on how often each value occurs. All are exact, and count before they shuffle."""
+"""Checks on how often each value occurs. All are exact, and keep hot values out of single tasks."""
 
 from __future__ import annotations
 
@@ -7,11 +7,14 @@ from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from layerwarden.functions.columns import col, cols
+from layerwarden.functions.columns import col, cols, quoted
+from layerwarden.functions.hashing import value_sketch_sql
 from layerwarden.functions.labels import percent_rounded_down, top_value_label
 from layerwarden.functions.text import text_shape
 from layerwarden.operators.frames import (
+    measure_columns,
     one_row,
     printed_cells,
     raw_cells,
@@ -21,11 +24,19 @@ from layerwarden.operators.frames import (
 )
 from layerwarden.operators.profile import profile_columns
 from layerwarden.operators.sequences import running_totals
+from layerwarden.operators.sketches import REGISTER_BITS
+from layerwarden.operators.skew import hot_key_rows
 from layerwarden.session import checkpoint
 
 # A longer value is counted as this many of its first bytes and a digest of the whole.
 _HEAD_BYTES = 64
 
+# Stands for any value that occurs only once in its column. Real values get a prefix, and so differ.
+_LONE, _VALUE_PREFIX = "", "="
+
+# Hot values are looked for among this many of a column's commonest ones.
+_TOP_VALUES = 1000
+
 
 def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """``column_name``, ``value_text`` and ``value_count``; null is a value."""
@@ -124,11 +135,53 @@ def _null_shares(rows: DataFrame, names: Sequence[str], prefix: str = "") -> Dat
     )
 
 
+def _key_like_columns(texts: DataFrame) -> dict[str, list[int]]:
+    """The columns in which over a third of the rows have a value of their own, each with the hashes
+    of its hot values. Both are estimated by sketches of fixed size, and only choose a plan."""
+
+    def measures(field: StructField) -> dict[str, str]:
+        value = quoted(field.name)
+        return {
+            "row_count": "count(*)",
+            "filled": f"count({value})",
+            "kinds": f"hll_sketch_estimate({value_sketch_sql(field, REGISTER_BITS)})",
+            "top": f"approx_top_k(xxhash64({value}), {_TOP_VALUES}, {3 * _TOP_VALUES})"
+            f" FILTER (WHERE {value} IS NOT NULL)",
+        }
+
+    key_like, threshold = {}, hot_key_rows(texts.sparkSession)
+    for column in measure_columns(texts, texts.columns, measures).collect():
+        # At worst, each repeat outside the commonest values is of another value.
+        surplus = sum(max(count - 2, 0) for _, count in column.top)
+        repeated = max(column.filled - column.kinds - surplus, 0)
+        if 3 * (column.kinds - repeated) > column.row_count:
+            key_like[column.column_name] = [item for item, count in column.top if count > threshold]
+    return key_like
+
+
+def _pool_lone_values(texts: DataFrame) -> DataFrame:
+    """Replace the values that occur only once in a key-like column by ``_LONE``.
+
+    This shuffles the rows once per such column. Nulls and hot values need no counting, so their
+    rows are spread over all tasks.
+    """
+    for name, hot in _key_like_columns(texts).items():
+        value = col(name)
+        is_spread = value.isNull() | F.xxhash64(value).isin(hot)
+        salt = F.when(is_spread, F.hash(*cols(texts.columns), F.spark_partition_id()))
+        is_lone = ~is_spread & (F.count("*").over(Window.partitionBy(value, salt)) == 1)
+        texts = texts.withColumn(name, F.when(is_lone, _LONE).otherwise(value))
+    return texts
+
+
 def dependency_strength(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """For each ordered pair of columns, how nearly the first determines the second.
 
     ``violating_rows`` is the least number of rows that would have to go for the rule to hold,
     among those where both columns are filled; ``strength`` is the share that could stay.
+
+    A value that occurs once is an unbroken group of one row, and counts once in any other group,
+    whatever it is. So such values are pooled, instead of being shuffled for every rule.
     """
 
     def pairing(determinant: Column, dependent: Column, given: Column, found: Column) -> Column:
@@ -140,30 +193,40 @@ def dependency_strength(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         )
 
     rule = ["determinant", "dependent"]
+    texts = rows.select(
+        *(
+            F.concat(F.lit(_VALUE_PREFIX), col(name).cast("string")).alias(f"_{place}")
+            for place, name in enumerate(names)
+        )
+    )
     # A pair's value combinations are counted once and then read in both directions.
     one_way = [
-        pairing(F.lit(i), F.lit(j), col(names[i]), col(names[j]))
+        pairing(F.lit(i), F.lit(j), col(f"_{i}"), col(f"_{j}"))
         for i, j in combinations(range(len(names)), 2)
     ]
     both_ways = [
         pairing(*cols(["determinant", "dependent", "given", "found"])),
         pairing(*cols(["dependent", "determinant", "found", "given"])),
     ]
+    agreeing = F.when(F.col("found") == _LONE, 1).otherwise(F.col("count"))
     groups = (
-        rows.select(F.inline(F.array(*one_way)))
+        _pool_lone_values(texts)
+        .select(F.inline(F.array(*one_way)))
         .dropna()
         .groupBy(*rule, "given", "found")
         .count()
         .select(F.inline(F.array(*both_ways)), "count")
         .groupBy(*rule, "given")
-        .agg(F.sum("count").alias("size"), F.max("count").alias("majority"))
+        .agg(F.sum("count").alias("size"), F.max(agreeing).alias("majority"))
     )
+    is_pool = F.col("given") == _LONE
+    violating = F.when(is_pool, 0).otherwise(F.col("size") - F.col("majority"))
     rule_names = [F.lit(list(names))[F.col(role)].alias(role) for role in rule]
     measured = groups.groupBy(*rule_names).agg(
         F.sum("size").alias("row_count"),
-        F.count("*").alias("group_count"),
-        F.count_if(F.col("size") > F.col("majority")).alias("broken_groups"),
-        F.sum(F.col("size") - F.col("majority")).alias("violating_rows"),
+        F.sum(F.when(is_pool, F.col("size")).otherwise(1)).alias("group_count"),
+        F.count_if(violating > 0).alias("broken_groups"),
+        F.sum(violating).alias("violating_rows"),
     )
     rules = F.array(*(F.struct(F.lit(a), F.lit(b)) for a, b in permutations(names, 2)))
     every_rule = one_row(rows.sparkSession).select(F.inline(rules)).toDF(*rule)
